@@ -1,0 +1,65 @@
+"""Small operations on whichever file system a path names: HDFS, an object store or the local disk.
+
+They go through Hadoop's client, so they use the same credentials and see the same files as Spark's readers.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder. ``location / "name"`` is an entry inside it, and ``str(location)`` its path."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self._text = str(path).rstrip("/")
+        self._path = spark._jvm.org.apache.hadoop.fs.Path(self._text)
+        self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def __str__(self) -> str:
+        return self._text
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self.spark, f"{self}/{name}")
+
+    def exists(self) -> bool:
+        """Whether anything is there; for a glob pattern, whether anything matches."""
+        return bool(self._files.globStatus(self._path))
+
+    def names(self) -> list[str]:
+        """The sorted names of the folder's entries; none if there is no such folder."""
+        if not self._files.exists(self._path):
+            return []
+        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+
+    def create(self, text: str = "") -> None:
+        """Write a new small file, failing if one is there already."""
+        stream = self._files.create(self._path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def read_text(self) -> str:
+        stream = self._files.open(self._path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+
+class OwnFolder(Location):
+    """A folder that this run creates, and therefore the only kind of location that it may remove."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        if self._files.exists(self._path):
+            raise FileExistsError(path)
+        self._files.mkdirs(self._path)
+
+    def remove(self) -> None:
+        self._files.delete(self._path, True)
+
+    def remove_on_exit(self) -> None:
+        self._files.deleteOnExit(self._path)
