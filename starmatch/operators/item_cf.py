@@ -62,12 +62,14 @@ class ItemCF:
     @classmethod
     def for_requests(cls, matrix: RatingMatrix, requests: DataFrame) -> ItemCF:
         """A predictor that correlates only the businesses in ``requests``, and is good for no others."""
-        return cls(matrix, _lookup(matrix, _requested_entries(matrix, requests), reuse=_has_long_histories(matrix)))
+        entries = _requested_entries(matrix, requests)
+        return cls(matrix, CorrelationLookup.of_businesses(matrix, entries, reuse=_has_long_histories(matrix)))
 
     @classmethod
     def for_serving(cls, matrix: RatingMatrix) -> ItemCF:
         """A predictor for any request, with the pairwise work done once and staged."""
-        return cls(matrix, _lookup(matrix, rating_entries(matrix, BUSINESS, center_on_all_rows=True), reuse=True))
+        entries = rating_entries(matrix, BUSINESS, center_on_all_rows=True)
+        return cls(matrix, CorrelationLookup.of_businesses(matrix, entries, reuse=True))
 
     @classmethod
     def approximate(cls, matrix: RatingMatrix, requests: DataFrame, sample_raters: int = 2_000) -> ItemCF:
@@ -83,7 +85,7 @@ class ItemCF:
             .join(matrix.users.select(F.col(USER.no).alias("link"), draw), "link")
             .withColumn("is_wanted", F.col("draw") * F.col("item_degree") <= sample_raters)
         )
-        return cls(matrix, _lookup(matrix, stage(entries), reuse=False), is_exact=False)
+        return cls(matrix, CorrelationLookup.of_businesses(matrix, stage(entries), reuse=False), is_exact=False)
 
     def predict(self, requests: DataFrame, max_neighbors: int = MAX_NEIGHBORS, order: str = FIRST) -> DataFrame:
         """Add ``prediction`` to rows with ``user_id`` and ``business_id``. A repeated pair is worked out once."""
@@ -168,9 +170,5 @@ def _requested_entries(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
     return mark_items(entries, stage(requested.select(BUSINESS.no)), "leads")
 
 
-def _lookup(matrix: RatingMatrix, entries: DataFrame, reuse: bool) -> CorrelationLookup:
-    return CorrelationLookup.build(entries, matrix.max_degree(BUSINESS), matrix.max_degree(USER), reuse)
-
-
 def _has_long_histories(matrix: RatingMatrix) -> bool:
     return matrix.max_degree(USER) > HUB_DEGREE.of(matrix.cells)

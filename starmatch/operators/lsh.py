@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starmatch.functions.minhash import MinHash
 from starmatch.operators.jaccard import prefix_candidates, similar_sets, sizes_fit
 from starmatch.operators.sets import MIN_SIMILARITY, SetFamily
-from starmatch.plans.joins import join_totals, pairs_within, suffixed, tiled_join
+from starmatch.plans.joins import Workload, join_totals, pairs_within, suffixed, tiled_join
 from starmatch.plans.settings import HUB_DEGREE
 from starmatch.plans.staging import concurrently, stage
 
@@ -29,20 +29,21 @@ def similar_owners(family: SetFamily, threshold: float = MIN_SIMILARITY, minhash
     :meth:`MinHash.match_probability`. A member of very many sets can crowd a bucket with sets that have nothing
     else in common. Such a bucket is not paired up: its sets go through the exact prefix filter instead.
     """
-    buckets = _buckets(_set_signatures(family, minhash), minhash)
+    buckets = _buckets(stage(_set_signatures(family, minhash)), minhash)
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
     buckets = stage(join_totals(buckets, shared, "bucket"))
-    is_crowded = F.col("crowd") > HUB_DEGREE.of(buckets)
+    hub_degree = HUB_DEGREE.of(buckets)
+    is_crowded = F.col("crowd") > hub_degree
+    calm_pairs, any_crowded = buckets.agg(F.sum(F.when(~is_crowded, F.col("crowd"))), F.max(is_crowded)).first()
 
-    calm = buckets.where(~is_crowded).drop("crowd")
+    first, second = (suffixed(buckets.where(~is_crowded), suffix, ["bucket"]) for suffix in ("_1", "_2"))
     candidates = (
-        tiled_join(suffixed(calm, "_1", ["bucket"]), suffixed(calm, "_2", ["bucket"]), "bucket")
+        tiled_join(first, second, "bucket", Workload(calm_pairs or 0, hub_degree**2))
         .where(sizes_fit(threshold))
-        .select("set_no_1", "set_no_2")
+        .select("set_no_1", "size_1", "set_no_2")
     )
-    crowded = buckets.where(is_crowded).select("set_no")
-    if not crowded.isEmpty():
-        crowded_members = family.members.join(crowded, "set_no", "left_semi")
+    if any_crowded:
+        crowded_members = family.members.join(buckets.where(is_crowded), "set_no", "left_semi")
         candidates = candidates.union(prefix_candidates(crowded_members, threshold))
     return family.owner_pairs(family.verify(candidates.distinct(), threshold))
 
@@ -104,7 +105,7 @@ def _banding_row(signed: DataFrame, true_pairs: DataFrame, minhash: MinHash) ->
 
 
 def _set_signatures(family: SetFamily, minhash: MinHash) -> DataFrame:
-    return stage(family.members.groupBy("set_no", "size").agg(minhash.signature("member").alias("signature")))
+    return family.members.groupBy("set_no", "size").agg(minhash.signature("member").alias("signature"))
 
 
 def _buckets(signed: DataFrame, minhash: MinHash) -> DataFrame:

@@ -2,20 +2,36 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmatch.functions.stars import DEFAULT_STARS
 from starmatch.operators.ratings import BUSINESS, USER, Side, current_ratings, side_totals
+from starmatch.plans.joins import Workload
 from starmatch.plans.ordering import number_rows, with_serial
-from starmatch.plans.staging import stage, stage_all
+from starmatch.plans.staging import concurrently, stage, stage_all
 
 CELL = [USER.no, BUSINESS.no]
 
 
+@dataclass(frozen=True)
+class SideSummary:
+    """Figures over all users or all businesses, by which the operators choose and size their plans."""
+
+    rating_count: int
+    total: float
+    max_degree: int
+    squared_degrees: float
+
+    @classmethod
+    def of(cls, entities: DataFrame, side: Side) -> SideSummary:
+        figures = (f"sum({side.degree})", f"sum({side.total})", f"max({side.degree})", f"sum(pow({side.degree}, 2))")
+        return cls(*(figure or 0 for figure in entities.selectExpr(*figures).first()))
+
+
 @dataclass(frozen=True)
 class RatingMatrix:
     """The current ratings, with integers in place of ids.
@@ -30,6 +46,7 @@ class RatingMatrix:
     cells: DataFrame
     users: DataFrame
     businesses: DataFrame
+    summaries: Mapping[Side, SideSummary]
 
     @classmethod
     def build(cls, ratings: DataFrame) -> RatingMatrix:
@@ -37,8 +54,14 @@ class RatingMatrix:
         users, businesses = stage_all(
             *(with_serial(side_totals(current, side), [side.id], side.no) for side in (USER, BUSINESS))
         )
-        cells = current.join(users, USER.id).join(businesses, BUSINESS.id)
-        return cls(stage(cells.drop(USER.id, BUSINESS.id, "times_rated", "stars_total")), users, businesses)
+        joined = current.join(users, USER.id).join(businesses, BUSINESS.id)
+        cells, of_users, of_businesses = concurrently(
+            ratings.sparkSession,
+            lambda: stage(joined.drop(USER.id, BUSINESS.id, "times_rated", "stars_total", USER.rows, USER.rows_total)),
+            lambda: SideSummary.of(users, USER),
+            lambda: SideSummary.of(businesses, BUSINESS),
+        )
+        return cls(cells, users, businesses, {USER: of_users, BUSINESS: of_businesses})
 
     @property
     def spark(self) -> SparkSession:
@@ -46,15 +69,19 @@ class RatingMatrix:
 
     @property
     def rating_count(self) -> int:
-        return self._summary["ratings"]
+        return self.summaries[USER].rating_count
 
     @property
     def global_mean(self) -> float:
         """The mean of the current ratings, or the default if there are none."""
-        return self._summary["mean"] or DEFAULT_STARS
+        return self.summaries[USER].total / self.rating_count if self.rating_count else DEFAULT_STARS
 
     def max_degree(self, side: Side) -> int:
-        return self._summary[side.degree] or 0
+        return self.summaries[side].max_degree
+
+    def pairing_workload(self, side: Side) -> Workload:
+        """The work of pairing up the ratings of each user, or of each business."""
+        return Workload(self.summaries[side].squared_degrees, self.max_degree(side) ** 2)
 
     def encode(self, requests: DataFrame) -> DataFrame:
         """Add both sides' numbers and totals to rows with ids. They are null where the id has no rating."""
@@ -72,11 +99,6 @@ class RatingMatrix:
         """Replace ``user_no`` and ``business_no`` by ``user_id`` and ``business_id``."""
         return self.decode(self.decode(rows, USER, user_id=USER.no), BUSINESS, business_id=BUSINESS.no)
 
-    @cached_property
-    def _summary(self) -> Row:
-        degrees = (F.max(side.degree).alias(side.degree) for side in (USER, BUSINESS))
-        return self.cells.agg(F.count("*").alias("ratings"), F.avg("stars").alias("mean"), *degrees).first()
-
 
 def dense_numbers(ratings: DataFrame, side: Side) -> DataFrame:
     """The users or the businesses of the ratings, numbered from 0 without gaps in the order of their ids."""

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starmatch.functions.similarity import correlation, scaled_deviation
 from starmatch.operators.matrix import RatingMatrix
 from starmatch.operators.ratings import BUSINESS, POPULAR_RATERS, USER, Side
-from starmatch.plans.joins import pairs_within, shared_links, suffixed
+from starmatch.plans.joins import Workload, pairs_within, shared_links, suffixed
 from starmatch.plans.ordering import top_k
 from starmatch.plans.settings import HOT_KEY_ROWS, HUB_DEGREE
 from starmatch.plans.staging import stage
@@ -43,7 +43,7 @@ def rating_entries(matrix: RatingMatrix, side: Side, center_on_all_rows: bool =
 
 def business_weights(matrix: RatingMatrix) -> DataFrame:
     """The item-based model in full: every two businesses with a common rater. An undefined correlation weighs 1."""
-    sums = _pair_sums(rating_entries(matrix, BUSINESS, center_on_all_rows=True))
+    sums = _pair_sums(rating_entries(matrix, BUSINESS, center_on_all_rows=True), matrix.pairing_workload(USER))
     return _business_table(matrix, _correlate(sums), undefined=1.0)
 
 
@@ -59,7 +59,8 @@ def gated_business_weights(
         items = stage(matrix.businesses.join(involving, BUSINESS.id, "left_semi").select(BUSINESS.no))
         entries = mark_items(entries, items, "is_wanted")
         entries = entries.join(stage(entries.where("is_wanted").select("link").distinct()), "link", "left_semi")
-    return _business_table(matrix, supported_correlations(entries, min_common), undefined=0.0)
+    correlations = supported_correlations(entries, matrix.pairing_workload(USER), min_common)
+    return _business_table(matrix, correlations, undefined=0.0)
 
 
 def mark_items(entries: DataFrame, items: DataFrame, name: str) -> DataFrame:
@@ -68,27 +69,31 @@ def mark_items(entries: DataFrame, items: DataFrame, name: str) -> DataFrame:
     return entries.join(marks, "item", "left").fillna(False, [name])
 
 
-def supported_correlations(entries: DataFrame, min_common: int, reflexive: bool = False) -> DataFrame:
+def supported_correlations(
+    entries: DataFrame, workload: Workload, min_common: int, reflexive: bool = False
+) -> DataFrame:
     """Exactly the pairs with at least ``min_common`` links, without pairing up the items of a hub.
 
     Each item holds back its ``min_common - 1`` largest hubs, and two held-back entries are not paired. So the
     business that everyone has rated forms no pairs at all. No qualifying pair is lost, since it has more links than
     an item holds back. The missing products are then looked up, for just the pairs that could still qualify.
 
-    If the entries have a boolean ``is_wanted``, only pairs with a wanted item are returned.
+    ``workload`` is that of pairing up all entries. If these have a boolean ``is_wanted``, only pairs with a wanted
+    item are returned.
     """
     entries = entries.where(F.col("item_degree") >= min_common)
-    on_hubs = entries.where(F.col("link_degree") > HUB_DEGREE.of(entries))
-    if min_common <= 1 or on_hubs.isEmpty():
-        return _correlate(_pair_sums(entries, reflexive).where(F.col("common") >= min_common))
+    hub_degree = HUB_DEGREE.of(entries)
+    if min_common <= 1 or workload.largest <= hub_degree**2:
+        return _correlate(_pair_sums(entries, workload, reflexive).where(F.col("common") >= min_common))
 
+    on_hubs = entries.where(F.col("link_degree") > hub_degree)
     held = top_k(on_hubs, ["item"], [F.desc("link_degree"), "link"], min_common - 1)
     held = stage(held.select("item", "link", "deviation", "place"))
-    most_held = held.agg(F.max("place")).first()[0]
+    most_held = held.agg(F.max("place")).first()[0] or 0
     marks = held.select("item", "link", F.lit(False).alias("leads"))
     entries = stage(entries.join(marks, ["item", "link"], "left").fillna(True, ["leads"]))
     sums = (
-        _pair_sums(entries, reflexive)
+        _pair_sums(entries, reflexive=reflexive)
         .where(F.col("common") >= min_common - most_held)
         .join(held.selectExpr("item AS item_1", "link", "deviation AS x"), "item_1", "left")
         .join(held.selectExpr("item AS item_2", "link", "deviation AS y"), ["item_2", "link"], "left")
@@ -110,17 +115,16 @@ class CorrelationLookup:
     hub_entries: DataFrame | None
 
     @classmethod
-    def build(cls, entries: DataFrame, max_item_degree: int, max_link_degree: int, reuse: bool) -> CorrelationLookup:
+    def of_businesses(cls, matrix: RatingMatrix, entries: DataFrame, reuse: bool) -> CorrelationLookup:
         """If the entries have a boolean ``leads`` or ``is_wanted``, two of them meet only if one has it set."""
         hub_degree = HUB_DEGREE.of(entries)
         is_hub = F.col("link_degree") > hub_degree
-        sums = _pair_sums(entries.where(~is_hub), reflexive=True)
+        has_hubs = matrix.max_degree(USER) > hub_degree
+        sums = _pair_sums(entries.where(~is_hub), None if has_hubs else matrix.pairing_workload(USER), reflexive=True)
         # Two hot items make a hot pair, and Spark can split the lookup of one only in a staged table.
-        if reuse or max_item_degree > HOT_KEY_ROWS.of(entries):
+        if reuse or matrix.max_degree(BUSINESS) > HOT_KEY_ROWS.of(entries):
             sums = stage(sums)
-        if max_link_degree <= hub_degree:
-            return cls(sums, None)
-        return cls(sums, stage(entries.where(is_hub).select("item", "link", "deviation")))
+        return cls(sums, stage(entries.where(is_hub).select("item", "link", "deviation")) if has_hubs else None)
 
     def attach(self, rows: DataFrame, first: str, second: str) -> DataFrame:
         """Add ``common``, 0 if there is no link, and ``correlation`` for the items in the two named columns."""
@@ -139,10 +143,10 @@ class CorrelationLookup:
         return summed.select(*rows.columns, "common", _correlation())
 
 
-def _pair_sums(entries: DataFrame, reflexive: bool = False) -> DataFrame:
+def _pair_sums(entries: DataFrame, workload: Workload | None = None, reflexive: bool = False) -> DataFrame:
     flags = [name for name in ("leads", "is_wanted") if name in entries.columns]
     lead = "leads" if "leads" in flags else None
-    pairs = pairs_within(entries.select("link", "item", "deviation", *flags), "link", "item", lead, reflexive)
+    pairs = pairs_within(entries.select("link", "item", "deviation", *flags), "link", "item", lead, reflexive, workload)
     return _sum_products(pairs.where("is_wanted_1 OR is_wanted_2") if "is_wanted" in flags else pairs)
 
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from starmatch.functions.similarity import jaccard
 from starmatch.operators.ratings import BUSINESS, USER, Side, has_both_ids
-from starmatch.plans.joins import suffixed, tiled_join
+from starmatch.plans.joins import Workload, suffixed, tiled_join
 from starmatch.plans.ordering import with_serial
-from starmatch.plans.staging import stage
+from starmatch.plans.settings import HUB_DEGREE
+from starmatch.plans.staging import concurrently, stage
 
 FINGERPRINT = ["size", "print_1", "print_2"]
 # Two sets are similar from this Jaccard index up.
@@ -44,12 +45,13 @@ class SetFamily:
 
     - ``sets``: ``set_no``, ``size``, ``owner_count`` and ``first_owner``. The numbers sort as the first owners do.
     - ``members``: ``set_no``, ``size`` and ``member``.
-    - ``owners``: ``set_no`` and ``owner``.
+    - ``owners``: ``set_no`` and ``owner``. No set has more than ``most_owners``.
     """
 
     sets: DataFrame
     members: DataFrame
     owners: DataFrame
+    most_owners: int
 
     @classmethod
     def of(cls, ratings: DataFrame, owner: Side = BUSINESS, min_size: int = 1) -> SetFamily:
@@ -64,18 +66,23 @@ class SetFamily:
         )
         sets = stage(with_serial(distinct, ["first_owner"], "set_no"))
         first_owners = sets.select("set_no", "size", F.col("first_owner").alias("owner"))
-        return cls(
-            sets.select("set_no", "size", "owner_count", "first_owner"),
-            stage(members.join(first_owners, "owner").select("set_no", "size", "member")),
-            prints.join(sets, FINGERPRINT).select("set_no", "owner"),
+        set_members, most_owners = concurrently(
+            members.sparkSession,
+            lambda: stage(members.join(first_owners, "owner").select("set_no", "size", "member")),
+            lambda: sets.agg(F.max("owner_count")).first()[0] or 0,
         )
+        owners = prints.join(sets, FINGERPRINT).select("set_no", "owner")
+        return cls(sets.select("set_no", "size", "owner_count", "first_owner"), set_members, owners, most_owners)
 
     def verify(self, candidates: DataFrame, threshold: float) -> DataFrame:
         """Count the ``shared`` members of distinct candidate pairs and keep those whose ``similarity`` is enough.
 
-        A candidate is ``set_no_1`` and ``set_no_2``, the smaller set first: its members are the ones looked up.
+        A candidate is ``set_no_1``, ``size_1`` and ``set_no_2``. The first set is the smaller, and its members are
+        the ones that are looked up.
         """
-        probes = tiled_join(stage(candidates), suffixed(self.members, "_1", ["member"]), "set_no_1")
+        candidates = stage(candidates)
+        workload = Workload.of(candidates.groupBy("set_no_1").agg(F.sum("size_1").alias("lookups")), "lookups")
+        probes = tiled_join(candidates, self.members.selectExpr("set_no AS set_no_1", "member"), "set_no_1", workload)
         return (
             probes.join(suffixed(self.members, "_2", ["member"]), ["set_no_2", "member"])
             .groupBy("set_no_1", "set_no_2", "size_1", "size_2")
@@ -96,8 +103,11 @@ class SetFamily:
 
     def owner_pairs(self, set_pairs: DataFrame) -> DataFrame:
         """Expand verified pairs of sets to all ``owner_1 < owner_2``, adding the owners that share a set."""
-        first = stage(set_pairs.unionByName(self.self_pairs()).join(suffixed(self.owners, "_1"), "set_no_1"))
-        return each_owner_pair_once(tiled_join(first, suffixed(self.owners, "_2"), "set_no_2"), "shared", "similarity")
+        first = set_pairs.unionByName(self.self_pairs()).join(suffixed(self.owners, "_1"), "set_no_1")
+        second = suffixed(self.owners, "_2")
+        if self.most_owners > HUB_DEGREE.of(first):
+            return each_owner_pair_once(tiled_join(stage(first), second, "set_no_2"), "shared", "similarity")
+        return each_owner_pair_once(first.join(second, "set_no_2"), "shared", "similarity")
 
 
 def each_owner_pair_once(expanded: DataFrame, *columns: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmatch.plans.settings import HOT_KEY_ROWS, task_count
@@ -13,6 +14,18 @@ from starmatch.plans.staging import concurrently, stage
 _TILES_PER_TASK = 4
 
 
+class Workload(NamedTuple):
+    """At most how many rows a join produces: in all, and for its busiest key."""
+
+    total: float
+    largest: float
+
+    @classmethod
+    def of(cls, keys: DataFrame, work: Column | str) -> Workload:
+        """From a table with one row per key."""
+        return cls(*(value or 0.0 for value in keys.agg(F.sum(work), F.max(work)).first()))
+
+
 def suffixed(rows: DataFrame, suffix: str, keep: Sequence[str] = ()) -> DataFrame:
     """Rename all columns but ``keep``, to tell apart the two sides of a pair."""
     return rows.toDF(*(name if name in keep else name + suffix for name in rows.columns))
@@ -28,26 +41,28 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: str | list[str], how:
     return rows.join(totals.hint("rebalance"), keys, how)
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, row_cost: float = 1.0) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, workload: Workload | None = None, row_cost: float = 1.0
+) -> DataFrame:
     """An inner many-to-many join whose tasks are sized by the rows they produce.
 
     Spark sizes tasks by the bytes they read, which says little when a key's output is the product of its two
-    sides. So this counts the keys first. A key too large for one task is cut into a grid of tiles: each left row
-    goes to one row of the grid and each right row to one column, so that any two meet exactly once. A key is cut
-    only if it exceeds a fixed share of the work per task, which bounds the list of such keys that is broadcast.
+    sides. So this counts the keys first, unless the caller already knows the ``workload``. A key too large for one
+    task is cut into a grid of tiles: each left row goes to one row of the grid and each right row to one column, so
+    that any two meet exactly once. A key is cut only if it exceeds a fixed share of the work per task, which bounds
+    the list of such keys that is broadcast.
 
-    Both sides are read more than once and should be staged or cheap. ``row_cost`` is the weight of a result row
+    Both sides may be read more than once and should be staged or cheap. ``row_cost`` is the weight of a result row
     against an ordinary narrow one.
     """
-    tallies = left.select(key, F.lit(1.0).alias("_left"), F.lit(0.0).alias("_right")).union(
-        right.select(key, F.lit(0.0), F.lit(1.0))
-    )
     sizes = (
-        tallies.groupBy(key)
-        .agg(F.sum("_left").alias("_left"), F.sum("_right").alias("_right"))
-        .withColumn("_work", F.expr("_left * _right + _left + _right") * row_cost)
+        left.selectExpr(key, "1D AS _left", "0D AS _right")
+        .union(right.selectExpr(key, "0D", "1D"))
+        .groupBy(key)
+        .agg(F.expr("sum(_left) AS _left"), F.expr("sum(_right) AS _right"))
+        .selectExpr("*", f"(_left * _right + _left + _right) * {row_cost} AS _work")
     )
-    total, largest = (value or 0.0 for value in sizes.agg(F.sum("_work"), F.max("_work")).first())
+    total, largest = workload or Workload.of(sizes, "_work")
     tasks = task_count(left, total)
     tile_work = max(HOT_KEY_ROWS.of(left), total / (tasks * _TILES_PER_TASK))
 
@@ -61,7 +76,14 @@ def tiled_join(left: DataFrame, right: DataFrame, key: str, row_cost: float = 1.
     return joined.drop("_grid_row", "_grid_column")
 
 
-def pairs_within(rows: DataFrame, group: str, item: str, lead: str | None = None, reflexive: bool = False) -> DataFrame:
+def pairs_within(
+    rows: DataFrame,
+    group: str,
+    item: str,
+    lead: str | None = None,
+    reflexive: bool = False,
+    workload: Workload | None = None,
+) -> DataFrame:
     """Each unordered pair of items that share a ``group``, once, with the other columns suffixed ``_1`` and ``_2``.
 
     The lower item comes first. Given the boolean column ``lead``, only pairs with a leading item are formed, so
@@ -73,7 +95,7 @@ def pairs_within(rows: DataFrame, group: str, item: str, lead: str | None = None
     leaders = rows
     if lead:
         leaders, once = rows.where(F.col(lead)), once | ~F.col(f"{lead}_2")
-    return tiled_join(suffixed(leaders, "_1", [group]), suffixed(rows, "_2", [group]), group).where(once)
+    return tiled_join(suffixed(leaders, "_1", [group]), suffixed(rows, "_2", [group]), group, workload).where(once)
 
 
 def both_directions(pairs: DataFrame, first: str, second: str, names: tuple[str, str]) -> DataFrame:

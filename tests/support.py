@@ -47,11 +47,12 @@ def assert_rows(actual: DataFrame | pa.Table | Iterable[tuple], expected: Iterab
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, tables: str, statement: str):
-    """The same column names, types and rows."""
+def assert_matches_sql(result: DataFrame, tables: str, statement: str) -> int:
+    """The same column names, types and rows. Returns the number of rows."""
     actual, expected = result.toArrow(), run_sql(tables, statement)
     assert _describe(actual) == _describe(expected)
     assert_rows(actual, tuples(expected))
+    return actual.num_rows
 
 
 def ratings_of(spark: SparkSession, rows: Sequence[tuple]) -> DataFrame:
