@@ -13,6 +13,8 @@ RECOMMENDED_CONFIG = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Iterative jobs and micro-batches repeat the same plans, whose compiled code should stay cached.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # No event is too late to count, so stream state grows with the feed and belongs on disk, not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmatch.sources.store import VersionedFolder
@@ -13,8 +13,8 @@ from starmatch.sources.store import VersionedFolder
 PAIR_COLUMNS = ("business_id_1", "business_id_2", "similarity")
 PREDICTION_COLUMNS = ("user_id", "business_id", "prediction")
 
-# Ids go out as they came in, spaces and quotes included. Only an id that would break the line apart is quoted.
-_VERBATIM = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escapeQuotes": False, "escape": '"'}
+# Lines are put together here, and the CSV writer only adds the header: it neither splits, trims nor quotes.
+_VERBATIM = {"sep": "\x1f", "quote": "", "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 @dataclass(frozen=True)
@@ -43,6 +43,13 @@ class Report:
 
     def _write(self, ordered: DataFrame, columns: Sequence[str]) -> None:
         # The header, and only the header, has a space after each comma.
-        rows = ordered.select(*columns).toDF(columns[0], *(f" {name}" for name in columns[1:]))
+        rows = ordered.select(F.concat_ws(",", *map(_field, columns)).alias(", ".join(columns)))
         writer = (rows.coalesce(1) if self.single_file else rows).write.options(header=True, **_VERBATIM)
         VersionedFolder(ordered.sparkSession, self.path).commit(lambda folder, _: writer.csv(folder))
+
+
+def _field(name: str) -> Column:
+    """A value as it came in, spaces and quotes included. Only one with a comma, which no input CSV has, is quoted."""
+    text = F.coalesce(F.col(name).cast("string"), F.lit(""))
+    quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+    return F.when(text.contains(","), quoted).otherwise(text)

@@ -59,7 +59,7 @@ class BusinessMeans(StreamJob):
         return winning_events(stream)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        winners = stage(rows.select(*PAIR, "stars"), self.spark)
+        winners = rows.select(*PAIR, "stars")
         replaced = self.ratings.read(before_batch=batch).join(winners, PAIR, "left_semi")
         touched = winners.select("business_id").distinct()
         previous = self.totals.read(before_batch=batch).join(touched, "business_id", "left_semi")
@@ -149,7 +149,7 @@ class NewlyPopular(StreamJob):
         return valid_events(stream).selectExpr(*PAIR, "false AS is_starting", "rated_at AS since")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        events = stage(self._tracked(stage(rows, self.spark)))
+        events = self._tracked(rows)
         touched = events.select("business_id").distinct()
         raters = stage(
             self.raters.read(before_batch=batch)
@@ -187,7 +187,7 @@ class SimilarBusinesses(StreamJob):
         return stream.select(*PAIR)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.similar.add(stage(rows, self.spark))
+        self.similar.add(rows)
 
     def result(self) -> DataFrame:
         return self.similar.pairs.read()

@@ -31,9 +31,12 @@ class RatingFileIngest(StreamJob):
         self.rejected = self.table("rejected", "source_file STRING, line_no BIGINT, status STRING, line_text STRING")
         self.files = self.table("files", "source_file STRING, first_line_no BIGINT, line_count BIGINT")
 
+    def receive(self, rows: DataFrame) -> DataFrame:
+        return parse_scan(self.spark, rows, parse_ratings).lines
+
     def store(self, rows: DataFrame, batch: int) -> None:
         lines_before = self.files.read(before_batch=batch).agg(F.sum("line_count")).first()[0] or 0
-        lines = parse_scan(self.spark, rows, parse_ratings).lines.withColumn("line_no", F.col("line_no") + lines_before)
+        lines = rows.withColumn("line_no", F.col("line_no") + lines_before)
         files = lines.groupBy("source_file").agg(
             F.min("line_no").alias("first_line_no"), F.count("*").alias("line_count")
         )

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starmatch.plans.staging import scratch_scope
+from starmatch.plans.staging import scratch_scope, stage
 from starmatch.sources.store import StoredTable
 
 
@@ -29,9 +29,17 @@ class StreamJob(ABC):
         """The part of the work that is a streaming query, with any state that Spark keeps."""
         return stream
 
+    def receive(self, rows: DataFrame) -> DataFrame:
+        """Run one batch of :meth:`transform`, exactly once.
+
+        Spark saves a batch's state only while computing it, so even a replay that every table ignores has to run.
+        The staged copy belongs to the job's own session, which unlike a stateful stream's executes adaptively.
+        """
+        return stage(rows, self.spark)
+
     @abstractmethod
     def store(self, rows: DataFrame, batch: int) -> None:
-        """Bring the tables up to date with one batch of what :meth:`transform` emits."""
+        """Bring the tables up to date with one received batch."""
 
     @abstractmethod
     def result(self) -> DataFrame:
@@ -63,4 +71,4 @@ class StreamJob(ABC):
 
     def _store_and_release(self, rows: DataFrame, batch: int) -> None:
         with scratch_scope(self.spark):
-            self.store(rows, batch)
+            self.store(self.receive(rows), batch)

@@ -14,7 +14,7 @@ from starmatch.operators.item_cf import ItemCF
 from starmatch.operators.matrix import RatingMatrix
 from starmatch.operators.ratings import PAIR
 from starmatch.operators.residual_cf import ResidualCF
-from starmatch.plans.staging import concurrently, stage
+from starmatch.plans.staging import concurrently
 from starmatch.streaming.job import StreamJob
 
 _REQUEST_SCHEMA = "request_id BIGINT, user_id STRING, business_id STRING"
@@ -50,7 +50,7 @@ class Answers(StreamJob):
         return stream.select("request_id", *PAIR)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.predictions.append(self.predictor.predict(stage(rows, self.spark)), batch)
+        self.predictions.append(self.predictor.predict(rows), batch)
 
     def result(self) -> DataFrame:
         return self.predictions.read()
@@ -74,7 +74,7 @@ class PredictionError(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         sums = (
-            self.predictor.predict(stage(rows, self.spark))
+            self.predictor.predict(rows)
             .groupBy("rating_day")
             .agg(
                 F.count("*").alias("events"),

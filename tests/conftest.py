@@ -12,13 +12,15 @@ from tests.support import AS_IF_SKEWED, configured, data_folder
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
-    # A zone that is not UTC shows up any job that depends on the session's.
     config = {
         "spark.sql.shuffle.partitions": "8",
+        # A zone that is not UTC shows up any job that depends on the session's.
         "spark.sql.session.timeZone": "America/Los_Angeles",
-        "spark.driver.memory": "4g",
-        "spark.buffer.pageSize": "2m",
         "spark.ui.showConsoleProgress": "false",
+        # Thousands of tiny stages run best on small memory pages and without the JVM's optimizing compiler.
+        "spark.buffer.pageSize": "2m",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -13,6 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from starmatch.plans.staging import literal_table
+from starmatch.queries.evaluation_sql import HELD_OUT
+from starmatch.queries.shared_sql import USABLE_RATINGS
 from starmatch.sources.tables import SCHEMAS
 
 # Thresholds so low that a few dozen rows take every path that is meant for hubs and hot keys.
@@ -70,6 +73,26 @@ def rmse(pairs: Iterable[tuple[float, float]]) -> float:
     return math.sqrt(sum(squares) / len(squares))
 
 
+def held_out_stars(tables: str) -> dict[int, float]:
+    return dict(tuples(run_sql(tables, HELD_OUT)))
+
+
+def relative_error(predictions: Mapping[int, float], tables: str) -> float:
+    """The RMSE of predictions by request, over that of always predicting the mean rating."""
+    ((mean,),) = tuples(run_sql(tables, f"SELECT avg(stars) FROM ({USABLE_RATINGS})"))
+    cases = [(predictions[request], stars) for request, stars in held_out_stars(tables).items() if request in predictions]
+    assert len(cases) >= 1_000
+    return rmse(cases) / rmse((mean, stars) for _, stars in cases)
+
+
+def final_plan(rows: DataFrame) -> str:
+    """The physical plan after adaptive execution has run it."""
+    rows.collect()
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain()
+    return text.getvalue().split("== Initial Plan ==")[0]
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     previous = {key: spark.conf.get(key, None) for key in settings}
