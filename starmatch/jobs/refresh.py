@@ -79,7 +79,7 @@ def gated_weights(ratings: DataFrame, feed: DataFrame, path: str) -> DataFrame:
     def recompute() -> DataFrame:
         winners = stage(winning_events(feed))
         matrix = RatingMatrix.build(with_winners(ratings, winners))
-        return stage(gated_business_weights(matrix, involving=winners.select("business_id").distinct()))
+        return stage(gated_business_weights(matrix, businesses=winners.select("business_id").distinct()))
 
     before, changed = concurrently(
         spark, lambda: table.read_or_create(lambda: gated_business_weights(RatingMatrix.build(ratings))), recompute

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmatch.functions.similarity import jaccard
-from starmatch.operators.jaccard import involving, similar_owners, similar_owners_around
+from starmatch.operators.jaccard import similar_owners, similar_owners_around
 from starmatch.operators.sets import MIN_SIMILARITY, SetFamily, memberships, name_pairs
-from starmatch.plans.joins import join_totals, shared_links, suffixed
+from starmatch.plans.joins import involving, join_totals, shared_links, suffixed
 from starmatch.plans.staging import concurrently, stage
 from starmatch.sources.store import StoredTable
 

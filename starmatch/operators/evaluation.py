@@ -116,12 +116,11 @@ def sweep_neighbor_limit(
     """The item-based RMSE for each limit and order of neighbors, from one computation of the weights."""
     cases = held_out(requests)
     encoded = stage(matrix.encode(cases))
-    neighbors = ItemCF.for_requests(matrix, cases).positive_neighbors(encoded)
-    neighbors = stage(neighbors.select(*CELL, "neighbor_no", "first_rating_id", "stars", "weight"))
+    orders = (item_cf.FIRST, item_cf.STRONGEST)
+    # One neighbor beyond the largest limit is enough to tell whether a limit cuts anything off.
+    rankings = ItemCF.for_requests(matrix, cases).kept_neighbors(encoded, max(limits) + 1, *orders)
 
-    def results(order: str) -> DataFrame:
-        # One neighbor beyond the largest limit is enough to tell whether a limit cuts anything off.
-        ranked = top_k(neighbors, CELL, item_cf.neighbor_order(order), max(limits) + 1)
+    def results(order: str, ranked: DataFrame) -> DataFrame:
         kept_weights = {limit: F.when(F.col("place") <= limit, F.col("weight")) for limit in limits}
         estimates = ranked.groupBy(*CELL).agg(
             F.count("*").alias("available"),
@@ -139,7 +138,7 @@ def sweep_neighbor_limit(
         )
         return summary_rows(join_totals(encoded, estimates, CELL, "left"), summaries)
 
-    return results(item_cf.FIRST).union(results(item_cf.STRONGEST))
+    return reduce(DataFrame.union, map(results, orders, rankings))
 
 
 def sweep_min_support(

@@ -99,6 +99,11 @@ class Profiles:
     def build(cls, user_profiles: DataFrame, business_profiles: DataFrame) -> Profiles:
         return cls(*stage_all(user_features(user_profiles), business_features(business_profiles)))
 
+    def narrowed(self, requests: DataFrame) -> Profiles:
+        """Only the profiles that a few staged requests need, which spares the others a shuffle."""
+        users = self.users.join(requests, "user_id", "left_semi")
+        return Profiles(users, self.businesses.join(requests, "business_id", "left_semi"))
+
     def fill_report(self) -> DataFrame:
         """Fill values come from the profiles alone, so a much-rated business counts no more than any other."""
         return fill_report(self.users).union(fill_report(self.businesses))

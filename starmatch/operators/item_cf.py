@@ -8,7 +8,7 @@ rows, overwritten ones included.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,10 +87,16 @@ class ItemCF:
         )
         return cls(matrix, CorrelationLookup.of_businesses(matrix, stage(entries), reuse=False), is_exact=False)
 
+    def narrowed(self, requests: DataFrame) -> ItemCF:
+        """The part of the predictor that a few staged requests need; see :meth:`RatingMatrix.narrowed`."""
+        matrix = self.matrix.narrowed(requests)
+        correlations = self.correlations.narrowed(matrix.businesses.select(BUSINESS.no))
+        return replace(self, matrix=matrix, correlations=correlations)
+
     def predict(self, requests: DataFrame, max_neighbors: int = MAX_NEIGHBORS, order: str = FIRST) -> DataFrame:
         """Add ``prediction`` to rows with ``user_id`` and ``business_id``. A repeated pair is worked out once."""
         encoded = stage(self.matrix.encode(requests))
-        kept = self._kept_neighbors(encoded, max_neighbors, order)
+        (kept,) = self.kept_neighbors(encoded, max_neighbors, order)
         estimates = kept.groupBy(*CELL).agg(weighted_stars(F.col("weight")).alias("estimate"))
         predicted = join_totals(encoded, estimates, CELL, "left")
         return predicted.select(*requests.columns, or_means(F.col("estimate")).alias("prediction"))
@@ -98,35 +104,39 @@ class ItemCF:
     def explain(self, requests: DataFrame, max_neighbors: int = MAX_NEIGHBORS, order: str = FIRST) -> DataFrame:
         """One row per request and neighbor behind its prediction, with the weight and the ``basis`` of that."""
         encoded = stage(self.matrix.encode(requests))
-        kept = self._kept_neighbors(encoded, max_neighbors, order)
+        (kept,) = self.kept_neighbors(encoded, max_neighbors, order)
         kept = self.matrix.decode(kept, BUSINESS, neighbor_id="neighbor_no")
         basis = F.when(F.col("common") == 0, "mean_ratio").when(F.isnull("correlation"), "flat").otherwise("pearson")
         kept = stage(kept.select(*CELL, "neighbor_id", "place", "stars", "weight", basis.alias("basis")))
         return encoded.select(*requests.columns, *CELL).join(kept, CELL).drop(*CELL)
 
-    def positive_neighbors(self, encoded: DataFrame) -> DataFrame:
-        """For each distinct pair among staged, encoded requests, all neighbors with a positive ``weight``."""
-        return self._weigh(_known_pairs(encoded), self._histories())
-
-    def _kept_neighbors(self, encoded: DataFrame, max_neighbors: int, order: str) -> DataFrame:
-        ranking = neighbor_order(order)
-        if order == FIRST and _has_long_histories(self.matrix):
-            return top_k(self._early_neighbors(_known_pairs(encoded), max_neighbors), CELL, ranking, max_neighbors)
-        return top_k(self.positive_neighbors(encoded), CELL, ranking, max_neighbors)
-
-    def _early_neighbors(self, pairs: DataFrame, max_neighbors: int) -> DataFrame:
-        """Positive neighbors that include the first ``max_neighbors``, from no more of a long history than needed.
-
-        Only a request that finds too few at the start of its user's history goes on to read all of it.
+    def kept_neighbors(self, encoded: DataFrame, max_neighbors: int, *orders: str) -> list[DataFrame]:
+        """For each order, the neighbors that count for each distinct pair among staged, encoded requests."""
+        pairs = _known_pairs(encoded)
+        rankings = [neighbor_order(order) for order in orders]
+        if _has_long_histories(self.matrix):
+            candidates = [self._early_neighbors(pairs, max_neighbors, order) for order in orders]
+        else:
+            positive = self._weigh(pairs, self._histories())
+            candidates = [stage(positive) if len(orders) > 1 else positive] * len(orders)
+        return [top_k(rows, CELL, ranking, max_neighbors) for rows, ranking in zip(candidates, rankings)]
+
+    def _early_neighbors(self, pairs: DataFrame, max_neighbors: int, order: str) -> DataFrame:
+        """Positive neighbors that include those to keep, from no more of a very long history than is needed.
+
+        Such a history is read in the order that breaks ties. A request is settled by the start of it once it has
+        enough neighbors that no later one could displace: any, if the first are kept, or those of the full weight
+        1, if the strongest are. Only the other requests go on to read the whole history.
         """
+        tie_break, is_certain = ("first_rating_id", "true") if order == FIRST else ("neighbor_no", "weight = 1")
         histories = self._histories()
         is_long = F.col(USER.degree) > HUB_DEGREE.of(histories)
-        starts = top_k(histories.where(is_long), [USER.no], neighbor_order(FIRST), max_neighbors * _LOOK_AHEAD)
+        starts = top_k(histories.where(is_long), [USER.no], [tie_break], max_neighbors * _LOOK_AHEAD)
         found = self._weigh(pairs, histories.where(~is_long).unionByName(stage(starts.drop("place"))))
         if not self.is_exact:
             return found
         found = stage(found)
-        settled = found.groupBy(*CELL).count().where(F.col("count") >= max_neighbors)
+        settled = found.where(is_certain).groupBy(*CELL).count().where(F.col("count") >= max_neighbors)
         unsettled = stage(pairs.where(is_long).join(settled, CELL, "left_anti"))
         if unsettled.isEmpty():
             return found
@@ -137,19 +147,28 @@ class ItemCF:
             USER.no,
             USER.degree,
             F.col(BUSINESS.no).alias("neighbor_no"),
+            F.col(BUSINESS.degree).alias("neighbor_degree"),
             BUSINESS.mean_all.alias("neighbor_mean"),
             "stars",
             "first_rating_id",
         )
 
     def _weigh(self, pairs: DataFrame, histories: DataFrame) -> DataFrame:
-        ratio = F.least("business_mean", "neighbor_mean") / F.greatest("business_mean", "neighbor_mean")
-        neighbors = tiled_join(pairs.drop(USER.degree), histories.drop(USER.degree), USER.no).select(
-            *CELL, "neighbor_no", "stars", "first_rating_id", ratio.alias("mean_ratio")
+        neighbors = tiled_join(pairs.drop(USER.degree), histories.drop(USER.degree), USER.no).selectExpr(
+            *CELL,
+            "neighbor_no",
+            "stars",
+            "first_rating_id",
+            "least(business_mean, neighbor_mean) / greatest(business_mean, neighbor_mean) AS mean_ratio",
+            "IF(business_degree <= neighbor_degree, business_no, neighbor_no) AS smaller",
+            "IF(business_degree <= neighbor_degree, neighbor_no, business_no) AS larger",
+        )
+        return (
+            self.correlations.attach(neighbors, "smaller", "larger")
+            .withColumn("weight", F.expr("IF(common = 0, mean_ratio, coalesce(correlation, 1))"))
+            .where("weight > 0")
+            .drop("mean_ratio", "smaller", "larger")
         )
-        weight = F.when(F.col("common") == 0, F.col("mean_ratio")).otherwise(F.coalesce("correlation", F.lit(1.0)))
-        correlated = self.correlations.attach(neighbors, BUSINESS.no, "neighbor_no")
-        return correlated.withColumn("weight", weight).where("weight > 0").drop("mean_ratio")
 
 
 def predict_item_based(
@@ -161,7 +180,7 @@ def predict_item_based(
 
 def _known_pairs(encoded: DataFrame) -> DataFrame:
     known = encoded.dropna(subset=CELL)
-    return known.select(*CELL, USER.degree, BUSINESS.mean_all.alias("business_mean")).distinct()
+    return known.select(*CELL, USER.degree, BUSINESS.degree, BUSINESS.mean_all.alias("business_mean")).distinct()
 
 
 def _requested_entries(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -83,6 +83,17 @@ class RatingMatrix:
         """The work of pairing up the ratings of each user, or of each business."""
         return Workload(self.summaries[side].squared_degrees, self.max_degree(side) ** 2)
 
+    def narrowed(self, requests: DataFrame) -> RatingMatrix:
+        """Only the users and businesses of staged ``requests``, and only those users' cells. Totals stay as they are.
+
+        If the requests are few, this is one scan of each table, after which answering them shuffles next to nothing.
+        """
+        users, businesses = stage_all(
+            self.users.join(requests, USER.id, "left_semi"), self.businesses.join(requests, BUSINESS.id, "left_semi")
+        )
+        cells = stage(self.cells.join(users, USER.no, "left_semi"))
+        return replace(self, cells=cells, users=users, businesses=businesses)
+
     def encode(self, requests: DataFrame) -> DataFrame:
         """Add both sides' numbers and totals to rows with ids. They are null where the id has no rating."""
         return requests.join(self.users, USER.id, "left").join(self.businesses, BUSINESS.id, "left")

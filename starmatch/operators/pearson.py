@@ -10,7 +10,7 @@ have ``item_1 <= item_2``, the number of ``common`` links and the ``correlation`
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starmatch.functions.similarity import correlation, scaled_deviation
 from starmatch.operators.matrix import RatingMatrix
 from starmatch.operators.ratings import BUSINESS, POPULAR_RATERS, USER, Side
-from starmatch.plans.joins import Workload, pairs_within, shared_links, suffixed
+from starmatch.plans.joins import Workload, involving, pairs_within
 from starmatch.plans.ordering import top_k
 from starmatch.plans.settings import HOT_KEY_ROWS, HUB_DEGREE
 from starmatch.plans.staging import stage
@@ -48,15 +48,15 @@ def business_weights(matrix: RatingMatrix) -> DataFrame:
 
 
 def gated_business_weights(
-    matrix: RatingMatrix, min_common: int = POPULAR_RATERS, involving: DataFrame | None = None
+    matrix: RatingMatrix, min_common: int = POPULAR_RATERS, businesses: DataFrame | None = None
 ) -> DataFrame:
     """Every two businesses with at least ``min_common`` common raters. An undefined correlation weighs 0.
 
-    Given ``involving``, a table of ``business_id``, only the pairs with one of those businesses are computed.
+    Given ``businesses``, a table of ``business_id``, only the pairs with one of those are computed.
     """
     entries = rating_entries(matrix, BUSINESS)
-    if involving is not None:
-        items = stage(matrix.businesses.join(involving, BUSINESS.id, "left_semi").select(BUSINESS.no))
+    if businesses is not None:
+        items = stage(matrix.businesses.join(businesses, BUSINESS.id, "left_semi").select(BUSINESS.no))
         entries = mark_items(entries, items, "is_wanted")
         entries = entries.join(stage(entries.where("is_wanted").select("link").distinct()), "link", "left_semi")
     correlations = supported_correlations(entries, matrix.pairing_workload(USER), min_common)
@@ -92,15 +92,8 @@ def supported_correlations(
     most_held = held.agg(F.max("place")).first()[0] or 0
     marks = held.select("item", "link", F.lit(False).alias("leads"))
     entries = stage(entries.join(marks, ["item", "link"], "left").fillna(True, ["leads"]))
-    sums = (
-        _pair_sums(entries, reflexive=reflexive)
-        .where(F.col("common") >= min_common - most_held)
-        .join(held.selectExpr("item AS item_1", "link", "deviation AS x"), "item_1", "left")
-        .join(held.selectExpr("item AS item_2", "link", "deviation AS y"), ["item_2", "link"], "left")
-        .groupBy(*ITEM_PAIR)
-        .agg(*(F.expr(f"first({name}) + zeroifnull({sql})").alias(name) for name, sql in _SUMS.items()))
-    )
-    return _correlate(sums.where(F.col("common") >= min_common))
+    sums = _pair_sums(entries, reflexive=reflexive).where(F.col("common") >= min_common - most_held)
+    return _correlate(_add_products(sums, held, *ITEM_PAIR).where(F.col("common") >= min_common))
 
 
 @dataclass(frozen=True)
@@ -126,23 +119,42 @@ class CorrelationLookup:
             sums = stage(sums)
         return cls(sums, stage(entries.where(is_hub).select("item", "link", "deviation")) if has_hubs else None)
 
-    def attach(self, rows: DataFrame, first: str, second: str) -> DataFrame:
-        """Add ``common``, 0 if there is no link, and ``correlation`` for the items in the two named columns."""
-        keyed = rows.withColumns({"item_1": F.least(first, second), "item_2": F.greatest(first, second)})
-        if self.hub_entries is None:
-            summed = keyed.join(self.sums, ITEM_PAIR, "left").fillna(0, ["common"])
-        else:
-            keyed = stage(keyed)
-            sides = (suffixed(self.hub_entries, suffix, ["link"]) for suffix in ("_1", "_2"))
-            on_hubs = stage(_sum_products(shared_links(keyed.select(*ITEM_PAIR).distinct(), *sides, "link")))
-            summed = (
-                stage(keyed.join(suffixed(on_hubs, "_hubs", ITEM_PAIR), ITEM_PAIR, "left"))
-                .join(self.sums, ITEM_PAIR, "left")
-                .withColumns({name: F.zeroifnull(name) + F.zeroifnull(f"{name}_hubs") for name in _SUMS})
-            )
+    def narrowed(self, items: DataFrame) -> CorrelationLookup:
+        """A lookup for just the pairs with one of ``items``, one staged column of distinct numbers."""
+        return replace(self, sums=stage(involving(self.sums, items.toDF("item"))))
+
+    def attach(self, rows: DataFrame, smaller: str, larger: str) -> DataFrame:
+        """Add ``common``, 0 if there is no link, and ``correlation`` to distinct rows with two columns of items.
+
+        The hubs of ``smaller`` are looked up in ``larger``, so it should be the item with fewer entries.
+        """
+        in_order = F.col(smaller) <= F.col(larger)
+        sums = {
+            "common": F.col("common"),
+            "xy": F.col("xy"),
+            "xx": F.when(in_order, F.col("xx")).otherwise(F.col("yy")),
+            "yy": F.when(in_order, F.col("yy")).otherwise(F.col("xx")),
+        }
+        summed = (
+            rows.withColumns({"item_1": F.least(smaller, larger), "item_2": F.greatest(smaller, larger)})
+            .join(self.sums, ITEM_PAIR, "left")
+            .withColumns({name: F.zeroifnull(value) for name, value in sums.items()})
+        )
+        if self.hub_entries is not None:
+            summed = _add_products(summed, self.hub_entries, smaller, larger)
         return summed.select(*rows.columns, "common", _correlation())
 
 
+def _add_products(sums: DataFrame, entries: DataFrame, first: str, second: str) -> DataFrame:
+    """Add to each row's sums the links that its two items share among ``entries``. The first's deviation is x."""
+    return (
+        sums.join(entries.selectExpr(f"item AS {first}", "link", "deviation AS x"), first, "left")
+        .join(entries.selectExpr(f"item AS {second}", "link", "deviation AS y"), [second, "link"], "left")
+        .groupBy(*(name for name in sums.columns if name not in _SUMS))
+        .agg(*(F.expr(f"first({name}) + zeroifnull({sql})").alias(name) for name, sql in _SUMS.items()))
+    )
+
+
 def _pair_sums(entries: DataFrame, workload: Workload | None = None, reflexive: bool = False) -> DataFrame:
     flags = [name for name in ("leads", "is_wanted") if name in entries.columns]
     lead = "leads" if "leads" in flags else None

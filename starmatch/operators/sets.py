@@ -81,10 +81,15 @@ class SetFamily:
         the ones that are looked up.
         """
         candidates = stage(candidates)
-        workload = Workload.of(candidates.groupBy("set_no_1").agg(F.sum("size_1").alias("lookups")), "lookups")
-        probes = tiled_join(candidates, self.members.selectExpr("set_no AS set_no_1", "member"), "set_no_1", workload)
+        lookups = candidates.groupBy("set_no_1", "size_1").agg(F.sum("size_1").alias("lookups"))
+        figures = lookups.selectExpr("sum(lookups)", "max(lookups)", "max(size_1)").first()
+        total, busiest, largest_size = (figure or 0 for figure in figures)
+        # A set that is far larger than every candidate is dropped at the scan, before it can crowd a task.
+        smaller = self.members.where(F.col("size") <= largest_size).selectExpr("set_no AS set_no_1", "member")
+        larger = suffixed(self.members.where(F.col("size") <= largest_size / threshold + 1), "_2", ["member"])
         return (
-            probes.join(suffixed(self.members, "_2", ["member"]), ["set_no_2", "member"])
+            tiled_join(candidates, smaller, "set_no_1", Workload(total, busiest))
+            .join(larger, ["set_no_2", "member"])
             .groupBy("set_no_1", "set_no_2", "size_1", "size_2")
             .agg(F.count("*").alias("shared"))
             .withColumn("similarity", jaccard(F.col("shared"), F.col("size_1"), F.col("size_2")))

@@ -112,6 +112,14 @@ def both_directions(pairs: DataFrame, first: str, second: str, names: tuple[str,
     )
 
 
+def involving(pairs: DataFrame, items: DataFrame) -> DataFrame:
+    """The pairs with either end among ``items``: one staged, distinct column, named as the ends are but for a suffix."""
+    marks, marked = items.withColumn("_marked", F.lit(True)), pairs
+    for suffix in ("_1", "_2"):
+        marked = marked.join(suffixed(marks, suffix), items.columns[0] + suffix, "left")
+    return marked.where("_marked_1 OR _marked_2").select(*pairs.columns)
+
+
 def shared_links(pairs: DataFrame, left: DataFrame, right: DataFrame, link: str) -> DataFrame:
     """For each pair ``(a, b)``, the values of ``link`` that ``left`` lists under ``a`` and ``right`` under ``b``.
 

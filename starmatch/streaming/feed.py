@@ -149,8 +149,8 @@ class NewlyPopular(StreamJob):
         return valid_events(stream).selectExpr(*PAIR, "false AS is_starting", "rated_at AS since")
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        events = self._tracked(rows)
-        touched = events.select("business_id").distinct()
+        events = stage(self._tracked(rows))
+        touched = stage(events.select("business_id").distinct())
         raters = stage(
             self.raters.read(before_batch=batch)
             .join(touched, "business_id", "left_semi")

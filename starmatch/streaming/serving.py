@@ -18,6 +18,14 @@ from starmatch.plans.staging import concurrently
 from starmatch.streaming.job import StreamJob
 
 _REQUEST_SCHEMA = "request_id BIGINT, user_id STRING, business_id STRING"
+# A batch is small if there are more than this many ratings for each of its rows.
+_SMALL_BATCH_RATIO = 100
+
+
+def predict_batch(predictor: ItemCF | ResidualCF | Hybrid, requests: DataFrame) -> DataFrame:
+    """Answer a staged batch. A small one only scans the predictor's tables, where a large one shuffles them."""
+    is_small = requests.count() * _SMALL_BATCH_RATIO < predictor.matrix.rating_count
+    return (predictor.narrowed(requests) if is_small else predictor).predict(requests)
 
 
 class Answers(StreamJob):
@@ -50,7 +58,7 @@ class Answers(StreamJob):
         return stream.select("request_id", *PAIR)
 
     def store(self, rows: DataFrame, batch: int) -> None:
-        self.predictions.append(self.predictor.predict(rows), batch)
+        self.predictions.append(predict_batch(self.predictor, rows), batch)
 
     def result(self) -> DataFrame:
         return self.predictions.read()
@@ -74,7 +82,7 @@ class PredictionError(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         sums = (
-            self.predictor.predict(rows)
+            predict_batch(self.predictor, rows)
             .groupBy("rating_day")
             .agg(
                 F.count("*").alias("events"),
