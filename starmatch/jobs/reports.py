@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from starmatch.functions.minhash import MinHash
 from starmatch.operators import lsh
-from starmatch.operators.boosting import RatingModel, TrainingSet, TreeParams
+from starmatch.operators.boosting import RatingModel, TreeParams
 from starmatch.operators.features import Profiles
 from starmatch.operators.hybrid import Hybrid, HybridParams
 from starmatch.operators.item_cf import FIRST, MAX_NEIGHBORS, predict_item_based
@@ -57,7 +57,7 @@ def model_based(
     out_of_range: str = "reset",
 ) -> DataFrame:
     """The predictions of a newly fitted rating model, sorted by user and business."""
-    model = RatingModel.fit(TrainingSet.build(inputs.ratings, inputs.profiles, fill_strategy), trees)
+    model = RatingModel.train(inputs.ratings, inputs.profiles, trees, fill_strategy)
     predictions = stage(model.predict(inputs.pairs, inputs.profiles, out_of_range))
     report.write_predictions(predictions)
     return predictions

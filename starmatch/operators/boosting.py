@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
@@ -13,8 +14,9 @@ from pyspark.sql import functions as F
 
 from starmatch.functions.stars import DEFAULT_STARS, range_rule
 from starmatch.operators.features import FEATURES, Profiles
+from starmatch.operators.ratings import is_usable
 from starmatch.plans.settings import task_count
-from starmatch.plans.staging import stage
+from starmatch.plans.staging import concurrently
 from starmatch.sources.filesystem import Location
 from starmatch.sources.store import VersionedFolder
 
@@ -31,20 +33,30 @@ class TreeParams:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Staged training rows. Equal rows are merged into one, with their number as its ``weight``."""
+    """Rows of ``label``, the features and ``weight``, the number of equal training rows that each stands for."""
 
     rows: DataFrame
     fills: Mapping[str, float]
     row_count: int
     mean_label: float
 
-    @classmethod
-    def build(cls, ratings: DataFrame, profiles: Profiles, fill_strategy: str = "mean") -> TrainingSet:
-        fills = profiles.fill_values(fill_strategy)
-        merged = profiles.training_rows(ratings, fills).groupBy("label", *FEATURES).agg(F.count("*").alias("weight"))
-        rows = stage(merged)
+
+@contextmanager
+def training_set(ratings: DataFrame, profiles: Profiles, fill_strategy: str = "mean") -> Iterator[TrainingSet]:
+    """The training rows, cached for the length of a ``with`` block."""
+    fills, rating_count = concurrently(
+        ratings.sparkSession, lambda: profiles.fill_values(fill_strategy), ratings.where(is_usable()).count
+    )
+    merged = profiles.training_rows(ratings, fills).groupBy("label", *FEATURES).agg(F.count("*").alias("weight"))
+    # MLlib draws its split candidates partition by partition. Laying the rows out by their content makes the model
+    # independent of the order and the files in which they came.
+    content = F.expr(f"xxhash64(label, {', '.join(f'float({name})' for name in FEATURES)})")
+    rows = merged.repartition(task_count(merged, rating_count), content).sortWithinPartitions(content).persist()
+    try:
         count, mean = rows.selectExpr("sum(weight)", "sum(label * weight) / sum(weight)").first()
-        return cls(rows, fills, count or 0, mean or DEFAULT_STARS)
+        yield TrainingSet(rows, fills, count or 0, mean or DEFAULT_STARS)
+    finally:
+        rows.unpersist()
 
 
 @dataclass(frozen=True)
@@ -55,6 +67,14 @@ class RatingModel:
     fills: Mapping[str, float]
     training_rows: int
 
+    @classmethod
+    def train(
+        cls, ratings: DataFrame, profiles: Profiles, params: TreeParams = TreeParams(), fill_strategy: str = "mean"
+    ) -> RatingModel:
+        """Fit one model to raw ratings."""
+        with training_set(ratings, profiles, fill_strategy) as training:
+            return cls.fit(training, params)
+
     @classmethod
     def fit(cls, training: TrainingSet, params: TreeParams = TreeParams()) -> RatingModel:
         """Without any training row, the model predicts the default rating."""
@@ -62,10 +82,6 @@ class RatingModel:
         if not training.row_count:
             neutral = {"label": DEFAULT_STARS, **training.fills, "weight": 1}
             rows = rows.sparkSession.range(1).select(*(F.lit(value).alias(name) for name, value in neutral.items()))
-        # MLlib draws its split candidates partition by partition. Laying the rows out by their content makes the
-        # model independent of the order and the files in which they came.
-        content = F.xxhash64("label", *FEATURES)
-        laid_out = rows.repartition(task_count(rows, training.row_count), content).sortWithinPartitions(content)
         regressor = GBTRegressor(
             maxIter=params.trees,
             maxDepth=params.max_depth,
@@ -75,7 +91,7 @@ class RatingModel:
             weightCol="weight",
             predictionCol="raw_prediction",
         )
-        trees = regressor.fit(laid_out.select(feature_vector(), "label", "weight"))
+        trees = regressor.fit(rows.select(feature_vector(), "label", "weight"))
         return cls(trees, training.fills, training.row_count)
 
     @classmethod
@@ -98,7 +114,7 @@ class RatingModel:
         """The model stored at ``path``, after fitting and storing one if this is the first run."""
         spark = ratings.sparkSession
         if not VersionedFolder(spark, path).versions():
-            cls.fit(TrainingSet.build(ratings, profiles, fill_strategy), params).save(spark, path)
+            cls.train(ratings, profiles, params, fill_strategy).save(spark, path)
         return cls.load(spark, path)
 
     def save(self, spark: SparkSession, path: str) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from starmatch.functions.similarity import RANKING_DECIMALS
 from starmatch.functions.stars import DEFAULT_STARS, LIKED_STARS, MAX_STARS, blend, on_scale, reset
 from starmatch.operators import item_cf
-from starmatch.operators.boosting import RatingModel, TrainingSet, TreeParams
+from starmatch.operators.boosting import RatingModel, TrainingSet, TreeParams, training_set
 from starmatch.operators.cold_start import predict_from_means
 from starmatch.operators.features import Profiles
 from starmatch.operators.hybrid import Hybrid
@@ -164,15 +164,11 @@ def sweep_tree_depth(
     ratings: DataFrame, profiles: Profiles, requests: DataFrame, depths: Sequence[int] = (2, 4, 6)
 ) -> DataFrame:
     """The rating model's error at each depth, on its training rows and on held-out ratings."""
-    training = TrainingSet.build(ratings, profiles)
-    cases = profiles.scoring_rows(held_out(requests), training.fills)
-    rows = training.rows.unionByName(stage(cases), allowMissingColumns=True)
-
-    def result(depth: int) -> DataFrame:
-        return (
-            RatingModel.fit(training, TreeParams(max_depth=depth))
-            .apply(rows)
-            .agg(
+
+    def result(training: TrainingSet, cases: DataFrame, depth: int) -> DataFrame:
+        model = RatingModel.fit(training, TreeParams(max_depth=depth))
+        return stage(
+            model.apply(training.rows.unionByName(cases, allowMissingColumns=True)).agg(
                 F.lit(depth).alias("max_depth"),
                 F.count("actual").alias("holdout_count"),
                 rmse(F.lit(training.mean_label)).alias("baseline_rmse"),
@@ -181,7 +177,9 @@ def sweep_tree_depth(
             )
         )
 
-    results = concurrently(ratings.sparkSession, *(partial(result, depth) for depth in depths))
+    with training_set(ratings, profiles) as training:
+        cases = stage(profiles.scoring_rows(held_out(requests), training.fills))
+        results = concurrently(ratings.sparkSession, *(partial(result, training, cases, depth) for depth in depths))
     return mark_best(reduce(DataFrame.union, results), "holdout_rmse", "max_depth")
 
 

@@ -9,7 +9,7 @@ from starmatch.functions.stars import clamp, reset
 from starmatch.jobs import reports
 from starmatch.operators import features
 from starmatch.operators.attribution import explain_predictions
-from starmatch.operators.boosting import RatingModel, TrainingSet
+from starmatch.operators.boosting import RatingModel
 from starmatch.plans.staging import literal_table
 from starmatch.queries.inputs import Inputs
 
@@ -51,7 +51,7 @@ def feature_label_correlations(spark: SparkSession, tables: str) -> DataFrame:
 def train_rating_model(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Fit and store the rating model, and report which features it leans on."""
     inputs = Inputs(spark, tables)
-    model = RatingModel.fit(TrainingSet.build(inputs.ratings, inputs.profiles()))
+    model = RatingModel.train(inputs.ratings, inputs.profiles())
     model.save(spark, inputs.output_path(output))
     rows = [(feature, model.training_rows, share) for feature, share in model.importances.items()]
     return literal_table(spark, rows, "feature STRING, training_rows BIGINT, importance DOUBLE")
@@ -71,7 +71,7 @@ def explain_model_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """Split each prediction of the rating model into a base value and the contributions of its eleven features."""
     inputs = Inputs(spark, tables)
     profiles = inputs.profiles()
-    return explain_predictions(RatingModel.fit(TrainingSet.build(inputs.ratings, profiles)), inputs.pairs, profiles)
+    return explain_predictions(RatingModel.train(inputs.ratings, profiles), inputs.pairs, profiles)
 
 
 def predict_model_based(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

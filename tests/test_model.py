@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmatch.operators import evaluation
 from starmatch.operators.attribution import explain_predictions
-from starmatch.operators.boosting import RatingModel, TrainingSet, TreeParams
+from starmatch.operators.boosting import RatingModel, TreeParams
 from starmatch.operators.features import FEATURES, Profiles
 from starmatch.operators.hybrid import Hybrid
 from starmatch.plans.staging import literal_table
@@ -52,7 +52,7 @@ def test_hybrid_blends_each_request_with_its_own_collaborative_prediction(predic
 
 def test_the_model_does_not_depend_on_the_order_or_partitioning_of_its_input(hybrid, inputs, predictions):
     shuffled = inputs.ratings.repartition(5, "stars").sortWithinPartitions(F.desc("rating_id"))
-    refitted = RatingModel.fit(TrainingSet.build(shuffled, hybrid.profiles))
+    refitted = RatingModel.train(shuffled, hybrid.profiles)
     expected = [(*row[:3], row.model_prediction) for row in predictions]
     assert_rows(refitted.predict(inputs.pairs, hybrid.profiles), expected)
 
@@ -89,7 +89,7 @@ def test_only_the_feature_that_decides_gets_credit(spark):
         spark.createDataFrame(businesses, SCHEMAS["business_profiles"]),
     )
     ratings = ratings_of(spark, [("kind", "b", 5.0)] * 3 + [("harsh", "b", 1.0)])
-    fitted = RatingModel.fit(TrainingSet.build(ratings, profiles), TreeParams(trees=2))
+    fitted = RatingModel.train(ratings, profiles, TreeParams(trees=2))
     explained = explain_predictions(fitted, requests_of(spark, [("kind", "b"), ("harsh", "new")]), profiles)
     expected = [(1, 5.0, 4.0, 0.0, 1.0, *[0.0] * 9), (2, 1.0, 4.0, 0.0, -3.0, *[0.0] * 9)]
     assert_rows(explained.drop("user_id", "business_id"), expected)
