@@ -1,4 +1,4 @@
-"""Turn raw profile values and timestamps into what the jobs compute with."""
+"""Turn raw values into what the jobs compute with."""
 
 from __future__ import annotations
 
@@ -19,6 +19,11 @@ def finite(number: Column) -> Column:
     return F.when(F.abs(value) < float("inf"), value)
 
 
+def power_of_two_floor(count: Column) -> Column:
+    """The largest power of two that does not exceed a positive count."""
+    return F.pow(F.lit(2), F.length(F.bin(count)) - 1).cast("long")
+
+
 def utc_date(instant: Column) -> Column:
     """The calendar date in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / _SECONDS_PER_DAY).cast("int"))

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmatch.functions.stars import clamp
 from starmatch.operators.alternation import Alternation
 from starmatch.operators.matrix import RatingMatrix
 from starmatch.operators.ratings import BUSINESS, USER, Side
@@ -14,35 +17,57 @@ from starmatch.plans.staging import stage
 _SWEEPS_PER_STAGE = 2
 
 
-def fit_biases(matrix: RatingMatrix, sweeps: int = 10, shrinkage: float = 5.0) -> DataFrame:
-    """Fit ``stars = global_mean + user bias + business bias``, one row per user and per business.
-
-    A sweep sets every business's bias and then every user's to the mean of what the other leaves unexplained,
-    shrunk toward 0 as if there were ``shrinkage`` more ratings with nothing to explain.
-    """
-    if sweeps < 1:
-        raise ValueError("At least one sweep is needed")
-
-    def refit(side: Side, ratings: DataFrame) -> DataFrame:
-        bias = F.expr("sum(centered - bias)") / (F.count("*") + shrinkage)
-        return ratings.groupBy(side.no).agg(F.count("*").alias(side.degree), bias.alias("bias"))
-
-    users = matrix.users.select(USER.no, USER.degree, F.lit(0.0).alias("bias"))
-    with Alternation(matrix) as layout:
-        for sweeps_left in reversed(range(sweeps)):
-            businesses = refit(BUSINESS, layout.ratings_with(USER, users))
-            if sweeps_left % _SWEEPS_PER_STAGE == 0:
-                businesses = stage(businesses)
-            users = refit(USER, layout.ratings_with(BUSINESS, businesses))
-        users = stage(users)
-
-    def report(side: Side, biases: DataFrame) -> DataFrame:
-        return matrix.decode(biases, side, entity_id=side.no).select(
-            F.lit(side.name).alias("side"),
-            "entity_id",
-            F.col(side.degree).alias("rating_count"),
-            F.lit(matrix.global_mean).alias("global_mean"),
-            "bias",
+@dataclass(frozen=True)
+class Biases:
+    """The model ``stars = global mean + user bias + business bias``. Both tables have a number, a degree and ``bias``."""
+
+    matrix: RatingMatrix
+    users: DataFrame
+    businesses: DataFrame
+
+    @classmethod
+    def fit(cls, matrix: RatingMatrix, sweeps: int = 10, shrinkage: float = 5.0) -> Biases:
+        """A sweep sets every business's bias and then every user's to the mean of what the other leaves unexplained.
+
+        That mean is shrunk toward 0, as if there were ``shrinkage`` more ratings with nothing to explain.
+        """
+        if sweeps < 1:
+            raise ValueError("At least one sweep is needed")
+
+        def refit(side: Side, ratings: DataFrame) -> DataFrame:
+            bias = F.expr(f"sum(centered - bias) / (count(*) + {shrinkage})")
+            return ratings.groupBy(side.no).agg(F.count("*").alias(side.degree), bias.alias("bias"))
+
+        users = matrix.users.select(USER.no, USER.degree, F.lit(0.0).alias("bias"))
+        with Alternation(matrix) as layout:
+            for sweeps_left in reversed(range(sweeps)):
+                businesses = refit(BUSINESS, layout.ratings_with(USER, users))
+                if sweeps_left % _SWEEPS_PER_STAGE == 0:
+                    businesses = stage(businesses)
+                users = refit(USER, layout.ratings_with(BUSINESS, businesses))
+            return cls(matrix, stage(users), businesses)
+
+    def table(self) -> DataFrame:
+        """Both sides in one table: ``side``, ``entity_id``, ``rating_count``, ``global_mean`` and ``bias``."""
+        users, businesses = (
+            self.matrix.decode(biases, side, entity_id=side.no).select(
+                F.lit(side.name).alias("side"),
+                "entity_id",
+                F.col(side.degree).alias("rating_count"),
+                F.lit(self.matrix.global_mean).alias("global_mean"),
+                "bias",
+            )
+            for side, biases in ((USER, self.users), (BUSINESS, self.businesses))
         )
+        return users.union(businesses)
 
-    return report(USER, users).union(report(BUSINESS, businesses))
+    def predict(self, requests: DataFrame) -> DataFrame:
+        """Add ``user_bias``, ``business_bias`` and the clamped ``prediction``. A new user or business has no bias."""
+        rows = (
+            self.matrix.encode(requests)
+            .join(self.users.selectExpr(USER.no, "bias AS user_bias"), USER.no, "left")
+            .join(self.businesses.selectExpr(BUSINESS.no, "bias AS business_bias"), BUSINESS.no, "left")
+            .fillna(0.0, ["user_bias", "business_bias"])
+        )
+        prediction = clamp(F.col("user_bias") + F.col("business_bias") + self.matrix.global_mean)
+        return rows.select(*requests.columns, "user_bias", "business_bias", prediction.alias("prediction"))

@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from starmatch.functions.similarity import RANKING_DECIMALS
 from starmatch.functions.stars import DEFAULT_STARS, LIKED_STARS, MAX_STARS, blend, on_scale, reset
 from starmatch.operators import item_cf
+from starmatch.operators.biases import Biases
 from starmatch.operators.boosting import RatingModel, TrainingSet, TreeParams, training_set
 from starmatch.operators.cold_start import predict_from_means
+from starmatch.operators.factors import FactorModel
 from starmatch.operators.features import Profiles
 from starmatch.operators.hybrid import Hybrid
 from starmatch.operators.item_cf import ItemCF
@@ -26,6 +28,7 @@ from starmatch.operators.matrix import CELL, RatingMatrix
 from starmatch.operators.ratings import PAIR, has_both_ids, is_usable
 from starmatch.operators.recommend import item_based_lists
 from starmatch.operators.residual_cf import ResidualCF, ResidualParams, neighbor_weights
+from starmatch.operators.user_cf import UserCF
 from starmatch.plans.joins import join_totals
 from starmatch.plans.ordering import top_k
 from starmatch.plans.staging import concurrently, literal_table, stage
@@ -81,6 +84,25 @@ def compare_collaborative(ratings: DataFrame, requests: DataFrame) -> DataFrame:
     )
 
 
+def compare_fitted(ratings: DataFrame, profiles: Profiles, requests: DataFrame) -> DataFrame:
+    """Biases, factorization, user-based filtering and the rating model, in the form of :func:`compare_collaborative`."""
+    spark = ratings.sparkSession
+    matrix, cases = concurrently(
+        spark,
+        lambda: RatingMatrix.build(ratings),
+        lambda: stage(predict_from_means(ratings, held_out(requests)).drop("prediction")),
+    )
+    # Biases and factors cache the same layout of the ratings, so they are fitted one after the other.
+    biases, user_based, model = concurrently(
+        spark,
+        lambda: Biases.fit(matrix).predict(cases),
+        lambda: UserCF.fit(matrix).predict(cases),
+        lambda: RatingModel.train(ratings, profiles).predict(cases, profiles),
+    )
+    latent = FactorModel.fit(matrix).predict(cases)
+    return errors_by_segment({"biases": biases, "latent_factors": latent, "user_cf": user_based, "model": model})
+
+
 def hybrid_errors(hybrid: Hybrid, requests: DataFrame) -> DataFrame:
     """For the hybrid and each of its halves: the RMSE, and in ``off_<n>`` how many predictions miss by n stars."""
 
@@ -186,7 +208,8 @@ def sweep_tree_depth(
 def ranking_quality(ratings: DataFrame, requests: DataFrame, list_sizes: Sequence[int] = (1, 5, 10)) -> DataFrame:
     """Precision, recall and NDCG of the item-based lists at finding the unrated businesses that users came to like."""
     liked = requests.where(has_both_ids() & F.col("stars").between(LIKED_STARS, MAX_STARS)).select(*PAIR)
-    relevant = stage(liked.distinct().join(ratings.where(is_usable()).select(*PAIR).distinct(), PAIR, "left_anti"))
+    matrix = RatingMatrix.build(ratings)
+    relevant = stage(matrix.encode(liked.distinct()).join(matrix.cells.select(*CELL), CELL, "left_anti").select(*PAIR))
     users = stage(relevant.groupBy("user_id").agg(F.count("*").alias("relevant")))
     user_count = F.lit(users.count()).cast("long")
     ideal_gains = list(accumulate(1 / math.log2(place + 1) for place in range(1, max(list_sizes) + 1)))
@@ -195,7 +218,7 @@ def ranking_quality(ratings: DataFrame, requests: DataFrame, list_sizes: Sequenc
     hit = F.col("hit")
     ideal_gain = F.get(F.lit(ideal_gains), F.least("list_size", "relevant").cast("int") - 1)
     totals = (
-        item_based_lists(ratings, max(list_sizes), users)
+        item_based_lists(matrix, max(list_sizes), users)
         .join(users, "user_id")
         .join(relevant.withColumn("hit", F.lit(1.0)), PAIR, "left")
         .withColumn("list_size", F.explode(F.lit(list(list_sizes))))

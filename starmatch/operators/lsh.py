@@ -9,8 +9,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmatch.functions.bitmap import bitmap
 from starmatch.functions.minhash import MinHash
-from starmatch.operators.jaccard import prefix_candidates, similar_sets, sizes_fit
+from starmatch.operators.jaccard import could_reach, prefix_candidates, similar_sets
 from starmatch.operators.sets import MIN_SIMILARITY, SetFamily
 from starmatch.plans.joins import Workload, join_totals, pairs_within, suffixed, tiled_join
 from starmatch.plans.settings import HUB_DEGREE
@@ -29,7 +30,8 @@ def similar_owners(family: SetFamily, threshold: float = MIN_SIMILARITY, minhash
     :meth:`MinHash.match_probability`. A member of very many sets can crowd a bucket with sets that have nothing
     else in common. Such a bucket is not paired up: its sets go through the exact prefix filter instead.
     """
-    buckets = _buckets(stage(_set_signatures(family, minhash)), minhash)
+    signature = minhash.signature("member").alias("signature")
+    buckets = _buckets(stage(family.members.groupBy("set_no", "size").agg(signature, *bitmap("member"))), minhash)
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
     buckets = stage(join_totals(buckets, shared, "bucket"))
     hub_degree = HUB_DEGREE.of(buckets)
@@ -39,13 +41,13 @@ def similar_owners(family: SetFamily, threshold: float = MIN_SIMILARITY, minhash
     first, second = (suffixed(buckets.where(~is_crowded), suffix, ["bucket"]) for suffix in ("_1", "_2"))
     candidates = (
         tiled_join(first, second, "bucket", Workload(calm_pairs or 0, hub_degree**2))
-        .where(sizes_fit(threshold))
+        .where(could_reach(threshold))
         .select("set_no_1", "size_1", "set_no_2")
     )
     if any_crowded:
         crowded_members = family.members.join(buckets.where(is_crowded), "set_no", "left_semi")
         candidates = candidates.union(prefix_candidates(crowded_members, threshold))
-    return family.owner_pairs(family.verify(candidates.distinct(), threshold))
+    return family.owner_pairs(family.verify(candidates, threshold))
 
 
 def candidate_pairs(members: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
@@ -66,9 +68,10 @@ def banding_report(
     Pairs of owners are counted without being listed, as the product of two sets' numbers of owners.
     """
     spark = family.sets.sparkSession
+    set_signatures = family.members.groupBy("set_no").agg(minhash.signature("member").alias("signature"))
     signed, true_pairs = concurrently(
         spark,
-        lambda: stage(_set_signatures(family, minhash).join(family.sets.select("set_no", "owner_count"), "set_no")),
+        lambda: stage(set_signatures.join(family.sets.select("set_no", "owner_count"), "set_no")),
         lambda: stage(similar_sets(family, threshold).unionByName(family.self_pairs())),
     )
     true_pairs = true_pairs.join(suffixed(signed, "_1"), "set_no_1").join(suffixed(signed, "_2"), "set_no_2")
@@ -82,7 +85,7 @@ def _banding_row(signed: DataFrame, true_pairs: DataFrame, minhash: MinHash) ->
         "IF(set_no_1 = set_no_2, owner_count_1 * (owner_count_1 - 1) DIV 2, owner_count_1 * owner_count_2)"
     )
     proposed = (
-        pairs_within(_buckets(signed, minhash).drop("size"), "bucket", "set_no", reflexive=True)
+        pairs_within(_buckets(signed, minhash), "bucket", "set_no", reflexive=True)
         .groupBy("set_no_1", "set_no_2")
         .agg(F.max(owner_pairs).alias("proposed"))
     )
@@ -104,9 +107,5 @@ def _banding_row(signed: DataFrame, true_pairs: DataFrame, minhash: MinHash) ->
     )
 
 
-def _set_signatures(family: SetFamily, minhash: MinHash) -> DataFrame:
-    return family.members.groupBy("set_no", "size").agg(minhash.signature("member").alias("signature"))
-
-
 def _buckets(signed: DataFrame, minhash: MinHash) -> DataFrame:
     return signed.withColumn("bucket", F.explode(minhash.buckets("signature"))).drop("signature")

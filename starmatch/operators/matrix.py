@@ -94,15 +94,22 @@ class RatingMatrix:
         cells = stage(self.cells.join(users, USER.no, "left_semi"))
         return replace(self, cells=cells, users=users, businesses=businesses)
 
+    def with_numbers_as_ids(self) -> RatingMatrix:
+        """The same matrix, for requests that were generated from it and so come as numbers."""
+        users = self.users.withColumn(USER.id, F.col(USER.no))
+        return replace(self, users=users, businesses=self.businesses.withColumn(BUSINESS.id, F.col(BUSINESS.no)))
+
+    def entities(self, side: Side) -> DataFrame:
+        return self.users if side is USER else self.businesses
+
     def encode(self, requests: DataFrame) -> DataFrame:
         """Add both sides' numbers and totals to rows with ids. They are null where the id has no rating."""
         return requests.join(self.users, USER.id, "left").join(self.businesses, BUSINESS.id, "left")
 
     def decode(self, rows: DataFrame, side: Side, **number_columns: str) -> DataFrame:
         """Replace numbers of ``side`` by ids; each keyword names an id column and the number column it replaces."""
-        entities = self.users if side is USER else self.businesses
         for id_column, number_column in number_columns.items():
-            ids = entities.select(side.no, side.id).toDF(number_column, id_column)
+            ids = self.entities(side).select(side.no, side.id).toDF(number_column, id_column)
             rows = rows.join(ids, number_column).drop(number_column)
         return rows
 

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmatch.functions.stars import on_scale
+from starmatch.functions.values import power_of_two_floor
 from starmatch.operators.ratings import BUSINESS, PAIR, USER, has_both_ids, is_usable
 from starmatch.plans.joins import join_totals
 from starmatch.plans.summaries import summary_rows
@@ -62,16 +63,29 @@ def matrix_shape(ratings: DataFrame) -> DataFrame:
 
 def activity_quantiles(ratings: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
     """Estimated percentiles of the businesses per user and of the raters per business."""
-    degrees = _by_side(ratings.where(is_usable()).select(*PAIR).distinct()).groupBy("side", "entity_id").count()
     quantiles = F.percentile_approx("count", [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     return (
-        degrees.groupBy("side")
+        _degrees(ratings)
+        .groupBy("side")
         .agg(F.count("*").alias("entity_count"), F.map_from_arrays(F.lit(list(percents)), quantiles).alias("levels"))
         .select("side", "entity_count", F.explode("levels").alias("level_percent", "activity"))
         .select("side", "level_percent", "entity_count", "activity")
     )
 
 
+def pairing_cost(ratings: DataFrame) -> DataFrame:
+    """Users and businesses in bands by their number of ratings, with the pairs that those ratings would form."""
+    return (
+        _degrees(ratings)
+        .groupBy("side", power_of_two_floor(F.col("count")).alias("min_degree"))
+        .agg(
+            F.count("*").alias("entity_count"),
+            F.sum("count").alias("rating_count"),
+            F.expr("sum(count / 2 * (count - 1))").alias("pair_count"),
+        )
+    )
+
+
 def heavy_hitters(ratings: DataFrame, share: float = 0.001) -> DataFrame:
     """The users and businesses that hold at least ``share`` of the rows, with their ``row_estimate``.
 
@@ -87,6 +101,10 @@ def heavy_hitters(ratings: DataFrame, share: float = 0.001) -> DataFrame:
     return counts.where(F.col("row_estimate") / max(rows.count(), 1) >= share)
 
 
+def _degrees(ratings: DataFrame) -> DataFrame:
+    return _by_side(ratings.where(is_usable()).select(*PAIR).distinct()).groupBy("side", "entity_id").count()
+
+
 def _by_side(rows: DataFrame) -> DataFrame:
     sides = rows.select(*(F.col(side.id).alias(side.name) for side in (USER, BUSINESS)))
     return sides.unpivot([], sides.columns, "side", "entity_id")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starmatch.functions.similarity import scaled_deviation
 from starmatch.functions.stars import on_scale
+from starmatch.plans.ordering import top_k
 from starmatch.plans.staging import stage
 
 PAIR = ["user_id", "business_id"]
@@ -126,6 +127,19 @@ def user_vectors(ratings: DataFrame) -> DataFrame:
     )
 
 
+def hold_out_latest(ratings: DataFrame, per_user: int = 1, min_history: int = 5) -> DataFrame:
+    """The current ratings, with ``is_held_out`` for the last ``per_user`` businesses that each user came to rate.
+
+    Users with fewer than ``min_history`` businesses keep all of them. A pair is held out with all its rows, so an
+    earlier version of an edited rating cannot leak into training.
+    """
+    current = stage(current_ratings(ratings))
+    eligible = side_totals(current, USER).where(F.col(USER.degree) >= min_history)
+    latest = top_k(current, [USER.id], [F.desc("first_rating_id")], per_user).join(eligible, USER.id, "left_semi")
+    marked = current.join(latest.select(*PAIR, "place"), PAIR, "left")
+    return marked.select("rating_id", *PAIR, "stars", F.col("place").isNotNull().alias("is_held_out"))
+
+
 def _means(ratings: DataFrame, side: Side, degree_name: str) -> DataFrame:
     return side_totals(current_ratings(ratings), side).select(
         side.id,

@@ -75,12 +75,12 @@ class SetFamily:
         return cls(sets.select("set_no", "size", "owner_count", "first_owner"), set_members, owners, most_owners)
 
     def verify(self, candidates: DataFrame, threshold: float) -> DataFrame:
-        """Count the ``shared`` members of distinct candidate pairs and keep those whose ``similarity`` is enough.
+        """Count the ``shared`` members of candidate pairs and keep those whose ``similarity`` is enough.
 
         A candidate is ``set_no_1``, ``size_1`` and ``set_no_2``. The first set is the smaller, and its members are
         the ones that are looked up.
         """
-        candidates = stage(candidates)
+        candidates = stage(candidates.distinct())
         lookups = candidates.groupBy("set_no_1", "size_1").agg(F.sum("size_1").alias("lookups"))
         figures = lookups.selectExpr("sum(lookups)", "max(lookups)", "max(size_1)").first()
         total, busiest, largest_size = (figure or 0 for figure in figures)

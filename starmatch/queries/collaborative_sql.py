@@ -1,6 +1,6 @@
 """The exact results of :mod:`starmatch.queries.collaborative`, in DuckDB's SQL."""
 
-from starmatch.queries.ratings_sql import BUSINESS_MEANS, USER_MEANS
+from starmatch.queries.ratings_sql import BUSINESS_MEANS, RATING_BIASES, USER_MEANS
 from starmatch.queries.shared_sql import CURRENT_RATINGS, USABLE_RATINGS
 from starmatch.queries.similarity_sql import USER_WEIGHTS, correlations
 
@@ -12,6 +12,15 @@ SELECT request_id, user_id, business_id,
 FROM rating_requests LEFT JOIN ({USER_MEANS}) u USING (user_id) LEFT JOIN ({BUSINESS_MEANS}) b USING (business_id)
 """
 
+BIAS_PREDICTIONS = f"""
+WITH biases AS MATERIALIZED ({RATING_BIASES}),
+     requests AS (SELECT *, (SELECT coalesce(max(global_mean), 2.5) FROM biases) AS g FROM rating_requests)
+SELECT request_id, user_id, business_id, coalesce(u.bias, 0) AS user_bias, coalesce(b.bias, 0) AS business_bias,
+       least(5, greatest(1, g + user_bias + business_bias)) AS prediction
+FROM requests LEFT JOIN biases u ON u.side = 'user' AND u.entity_id = user_id
+LEFT JOIN biases b ON b.side = 'business' AND b.entity_id = business_id
+"""
+
 POSITIVE_NEIGHBORS = f"""
 WITH means AS ({BUSINESS_MEANS}),
      weighed AS (

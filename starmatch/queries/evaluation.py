@@ -16,6 +16,12 @@ def evaluate_cf_predictors(spark: SparkSession, tables: str) -> DataFrame:
     return evaluation.compare_collaborative(inputs.ratings, inputs["rating_requests"])
 
 
+def evaluate_fitted_predictors(spark: SparkSession, tables: str) -> DataFrame:
+    """Compare biases, factorization, user-based filtering and the rating model, overall and by cold-start case."""
+    inputs = Inputs(spark, tables)
+    return evaluation.compare_fitted(inputs.ratings, inputs.profiles(), inputs["rating_requests"])
+
+
 def evaluate_hybrid(spark: SparkSession, tables: str) -> DataFrame:
     """Measure the hybrid and its two halves: the overall error, and how many predictions miss by each star."""
     inputs = Inputs(spark, tables)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmatch.operators import profiling, ratings
-from starmatch.operators.biases import fit_biases
+from starmatch.operators.biases import Biases
 from starmatch.operators.core import dense_core
 from starmatch.operators.matrix import dense_numbers
 from starmatch.operators.ratings import BUSINESS, PAIR, USER, Side
@@ -59,6 +59,11 @@ def user_rating_vectors(spark: SparkSession, tables: str) -> DataFrame:
     return ratings.user_vectors(Inputs(spark, tables).ratings)
 
 
+def split_latest_ratings(spark: SparkSession, tables: str) -> DataFrame:
+    """Hold out the business that each user with five or more came to last, to evaluate on where no requests exist."""
+    return ratings.hold_out_latest(Inputs(spark, tables).ratings)
+
+
 def dense_rating_core(spark: SparkSession, tables: str) -> DataFrame:
     """Find the largest part of the matrix in which every business has 23 raters and every user five ratings."""
     return dense_core(Inputs(spark, tables).matrix())
@@ -66,7 +71,12 @@ def dense_rating_core(spark: SparkSession, tables: str) -> DataFrame:
 
 def fit_rating_biases(spark: SparkSession, tables: str) -> DataFrame:
     """Separate how lenient each user is from how good each business is, as a better baseline than plain means."""
-    return fit_biases(Inputs(spark, tables).matrix())
+    return Biases.fit(Inputs(spark, tables).matrix()).table()
+
+
+def pairwise_workload(spark: SparkSession, tables: str) -> DataFrame:
+    """Show which sizes of users and businesses cause the pairs that similarity jobs form, to set the hub threshold."""
+    return profiling.pairing_cost(Inputs(spark, tables).ratings)
 
 
 def approx_matrix_shape(spark: SparkSession, tables: str) -> DataFrame:

@@ -51,6 +51,21 @@ SELECT user_id, count(*) AS business_count, list(business_id ORDER BY business_i
 FROM ({CURRENT_RATINGS}) GROUP BY user_id
 """
 
+LATEST_HELD_OUT = f"""
+SELECT rating_id, user_id, business_id, stars,
+       count(*) OVER history >= 5 AND first_rating_id = max(first_rating_id) OVER history AS is_held_out
+FROM ({CURRENT_RATINGS}) WINDOW history AS (PARTITION BY user_id)
+"""
+
+PAIRING_COST = f"""
+WITH degrees AS (
+  SELECT 'user' AS side, business_count AS n FROM ({USER_MEANS})
+  UNION ALL SELECT 'business', rater_count FROM ({BUSINESS_MEANS}))
+SELECT side, 1::BIGINT << floor(log2(n))::INT AS min_degree, count(*) AS entity_count, sum(n)::BIGINT AS rating_count,
+       sum(n * (n - 1) / 2) AS pair_count
+FROM degrees GROUP BY 1, 2
+"""
+
 DENSE_CORE = f"""
 WITH RECURSIVE peeled AS (
   SELECT user_id, business_id, stars, false AS is_final FROM ({CURRENT_RATINGS})

@@ -17,6 +17,14 @@ SELECT * FROM scores ANTI JOIN kept USING (user_id, business_id)
 
 ITEM_BASED_LISTS = f"SELECT user_id, business_id, {_PLACE}, score FROM ({ITEM_BASED_CANDIDATES}) QUALIFY place <= 10"
 
+LIST_EXPOSURE = f"""
+SELECT 1::BIGINT << floor(log2(rater_count))::INT AS min_raters, count(*) AS business_count,
+       sum(rater_count)::BIGINT AS rating_count, count(places) AS listed_count,
+       coalesce(sum(places), 0)::BIGINT AS place_count
+FROM ({BUSINESS_MEANS})
+LEFT JOIN (SELECT business_id, count(*) AS places FROM ({ITEM_BASED_LISTS}) GROUP BY 1) USING (business_id) GROUP BY 1
+"""
+
 USER_BASED_LISTS = f"""
 WITH kept AS ({CURRENT_RATINGS}),
      scores AS (

@@ -36,8 +36,10 @@ EXACT_QUERIES = {
     ratings.popular_business_residuals: ratings_sql.POPULAR_RESIDUALS,
     ratings.indexed_rating_matrix: ratings_sql.INDEXED_MATRIX,
     ratings.user_rating_vectors: ratings_sql.USER_VECTORS,
+    ratings.split_latest_ratings: ratings_sql.LATEST_HELD_OUT,
     ratings.dense_rating_core: ratings_sql.DENSE_CORE,
     ratings.fit_rating_biases: ratings_sql.RATING_BIASES,
+    ratings.pairwise_workload: ratings_sql.PAIRING_COST,
     similarity.similar_businesses_exact: similarity_sql.SIMILAR_BUSINESSES,
     similarity.top_jaccard_neighbors: similarity_sql.JACCARD_NEIGHBORS,
     similarity.identical_rater_groups: similarity_sql.IDENTICAL_RATER_GROUPS,
@@ -48,6 +50,7 @@ EXACT_QUERIES = {
     similarity.gated_pearson_similarity: similarity_sql.GATED_WEIGHTS,
     similarity.user_pearson_neighbors: similarity_sql.USER_NEIGHBORS,
     collaborative.cold_start_predictions: collaborative_sql.COLD_START_PREDICTIONS,
+    collaborative.predict_rating_biases: collaborative_sql.BIAS_PREDICTIONS,
     collaborative.predict_item_cf: collaborative_sql.ITEM_PREDICTIONS,
     collaborative.predict_item_cf_strongest: collaborative_sql.STRONGEST_ITEM_PREDICTIONS,
     collaborative.item_cf_neighbors: collaborative_sql.ITEM_NEIGHBORS,
@@ -60,6 +63,7 @@ EXACT_QUERIES = {
     model.scoring_table: model_sql.SCORING_ROWS,
     model.feature_label_correlations: model_sql.LABEL_CORRELATIONS,
     recommendations.recommend_item_based: recommendations_sql.ITEM_BASED_LISTS,
+    recommendations.recommendation_exposure: recommendations_sql.LIST_EXPOSURE,
     recommendations.recommend_user_based: recommendations_sql.USER_BASED_LISTS,
     recommendations.recommend_for_new_users: recommendations_sql.CITY_FAVORITES,
     evaluation.evaluate_cf_predictors: evaluation_sql.COLLABORATIVE_ERRORS,
