@@ -126,7 +126,8 @@ def user_factors(ratings: DataFrame, requests: DataFrame, feed: DataFrame, path:
     their_ratings = current_stars(with_winners(ratings.join(users, "user_id", "left_semi"), winners))
     vector_table(spark, path, USER).merge(before.refit_users(their_ratings))
 
-    old = before.predict(requests.select("request_id", *PAIR)).toDF("request_id", *PAIR, "was_modeled", "old_prediction")
+    old = before.predict(requests.select("request_id", *PAIR))
+    old = old.withColumnsRenamed({"is_modeled": "was_modeled", "prediction": "old_prediction"})
     refreshed = F.col("is_refitted").isNotNull() & F.col("is_modeled")
     return (
         FactorModel.load(spark, path)

@@ -19,7 +19,7 @@ _SWEEPS_PER_STAGE = 2
 
 @dataclass(frozen=True)
 class Biases:
-    """The model ``stars = global mean + user bias + business bias``. Both tables have a number, a degree and ``bias``."""
+    """The model ``stars = global mean + user bias + business bias``. Each table has the number and ``bias``."""
 
     matrix: RatingMatrix
     users: DataFrame

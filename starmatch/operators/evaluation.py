@@ -30,7 +30,6 @@ from starmatch.operators.recommend import item_based_lists
 from starmatch.operators.residual_cf import ResidualCF, ResidualParams, neighbor_weights
 from starmatch.operators.user_cf import UserCF
 from starmatch.plans.joins import join_totals
-from starmatch.plans.ordering import top_k
 from starmatch.plans.staging import concurrently, literal_table, stage
 from starmatch.plans.summaries import mark_best, summary_rows
 
@@ -85,7 +84,7 @@ def compare_collaborative(ratings: DataFrame, requests: DataFrame) -> DataFrame:
 
 
 def compare_fitted(ratings: DataFrame, profiles: Profiles, requests: DataFrame) -> DataFrame:
-    """Biases, factorization, user-based filtering and the rating model, in the form of :func:`compare_collaborative`."""
+    """Biases, factorization, user-based filtering and the rating model, overall and by what is new."""
     spark = ratings.sparkSession
     matrix, cases = concurrently(
         spark,

@@ -113,7 +113,7 @@ def both_directions(pairs: DataFrame, first: str, second: str, names: tuple[str,
 
 
 def involving(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """The pairs with either end among ``items``: one staged, distinct column, named as the ends are but for a suffix."""
+    """The pairs ``<name>_1`` and ``<name>_2`` with either end among ``items``, one staged, distinct ``<name>``."""
     marks, marked = items.withColumn("_marked", F.lit(True)), pairs
     for suffix in ("_1", "_2"):
         marked = marked.join(suffixed(marks, suffix), items.columns[0] + suffix, "left")

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import SparkSession
@@ -44,8 +45,31 @@ def as_if_skewed(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture(scope="session")
+def outcomes() -> dict:
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request: pytest.FixtureRequest, outcomes: dict) -> Callable:
+    """For a test that is parametrized by ``query``: run its check on all the selected queries at once.
+
+    Small Spark jobs mostly wait, so this is several times faster. Each test still reports its own query's outcome.
+    """
+
+    def run(check: Callable, query: Callable) -> None:
+        test = request.function
+        if test not in outcomes:
+            selected = [item.callspec.params["query"] for item in request.session.items if item.function is test]
+            with ThreadPoolExecutor(5) as pool:
+                outcomes[test] = {case: pool.submit(check, case) for case in selected}
+        outcomes[test][query].result()
+
+    return run
+
+
 def pytest_addoption(parser: pytest.Parser) -> None:
-    parser.addoption("--slow", action="store_true", help="also run every query on the sample and the empty tables")
+    parser.addoption("--slow", action="store_true", help="also run every query on further tables, and check its plans")
 
 
 def pytest_collection_modifyitems(config: pytest.Config, items: list[pytest.Item]) -> None:

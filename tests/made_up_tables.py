@@ -41,7 +41,7 @@ ARROW_SCHEMAS = {
     "business_lines": _LINES,
 }
 
-# Ids that differ only in case or spaces, that sort differently by code point and by UTF-16 unit, or that both sides use.
+# Some ids differ only in case or spaces, sort differently by code point and by UTF-16 unit, or occur on both sides.
 USERS = [f"u{number:02d}" for number in range(70)] + ["U01", "u01 ", "", "b01", "～", "\U0001f35c"]
 BUSINESSES = [f"b{number:02d}" for number in range(36)] + ["B01", " b01", "", "～", "\U0001f35c"]
 

@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -80,17 +79,20 @@ def held_out_stars(tables: str) -> dict[int, float]:
 def relative_error(predictions: Mapping[int, float], tables: str) -> float:
     """The RMSE of predictions by request, over that of always predicting the mean rating."""
     ((mean,),) = tuples(run_sql(tables, f"SELECT avg(stars) FROM ({USABLE_RATINGS})"))
-    cases = [(predictions[request], stars) for request, stars in held_out_stars(tables).items() if request in predictions]
+    actual = held_out_stars(tables)
+    cases = [(prediction, actual[request]) for request, prediction in predictions.items() if request in actual]
     assert len(cases) >= 1_000
     return rmse(cases) / rmse((mean, stars) for _, stars in cases)
 
 
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(rows: DataFrame) -> str:
     """The physical plan after adaptive execution has run it."""
     rows.collect()
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain()
-    return text.getvalue().split("== Initial Plan ==")[0]
+    return plan_of(rows).split("== Initial Plan ==")[0]
 
 
 @contextmanager

@@ -61,14 +61,18 @@ def test_similar_businesses_ignore_stars_and_a_rerun_replaces_the_report(spark,
 
 def test_item_based_report_keeps_the_order_and_the_ids_of_the_requests(spark, run, folder):
     lines = report_lines(run("item-based", folder / "train.csv", folder / "requests.csv", folder / "out"))
-    assert lines == ["user_id, business_id, prediction", "u3,new,1.0", "new,A,4.0", '"u1", A,2.5', "u1,,5.0", "new,A,4.0"]
+    assert lines[0] == "user_id, business_id, prediction"
+    assert lines[1:] == ["u3,new,1.0", "new,A,4.0", '"u1", A,2.5', "u1,,5.0", "new,A,4.0"]
     expected = [("ratings", 6, "bad_stars"), ("ratings", 7, "short"), ("requests", 4, "short")]
     assert_rows(rejected(spark, folder / "out").drop("line_text"), expected)
 
 
 @pytest.mark.parametrize(
     ("command", "expected"),
-    [(["model-based"], [3, 3, 3, 5, 1]), (["hybrid", "--model-weight", 0.5, "--min-support", 2], [2.75, 3.5, 3.5, 5, 1])],
+    [
+        (["model-based"], [3, 3, 3, 5, 1]),
+        (["hybrid", "--model-weight", 0.5, "--min-support", 2], [2.75, 3.5, 3.5, 5, 1]),
+    ],
 )
 def test_model_reports_are_sorted_by_user_and_business(spark, run, folder, command, expected):
     paths = (folder, folder / "requests.csv", folder / "out")

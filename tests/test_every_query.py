@@ -1,13 +1,22 @@
 """What must hold for all queries alike."""
 
+import re
+
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from starmatch.queries.catalog import all_queries
 from tests import made_up_tables
 from tests.exact_queries import EXACT_QUERIES
-from tests.support import assert_matches_sql, tuples
+from tests.support import assert_matches_sql, configured, plan_of, tuples
 
 pytestmark = pytest.mark.slow
+each_query = pytest.mark.parametrize("query", all_queries().values(), ids=list(all_queries()))
+
+# Joins without a key, Python called row by row, and windows or sorts over a whole table in one task.
+DOES_NOT_SCALE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition"
+)
 
 
 @pytest.fixture(scope="module")
@@ -16,13 +25,36 @@ def requests_only(tmp_path_factory):
     return made_up_tables.write(tmp_path_factory.mktemp("requests_only"), tables)
 
 
-@pytest.mark.parametrize("name", all_queries())
-def test_without_any_rating_or_profile(spark, requests_only, name):
-    query = all_queries()[name]
-    result = query(spark, requests_only)
-    if query in EXACT_QUERIES:
-        assert_matches_sql(result, requests_only, EXACT_QUERIES[query])
-    else:
-        rows = [dict(zip(result.columns, row)) for row in tuples(result)]
-        assert all(value == 2.5 for row in rows for column, value in row.items() if column.endswith("prediction"))
-        assert len(rows) == 2 or "request_id" not in result.columns
+@each_query
+@pytest.mark.usefixtures("as_if_skewed")
+def test_plans_scale_and_leave_nothing_behind(spark, odd_tables, monkeypatch, side_by_side, query):
+    write = DataFrameWriter.parquet
+
+    def check_and_write(writer, path):
+        assert not DOES_NOT_SCALE.search(plan_of(writer._df))
+        write(writer, path)
+
+    def check(case):
+        result = case(spark, odd_tables)
+        assert not DOES_NOT_SCALE.search(plan_of(result)) and tuples(result)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        settings = spark.conf.getAll
+        side_by_side(check, query)
+        assert spark.conf.getAll == settings
+    assert not spark.streams.active and spark._jsparkSession.sharedState().cacheManager().isEmpty()
+
+
+@each_query
+def test_without_any_rating_or_profile(spark, requests_only, side_by_side, query):
+    def check(case):
+        result = case(spark, requests_only)
+        if case in EXACT_QUERIES:
+            assert_matches_sql(result, requests_only, EXACT_QUERIES[case])
+        else:
+            rows = [dict(zip(result.columns, row)) for row in tuples(result)]
+            assert all(value == 2.5 for row in rows for column, value in row.items() if column.endswith("prediction"))
+            assert len(rows) == 2 or "request_id" not in result.columns
+
+    side_by_side(check, query)

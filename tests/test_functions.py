@@ -74,8 +74,10 @@ def test_distances_on_the_globe(spark):
 
 def test_reachable_cells_hold_every_point_within_reach(spark):
     rng = random.Random(1)
-    starts = [(rng.choice([rng.uniform(-89, 89), 89.99]), rng.choice([rng.uniform(-180, 180), 180])) for _ in range(999)]
-    routes = [(north, east, north + rng.uniform(-0.01, 0.01), east + rng.uniform(-0.01, 0.01)) for north, east in starts]
+    routes = []
+    for _ in range(1_000):
+        north, east = rng.choice([rng.uniform(-89, 89), 89.99]), rng.choice([rng.uniform(-180, 180), 180.0])
+        routes.append((north, east, north + rng.uniform(-0.01, 0.01), east + rng.uniform(-0.01, 0.01)))
 
     def found_if_near(*route):
         found = F.array_contains(geo.reachable_cells(*route[:2], 1.0), geo.grid_cell(*route[2:], 1.0))

@@ -11,10 +11,20 @@ from starmatch.operators.attribution import explain_predictions
 from starmatch.operators.boosting import RatingModel, TreeParams
 from starmatch.operators.features import FEATURES, Profiles
 from starmatch.operators.hybrid import Hybrid
-from starmatch.plans.staging import literal_table
-from starmatch.queries import collaborative_sql, model, model_sql, recommendations, recommendations_sql
+from starmatch.plans.staging import literal_table, stage
+from starmatch.queries import (
+    collaborative_sql,
+    evaluation_sql,
+    ingestion,
+    ingestion_sql,
+    model,
+    model_sql,
+    recommendations,
+    recommendations_sql,
+)
 from starmatch.queries import evaluation as evaluation_queries
 from starmatch.queries.inputs import Inputs
+from starmatch.queries.shared_sql import reading
 from starmatch.sources.tables import SCHEMAS
 from tests.support import assert_rows, held_out_stars, ratings_of, relative_error, requests_of, rmse, run_sql, tuples
 
@@ -50,6 +60,11 @@ def test_hybrid_blends_each_request_with_its_own_collaborative_prediction(predic
     assert [row.prediction for row in predictions] == pytest.approx(blends)
 
 
+def test_a_predictor_narrowed_to_a_few_requests_answers_them_alike(hybrid, inputs, predictions):
+    few = stage(inputs.pairs.where("request_id <= 60"))
+    assert_rows(hybrid.narrowed(few).predict(few), [row for row in predictions if row.request_id <= 60])
+
+
 def test_the_model_does_not_depend_on_the_order_or_partitioning_of_its_input(hybrid, inputs, predictions):
     shuffled = inputs.ratings.repartition(5, "stars").sortWithinPartitions(F.desc("rating_id"))
     refitted = RatingModel.train(shuffled, hybrid.profiles)
@@ -117,12 +132,11 @@ def test_error_report(hybrid, inputs, predictions):
 def test_blend_sweep(hybrid, inputs, predictions):
     actual = held_out_stars(inputs.folder)
     cases = [(row.model_prediction, row.cf_prediction, actual[row[0]]) for row in predictions if row[0] in actual]
-    errors = {
-        permille: rmse(
-            (on_scale_or_default((permille * trees + (1000 - permille) * cf) / 1000), stars) for trees, cf, stars in cases
-        )
-        for permille in (0, 250, 500, 750, 900, 995, 1000)
-    }
+
+    def error_at(weight):
+        return rmse((on_scale_or_default(weight * trees + (1 - weight) * cf), stars) for trees, cf, stars in cases)
+
+    errors = {permille: error_at(permille / 1000) for permille in (0, 250, 500, 750, 900, 995, 1000)}
     expected = [(permille, len(cases), error, error == min(errors.values())) for permille, error in errors.items()]
     assert_rows(evaluation.sweep_blend_weight(hybrid, inputs["rating_requests"]), expected)
 
@@ -138,6 +152,27 @@ def test_depth_sweep(spark, sample_tables):
     assert best.holdout_rmse == min(row.holdout_rmse for row in rows) <= 0.9 * baseline
 
 
+@pytest.mark.slow
+def test_every_fitted_predictor_beats_the_mean(spark, sample_tables):
+    baselines = tuples(run_sql(sample_tables, evaluation_sql.COLLABORATIVE_ERRORS))
+    baseline = {segment: figures for predictor, segment, *figures in baselines if predictor == "global_mean"}
+    rows = evaluation_queries.evaluate_fitted_predictors(spark, sample_tables).collect()
+    assert len(rows) == 4 * len(baseline) and all(row.request_count == baseline[row.segment][0] for row in rows)
+    assert all(row.rmse < baseline["all"][1] for row in rows if row.segment == "all")
+
+
+@pytest.mark.slow
+@pytest.mark.parametrize("query", [ingestion.predict_model_based_from_folder, ingestion.predict_hybrid_from_folder])
+def test_a_model_trained_from_raw_files_beats_the_mean(spark, sample_tables, query):
+    as_ratings = reading(ingestion_sql.PARSED_RATINGS, rating_lines="SELECT * FROM request_lines")
+    actual = dict(tuples(run_sql(sample_tables, f"SELECT line_no, stars FROM ({as_ratings}) WHERE status = 'ok'")))
+    ((mean,),) = tuples(run_sql(sample_tables, f"SELECT avg(stars) FROM ({ingestion_sql.PARSED_RATINGS})"))
+    rows = query(spark, sample_tables).collect()
+    assert_rows([row[:3] for row in rows], tuples(run_sql(sample_tables, ingestion_sql.REQUESTS_FROM_LINES)))
+    error = rmse((row.prediction, actual[row.line_no]) for row in rows if row.line_no in actual)
+    assert len(actual) >= 500 and error < rmse((mean, stars) for stars in actual.values())
+
+
 def test_hybrid_lists_are_the_best_predicted_candidates(spark, hybrid, sample_tables):
     candidates = spark.createDataFrame(run_sql(sample_tables, recommendations_sql.ITEM_BASED_CANDIDATES)).drop("score")
     by_user = defaultdict(list)

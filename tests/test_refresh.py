@@ -14,7 +14,8 @@ def small_feed_tables(tmp_path_factory):
     ratings = [("walker02", "chain00", 1.0), ("walker03", "chain00", 5.0), ("walker09", "lonely", 2.0)]
     ratings += [("walker10", "lonely", 2.0), ("u21", "all fives", 1.0)]
     feed = [(number, *rating, made_up_tables.START, made_up_tables.START) for number, rating in enumerate(ratings)]
-    return made_up_tables.write(tmp_path_factory.mktemp("small_feed"), made_up_tables.odd_rows() | {"rating_feed": feed})
+    tables = made_up_tables.odd_rows() | {"rating_feed": feed}
+    return made_up_tables.write(tmp_path_factory.mktemp("small_feed"), tables)
 
 
 @pytest.mark.parametrize(
