@@ -12,16 +12,16 @@ from pyspark.sql import functions as F
 
 from starmatch.jobs.ingest import BUSINESSES, read_inputs
 from starmatch.jobs.similar_pairs import SimilarPairStore, pair_changes
-from starmatch.operators.factors import FactorModel, vector_table
+from starmatch.operators.factors import FactorModel, stored_vectors
 from starmatch.operators.features import flatten_attributes, latest_profiles
 from starmatch.operators.feed import append_events, effective_changes, valid_events, winning_events, with_winners
 from starmatch.operators.item_cf import ItemCF, predict_item_based
 from starmatch.operators.matrix import RatingMatrix
 from starmatch.operators.pearson import gated_business_weights
-from starmatch.operators.ratings import BUSINESS, PAIR, USER, current_stars, is_usable
+from starmatch.operators.ratings import PAIR, USER, current_stars, is_usable
 from starmatch.plans.staging import concurrently, stage
 from starmatch.sources.json_lines import BUSINESS_FLAGS, BUSINESS_NUMBERS
-from starmatch.sources.store import StoredTable
+from starmatch.sources.store import StoredTable, VersionedFolder
 
 
 def merge_ratings(ratings: DataFrame, feed: DataFrame, path: str) -> DataFrame:
@@ -117,14 +117,14 @@ def user_factors(ratings: DataFrame, requests: DataFrame, feed: DataFrame, path:
     The comparison is of the requests' predictions before and after.
     """
     spark = ratings.sparkSession
-    if not all(vector_table(spark, path, side).exists() for side in (USER, BUSINESS)):
-        FactorModel.fit(RatingMatrix.build(ratings)).save(path)
+    if not VersionedFolder(spark, path).exists():
+        FactorModel.fit(RatingMatrix.build(ratings)).save(spark, path)
     before = FactorModel.load(spark, path)
 
     winners = stage(winning_events(feed).join(before.businesses, "business_id", "left_semi"))
     users = stage(winners.select("user_id").distinct().withColumn("is_refitted", F.lit(True)))
     their_ratings = current_stars(with_winners(ratings.join(users, "user_id", "left_semi"), winners))
-    vector_table(spark, path, USER).merge(before.refit_users(their_ratings))
+    stored_vectors(spark, path, USER).merge(before.refit_users(their_ratings))
 
     old = before.predict(requests.select("request_id", *PAIR))
     old = old.withColumnsRenamed({"is_modeled": "was_modeled", "prediction": "old_prediction"})

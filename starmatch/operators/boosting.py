@@ -113,7 +113,7 @@ class RatingModel:
     ) -> RatingModel:
         """The model stored at ``path``, after fitting and storing one if this is the first run."""
         spark = ratings.sparkSession
-        if not VersionedFolder(spark, path).versions():
+        if not VersionedFolder(spark, path).exists():
             cls.train(ratings, profiles, params, fill_strategy).save(spark, path)
         return cls.load(spark, path)
 

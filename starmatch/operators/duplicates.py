@@ -57,9 +57,7 @@ def nearby_pairs(
     places = locations.where(geo.on_globe(latitude, longitude))
     places = stage(places.select(F.col("business_id").alias("owner"), "latitude", "longitude"))
     family = SetFamily.build(stage(memberships(ratings).join(places, "owner", "left_semi")))
-    set_pairs, placed = stage_all(
-        similar_sets(family, threshold).unionByName(family.self_pairs()), family.owners.join(places, "owner")
-    )
+    set_pairs, placed = stage_all(similar_sets(family, threshold), family.owners.join(places, "owner"))
 
     reaching = placed.withColumn("cell", F.explode(geo.reachable_cells(latitude, longitude, max_km)))
     first = set_pairs.join(suffixed(reaching, "_1", ["cell"]), "set_no_1")

@@ -85,7 +85,7 @@ class ItemCF:
             .join(matrix.users.select(F.col(USER.no).alias("link"), draw), "link")
             .withColumn("is_wanted", F.col("draw") * F.col("item_degree") <= sample_raters)
         )
-        return cls(matrix, CorrelationLookup.of_businesses(matrix, stage(entries), reuse=False), is_exact=False)
+        return cls(matrix, CorrelationLookup.of_businesses(matrix, entries, reuse=False), is_exact=False)
 
     def narrowed(self, requests: DataFrame) -> ItemCF:
         """The part of the predictor that a few staged requests need; see :meth:`RatingMatrix.narrowed`."""

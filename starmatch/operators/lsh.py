@@ -47,14 +47,13 @@ def similar_owners(family: SetFamily, threshold: float = MIN_SIMILARITY, minhash
     if any_crowded:
         crowded_members = family.members.join(buckets.where(is_crowded), "set_no", "left_semi")
         candidates = candidates.union(prefix_candidates(crowded_members, threshold))
-    return family.owner_pairs(family.verify(candidates, threshold))
+    return family.owner_pairs(family.with_self_pairs(family.verify(candidates, threshold)))
 
 
-def candidate_pairs(members: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+def candidate_pairs(family: SetFamily, minhash: MinHash = MinHash()) -> DataFrame:
     """Every ``owner_1 < owner_2`` whose signatures agree in a whole band, with the number of ``shared_bands``."""
-    buckets = _buckets(stage(signatures(members, minhash).drop("size")), minhash)
-    pairs = pairs_within(buckets, "bucket", "owner")
-    return pairs.groupBy("owner_1", "owner_2").agg(F.count("*").cast("int").alias("shared_bands"))
+    set_pairs = _bucket_mates(_signed_sets(family, minhash), minhash)
+    return family.owner_pairs(set_pairs.drop("owner_count_1", "owner_count_2"))
 
 
 def banding_report(
@@ -68,11 +67,8 @@ def banding_report(
     Pairs of owners are counted without being listed, as the product of two sets' numbers of owners.
     """
     spark = family.sets.sparkSession
-    set_signatures = family.members.groupBy("set_no").agg(minhash.signature("member").alias("signature"))
     signed, true_pairs = concurrently(
-        spark,
-        lambda: stage(set_signatures.join(family.sets.select("set_no", "owner_count"), "set_no")),
-        lambda: stage(similar_sets(family, threshold).unionByName(family.self_pairs())),
+        spark, lambda: _signed_sets(family, minhash), lambda: stage(similar_sets(family, threshold))
     )
     true_pairs = true_pairs.join(suffixed(signed, "_1"), "set_no_1").join(suffixed(signed, "_2"), "set_no_2")
     bandings = (replace(minhash, rows_per_band=width) for width in band_widths)
@@ -84,11 +80,7 @@ def _banding_row(signed: DataFrame, true_pairs: DataFrame, minhash: MinHash) ->
     owner_pairs = F.expr(
         "IF(set_no_1 = set_no_2, owner_count_1 * (owner_count_1 - 1) DIV 2, owner_count_1 * owner_count_2)"
     )
-    proposed = (
-        pairs_within(_buckets(signed, minhash), "bucket", "set_no", reflexive=True)
-        .groupBy("set_no_1", "set_no_2")
-        .agg(F.max(owner_pairs).alias("proposed"))
-    )
+    proposed = _bucket_mates(signed, minhash).select(owner_pairs.alias("proposed"))
     is_found = F.arrays_overlap(minhash.buckets("signature_1"), minhash.buckets("signature_2"))
     judged = true_pairs.select(
         owner_pairs.alias("similar"),
@@ -96,7 +88,7 @@ def _banding_row(signed: DataFrame, true_pairs: DataFrame, minhash: MinHash) ->
         (owner_pairs * minhash.match_probability(F.col("similarity"))).alias("expected"),
     )
     similar, found = F.zeroifnull(F.sum("similar")), F.zeroifnull(F.sum("found"))
-    return judged.unionByName(proposed.select("proposed"), allowMissingColumns=True).agg(
+    return judged.unionByName(proposed, allowMissingColumns=True).agg(
         F.lit(minhash.rows_per_band).alias("rows_per_band"),
         F.lit(minhash.band_count).alias("band_count"),
         similar.alias("true_pairs"),
@@ -107,5 +99,19 @@ def _banding_row(signed: DataFrame, true_pairs: DataFrame, minhash: MinHash) ->
     )
 
 
+def _signed_sets(family: SetFamily, minhash: MinHash) -> DataFrame:
+    signed = family.members.groupBy("set_no").agg(minhash.signature("member").alias("signature"))
+    return stage(signed.join(family.sets.select("set_no", "owner_count"), "set_no"))
+
+
+def _bucket_mates(signed: DataFrame, minhash: MinHash) -> DataFrame:
+    """The sets that meet in a bucket, each also with itself, and in how many bands they do."""
+    return (
+        pairs_within(_buckets(signed, minhash), "bucket", "set_no", reflexive=True)
+        .groupBy("set_no_1", "set_no_2", "owner_count_1", "owner_count_2")
+        .agg(F.count("*").cast("int").alias("shared_bands"))
+    )
+
+
 def _buckets(signed: DataFrame, minhash: MinHash) -> DataFrame:
     return signed.withColumn("bucket", F.explode(minhash.buckets("signature"))).drop("signature")

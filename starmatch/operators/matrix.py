@@ -57,7 +57,7 @@ class RatingMatrix:
         joined = current.join(users, USER.id).join(businesses, BUSINESS.id)
         cells, of_users, of_businesses = concurrently(
             ratings.sparkSession,
-            lambda: stage(joined.drop(USER.id, BUSINESS.id, "times_rated", "stars_total", USER.rows, USER.rows_total)),
+            lambda: stage(joined.drop(USER.id, BUSINESS.id, "times_rated", "stars_total")),
             lambda: SideSummary.of(users, USER),
             lambda: SideSummary.of(businesses, BUSINESS),
         )

@@ -106,6 +106,7 @@ class CorrelationLookup:
 
     sums: DataFrame
     hub_entries: DataFrame | None
+    has_hot_items: bool
 
     @classmethod
     def of_businesses(cls, matrix: RatingMatrix, entries: DataFrame, reuse: bool) -> CorrelationLookup:
@@ -114,20 +115,28 @@ class CorrelationLookup:
         is_hub = F.col("link_degree") > hub_degree
         has_hubs = matrix.max_degree(USER) > hub_degree
         sums = _pair_sums(entries.where(~is_hub), None if has_hubs else matrix.pairing_workload(USER), reflexive=True)
-        # Two hot items make a hot pair, and Spark can split the lookup of one only in a staged table.
-        if reuse or matrix.max_degree(BUSINESS) > HOT_KEY_ROWS.of(entries):
-            sums = stage(sums)
-        return cls(sums, stage(entries.where(is_hub).select("item", "link", "deviation")) if has_hubs else None)
+        return cls(
+            stage(sums) if reuse else sums,
+            stage(entries.where(is_hub).select("item", "link", "deviation")) if has_hubs else None,
+            matrix.max_degree(BUSINESS) > HOT_KEY_ROWS.of(entries),
+        )
 
     def narrowed(self, items: DataFrame) -> CorrelationLookup:
         """A lookup for just the pairs with one of ``items``, one staged column of distinct numbers."""
         return replace(self, sums=stage(involving(self.sums, items.toDF("item"))))
 
     def attach(self, rows: DataFrame, smaller: str, larger: str) -> DataFrame:
-        """Add ``common``, 0 if there is no link, and ``correlation`` to distinct rows with two columns of items.
+        """Add ``common``, 0 if there is no link, and ``correlation`` to rows with two columns of items.
 
         The hubs of ``smaller`` are looked up in ``larger``, so it should be the item with fewer entries.
         """
+        if self.hub_entries is None and not self.has_hot_items:
+            return self._look_up(rows, smaller, larger)
+        # Very many rows may ask for one pair. It is worked out once, and staged so that Spark can split the join.
+        pairs = rows.select(smaller, larger).distinct()
+        return rows.join(stage(self._look_up(pairs, smaller, larger)), [smaller, larger])
+
+    def _look_up(self, rows: DataFrame, smaller: str, larger: str) -> DataFrame:
         in_order = F.col(smaller) <= F.col(larger)
         sums = {
             "common": F.col("common"),

@@ -97,22 +97,20 @@ class SetFamily:
             .drop("size_1", "size_2")
         )
 
-    def self_pairs(self) -> DataFrame:
-        """Each set with several owners, paired with itself in the form that :meth:`verify` returns."""
-        return self.sets.where("owner_count > 1").select(
-            F.col("set_no").alias("set_no_1"),
-            F.col("set_no").alias("set_no_2"),
-            F.col("size").alias("shared"),
-            F.lit(1.0).alias("similarity"),
+    def with_self_pairs(self, verified: DataFrame) -> DataFrame:
+        """Add to verified pairs each set that has several owners, paired with itself."""
+        shared_sets = self.sets.where("owner_count > 1")
+        return verified.unionByName(
+            shared_sets.selectExpr("set_no AS set_no_1", "set_no AS set_no_2", "size AS shared", "1D AS similarity")
         )
 
     def owner_pairs(self, set_pairs: DataFrame) -> DataFrame:
-        """Expand verified pairs of sets to all ``owner_1 < owner_2``, adding the owners that share a set."""
-        first = set_pairs.unionByName(self.self_pairs()).join(suffixed(self.owners, "_1"), "set_no_1")
+        """Expand ``set_no_1`` and ``set_no_2``, which may be equal, to all their ``owner_1 < owner_2``."""
+        first = set_pairs.join(suffixed(self.owners, "_1"), "set_no_1")
         second = suffixed(self.owners, "_2")
-        if self.most_owners > HUB_DEGREE.of(first):
-            return each_owner_pair_once(tiled_join(stage(first), second, "set_no_2"), "shared", "similarity")
-        return each_owner_pair_once(first.join(second, "set_no_2"), "shared", "similarity")
+        is_hot = self.most_owners > HUB_DEGREE.of(first)
+        expanded = tiled_join(stage(first), second, "set_no_2") if is_hot else first.join(second, "set_no_2")
+        return each_owner_pair_once(expanded, *set_pairs.drop("set_no_1", "set_no_2").columns)
 
 
 def each_owner_pair_once(expanded: DataFrame, *columns: str) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+MIN_TASKS = 2
 MAX_TASKS = 100_000
 # Below this many rows, starting another task costs more than it saves.
 _MIN_TASK_ROWS = 20_000
@@ -33,4 +34,4 @@ HUB_DEGREE = Setting("spark.starmatch.hubDegree", 1_000)
 def task_count(rows: DataFrame, work: float) -> int:
     """How many tasks should share ``work`` rows: enough to use every core and to keep each task small."""
     busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, work / _MIN_TASK_ROWS)
-    return min(MAX_TASKS, math.ceil(max(1, busy_cores, work / TASK_ROWS.of(rows))))
+    return min(MAX_TASKS, math.ceil(max(MIN_TASKS, busy_cores, work / TASK_ROWS.of(rows))))

@@ -20,7 +20,7 @@ def stream_ingest_ratings_csv(spark: SparkSession, tables: str, output: str | No
     inputs = Inputs(spark, tables)
     folder, archive = inputs.output_path(output), inputs.archive(RATINGS)
     landing = VersionedFolder(spark, f"{folder}/landing")
-    if not landing.versions():
+    if not landing.exists():
         landing.commit(lambda path, _: archive.restore(path))
     # The export's files land together, and taking them in one batch numbers their lines in the archive's order.
     files = landing_files(spark, landing.current(), files_per_batch=None)

@@ -29,9 +29,14 @@ class Location:
 
     def names(self) -> list[str]:
         """The sorted names of the folder's entries; none if there is no such folder."""
-        if not self._files.exists(self._path):
+        entries = self._files.listStatus(self._path) if self._files.exists(self._path) else None
+        if not entries:
             return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._path))
+        # The paths come over as one text, "{a,b}", since a call to the JVM per entry is slow if there are many.
+        apache = self.spark._jvm.org.apache
+        listing = apache.commons.lang3.ArrayUtils.toString(apache.hadoop.fs.FileUtil.stat2Paths(entries))
+        parent = f"{entries[0].getPath().getParent().toString()}/"
+        return sorted(listing[1:-1].removeprefix(parent).split(f",{parent}"))
 
     def create(self, text: str = "") -> None:
         """Write a new small file, failing if one is there already."""

@@ -19,8 +19,8 @@ from starmatch.plans.staging import literal_table
 from starmatch.sources.filesystem import Location
 
 FULL, APPEND, MERGE = "full", "append", "merge"
-# Reading applies the pending merges on the fly; this many of them are folded into a new full version.
-COMPACT_AFTER = 16
+# After this many versions, a table is rewritten as a full one. Merges cost more to read than appends do.
+COMPACT_AFTER = {APPEND: 1_024, MERGE: 16}
 
 
 @dataclass(frozen=True)
@@ -53,6 +53,9 @@ class VersionedFolder:
     def versions(self) -> list[Version]:
         return [Version(name) for name in self._commits.names()]
 
+    def exists(self) -> bool:
+        return bool(self.versions())
+
     def live_versions(self, before_batch: int | None = None) -> list[Version]:
         """The last full version and all after it, as they stood before ``before_batch`` if that is given."""
         versions = self.versions()
@@ -100,7 +103,7 @@ class StoredTable:
         self._schema = StructType.fromDDL(schema) if schema else None
 
     def exists(self) -> bool:
-        return bool(self.folder.versions())
+        return self.folder.exists()
 
     def read(self, before_batch: int | None = None) -> DataFrame:
         """The current rows; or, for a batch that may be a replay, the rows as it first found them."""
@@ -132,16 +135,14 @@ class StoredTable:
         """Add rows to a table without keys."""
         if self.keys:
             raise ValueError("A table with keys takes new rows through merge")
-        if not self._has_batch(batch):
-            self.folder.commit(lambda path, _: rows.write.parquet(path), APPEND, batch)
+        conforming = rows.to(self._schema) if self._schema else rows
+        self._update(lambda path, _: conforming.write.parquet(path), APPEND, batch)
 
     def merge(self, upserts: DataFrame, deletes: DataFrame | None = None, batch: int | None = None) -> None:
         """Insert or replace ``upserts`` and drop the keys in ``deletes``. No key may occur twice among them."""
         if not self.keys:
             raise ValueError("Only a table with keys can be merged into")
-        if self._has_batch(batch):
-            return
-        changes = upserts.select(*self._read_schema().names).withColumn("_deleted", F.lit(False))
+        changes = upserts.to(self._read_schema()).withColumn("_deleted", F.lit(False))
         if deletes is not None:
             dropped = deletes.select(*self.keys, F.lit(True).alias("_deleted"))
             changes = changes.unionByName(dropped, allowMissingColumns=True)
@@ -149,12 +150,14 @@ class StoredTable:
         def write(path: str, number: int) -> None:
             changes.withColumn("_version", F.lit(number).cast("long")).write.parquet(path)
 
-        self.folder.commit(write, MERGE, batch)
-        if len(self.folder.live_versions()) > COMPACT_AFTER:
-            self.folder.commit(lambda path, _: self.read().write.parquet(path), FULL, batch)
+        self._update(write, MERGE, batch)
 
-    def _has_batch(self, batch: int | None) -> bool:
-        return batch is not None and any(version.batch == batch for version in self.folder.versions())
+    def _update(self, write: Callable[[str, int], None], kind: str, batch: int | None) -> None:
+        if batch is not None and any(version.batch == batch for version in self.folder.versions()):
+            return
+        self.folder.commit(write, kind, batch)
+        if len(self.folder.live_versions()) > COMPACT_AFTER[kind]:
+            self.folder.commit(lambda path, _: self.read().write.parquet(path), FULL, batch)
 
     def _read_schema(self) -> StructType:
         if self._schema is None:

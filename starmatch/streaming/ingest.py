@@ -29,7 +29,7 @@ class RatingFileIngest(StreamJob):
         super().__init__(spark, folder)
         self.ratings = self.table("ratings", "line_no BIGINT, user_id STRING, business_id STRING, stars DOUBLE")
         self.rejected = self.table("rejected", "source_file STRING, line_no BIGINT, status STRING, line_text STRING")
-        self.files = self.table("files", "source_file STRING, first_line_no BIGINT, line_count BIGINT")
+        self.files = self.table("files", "source_file STRING, first_line_no BIGINT, line_count BIGINT", ["source_file"])
 
     def receive(self, rows: DataFrame) -> DataFrame:
         return parse_scan(self.spark, rows, parse_ratings).lines
@@ -44,7 +44,7 @@ class RatingFileIngest(StreamJob):
             self.spark,
             lambda: self.ratings.append(ParsedLines(lines).accepted, batch),
             lambda: self.rejected.append(ParsedLines(lines).rejected, batch),
-            lambda: self.files.append(files, batch),
+            lambda: self.files.merge(files, batch=batch),
         )
 
     def result(self) -> DataFrame:

@@ -78,7 +78,7 @@ def test_replacing_deletes_nothing_and_earlier_readers_go_on(table, rows, tmp_pa
 
 
 def test_compaction_keeps_the_rows_and_the_view_of_a_replay(table, rows, monkeypatch):
-    monkeypatch.setattr(store, "COMPACT_AFTER", 2)
+    monkeypatch.setitem(store.COMPACT_AFTER, store.MERGE, 2)
     for batch in range(3):
         table.merge(rows(**{"total": batch, f"key{batch}": batch}), batch=batch)
     assert [version.kind for version in table.folder.live_versions()] == [store.FULL]
