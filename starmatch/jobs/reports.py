@@ -10,7 +10,7 @@ from starmatch.functions.minhash import MinHash
 from starmatch.operators import lsh
 from starmatch.operators.boosting import RatingModel, TreeParams
 from starmatch.operators.features import Profiles
-from starmatch.operators.hybrid import Hybrid, HybridParams
+from starmatch.operators.hybrid import HybridParams, predict_hybrid
 from starmatch.operators.item_cf import FIRST, MAX_NEIGHBORS, predict_item_based
 from starmatch.operators.sets import MIN_SIMILARITY, SetFamily, name_pairs
 from starmatch.plans.staging import stage
@@ -65,6 +65,6 @@ def model_based(
 
 def hybrid(inputs: PredictionInputs, report: Report, params: HybridParams = HybridParams()) -> DataFrame:
     """The predictions of a newly fitted hybrid, sorted by user and business."""
-    predictions = stage(Hybrid.fit(inputs.ratings, inputs.profiles, params).predict(inputs.pairs))
+    predictions = stage(predict_hybrid(inputs.ratings, inputs.profiles, inputs.pairs, params))
     report.write_predictions(predictions)
     return predictions

@@ -22,7 +22,6 @@ from starmatch.operators.boosting import RatingModel, TrainingSet, TreeParams, t
 from starmatch.operators.cold_start import predict_from_means
 from starmatch.operators.factors import FactorModel
 from starmatch.operators.features import Profiles
-from starmatch.operators.hybrid import Hybrid
 from starmatch.operators.item_cf import ItemCF
 from starmatch.operators.matrix import CELL, RatingMatrix
 from starmatch.operators.ratings import PAIR, has_both_ids, is_usable
@@ -102,8 +101,8 @@ def compare_fitted(ratings: DataFrame, profiles: Profiles, requests: DataFrame)
     return errors_by_segment({"biases": biases, "latent_factors": latent, "user_cf": user_based, "model": model})
 
 
-def hybrid_errors(hybrid: Hybrid, requests: DataFrame) -> DataFrame:
-    """For the hybrid and each of its halves: the RMSE, and in ``off_<n>`` how many predictions miss by n stars."""
+def hybrid_errors(predictions: DataFrame) -> DataFrame:
+    """For the hybrid and each half: the RMSE on :func:`held_out` rows, and in ``off_<n>`` the misses by n stars."""
 
     def summary(predictor: str, prediction: Column) -> dict:
         missed_by = F.floor(F.round(F.abs(prediction - F.col("actual")), RANKING_DECIMALS))
@@ -113,13 +112,13 @@ def hybrid_errors(hybrid: Hybrid, requests: DataFrame) -> DataFrame:
 
     columns = {"model": "model_prediction", "cf": "cf_prediction", "hybrid": "prediction"}
     summaries = (summary(predictor, F.col(column)) for predictor, column in columns.items())
-    return summary_rows(hybrid.predict(held_out(requests)), summaries)
+    return summary_rows(predictions, summaries)
 
 
 def sweep_blend_weight(
-    hybrid: Hybrid, requests: DataFrame, permilles: Sequence[int] = (0, 250, 500, 750, 900, 995, 1000)
+    predictions: DataFrame, permilles: Sequence[int] = (0, 250, 500, 750, 900, 995, 1000)
 ) -> DataFrame:
-    """The RMSE at each weight of the model in the blend, all from one run of the two halves."""
+    """The RMSE at each weight of the model in the blend, from the hybrid's predictions of :func:`held_out` rows."""
     summaries = (
         {
             "model_permille": permille,
@@ -128,7 +127,7 @@ def sweep_blend_weight(
         }
         for permille in permilles
     )
-    return mark_best(summary_rows(hybrid.predict(held_out(requests)), summaries), "rmse", "model_permille")
+    return mark_best(summary_rows(predictions, summaries), "rmse", "model_permille")
 
 
 def sweep_neighbor_limit(

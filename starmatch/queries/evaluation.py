@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmatch.operators import evaluation
 from starmatch.operators.feed import backtest_means
-from starmatch.operators.hybrid import Hybrid
+from starmatch.operators.hybrid import predict_hybrid
 from starmatch.queries.inputs import Inputs
 
 
@@ -24,8 +24,7 @@ def evaluate_fitted_predictors(spark: SparkSession, tables: str) -> DataFrame:
 
 def evaluate_hybrid(spark: SparkSession, tables: str) -> DataFrame:
     """Measure the hybrid and its two halves: the overall error, and how many predictions miss by each star."""
-    inputs = Inputs(spark, tables)
-    return evaluation.hybrid_errors(Hybrid.fit(inputs.ratings, inputs.profiles()), inputs["rating_requests"])
+    return evaluation.hybrid_errors(_held_out_hybrid(Inputs(spark, tables)))
 
 
 def evaluate_recommendations(spark: SparkSession, tables: str) -> DataFrame:
@@ -48,8 +47,7 @@ def sweep_min_support(spark: SparkSession, tables: str) -> DataFrame:
 
 def sweep_blend_weight(spark: SparkSession, tables: str) -> DataFrame:
     """Find the mix of the model's and the collaborative prediction with the lowest error."""
-    inputs = Inputs(spark, tables)
-    return evaluation.sweep_blend_weight(Hybrid.fit(inputs.ratings, inputs.profiles()), inputs["rating_requests"])
+    return evaluation.sweep_blend_weight(_held_out_hybrid(Inputs(spark, tables)))
 
 
 def tune_rating_model(spark: SparkSession, tables: str) -> DataFrame:
@@ -62,3 +60,7 @@ def backtest_mean_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """Replay the feed in the order of time, predicting each event only from what had been rated before it."""
     inputs = Inputs(spark, tables)
     return backtest_means(inputs.ratings, inputs["rating_feed"])
+
+
+def _held_out_hybrid(inputs: Inputs) -> DataFrame:
+    return predict_hybrid(inputs.ratings, inputs.profiles(), evaluation.held_out(inputs["rating_requests"]))

@@ -126,7 +126,7 @@ def test_error_report(hybrid, inputs, predictions):
         pairs = [(row[column], actual[row.request_id]) for row in predictions if row.request_id in actual]
         classes = [min(4, int(round(abs(predicted - stars), 9))) for predicted, stars in pairs]
         expected.append((name, len(pairs), rmse(pairs), *(classes.count(stars) for stars in range(5))))
-    assert_rows(evaluation.hybrid_errors(hybrid, inputs["rating_requests"]), expected)
+    assert_rows(evaluation.hybrid_errors(hybrid.predict(evaluation.held_out(inputs["rating_requests"]))), expected)
 
 
 def test_blend_sweep(hybrid, inputs, predictions):
@@ -138,7 +138,7 @@ def test_blend_sweep(hybrid, inputs, predictions):
 
     errors = {permille: error_at(permille / 1000) for permille in (0, 250, 500, 750, 900, 995, 1000)}
     expected = [(permille, len(cases), error, error == min(errors.values())) for permille, error in errors.items()]
-    assert_rows(evaluation.sweep_blend_weight(hybrid, inputs["rating_requests"]), expected)
+    assert_rows(evaluation.sweep_blend_weight(hybrid.predict(evaluation.held_out(inputs["rating_requests"]))), expected)
 
 
 def test_depth_sweep(spark, sample_tables):
