@@ -31,7 +31,9 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in all_queries().items():
             print(f"{name}: {inspect.getdoc(query)}")
     else:
-        print(args.run(build_session(args.master), args))
+        spark = build_session(args.master)
+        spark.sparkContext.setLogLevel(args.log_level)
+        print(args.run(spark, args))
 
 
 def _similar_businesses(spark: SparkSession, args: argparse.Namespace) -> str:
@@ -75,6 +77,7 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> str:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("starmatch", description="Each job prints the folder that holds its result.")
     parser.add_argument("--master", help="the Spark master, if not the one given to spark-submit")
+    parser.add_argument("--log-level", default="WARN", help="default: %(default)s")
     subparsers = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Callable | None, summary: str, *positionals: str) -> argparse.ArgumentParser:

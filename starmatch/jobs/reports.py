@@ -12,9 +12,9 @@ from starmatch.operators.boosting import RatingModel, TreeParams
 from starmatch.operators.features import Profiles
 from starmatch.operators.hybrid import HybridParams, predict_hybrid
 from starmatch.operators.item_cf import FIRST, MAX_NEIGHBORS, predict_item_based
-from starmatch.operators.sets import MIN_SIMILARITY, SetFamily, name_pairs
+from starmatch.operators.sets import MIN_SIMILARITY
 from starmatch.plans.staging import stage
-from starmatch.sources.reports import PAIR_COLUMNS, Report
+from starmatch.sources.reports import Report
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,7 @@ def similar_businesses(
     ratings: DataFrame, report: Report, threshold: float = MIN_SIMILARITY, minhash: MinHash = MinHash()
 ) -> DataFrame:
     """The businesses that share most of their raters, found by MinHash and sorted by both ids."""
-    pairs = stage(name_pairs(lsh.similar_owners(SetFamily.of(ratings), threshold, minhash)).select(*PAIR_COLUMNS))
+    pairs = stage(lsh.similar_businesses(ratings, threshold, minhash))
     report.write_similar_pairs(pairs)
     return pairs
 

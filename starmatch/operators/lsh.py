@@ -9,29 +9,31 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmatch.functions.bitmap import bitmap
 from starmatch.functions.minhash import MinHash
 from starmatch.operators.jaccard import could_reach, prefix_candidates, similar_sets
-from starmatch.operators.sets import MIN_SIMILARITY, SetFamily
+from starmatch.operators.sets import MIN_SIMILARITY, SetFamily, memberships, name_pairs
 from starmatch.plans.joins import Workload, join_totals, pairs_within, suffixed, tiled_join
 from starmatch.plans.settings import HUB_DEGREE
 from starmatch.plans.staging import concurrently, stage
 
 
-def signatures(members: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """Each ``owner``'s ``size`` and ``signature``. Minima combine before the shuffle, so large sets cost no more."""
-    return members.groupBy("owner").agg(F.count("*").alias("size"), minhash.signature("member").alias("signature"))
+def signatures(ratings: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+    """Each business's ``rater_count`` and ``signature``. Minima combine before the shuffle, however large a set is."""
+    signed = memberships(ratings).groupBy("owner").agg(F.count("*"), minhash.signature("member"))
+    return signed.toDF("business_id", "rater_count", "signature")
 
 
-def similar_owners(family: SetFamily, threshold: float = MIN_SIMILARITY, minhash: MinHash = MinHash()) -> DataFrame:
-    """Pairs ``owner_1 < owner_2`` that reach the threshold, with their exact ``shared`` and ``similarity``.
+def similar_businesses(
+    ratings: DataFrame, threshold: float = MIN_SIMILARITY, minhash: MinHash = MinHash()
+) -> DataFrame:
+    """Pairs ``business_id_1 < business_id_2`` whose raters reach the threshold, with their exact ``similarity``.
 
-    No pair is false, and owners with equal sets are never missed; others are found at least with the chance
+    No pair is false, and businesses with equal raters are never missed; others are found at least with the chance
     :meth:`MinHash.match_probability`. A member of very many sets can crowd a bucket with sets that have nothing
     else in common. Such a bucket is not paired up: its sets go through the exact prefix filter instead.
     """
-    signature = minhash.signature("member").alias("signature")
-    buckets = _buckets(stage(family.members.groupBy("set_no", "size").agg(signature, *bitmap("member"))), minhash)
+    family = _signed_family(ratings, minhash)
+    buckets = _buckets(family.sketched.drop("owner_count"), minhash)
     shared = buckets.groupBy("bucket").agg(F.count("*").alias("crowd")).where("crowd > 1")
     buckets = stage(join_totals(buckets, shared, "bucket"))
     hub_degree = HUB_DEGREE.of(buckets)
@@ -45,42 +47,40 @@ def similar_owners(family: SetFamily, threshold: float = MIN_SIMILARITY, minhash
         .select("set_no_1", "size_1", "set_no_2")
     )
     if any_crowded:
-        crowded_members = family.members.join(buckets.where(is_crowded), "set_no", "left_semi")
-        candidates = candidates.union(prefix_candidates(crowded_members, threshold))
-    return family.owner_pairs(family.with_self_pairs(family.verify(candidates, threshold)))
+        candidates = candidates.union(prefix_candidates(family, threshold, among=buckets.where(is_crowded)))
+    return name_pairs(family.owner_pairs(family.with_self_pairs(family.verify(candidates, threshold)).drop("shared")))
 
 
-def candidate_pairs(family: SetFamily, minhash: MinHash = MinHash()) -> DataFrame:
-    """Every ``owner_1 < owner_2`` whose signatures agree in a whole band, with the number of ``shared_bands``."""
-    set_pairs = _bucket_mates(_signed_sets(family, minhash), minhash)
-    return family.owner_pairs(set_pairs.drop("owner_count_1", "owner_count_2"))
+def candidate_pairs(ratings: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+    """Every two businesses whose signatures agree in a whole band, with the number of ``shared_bands``."""
+    family = _signed_family(ratings, minhash)
+    return name_pairs(family.owner_pairs(_bucket_mates(family, minhash).drop("owner_count_1", "owner_count_2")))
 
 
 def banding_report(
-    family: SetFamily,
+    ratings: DataFrame,
     band_widths: Sequence[int] = (2, 3, 5),
     threshold: float = MIN_SIMILARITY,
     minhash: MinHash = MinHash(),
 ) -> DataFrame:
     """For each way to cut the signatures into bands: the candidates it proposes, and its expected and true recall.
 
-    Pairs of owners are counted without being listed, as the product of two sets' numbers of owners.
+    Pairs of businesses are counted without being listed, as the product of two sets' numbers of owners.
     """
-    spark = family.sets.sparkSession
-    signed, true_pairs = concurrently(
-        spark, lambda: _signed_sets(family, minhash), lambda: stage(similar_sets(family, threshold))
-    )
-    true_pairs = true_pairs.join(suffixed(signed, "_1"), "set_no_1").join(suffixed(signed, "_2"), "set_no_2")
-    bandings = (replace(minhash, rows_per_band=width) for width in band_widths)
-    rows = concurrently(spark, *(partial(_banding_row, signed, true_pairs, banding) for banding in bandings))
+    family = _signed_family(ratings, minhash)
+    true_pairs = stage(similar_sets(family, threshold))
+    for suffix in ("_1", "_2"):
+        true_pairs = true_pairs.join(suffixed(family.sketched, suffix), f"set_no{suffix}")
+    steps = (partial(_banding_row, family, true_pairs, replace(minhash, rows_per_band=width)) for width in band_widths)
+    rows = concurrently(ratings.sparkSession, *steps)
     return reduce(DataFrame.union, rows)
 
 
-def _banding_row(signed: DataFrame, true_pairs: DataFrame, minhash: MinHash) -> DataFrame:
+def _banding_row(family: SetFamily, true_pairs: DataFrame, minhash: MinHash) -> DataFrame:
     owner_pairs = F.expr(
         "IF(set_no_1 = set_no_2, owner_count_1 * (owner_count_1 - 1) DIV 2, owner_count_1 * owner_count_2)"
     )
-    proposed = _bucket_mates(signed, minhash).select(owner_pairs.alias("proposed"))
+    proposed = _bucket_mates(family, minhash).select(owner_pairs.alias("proposed"))
     is_found = F.arrays_overlap(minhash.buckets("signature_1"), minhash.buckets("signature_2"))
     judged = true_pairs.select(
         owner_pairs.alias("similar"),
@@ -99,13 +99,13 @@ def _banding_row(signed: DataFrame, true_pairs: DataFrame, minhash: MinHash) ->
     )
 
 
-def _signed_sets(family: SetFamily, minhash: MinHash) -> DataFrame:
-    signed = family.members.groupBy("set_no").agg(minhash.signature("member").alias("signature"))
-    return stage(signed.join(family.sets.select("set_no", "owner_count"), "set_no"))
+def _signed_family(ratings: DataFrame, minhash: MinHash) -> SetFamily:
+    return SetFamily.of(ratings, sketches=[minhash.signature("member").alias("signature")])
 
 
-def _bucket_mates(signed: DataFrame, minhash: MinHash) -> DataFrame:
+def _bucket_mates(family: SetFamily, minhash: MinHash) -> DataFrame:
     """The sets that meet in a bucket, each also with itself, and in how many bands they do."""
+    signed = family.sketched.select("set_no", "owner_count", "signature")
     return (
         pairs_within(_buckets(signed, minhash), "bucket", "set_no", reflexive=True)
         .groupBy("set_no_1", "set_no_2", "owner_count_1", "owner_count_2")

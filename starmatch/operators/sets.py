@@ -5,11 +5,13 @@ No set is ever gathered into an array, so one set may be as large as a good part
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmatch.functions.bitmap import bitmap
 from starmatch.functions.similarity import jaccard
 from starmatch.operators.ratings import BUSINESS, USER, Side, has_both_ids
 from starmatch.plans.joins import Workload, suffixed, tiled_join
@@ -28,10 +30,10 @@ def memberships(ratings: DataFrame, owner: Side = BUSINESS) -> DataFrame:
     return ratings.where(has_both_ids()).select(owner.id, member.id).toDF("owner", "member").distinct()
 
 
-def fingerprints(members: DataFrame) -> DataFrame:
-    """Each owner's set size and a 128-bit digest of all its members that does not depend on their order."""
+def fingerprints(members: DataFrame, *aggregates: Column) -> DataFrame:
+    """Per owner: the set's size, a 128-bit digest of all its members in any order, and further ``aggregates``."""
     digests = (F.bit_xor(F.xxhash64(F.lit(name), "member")).alias(name) for name in FINGERPRINT[1:])
-    return members.groupBy("owner").agg(F.count("*").alias("size"), *digests)
+    return members.groupBy("owner").agg(F.count("*").alias("size"), *digests, *aggregates)
 
 
 def name_pairs(pairs: DataFrame, side: Side = BUSINESS) -> DataFrame:
@@ -43,36 +45,48 @@ def name_pairs(pairs: DataFrame, side: Side = BUSINESS) -> DataFrame:
 class SetFamily:
     """The *different* sets among all owners. Owners with the same members share one, which is compared only once.
 
-    - ``sets``: ``set_no``, ``size``, ``owner_count`` and ``first_owner``. The numbers sort as the first owners do.
-    - ``members``: ``set_no``, ``size`` and ``member``.
-    - ``owners``: ``set_no`` and ``owner``. No set has more than ``most_owners``.
+    ``memberships`` and their ``prints`` are per owner. ``sets`` has each different fingerprint with its ``set_no``,
+    ``owner_count`` and ``first_owner``; the numbers sort as the first owners do. All three are staged.
     """
 
+    memberships: DataFrame
+    prints: DataFrame
     sets: DataFrame
-    members: DataFrame
-    owners: DataFrame
-    most_owners: int
 
     @classmethod
-    def of(cls, ratings: DataFrame, owner: Side = BUSINESS, min_size: int = 1) -> SetFamily:
-        return cls.build(stage(memberships(ratings, owner)), min_size)
+    def of(
+        cls, ratings: DataFrame, owner: Side = BUSINESS, min_size: int = 1, sketches: Sequence[Column] = ()
+    ) -> SetFamily:
+        return cls.build(stage(memberships(ratings, owner)), min_size, sketches)
 
     @classmethod
-    def build(cls, members: DataFrame, min_size: int = 1) -> SetFamily:
-        """From staged :func:`memberships`, leaving out sets smaller than ``min_size``."""
-        prints = stage(fingerprints(members).where(F.col("size") >= min_size))
+    def build(cls, members: DataFrame, min_size: int = 1, sketches: Sequence[Column] = ()) -> SetFamily:
+        """From staged :func:`memberships`, leaving out sets smaller than ``min_size``.
+
+        ``sketches`` are further aggregates of ``member``, which are computed in the same pass.
+        """
+        prints = stage(fingerprints(members, *bitmap("member"), *sketches).where(F.col("size") >= min_size))
         distinct = prints.groupBy(*FINGERPRINT).agg(
             F.min("owner").alias("first_owner"), F.count("*").alias("owner_count")
         )
-        sets = stage(with_serial(distinct, ["first_owner"], "set_no"))
-        first_owners = sets.select("set_no", "size", F.col("first_owner").alias("owner"))
-        set_members, most_owners = concurrently(
-            members.sparkSession,
-            lambda: stage(members.join(first_owners, "owner").select("set_no", "size", "member")),
-            lambda: sets.agg(F.max("owner_count")).first()[0] or 0,
-        )
-        owners = prints.join(sets, FINGERPRINT).select("set_no", "owner")
-        return cls(sets.select("set_no", "size", "owner_count", "first_owner"), set_members, owners, most_owners)
+        return cls(members, prints, stage(with_serial(distinct, ["first_owner"], "set_no")))
+
+    @property
+    def owners(self) -> DataFrame:
+        """Each ``owner`` with its ``set_no``."""
+        return self.prints.join(self.sets, FINGERPRINT).select("set_no", "owner")
+
+    @property
+    def sketched(self) -> DataFrame:
+        """Each ``set_no`` with its ``size``, ``owner_count``, bitmap and other sketches."""
+        firsts = self.sets.selectExpr("first_owner AS owner", "set_no", "owner_count")
+        return firsts.join(self.prints, "owner").drop("owner", *FINGERPRINT[1:])
+
+    def stage_members(self, among: DataFrame | None = None) -> DataFrame:
+        """``set_no``, ``size`` and ``member`` for all sets, or for those whose ``set_no`` is in ``among``."""
+        sets = self.sets if among is None else self.sets.join(among, "set_no", "left_semi")
+        firsts = sets.selectExpr("first_owner AS owner", "set_no", "size")
+        return stage(self.memberships.join(firsts, "owner").select("set_no", "size", "member"))
 
     def verify(self, candidates: DataFrame, threshold: float) -> DataFrame:
         """Count the ``shared`` members of candidate pairs and keep those whose ``similarity`` is enough.
@@ -81,15 +95,14 @@ class SetFamily:
         the ones that are looked up.
         """
         candidates = stage(candidates.distinct())
-        lookups = candidates.groupBy("set_no_1", "size_1").agg(F.sum("size_1").alias("lookups"))
-        figures = lookups.selectExpr("sum(lookups)", "max(lookups)", "max(size_1)").first()
-        total, busiest, largest_size = (figure or 0 for figure in figures)
-        # A set that is far larger than every candidate is dropped at the scan, before it can crowd a task.
-        smaller = self.members.where(F.col("size") <= largest_size).selectExpr("set_no AS set_no_1", "member")
-        larger = suffixed(self.members.where(F.col("size") <= largest_size / threshold + 1), "_2", ["member"])
+        members, workload = concurrently(
+            candidates.sparkSession,
+            lambda: self.stage_members(candidates.selectExpr("explode(array(set_no_1, set_no_2)) AS set_no")),
+            lambda: Workload.of(candidates.groupBy("set_no_1").agg(F.sum("size_1").alias("lookups")), "lookups"),
+        )
         return (
-            tiled_join(candidates, smaller, "set_no_1", Workload(total, busiest))
-            .join(larger, ["set_no_2", "member"])
+            tiled_join(candidates, members.selectExpr("set_no AS set_no_1", "member"), "set_no_1", workload)
+            .join(suffixed(members, "_2", ["member"]), ["set_no_2", "member"])
             .groupBy("set_no_1", "set_no_2", "size_1", "size_2")
             .agg(F.count("*").alias("shared"))
             .withColumn("similarity", jaccard(F.col("shared"), F.col("size_1"), F.col("size_2")))
@@ -108,7 +121,7 @@ class SetFamily:
         """Expand ``set_no_1`` and ``set_no_2``, which may be equal, to all their ``owner_1 < owner_2``."""
         first = set_pairs.join(suffixed(self.owners, "_1"), "set_no_1")
         second = suffixed(self.owners, "_2")
-        is_hot = self.most_owners > HUB_DEGREE.of(first)
+        is_hot = not self.sets.where(F.col("owner_count") > HUB_DEGREE.of(first)).isEmpty()
         expanded = tiled_join(stage(first), second, "set_no_2") if is_hot else first.join(second, "set_no_2")
         return each_owner_pair_once(expanded, *set_pairs.drop("set_no_1", "set_no_2").columns)
 

@@ -35,7 +35,7 @@ def run(spark, capsys, monkeypatch):
     monkeypatch.setattr(cli, "build_session", lambda master: spark)
 
     def run_command(*arguments):
-        cli.main([str(argument) for argument in arguments])
+        cli.main(["--log-level", "ERROR", *map(str, arguments)])
         return capsys.readouterr().out.splitlines()[-1]
 
     return run_command

@@ -106,7 +106,7 @@ def test_crowded_buckets_lose_no_pair(spark, as_if_skewed):
     raters = {f"b{number:03d}": {"bot", f"u{number // 2}"} for number in range(160)} | {"bot only": {"bot"}}
     raters |= {f"c{number:03d}": {"bot", f"u{number}", f"v{number}"} for number in range(40)}
     similarities = overlapping(raters)
-    found = {(a, b): value for a, b, _, value in tuples(lsh.similar_owners(SetFamily.of(ratings_from(spark, raters))))}
+    found = {(a, b): value for a, b, value in tuples(lsh.similar_businesses(ratings_from(spark, raters)))}
     assert all(value == similarities[pair] >= 0.5 for pair, value in found.items())
     assert_nearly_complete(found, similarities)
 
@@ -150,7 +150,7 @@ def test_nearest_owners_where_most_members_are_hubs(random_family, random_raters
 
 def test_a_member_of_every_set_proposes_no_pairs(spark):
     raters = {f"b{number}": {"bot", f"u{number}", f"v{number}"} for number in range(200)}
-    assert jaccard.prefix_candidates(SetFamily.of(ratings_from(spark, raters)).members, 0.5).isEmpty()
+    assert jaccard.prefix_candidates(SetFamily.of(ratings_from(spark, raters)), 0.5).isEmpty()
 
 
 def test_identical_groups_survive_colliding_fingerprints(spark, monkeypatch):
