@@ -9,9 +9,9 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmatch.filesystem import Location
 from starmatch.plans.staging import concurrently
 from starmatch.sources.csv_lines import parse_ratings, parse_requests
-from starmatch.sources.filesystem import Location
 from starmatch.sources.json_lines import parse_businesses, parse_users
 from starmatch.sources.lines import HEADER, OK, LineParser, ParsedLines, read_lines
 from starmatch.sources.store import StoredTable

@@ -131,7 +131,8 @@ def user_factors(ratings: DataFrame, requests: DataFrame, feed: DataFrame, path:
     refreshed = F.col("is_refitted").isNotNull() & F.col("is_modeled")
     return (
         FactorModel.load(spark, path)
-        .predict(old.join(users, "user_id", "left"))
+        .predict(old)
+        .join(users, "user_id", "left")
         .select(
             "request_id",
             *PAIR,

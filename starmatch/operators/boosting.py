@@ -12,12 +12,12 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmatch.filesystem import Location
 from starmatch.functions.stars import DEFAULT_STARS, range_rule
 from starmatch.operators.features import FEATURES, Profiles
 from starmatch.operators.ratings import is_usable
 from starmatch.plans.settings import task_count
 from starmatch.plans.staging import concurrently
-from starmatch.sources.filesystem import Location
 from starmatch.sources.store import VersionedFolder
 
 

@@ -89,8 +89,8 @@ def pairing_cost(ratings: DataFrame) -> DataFrame:
 def heavy_hitters(ratings: DataFrame, share: float = 0.001) -> DataFrame:
     """The users and businesses that hold at least ``share`` of the rows, with their ``row_estimate``.
 
-    A frequent-items sketch of ``2 / share`` counters per side names the suspects, and a second scan counts only
-    them. Neither scan shuffles the long tail of ids.
+    A frequent-items sketch of ``2 / share`` counters per side names the suspects, and only they are then counted.
+    So the long tail of ids is never shuffled, and the estimates are in fact exact.
     """
     rows = ratings.where(has_both_ids()).select(*PAIR)
     suspects = F.broadcast(

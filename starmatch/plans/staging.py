@@ -22,7 +22,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from starmatch.sources.filesystem import OwnFolder
+from starmatch.filesystem import OwnFolder
 
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 _application_folders_lock = threading.Lock()

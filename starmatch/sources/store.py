@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmatch.filesystem import Location
 from starmatch.plans.staging import literal_table
-from starmatch.sources.filesystem import Location
 
 FULL, APPEND, MERGE = "full", "append", "merge"
 # After this many versions, a table is rewritten as a full one. Merges cost more to read than appends do.

@@ -7,8 +7,9 @@ from datetime import date, datetime, timezone
 import pytest
 from pyspark.sql import functions as F
 
-from starmatch.functions import geo, similarity, stars, values
+from starmatch.functions import bitmap, geo, similarity, stars, values
 from starmatch.functions.minhash import MinHash
+from starmatch.plans.joins import pairs_within
 from starmatch.plans.staging import literal_table
 from tests.support import tuples
 
@@ -92,6 +93,15 @@ def test_equal_values_in_different_bands_fall_into_different_buckets(spark):
     assert len(set(buckets)) == 3
 
 
+def test_bitmaps_differ_in_no_more_places_than_their_sets(spark):
+    members = spark.range(400).selectExpr("string(id) AS member", "explode(array(10, 12, 40, 400)) AS size")
+    bitmaps = members.where("int(member) < size").groupBy("size").agg(*bitmap.bitmap("member"))
+    pairs = pairs_within(bitmaps.withColumn("family", F.lit(1)), "family", "size")
+    rows = tuples(pairs.select(F.col("size_2") - F.col("size_1"), bitmap.differing_bits()))
+    assert len(rows) == 6 and all(0 < bits <= difference for difference, bits in rows)
+    assert all(bits > difference / 2 for difference, bits in rows if difference <= 30)
+
+
 def test_a_band_cannot_be_wider_than_the_signature():
     with pytest.raises(ValueError, match="rows_per_band"):
         MinHash(num_hashes=4, rows_per_band=5)
