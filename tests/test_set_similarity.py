@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from starmatch.operators import duplicates, jaccard, lsh, sets
 from starmatch.operators.nearest_sets import nearest_owners
 from starmatch.operators.sets import SetFamily
-from starmatch.queries import shared_sql, similarity
+from starmatch.queries import ingestion, shared_sql, similarity
+from starmatch.sources.csv_lines import HEADER_LINES
 from tests.support import assert_rows, ratings_of, run_sql, tuples
 
 
@@ -90,6 +91,19 @@ def test_search_confirms_exactly_the_similar_candidates(spark, sample_tables, sa
     assert_rows(similarity.similar_businesses(spark, sample_tables), expected)
 
 
+@pytest.mark.slow
+def test_search_from_a_raw_file(spark, sample_tables):
+    raters = defaultdict(set)
+    for (line,) in tuples(run_sql(sample_tables, "SELECT line_text FROM rating_lines")):
+        user, business, *_ = f"{line},".split(",")
+        if user and business and line not in HEADER_LINES:
+            raters[business].add(user)
+    similarities = overlapping(raters)
+    found = {(a, b): value for a, b, value in tuples(ingestion.similar_businesses_from_csv(spark, sample_tables))}
+    assert all(value == similarities[pair] >= 0.5 for pair, value in found.items())
+    assert_nearly_complete(found, similarities)
+
+
 def test_banding_report_counts_what_each_banding_finds(spark, sample_tables, sample_signatures, sample_similarities):
     similar = {pair: value for pair, value in sample_similarities.items() if value >= 0.5}
     expected = []
