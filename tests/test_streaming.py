@@ -1,6 +1,7 @@
 """Each stream is fed in several batches, stopped in the middle of one, and resumed. It must still equal its SQL."""
 
 import random
+from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -105,6 +106,20 @@ def test_result_survives_batching_and_stops(spark, odd_tables, tmp_path, name):
     assert assert_matches_sql(create(inputs, tmp_path / "job").catch_up(stream), odd_tables, statement) > 0
 
 
+def test_a_delivery_horizon_bounds_the_ids_remembered_but_not_how_late_a_rating_may_be(spark, tmp_path):
+    def received_on(day):
+        return day, "u", "b", 4.0, made_up_tables.START, made_up_tables.START + timedelta(days=day)
+
+    job = feed.DailyRatings(spark, tmp_path / "job", delivery_horizon="2 days")
+    for days in ((0, 1, 1), (0, 20)):
+        file = tmp_path / "rating_feed.parquet" / f"{max(days)}.parquet"
+        made_up_tables.write_file(file, "rating_feed", list(map(received_on, days)))
+        query = job.start(Tables(spark, tmp_path).stream("rating_feed"))
+        query.awaitTermination()
+    assert_rows(job.result(), [("b", made_up_tables.START.date(), 2, 4.0, 1)])
+    assert [state["numRowsTotal"] for state in query.lastProgress["stateOperators"]] == [1, 1]
+
+
 def test_rating_files_are_numbered_on_and_stored_once(spark, tmp_path):
     # The lines, broken ones included, are made up for the test.
     landing = tmp_path / "landing"
