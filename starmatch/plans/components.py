@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmatch.plans.joins import join_totals
-from starmatch.plans.staging import stage
+from starmatch.plans.staging import Relay
 
 
 def connected_components(links: DataFrame, first: str, second: str) -> DataFrame:
     """``node`` and ``component``, the lowest node connected to it, for every node that is not itself the lowest."""
     edges = links.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
     edges = edges.where("high != low")
+    relay = Relay()
     while True:
-        edges = stage(_small_star(_large_star(edges)))
+        edges = relay.stage(_small_star(_large_star(edges)))
         if _is_star_forest(edges):
             return edges.select(F.col("high").alias("node"), F.col("low").alias("component"))
 

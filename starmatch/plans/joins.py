@@ -8,7 +8,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmatch.plans.settings import HOT_KEY_ROWS, task_count
+from starmatch.plans.settings import BROADCAST_ROWS, HOT_KEY_ROWS, task_count
 from starmatch.plans.staging import concurrently, stage
 
 _TILES_PER_TASK = 4
@@ -41,6 +41,15 @@ def join_totals(rows: DataFrame, totals: DataFrame, keys: str | list[str], how:
     return rows.join(totals.hint("rebalance"), keys, how)
 
 
+def broadcast_if_small(staged: DataFrame, row_cost: Column | None = None) -> DataFrame:
+    """Measure a staged table, and mark it for broadcast only if it is small. A larger one is joined by shuffle.
+
+    ``row_cost`` is the weight of a row against an ordinary narrow one, such as the length of an array in it.
+    """
+    size = staged.count() if row_cost is None else staged.agg(F.zeroifnull(F.sum(row_cost))).first()[0]
+    return F.broadcast(staged) if size <= BROADCAST_ROWS.of(staged) else staged
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, key: str, workload: Workload | None = None, row_cost: float = 1.0
 ) -> DataFrame:

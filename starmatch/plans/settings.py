@@ -29,6 +29,8 @@ HOT_KEY_ROWS = Setting("spark.starmatch.hotKeyRows", 1_000_000)
 TASK_ROWS = Setting("spark.starmatch.taskRows", 4_000_000)
 # A user, business or bucket with more entries than this is a hub: its entries are not paired with one another.
 HUB_DEGREE = Setting("spark.starmatch.hubDegree", 1_000)
+# A lookup table with at most this many narrow rows is sent to every task instead of being shuffled.
+BROADCAST_ROWS = Setting("spark.starmatch.broadcastRows", 500_000)
 
 
 def task_count(rows: DataFrame, work: float) -> int:

@@ -2,7 +2,7 @@
 
 A staged table is computed once, outlives the loss of any executor, cuts the lineage of iterative jobs and tells
 Spark its true size, so that it is broadcast only if it really is small. Each application works in a subfolder of
-its own, which goes away when the application ends.
+its own, which goes away when the application ends. Scopes, relays and self-contained steps release their part sooner.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
+from functools import wraps
 from pathlib import Path
 from typing import Any
 
@@ -58,9 +59,39 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` now and return a scan of the written copy, in the session ``reader`` if one is given."""
-    path = scratch_path(rows.sparkSession, "stage")
-    rows.write.parquet(path)
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+    return _write(rows, scratch_path(rows.sparkSession, "stage"), reader)
+
+
+def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Stage what ``compute`` returns, and release everything that it staged on the way."""
+    path = scratch_path(spark, "stage")
+    with scratch_scope(spark):
+        return _write(compute(), path)
+
+
+def self_contained(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a DataFrame or a session leave nothing in the scratch folder but its staged result."""
+
+    @wraps(step)
+    def run(source: DataFrame | SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+        spark = source if isinstance(source, SparkSession) else source.sparkSession
+        return stage_result(spark, lambda: step(source, *arguments, **options))
+
+    return run
+
+
+class Relay:
+    """Stages the changing state of a loop. Each table is released as soon as its successor is written."""
+
+    def __init__(self) -> None:
+        self._current: OwnFolder | None = None
+
+    def stage(self, rows: DataFrame) -> DataFrame:
+        previous, self._current = self._current, OwnFolder(rows.sparkSession, scratch_path(rows.sparkSession, "relay"))
+        staged = _write(rows, f"{self._current}/rows")
+        if previous:
+            previous.remove()
+        return staged
 
 
 def stage_all(*tables: DataFrame) -> list[DataFrame]:
@@ -82,6 +113,11 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: st
     return spark.createDataFrame(pa.table(columns), struct)
 
 
+def _write(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
+    rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(path, compression="zstd")
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
+
+
 def _application_folder(spark: SparkSession) -> OwnFolder:
     parent = shared_folder(spark).rstrip("/")
     key = (spark.sparkContext.applicationId, parent)
