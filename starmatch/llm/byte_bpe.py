@@ -1,9 +1,10 @@
 """Byte-level BPE encoding and decoding with Spark's higher-order functions.
 
-Each task packs a block of its documents into one row: the block's distinct words, and each document as a list of
-positions among them. Spark folds the ranked merges over the bytes of each distinct word, once, and unpacks the
-documents by position. Words repeat so much that only about one in ten is folded, and nothing is shuffled, so no word
-and no document can make a task hot.
+Spark folds the ranked merges over the bytes of distinct words, looking ranks up in a literal map. The common words of
+the corpus are folded once and sent to every task. A task then packs each block of its documents into one row: the
+block's distinct words, and each document as a list of positions among them. Spark folds the words that are not
+common, and unpacks the documents by position. Only distinct words are ever shuffled, never their occurrences, so no
+word and no document can make a task hot.
 """
 
 from __future__ import annotations
@@ -12,29 +13,32 @@ import base64
 import heapq
 import json
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate
 from pathlib import Path
 
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
+from starmatch.llm.pretokenizer import Pretokenizer
 from starmatch.llm.rows import let, slices, whole_text
+from starmatch.plans.staging import scratch_scope, stage
 
-# Splits a text into the words that are encoded separately: contractions, letters, digits, other signs, white space.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Larger blocks fold fewer words. A task needs about twenty times a block's size in memory.
-BLOCK_BYTES = 12 << 20
-# The fold takes time in the square of a word's length, so longer words are first cut where their tokens meet.
-MAX_FOLDED_CHARS = 64
+# A task needs about twenty times a block's size in memory.
+BLOCK_BYTES = 6 << 20
+# At most so many words are sent to every task with their ids, about 40 bytes each. No result depends on either size.
+COMMON_WORDS = 500_000
+# The fold takes time in the square of a word's length. The rare longer word is merged with a heap instead.
+MAX_FOLDED_BYTES = 250
 
-_NO_RANK = 2**31 - 1
-_OFFSET_BITS = 32
+# The fold keeps a rank and a position within the word in one integer.
+_POSITION_BITS = 8
+_NO_MERGE = 2**31 - 2**_POSITION_BITS
+_WORDS_PER_ROW = 20_000
 
 
 @dataclass(frozen=True)
@@ -42,37 +46,42 @@ class ByteBPE:
     """A vocabulary of byte strings. A piece's rank is its token id, and pieces of lower rank are merged first."""
 
     ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     def __post_init__(self) -> None:
         if not all(bytes([byte]) in self.ranks for byte in range(256)):
             raise ValueError("A byte-level vocabulary needs a rank for each of the 256 bytes")
+        if max(self.ranks.values()) >= _NO_MERGE >> _POSITION_BITS:
+            raise ValueError(f"Ranks must be below {_NO_MERGE >> _POSITION_BITS}")
 
     @classmethod
-    def load(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> ByteBPE:
+    def load(cls, path: str | Path) -> ByteBPE:
         """Read a rank file, which has a piece in Base64 and its rank on each line."""
         fields = Path(path).read_bytes().split()
-        return cls({base64.b64decode(piece): int(rank) for piece, rank in zip(fields[::2], fields[1::2])}, pattern)
+        return cls({base64.b64decode(piece): int(rank) for piece, rank in zip(fields[::2], fields[1::2])})
 
-    def encode(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    def encode(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES, common_words: int = COMMON_WORDS) -> DataFrame:
         """Replace ``text`` with its ``token_ids``. There are no special tokens; their strings are ordinary text.
 
         Null and empty texts have no tokens, and of two merges of equal rank the left one comes first. Every row comes
         back, repeated ones too, with all its other columns but for one called ``token_ids``.
         """
-        packed = docs.drop("token_ids").withColumn("text", whole_text()).select(F.struct("*").alias("row"))
-        packed = packed.select("row.text", F.col("row").withField("text", F.lit("")).alias("row"))
-        document = StructType([packed.schema["row"]]).add("positions", ArrayType(IntegerType()))
-        block = StructType.fromDDL("words ARRAY<BINARY>").add("documents", ArrayType(document))
+        others = F.struct("*").withField("text", F.lit(""))
+        rows = docs.drop("token_ids").select(whole_text().alias("text"), others.alias("row"))
+        document = StructType([rows.schema["row"]]).add("positions", ArrayType(IntegerType()))
+        block = StructType.fromDDL("words ARRAY<BINARY>, known ARRAY<ARRAY<INT>>").add("documents", ArrayType(document))
+        common = self._common_words(rows.select("text"), block_bytes, common_words)
+        pack = partial(_pack_blocks, block_bytes=block_bytes, common=common, ranks=self.ranks)
+
+        def encode_words(ranks: Column) -> Column:
+            return F.zip_with("words", "known", lambda word, ids: F.coalesce(ids, _fold_merges(word, ranks)))
 
         def unpack(doc: Column) -> Column:
-            token_ids = F.flatten(F.transform(doc.positions, lambda position: F.get("encoded", position)))
+            token_ids = F.flatten(F.transform(doc.positions, lambda position: F.col("encoded")[position]))
             return F.struct(doc.row.alias("row"), token_ids.alias("token_ids"))
 
-        encoded = let(self._rank_map(), lambda ranks: F.transform("words", lambda word: _encode_word(word, ranks)))
         return (
-            packed.mapInArrow(partial(self._blocks, block_bytes=block_bytes), block)
-            .select("documents", encoded.alias("encoded"))
+            rows.mapInArrow(pack, block.toNullable())
+            .select("documents", let(self._rank_map(), encode_words).alias("encoded"))
             .select(F.inline(F.transform("documents", unpack)))
             .select("row.*", "token_ids")
             .drop("text")
@@ -89,68 +98,33 @@ class ByteBPE:
 
     def _rank_map(self) -> Column:
         """The ranks as a literal. Spark searches a map entry by entry, so it is dealt into many by a checksum."""
-        buckets = [[] for _ in range(len(self.ranks) // 2)]
+        buckets = [[] for _ in self.ranks]
         for piece, rank in self.ranks.items():
-            buckets[zlib.crc32(piece) % len(buckets)].append({"k": piece, "v": rank})
+            if piece:
+                buckets[zlib.crc32(piece) % len(buckets)].append({"k": piece, "v": rank << _POSITION_BITS})
         entries = _literal(buckets, "ARRAY<ARRAY<STRUCT<k: BINARY, v: INT>>>")
         return F.transform(entries, lambda bucket: F.map_from_entries(bucket))
 
-    def _blocks(self, batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
-        for batch in batches:
-            for piece in slices(batch, block_bytes // 12):
-                pending.append(piece)
-                size += piece.nbytes
-                if size >= block_bytes:
-                    yield self._pack(pending)
-                    pending, size = [], 0
-        if pending:
-            yield self._pack(pending)
-
-    def _pack(self, pieces: list[pa.RecordBatch]) -> pa.RecordBatch:
-        split = regex.compile(self.pattern).findall
-        chunks, counts = [], []
-        for piece in pieces:
-            words = []
-            for text in piece["text"].to_pylist():
-                found = split(text, concurrent=False)
-                if max(map(len, found), default=0) > MAX_FOLDED_CHARS:
-                    found = [part for word in found for part in self._cut(word)]
-                words += found
-                counts.append(len(found))
-            chunks.append(pa.array(words, pa.binary()))
-        distinct = pa.concat_arrays(chunks).dictionary_encode()
-        positions = pa.ListArray.from_arrays([0, *accumulate(counts)], distinct.indices)
-        rows = pa.concat_arrays([piece["row"] for piece in pieces])
-        documents = pa.StructArray.from_arrays([rows, positions], ["row", "positions"])
-        columns = {"words": distinct.dictionary, "documents": documents}
-        return pa.record_batch({name: pa.ListArray.from_arrays([0, len(of)], of) for name, of in columns.items()})
-
-    def _cut(self, word: str) -> list[bytes]:
-        """A long word's tokens, found with a heap. Folding each on its own gives the ids of the whole."""
-        data = word.encode()
-        if len(word) <= MAX_FOLDED_CHARS or data in self.ranks:
-            return [data]
-        end_of = {start: start + 1 for start in range(len(data))}
-        start_of = {end: start for start, end in end_of.items()}
-        merges = []
-
-        def offer(middle: int) -> None:
-            if 0 < middle < len(data):
-                start, end = start_of[middle], end_of[middle]
-                if data[start:end] in self.ranks:
-                    heapq.heappush(merges, (self.ranks[data[start:end]], start, middle, end))
-
-        for middle in range(len(data)):
-            offer(middle)
-        while merges:
-            _, start, middle, end = heapq.heappop(merges)
-            if end_of.get(start) == middle and end_of.get(middle) == end:
-                del end_of[middle]
-                end_of[start], start_of[end] = end, start
-                offer(start)
-                offer(end)
-        return [data[start:end] for start, end in end_of.items()]
+    def _common_words(self, texts: DataFrame, block_bytes: int, limit: int) -> pa.Table:
+        """``word`` and ``ids`` for at most ``limit`` words: those that would otherwise be folded most often."""
+
+        def encode_words(ranks: Column) -> Column:
+            return F.transform("word", lambda word: _fold_merges(word, ranks))
+
+        with scratch_scope(texts.sparkSession):
+            words = texts.mapInArrow(partial(_words_by_block, block_bytes=block_bytes), "word BINARY")
+            recurring = stage(words.groupBy("word").agg(F.count("*").alias("blocks")).where("blocks > 1"))
+            # Counts are graded on a logarithmic scale, so only a few hundred totals are collected.
+            grade, lowest, size = F.floor(8 * F.log("blocks")), None, 0
+            for level, count in sorted(recurring.groupBy(grade).count().collect(), reverse=True):
+                if size + count > limit:
+                    break
+                lowest, size = level, size + count
+            lots = 1 + size // _WORDS_PER_ROW
+            common = recurring.where(grade >= F.lit(lowest)).withColumn("lot", F.pmod(F.xxhash64("word"), F.lit(lots)))
+            packed = common.repartition(lots, "lot").groupBy("lot").agg(F.collect_list("word").alias("word"))
+            encoded = packed.withColumn("ids", let(self._rank_map(), encode_words))
+            return encoded.select(F.inline(F.arrays_zip("word", "ids"))).toArrow()
 
 
 def _literal(values: list, data_type: str) -> Column:
@@ -159,45 +133,95 @@ def _literal(values: list, data_type: str) -> Column:
     return F.from_json(F.lit(text), data_type)
 
 
-def _encode_word(word: Column, ranks: Column) -> Column:
+def _fold_merges(word: Column, ranks: Column) -> Column:
     """The token ids of one word: its own if it is a piece, else those left when no two neighbors merge any more.
 
-    The state has one cell per part, which holds the rank of merging the part with the next above the offset where it
-    starts. So the lowest cell is the next merge, and the leftmost among equals. Idle cells pad both ends.
+    The state has one cell per part, which holds the rank of merging the part with the next above the position where
+    it starts. So the lowest cell is the next merge, and the leftmost among equals. Idle cells pad both ends, at
+    positions that make every piece reaching beyond the word an empty one, which has no rank.
     """
     length = F.length(word)
 
     def rank_of(piece: Column) -> Column:
-        return F.try_element_at(F.get(ranks, (F.crc32(piece) % F.size(ranks)).cast("int")), piece)
+        return F.coalesce(F.try_element_at(ranks[F.crc32(piece) % F.size(ranks)], piece), F.lit(_NO_MERGE))
 
-    def rank_between(start: Column, end: Column) -> Column:
-        return rank_of(F.substring(word, start + 1, end - start))
+    def start(cell: Column) -> Column:
+        return cell.bitwiseAND(2**_POSITION_BITS - 1)
 
-    def cell(start: Column, merged_end: Column) -> Column:
-        rank = F.when(merged_end <= length, rank_between(start, merged_end))
-        return F.shiftleft(F.coalesce(rank, F.lit(_NO_RANK)).cast("bigint"), _OFFSET_BITS) + start
+    def between(first: Column, after: Column) -> Column:
+        return F.substring(word, start(first), start(after) - start(first))
 
-    def offset(cells: Column, place: Column) -> Column:
-        return F.get(cells, place).bitwiseAND(2**_OFFSET_BITS - 1).cast("int")
-
-    def merge_at(cells: Column, place: Column) -> Column:
-        changed = F.array(
-            cell(offset(cells, place - 1), offset(cells, place + 2)),
-            cell(offset(cells, place), offset(cells, place + 3)),
-        )
-        return F.concat(F.slice(cells, 1, place - 1), changed, F.slice(cells, place + 3, length + 2))
+    def merge_into_previous(cells: Column, place: Column) -> Column:
+        pieces = F.array(between(cells[place - 2], cells[place + 1]), between(cells[place - 1], cells[place + 2]))
+        changed = F.transform(pieces, lambda piece, step: rank_of(piece) + start(cells[place + step - 2]))
+        return F.concat(F.slice(cells, 1, place - 2), changed, F.slice(cells, place + 2, MAX_FOLDED_BYTES + 2))
 
     def merge_lowest(cells: Column, _: Column) -> Column:
-        place = (F.array_position(cells, F.array_min(cells)) - 1).cast("int")
-        is_done = F.array_min(cells) >= _NO_RANK << _OFFSET_BITS
-        return F.when(is_done, cells).otherwise(let(place, partial(merge_at, cells)))
-
-    def token_ids(cells: Column) -> Column:
-        places = F.sequence(F.lit(1), F.size(cells) - 3)
-        return F.transform(places, lambda place: rank_between(offset(cells, place), offset(cells, place + 1)))
-
-    # The leading idle cell starts at the word's end, so the piece that it would merge into is empty and has no rank.
-    starts = F.concat(F.array(length), F.sequence(F.lit(0), length + 1))
-    single_bytes = F.transform(starts, lambda start: cell(start, start + 2))
-    folded = F.aggregate(F.array_repeat(F.lit(0), length - 1), single_bytes, merge_lowest, token_ids)
-    return F.when(rank_of(word).isNull(), folded).otherwise(F.array(rank_of(word)))
+        place = F.array_position(cells, F.array_min(cells)).cast("int")
+        return F.when(F.array_min(cells) >= _NO_MERGE, cells).otherwise(let(place, partial(merge_into_previous, cells)))
+
+    def parts(cells: Column) -> Column:
+        return F.transform(F.slice(cells, 2, F.size(cells) - 3), lambda cell, place: between(cell, cells[place + 2]))
+
+    pairs = F.transform(F.array_repeat(F.lit(0), length - 1), lambda _, place: F.substring(word, place + 1, F.lit(2)))
+    single_bytes = F.concat(
+        F.array(length + 1 + _NO_MERGE),
+        F.transform(pairs, lambda pair, place: rank_of(pair) + place + 1),
+        F.array(length + _NO_MERGE, length + 1 + _NO_MERGE, F.lit(_NO_MERGE)),
+    )
+    folded = F.aggregate(F.array_repeat(F.lit(0), length - 1), single_bytes, merge_lowest, parts)
+    tokens = F.when(rank_of(word) == _NO_MERGE, folded).otherwise(F.array(word))
+    return F.transform(tokens, lambda piece: F.shiftright(rank_of(piece), _POSITION_BITS))
+
+
+def _blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
+    """Each block of rows, and the words of its texts."""
+    pretokenizer = Pretokenizer()
+    for batch in batches:
+        for block in slices(batch, block_bytes):
+            yield block, pa.concat_arrays([pretokenizer.split(texts) for texts in slices(block["text"])])
+
+
+def _words_by_block(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
+    for _, words in _blocks(batches, block_bytes):
+        distinct = words.values.unique()
+        yield pa.record_batch({"word": distinct.filter(pc.less_equal(pc.binary_length(distinct), MAX_FOLDED_BYTES))})
+
+
+def _pack_blocks(
+    batches: Iterable[pa.RecordBatch], block_bytes: int, common: pa.Table, ranks: Mapping[bytes, int]
+) -> Iterator[pa.RecordBatch]:
+    for block, words in _blocks(batches, block_bytes):
+        numbered = words.values.dictionary_encode()
+        distinct = numbered.dictionary
+        long_words = distinct.filter(pc.greater(pc.binary_length(distinct), MAX_FOLDED_BYTES))
+        long_ids = [_merge_by_heap(word, ranks) for word in long_words.to_pylist()]
+        known = pa.concat_tables([common, pa.table([long_words, long_ids], schema=common.schema)])
+        positions = pa.ListArray.from_arrays(words.offsets, numbered.indices)
+        columns = {
+            "words": distinct,
+            "known": known["ids"].take(pc.index_in(distinct, known["word"])).combine_chunks(),
+            "documents": pa.StructArray.from_arrays([block["row"], positions], ["row", "positions"]),
+        }
+        yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(of)], of) for name, of in columns.items()})
+
+
+def _merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
+    """The same ids as :func:`_fold_merges` gives, in n log n steps for a word of n bytes."""
+    if word in ranks:
+        return [ranks[word]]
+    end_of, start_of, merges = list(range(1, len(word) + 1)), list(range(-1, len(word))), []
+
+    def offer(middle: int) -> None:
+        if 0 < middle < len(word) and (piece := word[start_of[middle] : end_of[middle]]) in ranks:
+            heapq.heappush(merges, (ranks[piece], start_of[middle], middle, end_of[middle]))
+
+    for middle in range(len(word)):
+        offer(middle)
+    while merges:
+        _, start, middle, end = heapq.heappop(merges)
+        if end_of[start] == middle and end_of[middle] == end:
+            end_of[start], end_of[middle], start_of[end] = end, None, start
+            offer(start)
+            offer(end)
+    return [ranks[word[start:end]] for start, end in enumerate(end_of) if end]
