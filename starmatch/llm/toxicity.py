@@ -28,6 +28,8 @@ from starmatch.plans.staging import scratch_scope, stage
 # A stem is this many leading bytes of a longer word, and stands for the words that labels did not cover.
 _STEM_BYTES = (5, 7)
 _FIT_STEPS = 300
+# A total hazard beyond this is a chance of 1 to within rounding.
+_CERTAIN = 40.0
 
 
 @dataclass(frozen=True)
@@ -38,9 +40,11 @@ class ToxicityParams:
     max_grams: int = 300_000
     max_terms: int = 5_000
     # A term needs this log-likelihood ratio in favor of its being more frequent in toxic texts.
-    min_evidence: float = 5.0
+    min_evidence: float = 3.5
+    # Among so many terms some look toxic by chance. Each is charged this many clean texts, fading with its evidence.
+    doubt: float = 20.0
     # Shares the blame among terms that occur together, so that the rare words of one toxic text each get little.
-    ridge: float = 0.1
+    ridge: float = 0.2
 
 
 @dataclass(frozen=True)
@@ -67,7 +71,8 @@ class ToxicityModel:
         with scratch_scope(docs.sparkSession):
             chosen = F.broadcast(sampled_labels(labels, "toxic", docs, params.max_labeled))
             labeled = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id").drop("doc_id").distinct()
-            examples = stage(labeled.select("label", slice_udf(reader, "ARRAY<BINARY>")("text").alias("terms")))
+            terms = slice_udf(reader, "ARRAY<BINARY>")(F.col("text"))
+            examples = stage(labeled.select(F.xxhash64("text").alias("example"), "label", terms.alias("terms")))
             return cls(grams, *_fit_hazards(examples, params))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -86,21 +91,21 @@ class ToxicityModel:
 
 
 def _scorer(grams: dict[str, int], hazards: dict[bytes, float], base_hazard: float) -> Callable[[pa.Array], list]:
-    def judge(terms: set[bytes]) -> tuple[float, list[str]]:
-        found = sorted(terms & known, key=lambda term: (-hazards[term], term))
+    def judge(terms: list[bytes]) -> tuple[float, list[str]]:
+        found = sorted(filter(hazards.__contains__, terms), key=lambda term: (-hazards[term], term))
         hazard = base_hazard + sum(hazards[term] for term in found)
-        return -math.expm1(-hazard), [term.decode(errors="ignore") for term in found]
+        return -math.expm1(-hazard), [term.decode(errors="ignore") for term in dict.fromkeys(found)]
 
-    restore, known = Deobfuscator(grams).restore, set(hazards)
+    restore = Deobfuscator(grams).restore
     return lambda texts: [judge(terms) for terms in terms_of(restore(texts))]
 
 
-def terms_of(texts: Sequence[str]) -> list[set[bytes]]:
-    """Each text's distinct words, and their stems with a hyphen."""
+def terms_of(texts: Sequence[str]) -> list[list[bytes]]:
+    """Each text's distinct words, and the stems of each of these with a hyphen."""
     without_signs = pc.replace_substring_regex(pa.array(texts, pa.string()), r"[^\x00-\x7F\pL\pM\pN]", " ")
     return [
-        words | {word[:size] + b"-" for size in _STEM_BYTES for word in words if len(word) >= size}
-        for words in map(set, map(words_of, without_signs.to_pylist()))
+        [*words, *[word[:size] + b"-" for size in _STEM_BYTES for word in words if len(word) >= size]]
+        for words in map(dict.fromkeys, map(words_of, without_signs.to_pylist()))
     ]
 
 
@@ -112,30 +117,33 @@ def _fit_hazards(examples: DataFrame, params: ToxicityParams) -> tuple[dict[byte
     toxic, clean = F.col("toxic"), F.col("clean")
     share = toxic / (toxic + clean)
     evidence = toxic * F.log(share / rate) + F.zeroifnull(clean * F.log((1 - share) / (1 - rate)))
-    occurrences = examples.withColumn("example", F.xxhash64("terms"))
-    occurrences = occurrences.select("example", "label", F.explode("terms").alias("term"))
+    occurrences = examples.select("example", "label", F.explode("terms").alias("term"))
     telling = occurrences.groupBy("term").agg(*counts).where((share > rate) & (evidence >= params.min_evidence))
-    telling = stage(telling.orderBy(evidence.desc(), "term").limit(params.max_terms))
+    cost = (clean + params.doubt * F.exp(-evidence / 2)).alias("cost")
+    telling = stage(telling.orderBy(evidence.desc(), "term").limit(params.max_terms).select("term", cost))
 
     found = occurrences.where("label = 1").join(F.broadcast(telling), "term").toArrow()
     terms, first, columns = np.unique(found["term"].to_numpy(), return_index=True, return_inverse=True)
     rows = np.unique(found["example"].to_numpy(), return_inverse=True)[1]
-    hazards, base = fit_noisy_or(rows, columns, found["clean"].to_numpy()[first], n_toxic, n_clean, params.ridge)
+    hazards, base = fit_noisy_or(rows, columns, found["cost"].to_numpy()[first], n_toxic, n_clean, params.ridge)
     return {term: hazard for term, hazard in zip(terms, hazards.round(4).tolist()) if hazard >= 0.01}, round(base, 6)
 
 
 def fit_noisy_or(
-    rows: np.ndarray, columns: np.ndarray, in_clean: np.ndarray, n_toxic: int, n_clean: int, ridge: float
+    rows: np.ndarray, columns: np.ndarray, costs: np.ndarray, n_toxic: int, n_clean: int, ridge: float
 ) -> tuple[np.ndarray, float]:
     """The likeliest hazards, where toxic example ``rows[i]`` has term ``columns[i]``, and the base hazard.
 
-    A clean example costs just the sum of its hazards, so counts stand in for those. The problem is convex, and each
-    step moves every hazard toward the balance between what toxic examples gain from it and what it costs.
+    A clean example costs just the sum of its hazards, so ``costs`` per term stand in for those. The problem is convex,
+    and each step moves every hazard toward the balance between what toxic examples gain from it and what it costs.
     """
-    hazards, base = np.full(len(in_clean), 0.1), 0.01
+    hazards, base = np.full(len(costs), 0.01), 0.01
     for _ in range(_FIT_STEPS):
-        totals = base + np.bincount(rows, hazards[columns], n_toxic)
-        gains = np.exp(-totals) / -np.expm1(-totals)
-        hazards *= np.sqrt(np.bincount(columns, gains[rows], len(hazards)) / (in_clean + ridge * hazards + 1e-9))
+        totals = np.minimum(base + np.bincount(rows, hazards[columns], n_toxic), _CERTAIN)
+        gains = 1 / np.expm1(totals)
+        gain = np.bincount(columns, gains[rows], len(hazards))
+        # Gains fall faster the higher an example's total is, so its terms take shorter steps.
+        stiffness = np.bincount(columns, (gains * (1 + gains) * totals)[rows], len(hazards)) / gain
+        hazards *= (gain / (costs + ridge * hazards + 1e-9)) ** (1 / (1 + stiffness))
         base = math.sqrt(base * (base * gains.sum() + 0.1) / (n_clean + 10))
     return hazards, base
