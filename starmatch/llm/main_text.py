@@ -61,7 +61,8 @@ def extract_main_text(pages: DataFrame, params: WrapperParams = WrapperParams())
     parsed = stage(parsed.select("row", "host", F.xxhash64("host", "page.nodes").alias("layout"), "page.*"))
     wrappers = broadcast_if_small(_wrappers(parsed, params), 1 + F.size("content") / 8)
     content = F.filter("blocks", lambda block: F.array_contains("content", block.node))
-    return parsed.join(wrappers, "layout").select("row.*", F.array_join(content.text, " ").alias("text"))
+    articles = parsed.join(wrappers, "layout").withColumn("text", F.array_join(content.text, " "))
+    return articles.select("row.*", "text")
 
 
 def host_of(url: Column) -> Column:
