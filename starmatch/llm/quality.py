@@ -27,6 +27,8 @@ from starmatch.plans.staging import concurrently, scratch_scope, stage
 
 VIEWS = ("content", "metadata")
 _FOLDS = 3
+# A view's log-odds count only this far, so that a page unlike any that it has seen does not outvote the other view.
+_MAX_MARGIN = 6.0
 
 
 @dataclass(frozen=True)
@@ -93,7 +95,8 @@ class QualityModel:
                     taught[pupil] = pa.concat_tables([taught[pupil], lesson.filter(is_new).cast(labeled.schema)])
 
         models, margins = zip(*(_fit_view(view, labeled, taught[view], params.ridge) for view in VIEWS))
-        combination = fit_calibration(np.column_stack(margins), labeled["label"].to_numpy())
+        votes = np.column_stack(margins).clip(-_MAX_MARGIN, _MAX_MARGIN)
+        combination = fit_calibration(votes, labeled["label"].to_numpy())
         return cls(params, dict(zip(VIEWS, models)), combination, {view: len(taught[view]) for view in VIEWS})
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -107,7 +110,8 @@ class QualityModel:
             f"{view}_score": self.views[view].margin(features[view]) if self.views else F.lit(0.0) for view in VIEWS
         }
         scored = add_fields(docs, F.struct(*(margin.alias(name) for name, margin in margins.items())))
-        log_odds = {"score": self.combination.margin(F.array(*margins)), **{name: F.col(name) for name in margins}}
+        votes = F.array(*(F.least(F.greatest(name, F.lit(-_MAX_MARGIN)), F.lit(_MAX_MARGIN)) for name in margins))
+        log_odds = {"score": self.combination.margin(votes), **{name: F.col(name) for name in margins}}
         chances = {name: (1 + F.tanh(value / 2)) / 2 for name, value in log_odds.items()}
         scored = scored.withColumns({**chances, "score": F.when(_has_words(), chances["score"]).otherwise(0.0)})
         return scored.withColumn("accepted", F.col("score") >= self.params.threshold)
