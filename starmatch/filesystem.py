@@ -38,6 +38,10 @@ class Location:
         parent = f"{entries[0].getPath().getParent().toString()}/"
         return sorted(listing[1:-1].removeprefix(parent).split(f",{parent}"))
 
+    def size(self) -> int:
+        """The bytes of the file, or of all files below the folder."""
+        return self._files.getContentSummary(self._path).getLength()
+
     def create(self, text: str = "") -> None:
         """Write a new small file, failing if one is there already."""
         stream = self._files.create(self._path, False)
@@ -66,5 +70,8 @@ class OwnFolder(Location):
     def remove(self) -> None:
         self._files.delete(self._path, True)
 
+    def remove_entry(self, name: str) -> None:
+        self._files.delete((self / name)._path, True)
+
     def remove_on_exit(self) -> None:
         self._files.deleteOnExit(self._path)

@@ -15,6 +15,7 @@ from starmatch.jobs import reports
 from starmatch.jobs.ingest import BUSINESSES, RATINGS, REQUESTS, USERS, FileKind, FileNames, read_inputs
 from starmatch.jobs.reports import PredictionInputs
 from starmatch.operators.features import Profiles
+from starmatch.plans.staging import releasing
 from starmatch.sources.csv_lines import parse_rated_pairs
 from starmatch.sources.reports import Report
 
@@ -22,16 +23,19 @@ from starmatch.sources.reports import Report
 _RATED_PAIRS = FileKind(RATINGS.name, parse_rated_pairs, RATINGS.key)
 
 
+@releasing
 def similar_businesses(spark: SparkSession, ratings_path: str, report: Report, **options: Any) -> DataFrame:
     lines = read_inputs(spark, {_RATED_PAIRS: ratings_path}, report.path)[_RATED_PAIRS]
     return reports.similar_businesses(lines.accepted, report, **options)
 
 
+@releasing
 def item_based(spark: SparkSession, ratings_path: str, requests_path: str, report: Report, **options: Any) -> DataFrame:
     inputs = _read(spark, {RATINGS: ratings_path, REQUESTS: requests_path}, report)
     return reports.item_based(inputs, report, **options)
 
 
+@releasing
 def model_based(
     spark: SparkSession, folder: str, requests_path: str, report: Report, names: FileNames = FileNames(), **options: Any
 ) -> DataFrame:
@@ -39,6 +43,7 @@ def model_based(
     return reports.model_based(inputs, report, **options)
 
 
+@releasing
 def hybrid(
     spark: SparkSession, folder: str, requests_path: str, report: Report, names: FileNames = FileNames(), **options: Any
 ) -> DataFrame:

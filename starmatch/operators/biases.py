@@ -11,7 +11,7 @@ from starmatch.functions.stars import clamp
 from starmatch.operators.alternation import Alternation
 from starmatch.operators.matrix import RatingMatrix
 from starmatch.operators.ratings import BUSINESS, USER, Side
-from starmatch.plans.staging import stage
+from starmatch.plans.staging import Relay, stage
 
 # The biases are staged every so many sweeps, which keeps plans short and limits what a lost executor costs.
 _SWEEPS_PER_STAGE = 2
@@ -39,11 +39,12 @@ class Biases:
             return ratings.groupBy(side.no).agg(F.count("*").alias(side.degree), bias.alias("bias"))
 
         users = matrix.users.select(USER.no, USER.degree, F.lit(0.0).alias("bias"))
+        relay = Relay()
         with Alternation(matrix) as layout:
             for sweeps_left in reversed(range(sweeps)):
                 businesses = refit(BUSINESS, layout.ratings_with(USER, users))
                 if sweeps_left % _SWEEPS_PER_STAGE == 0:
-                    businesses = stage(businesses)
+                    businesses = relay.stage(businesses)
                 users = refit(USER, layout.ratings_with(BUSINESS, businesses))
             return cls(matrix, stage(users), businesses)
 

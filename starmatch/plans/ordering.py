@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from typing import Any
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmatch.plans.settings import BROADCAST_ROWS, HOT_KEY_ROWS
 from starmatch.plans.staging import literal_table, stage
 
 _TOP_K_SALTS = 64
 # A monotonically increasing id keeps the row's number within its partition in this many low bits.
 _SERIAL_ROW_BITS = 33
+# A run may be named by the path of a file, which takes as much room as this many narrow rows.
+_RUN_COST = 10
 
 
 def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -55,6 +57,23 @@ def preceding_totals(
     )
 
 
+def with_positions(rows: DataFrame, group: Sequence[str], number: str) -> DataFrame:
+    """Add each row's ``position``, from 0, within its group in the order of the distinct integers ``number``."""
+    segment = F.floor(F.col(number) / HOT_KEY_ROWS.of(rows))
+    grouped = rows.withColumn("_group", F.struct(*group))
+    return preceding_totals(grouped, "_group", segment, [number], {"position": F.lit(1)}).drop("_group")
+
+
+def take_first(askers: DataFrame, items: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join each of ``askers`` to the first ``wanted`` of the ``items`` with its keys, by their ``position``.
+
+    Positions are joined in tiers that double in size, so an asker meets at most twice as many items as it wants.
+    """
+    tiers = askers.withColumn("_tier", F.explode(F.sequence(F.lit(0), F.floor(F.log2("wanted")))))
+    met = tiers.join(items.withColumn("_tier", F.floor(F.log2(F.col("position") + 1))), [*keys, "_tier"])
+    return met.where("position < wanted").drop("_tier", "position", "wanted")
+
+
 def with_serial(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Add numbers that rise along ``order``, with gaps. Stage the result before using it twice."""
     return rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())
@@ -71,18 +90,24 @@ def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     return close_gaps(stage(with_serial(rows, order, "_serial")), "_serial", name).drop("_serial")
 
 
-def number_runs(
-    staged: DataFrame, run: list[str], serial: str, name: str, run_order: Callable[[Row], Any] = tuple
-) -> DataFrame:
-    """Number rows from 0, given runs of them within which ``serial`` is consecutive.
+def number_runs(staged: DataFrame, run: list[str], serial: str, name: str, *ranks: Column) -> DataFrame:
+    """Number rows from 0, given runs of them within which ``serial`` is consecutive. Runs sort by ``ranks``, then name.
 
-    A run is what one task read or wrote in one go, so there are no more of them than Spark has planned splits.
-    That is the bound on the offsets that are collected and broadcast here.
+    A run is what one task read or wrote in one go. If there are few, their offsets are worked out here and broadcast.
     """
-    extents = staged.groupBy(*run).agg(F.min(serial).alias("first"), F.count("*").alias("length")).collect()
-    shifts, position = [], 0
-    for extent in sorted(extents, key=run_order):
-        shifts.append((*extent[: len(run)], position - extent.first))
-        position += extent.length
-    offsets = literal_table(staged.sparkSession, shifts, f"{staged.select(*run).schema.toDDL()}, _shift BIGINT")
-    return staged.join(F.broadcast(offsets), run).withColumn(name, F.col(serial) + F.col("_shift")).drop("_shift")
+    extents = staged.groupBy(*run).agg(F.min(serial).alias("_first"), F.count("*").alias("_length"))
+    extents = extents.select(F.struct(*ranks, *run).alias("_order"), "*")
+    most = BROADCAST_ROWS.of(staged) // _RUN_COST
+    if len(few := extents.take(most + 1)) <= most:
+        shifts, position = [], 0
+        for _, *names, first, length in sorted(few):
+            shifts.append((*names, position - first))
+            position += length
+        schema = f"{staged.select(*run).schema.toDDL()}, _shift BIGINT"
+        offsets = F.broadcast(literal_table(staged.sparkSession, shifts, schema))
+    else:
+        ranked = stage(with_serial(extents, ["_order"], "_rank").withColumn("_all", F.lit(0)))
+        segment = F.shiftright("_rank", _SERIAL_ROW_BITS)
+        summed = preceding_totals(ranked, "_all", segment, ["_rank"], {"_before": F.col("_length")})
+        offsets = stage(summed.selectExpr(*run, "_before - _first AS _shift"))
+    return staged.join(offsets, run).withColumn(name, F.col(serial) + F.col("_shift")).drop("_shift")

@@ -25,6 +25,8 @@ from pyspark.sql.types import StructType
 
 from starmatch.filesystem import OwnFolder
 
+_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 _application_folders_lock = threading.Lock()
 _scope_folder: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
@@ -40,21 +42,28 @@ def shared_folder(spark: SparkSession) -> str:
     return Path(tempfile.gettempdir()).as_uri()
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path that lasts until the current scratch scope ends, or else until the application does."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
+def scratch_path(spark: SparkSession, label: str, lasting: bool = False) -> str:
+    """An unused path that lasts until the current scratch scope ends or, if ``lasting``, until the application does."""
+    scope = None if lasting else _scope_folder.get()
+    return f"{scope or _application_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 @contextmanager
-def scratch_scope(spark: SparkSession) -> Iterator[None]:
-    """Release on leaving whatever was staged inside, so that a long-lived application does not pile it up."""
-    folder = OwnFolder(spark, scratch_path(spark, "scope"))
+def scratch_scope(spark: SparkSession) -> Iterator[list[DataFrame]]:
+    """Release on leaving whatever was staged inside, but for what the DataFrames put in the yielded list still read."""
+    folder, results = OwnFolder(spark, scratch_path(spark, "scope")), []
     token = _scope_folder.set(folder)
     try:
-        yield
+        yield results
     finally:
         _scope_folder.reset(token)
-        folder.remove()
+        still_read = {name for rows in results for file in rows.inputFiles() for name in file.split("/")[:-1]}
+        entries = set(folder.names() if still_read else ())
+        if entries & still_read:
+            for name in entries - still_read:
+                folder.remove_entry(name)
+        else:
+            folder.remove()
 
 
 def stage(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
@@ -70,27 +79,39 @@ def stage_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataF
 
 
 def self_contained(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a function of a DataFrame or a session leave nothing in the scratch folder but its staged result."""
+    """Make a function of a DataFrame stage its result, and leave nothing else in the scratch folder."""
 
     @wraps(step)
-    def run(source: DataFrame | SparkSession, *arguments: Any, **options: Any) -> DataFrame:
-        spark = source if isinstance(source, SparkSession) else source.sparkSession
-        return stage_result(spark, lambda: step(source, *arguments, **options))
+    def run(rows: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
+        return stage_result(rows.sparkSession, lambda: step(rows, *arguments, **options))
+
+    return run
+
+
+def releasing(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function of a session release, when it returns, all that it staged and that its result does not read."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments: Any, **options: Any) -> DataFrame:
+        with scratch_scope(spark) as results:
+            results.append(job(spark, *arguments, **options))
+        return results[0]
 
     return run
 
 
 class Relay:
-    """Stages the changing state of a loop. Each table is released as soon as its successor is written."""
+    """Stages the changing state of a loop, in the scope where it is first used. Each table releases the one before."""
 
     def __init__(self) -> None:
-        self._current: OwnFolder | None = None
+        self._folder: OwnFolder | None = None
+        self._count = 0
 
     def stage(self, rows: DataFrame) -> DataFrame:
-        previous, self._current = self._current, OwnFolder(rows.sparkSession, scratch_path(rows.sparkSession, "relay"))
-        staged = _write(rows, f"{self._current}/rows")
-        if previous:
-            previous.remove()
+        self._folder = self._folder or OwnFolder(rows.sparkSession, scratch_path(rows.sparkSession, "relay"))
+        staged = _write(rows, f"{self._folder}/{self._count + 1}")
+        self._folder.remove_entry(str(self._count))
+        self._count += 1
         return staged
 
 
@@ -114,7 +135,7 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: st
 
 
 def _write(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
-    rows.write.option("parquet.compression.codec.zstd.level", 1).parquet(path, compression="zstd")
+    rows.write.options(**_COMPRESSION).parquet(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 

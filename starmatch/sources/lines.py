@@ -6,11 +6,10 @@ of the requests, and a rejected line has to be found again.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -67,12 +66,11 @@ def parse_scan(spark: SparkSession, scan: DataFrame, parser: LineParser) -> Pars
     parsed = parser(scan.withColumn("serial", F.monotonically_increasing_id()))
     fields = [name for name in parsed.columns if name not in (*scan.columns, "serial")]
     staged = stage(parsed.withColumn("line_text", F.when(F.col("status") != OK, F.col("line_text"))), spark)
-    numbered = number_runs(staged, ["source_file", "split_start"], "serial", "position", _reading_order)
+    numbered = number_runs(staged, ["source_file", "split_start"], "serial", "position", _reading_order())
     return ParsedLines(numbered.select((F.col("position") + 1).alias("line_no"), *fields, "source_file", "line_text"))
 
 
-def _reading_order(split: Row) -> tuple:
-    """Numbers inside file names count by value, so that part 9 is read before part 10."""
-    pieces = re.split(r"([0-9]+)", split.source_file)
-    name = [int(piece) if index % 2 else piece for index, piece in enumerate(pieces)]
-    return name, split.source_file, split.split_start
+def _reading_order() -> Column:
+    """Numbers inside file names are padded to one length, so that part 9 is read before part 10."""
+    padded = F.regexp_replace("source_file", "[0-9]+", "0" * 20 + "$0")
+    return F.regexp_replace(padded, "0*([0-9]{20,})", "$1")

@@ -12,9 +12,10 @@ from tests.support import AS_IF_SKEWED, configured, data_folder
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     config = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": tmp_path_factory.mktemp("checkpoints").as_uri(),
         # A zone that is not UTC shows up any job that depends on the session's.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
@@ -69,7 +70,7 @@ def side_by_side(request: pytest.FixtureRequest, outcomes: dict) -> Callable:
 
 
 def pytest_addoption(parser: pytest.Parser) -> None:
-    parser.addoption("--slow", action="store_true", help="also run every query on further tables, and check its plans")
+    parser.addoption("--slow", action="store_true", help="also run every query on further tables")
 
 
 def pytest_collection_modifyitems(config: pytest.Config, items: list[pytest.Item]) -> None:

@@ -4,21 +4,27 @@ from __future__ import annotations
 
 import math
 import os
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from starmatch.plans.staging import literal_table
+from starmatch.plans.staging import literal_table, scratch_path, scratch_scope
 from starmatch.queries.evaluation_sql import HELD_OUT
 from starmatch.queries.shared_sql import USABLE_RATINGS
 from starmatch.sources.tables import SCHEMAS
 
 # Thresholds so low that a few dozen rows take every path that is meant for hubs and hot keys.
 AS_IF_SKEWED = {"spark.starmatch.hubDegree": 8, "spark.starmatch.hotKeyRows": 20, "spark.starmatch.taskRows": 5_000}
+# Joins without a key, Python called row by row, and windows or sorts over a whole table in one task.
+DOES_NOT_SCALE = re.compile(
+    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition"
+)
 
 
 def data_folder(name: str) -> str:
@@ -95,6 +101,23 @@ def final_plan(rows: DataFrame) -> str:
     return plan_of(rows).split("== Initial Plan ==")[0]
 
 
+def rows_staged(spark: SparkSession, step: Callable[[], object]) -> int:
+    """The rows of all tables that ``step`` leaves in the scratch folder."""
+    with scratch_scope(spark):
+        step()
+        folder = Path(scratch_path(spark, "any").removeprefix("file://")).parent
+        return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
+def lose_executors(spark: SparkSession) -> None:
+    """Drop every cached block and every shuffle output, as the loss of all executors would."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    for rdd_id in context.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd_id, True)
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     previous = {key: spark.conf.get(key, None) for key in settings}

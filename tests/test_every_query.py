@@ -1,23 +1,15 @@
 """What must hold for all queries alike."""
 
-import re
-
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from starmatch.queries.catalog import all_queries
 from tests import made_up_tables
 from tests.exact_queries import EXACT_QUERIES
-from tests.support import assert_matches_sql, configured, plan_of, tuples
+from tests.support import DOES_NOT_SCALE, assert_matches_sql, configured, plan_of, tuples
 
-pytestmark = pytest.mark.slow
 each_query = pytest.mark.parametrize("query", all_queries().values(), ids=list(all_queries()))
 
-# Joins without a key, Python called row by row, and windows or sorts over a whole table in one task.
-DOES_NOT_SCALE = re.compile(
-    r"CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython|Sort \[.*\n.*Exchange SinglePartition"
-)
-
 
 @pytest.fixture(scope="module")
 def requests_only(tmp_path_factory):
@@ -27,7 +19,8 @@ def requests_only(tmp_path_factory):
 
 @each_query
 @pytest.mark.usefixtures("as_if_skewed")
-def test_plans_scale_and_leave_nothing_behind(spark, odd_tables, monkeypatch, side_by_side, query):
+def test_odd_rows_on_the_plans_for_hot_keys(spark, odd_tables, monkeypatch, side_by_side, query):
+    """Every plan scales and leaves nothing behind, and an exact result equals its SQL."""
     write = DataFrameWriter.parquet
 
     def check_and_write(writer, path):
@@ -36,7 +29,8 @@ def test_plans_scale_and_leave_nothing_behind(spark, odd_tables, monkeypatch, si
 
     def check(case):
         result = case(spark, odd_tables)
-        assert not DOES_NOT_SCALE.search(plan_of(result)) and tuples(result)
+        assert not DOES_NOT_SCALE.search(plan_of(result))
+        assert assert_matches_sql(result, odd_tables, EXACT_QUERIES[case]) if case in EXACT_QUERIES else tuples(result)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", check_and_write)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
@@ -47,6 +41,7 @@ def test_plans_scale_and_leave_nothing_behind(spark, odd_tables, monkeypatch, si
 
 
 @each_query
+@pytest.mark.slow
 def test_without_any_rating_or_profile(spark, requests_only, side_by_side, query):
     def check(case):
         result = case(spark, requests_only)

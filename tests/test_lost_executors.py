@@ -7,16 +7,7 @@ from pyspark.sql import DataFrameWriter
 
 from starmatch.queries import ratings, similarity
 from tests.exact_queries import EXACT_QUERIES
-from tests.support import assert_matches_sql
-
-
-def lose_executors(spark):
-    """Drop every cached block and every shuffle output, as the loss of all executors would."""
-    context = spark.sparkContext._jsc
-    environment = context.sc().env()
-    for rdd_id in context.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(rdd_id, True)
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+from tests.support import assert_matches_sql, lose_executors
 
 
 @pytest.mark.parametrize("query", [ratings.fit_rating_biases, similarity.similar_business_clusters])

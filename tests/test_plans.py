@@ -13,7 +13,7 @@ from starmatch.plans import joins, ordering, staging
 from starmatch.plans.components import connected_components
 from starmatch.plans.staging import literal_table
 from starmatch.plans.summaries import mark_best, summary_rows
-from tests.support import assert_rows, configured, final_plan, tuples
+from tests.support import assert_rows, configured, final_plan, plan_of, rows_staged, tuples
 
 
 def test_tiled_join_equals_a_plain_join_and_spreads_the_hot_key(spark, as_if_skewed):
@@ -84,8 +84,25 @@ def test_preceding_totals_run_on_across_segments(spark):
     assert_rows(summed, [(number % 2, number, sum(range(number % 2, number, 2))) for number in range(50)])
 
 
-def test_number_rows_leaves_no_gap_between_partitions(spark):
-    with configured(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+def test_each_asker_takes_as_many_as_it_wants_in_the_order_of_their_numbers(spark, as_if_skewed):
+    items = ordering.with_positions(spark.range(0, 300, 3).selectExpr("id % 2 AS g", "id"), ["g"], "id")
+    askers = literal_table(spark, [(1, count, count) for count in (1, 7, 8, 10**12)], "g LONG, who LONG, wanted LONG")
+    expected = [(1, count, number) for count in (1, 7, 8, 10**12) for number in range(3, 300, 6)[:count]]
+    assert_rows(ordering.take_first(askers, items, ["g"]), expected)
+
+
+def test_only_a_table_that_is_measured_to_be_small_is_broadcast(spark):
+    def is_broadcast(row_cost):
+        return "Broadcast" in plan_of(spark.range(9).join(joins.broadcast_if_small(spark.range(5), row_cost), "id"))
+
+    with configured(spark, {"spark.starmatch.broadcastRows": 5, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert is_broadcast(None) and not is_broadcast(F.col("id"))
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1_000])
+def test_number_rows_leaves_no_gap_between_few_or_many_partitions(spark, broadcast_rows):
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": False, "spark.starmatch.broadcastRows": broadcast_rows}
+    with configured(spark, settings):
         numbered = ordering.number_rows(spark.range(500).selectExpr("-3 * id AS value"), ["value"], "number")
     assert_rows(numbered, [(-3 * (499 - number), number) for number in range(500)])
 
@@ -116,6 +133,21 @@ def test_staging_uses_the_shared_folder_and_a_scope_removes_only_its_own(spark,
     assert lasting.count() == 3 and (tmp_path / "someone else's").read_text() == "keep"
 
 
+def test_jobs_and_loops_release_all_that_their_result_does_not_read(spark):
+    def loop(rows):
+        relay = staging.Relay()
+        for _ in range(3):
+            rows = relay.stage(rows.selectExpr("id + 1 AS id"))
+        return rows
+
+    def job(session):
+        staging.stage(session.range(100))
+        return staging.stage(session.range(2)).union(staging.self_contained(loop)(staging.stage(session.range(1))))
+
+    assert rows_staged(spark, lambda: loop(spark.range(5))) == 5
+    assert rows_staged(spark, lambda: assert_rows(staging.releasing(job)(spark), [(0,), (1,), (3,)])) == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
