@@ -2,7 +2,7 @@
 
 That reader accepts anything after the closing brace, turns a number into text where it wants text, and the other
 way around. So each line is read in two ways: one proves that it is exactly one object and yields the text of the
-wanted values, and the other yields their JSON types. Keys that no job needs are skipped without being decoded.
+wanted values, and the other tells which are strings. Keys that no job needs are skipped without being decoded.
 """
 
 from __future__ import annotations
@@ -36,7 +36,7 @@ def parse_users(lines: DataFrame) -> DataFrame:
 def parse_businesses(lines: DataFrame) -> DataFrame:
     """Add ``business_id``, the business's five numbers and four flags, and a ``status``: malformed, no_id or ok."""
     nested = F.when(~_is_string("attributes"), F.col("_text.attributes"))
-    attributes = F.from_json(nested, _struct_of(BUSINESS_FLAGS.values(), "STRING"))
+    attributes = F.from_json(nested, _struct_of(BUSINESS_FLAGS.values()))
     values = {name: _number(name) for name in BUSINESS_NUMBERS}
     values |= {name: flag(attributes[key]) for name, key in BUSINESS_FLAGS.items()}
     return _parse(lines, "business_id", (*BUSINESS_NUMBERS, "attributes"), values)
@@ -48,10 +48,10 @@ def _parse(lines: DataFrame, id_key: str, other_keys: Sequence[str], values: dic
     values = {id_key: F.col("_text")[id_key], **values}
     return (
         _with_whole_object(lines, keys)
-        .withColumn("_typed", F.from_json("line_text", _struct_of(keys, "VARIANT"), _STRICT))
+        .withColumn("_marked", _with_marked_strings(keys))
         .withColumn("status", status)
         .withColumns({name: F.when(F.col("status") == OK, value) for name, value in values.items()})
-        .drop("_text", "_typed")
+        .drop("_text", "_marked")
     )
 
 
@@ -64,16 +64,23 @@ def _with_whole_object(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     seal = F.xxhash64("line_text").cast("string")
     sealed = F.concat(F.lit("["), F.col("line_text"), F.lit(',{"_seal":"'), seal, F.lit('"}]'))
     return (
-        lines.withColumn("_list", F.from_json(sealed, f"ARRAY<{_struct_of((*keys, '_seal'), 'STRING')}>", _STRICT))
+        lines.withColumn("_list", F.from_json(sealed, f"ARRAY<{_struct_of((*keys, '_seal'))}>", _STRICT))
         .withColumn("_text", F.when(F.get("_list", 1)["_seal"] == seal, F.get("_list", 0)))
         .drop("_list")
     )
 
 
+def _with_marked_strings(keys: Sequence[str]) -> Column:
+    """The values again, from a line with a space after every quote.
+
+    That is still the same JSON, except that every key and every string now starts with a space, as no other value does.
+    """
+    marked = F.replace("line_text", F.lit('"'), F.lit('" '))
+    return F.from_json(marked, _struct_of([f" {key}" for key in keys]), _STRICT)
+
+
 def _is_string(key: str) -> Column:
-    typed = F.col("_typed")[key]
-    decoded = F.when(F.schema_of_variant(typed) == "STRING", typed.cast("string"))
-    return F.coalesce(decoded == F.col("_text")[key], F.lit(False))
+    return F.coalesce(F.col("_marked")[f" {key}"].startswith(" "), F.lit(False))
 
 
 def _number(key: str) -> Column:
@@ -81,5 +88,5 @@ def _number(key: str) -> Column:
     return F.when(~_is_string(key), F.btrim(F.col("_text")[key], F.lit('"')).try_cast("double"))
 
 
-def _struct_of(keys: Sequence[str], data_type: str) -> str:
-    return f"STRUCT<{', '.join(f'{key}: {data_type}' for key in keys)}>"
+def _struct_of(keys: Sequence[str]) -> str:
+    return f"STRUCT<{', '.join(f'`{key}`: STRING' for key in keys)}>"

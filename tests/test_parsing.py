@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from starmatch.plans.staging import literal_table
 from starmatch.sources.csv_lines import parse_rated_pairs, parse_ratings, parse_requests
-from starmatch.sources.json_lines import parse_businesses, parse_users
+from starmatch.sources.json_lines import BUSINESS_FLAGS, BUSINESS_NUMBERS, USER_NUMBERS, parse_businesses, parse_users
 from starmatch.sources.lines import read_lines
 from tests.support import assert_rows, configured, tuples
 
@@ -92,31 +92,57 @@ def test_business_flags(spark):
     assert parsed(spark, parse_businesses, expected) == expected
 
 
-_KEYS = st.sampled_from(["user_id", "review_count", "average_stars", "name"])
-_SCALARS = st.none() | st.booleans() | st.integers() | st.floats(allow_nan=False, allow_infinity=False) | st.text()
-_VALUES = _SCALARS | st.lists(_SCALARS, max_size=2) | st.dictionaries(_KEYS, _SCALARS)
+def test_a_repeated_key_deep_inside_a_value_spoils_nothing_else(spark):
+    parking = '"attributes":{"Parking":{"lot":1,"lot":2}}'
+    lines = [f'{{{parking},"business_id":"a"}}', f'{{"business_id":"a",{parking},"stars":"4"}}']
+    assert parsed(spark, parse_businesses, lines) == dict.fromkeys(lines, ("ok", "a", *[None] * 9))
+    line = '{"review_count":{"n":{"k":1,"k":2}},"user_id":"a","average_stars":4}'
+    assert parsed(spark, parse_users, [line]) == {line: ("ok", "a", None, 4.0)}
+
+
+def _objects(values):
+    """The text of objects, in which any key may be repeated."""
+    keys = st.sampled_from(["user_id", "business_id", "stars", *USER_NUMBERS, "attributes", "HasTV", " stars"])
+    fields = st.tuples(keys, st.sampled_from(["", " "]), values).map(lambda field: '"{}":{}{}'.format(*field))
+    return st.lists(fields, max_size=6).map(lambda found: "{" + ",".join(found) + "}")
+
+
+_FLAGS = st.sampled_from([True, False, "True", "false", "4", '"', "\\"])
+_SCALARS = (_FLAGS | st.none() | st.integers() | st.floats(-1e300, 1e300) | st.text(max_size=5)).map(json.dumps)
+_VALUES = st.recursive(_SCALARS, lambda inner: _objects(inner) | inner.map("[{}]".format), max_leaves=6)
 
 
 @st.composite
-def user_lines(draw):
-    fields = (f'"{key}":{json.dumps(value)}' for key, value in draw(st.lists(st.tuples(_KEYS, _VALUES), max_size=5)))
-    line = "{" + ",".join(('"user_id":"u"', *fields)) + "}"
+def profile_lines(draw):
+    rest = draw(_objects(_VALUES))[1:]
+    line = '{"user_id":"u","business_id":"b"' + "," * (rest != "}") + rest
     return line[: draw(st.none() | st.none() | st.integers(0, len(line)))]
 
 
-@settings(max_examples=8, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
-@given(lines=st.lists(user_lines(), min_size=40, max_size=40))
-def test_user_lines_agree_with_the_standard_json_parser(spark, lines):
+@pytest.mark.parametrize(
+    ("parser", "id_key", "number_keys", "flag_keys"),
+    [(parse_users, "user_id", USER_NUMBERS, {}), (parse_businesses, "business_id", BUSINESS_NUMBERS, BUSINESS_FLAGS)],
+)
+def test_profile_lines_agree_with_the_standard_json_parser(spark, parser, id_key, number_keys, flag_keys):
+    lines, flag_values = [], {"True": 1.0, "true": 1.0, "False": 0.0, "false": 0.0}
+
+    @settings(max_examples=400, deadline=None, database=None, derandomize=True, suppress_health_check=list(HealthCheck))
+    @given(line=profile_lines())
+    def gather(line):
+        lines.append(line)
+
     def verdict(line):
         try:
             fields = json.loads(line, parse_int=float)
         except ValueError:
             return "malformed"
-        numbers = (fields.get(key) for key in ("review_count", "average_stars"))
-        values = ("ok", fields["user_id"], *(number if isinstance(number, float) else None for number in numbers))
-        return values if isinstance(fields["user_id"], str) else "no_id"
+        attributes = fields["attributes"] if isinstance(fields.get("attributes"), dict) else {}
+        numbers = (value if isinstance(value, float) else None for value in map(fields.get, number_keys))
+        flags = (flag_values.get(str(attributes.get(key))) for key in flag_keys.values())
+        return ("ok", fields[id_key], *numbers, *flags) if isinstance(fields[id_key], str) else "no_id"
 
-    assert parsed(spark, parse_users, lines) == {line: verdict(line) for line in lines}
+    gather()
+    assert parsed(spark, parser, lines) == {line: verdict(line) for line in lines}
 
 
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
