@@ -18,9 +18,12 @@ from pyspark.sql.types import StructType
 from starmatch.filesystem import Location
 from starmatch.plans.staging import literal_table
 
-FULL, APPEND, MERGE = "full", "append", "merge"
-# After this many versions, a table is rewritten as a full one. Merges cost more to read than appends do.
+# A folded version stands for all appends or merges since the last full one.
+FULL, APPEND, MERGE, FOLDED = "full", "append", "merge", "folded"
+# After this many versions, a table is compacted. Merges cost more to read than appends do.
 COMPACT_AFTER = {APPEND: 1_024, MERGE: 16}
+# It is rewritten in full once its changes have this share of its bytes. Until then only they are folded into one.
+REWRITE_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -57,12 +60,16 @@ class VersionedFolder:
         return bool(self.versions())
 
     def live_versions(self, before_batch: int | None = None) -> list[Version]:
-        """The last full version and all after it, as they stood before ``before_batch`` if that is given."""
+        """The last full version and the changes to it, as they stood before ``before_batch`` if that is given."""
         versions = self.versions()
         if before_batch is not None:
             versions = [version for version in versions if version.batch is None or version.batch < before_batch]
-        start = max((index for index, version in enumerate(versions) if version.kind == FULL), default=0)
-        return versions[start:]
+        live = []
+        for version in versions:
+            if version.kind in (FULL, FOLDED):
+                live = [earlier for earlier in live if earlier.kind == FULL != version.kind]
+            live.append(version)
+        return live
 
     def folder_of(self, version: Version) -> str:
         return f"{self.path}/{version.name}"
@@ -109,16 +116,12 @@ class StoredTable:
         """The current rows; or, for a batch that may be a replay, the rows as it first found them."""
         versions = self.folder.live_versions(before_batch)
         schema = self._read_schema()
-        rows = self._scan([version for version in versions if version.kind != MERGE], schema)
-        merges = [version for version in versions if version.kind == MERGE]
+        merges = [version for version in versions if self.keys and version.kind != FULL]
+        rows = self._scan([version for version in versions if version not in merges], schema)
         if not merges:
             return rows
-        changes = self._scan(merges, StructType(list(schema)).add("_deleted", "boolean").add("_version", "long"))
-        newest = changes
-        if len(merges) > 1:
-            values = (F.max_by(name, "_version").alias(name) for name in changes.columns if name not in self.keys)
-            newest = changes.groupBy(*self.keys).agg(*values)
-        untouched = rows.join(changes, self.keys, "left_anti").select(*schema.names)
+        newest = self._changes(merges)
+        untouched = rows.join(newest, self.keys, "left_anti").select(*schema.names)
         return untouched.union(newest.where("NOT _deleted").select(*schema.names))
 
     def replace(self, rows: DataFrame) -> DataFrame:
@@ -156,8 +159,24 @@ class StoredTable:
         if batch is not None and any(version.batch == batch for version in self.folder.versions()):
             return
         self.folder.commit(write, kind, batch)
-        if len(self.folder.live_versions()) > COMPACT_AFTER[kind]:
-            self.folder.commit(lambda path, _: self.read().write.parquet(path), FULL, batch)
+        if len(live := self.folder.live_versions()) > COMPACT_AFTER[kind]:
+            changes = [version for version in live if version.kind != FULL]
+            if self._bytes(changes) >= REWRITE_SHARE * self._bytes(live):
+                self.folder.commit(lambda path, _: self.read().write.parquet(path), FULL, batch)
+            else:
+                self.folder.commit(lambda path, _: self._changes(changes).write.parquet(path), FOLDED, batch)
+
+    def _changes(self, versions: Sequence[Version]) -> DataFrame:
+        """All rows of some appends, or each key's newest row in some merges."""
+        if not self.keys:
+            return self._scan(versions, self._read_schema())
+        schema = StructType(list(self._read_schema())).add("_deleted", "boolean").add("_version", "long")
+        values = (F.max_by(name, "_version").alias(name) for name in schema.names if name not in self.keys)
+        changes = self._scan(versions, schema)
+        return changes.groupBy(*self.keys).agg(*values).select(*schema.names) if len(versions) > 1 else changes
+
+    def _bytes(self, versions: Sequence[Version]) -> int:
+        return sum(Location(self.spark, self.folder.folder_of(version)).size() for version in versions)
 
     def _read_schema(self) -> StructType:
         if self._schema is None:

@@ -86,6 +86,29 @@ def test_compaction_keeps_the_rows_and_the_view_of_a_replay(table, rows, monkeyp
     assert_rows(table.read(before_batch=2), [("total", 1), ("key0", 0), ("key1", 1)])
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, table, rows, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "COMPACT_AFTER", {store.MERGE: 2, store.APPEND: 2})
+    log = StoredTable(spark, tmp_path / "log", schema=SCHEMA)
+    large = spark.range(2_000).selectExpr("md5(string(id)) AS key", "0 AS value").union(rows(a=1, b=2))
+    table.replace(large)
+    log.replace(large)
+    for batch in range(3):
+        table.merge(rows(a=10 + batch), deletes=None if batch else rows(b=0), batch=batch)
+        log.append(rows(c=10 + batch), batch)
+    for stored in (table, log):
+        assert [version.kind for version in stored.folder.live_versions()] == [store.FULL, store.FOLDED]
+    assert_rows(table.read().where("value > 0"), [("a", 12)])
+    assert_rows(table.read(before_batch=2).where("value > 0"), [("a", 11)])
+    assert_rows(log.read().where("value >= 10"), [("c", 10), ("c", 11), ("c", 12)])
+
+
+def test_any_reader_finds_a_replaced_output_by_the_last_name_in_its_commits(spark, table, rows, tmp_path):
+    for value in range(11):
+        table.replace(rows(a=value))
+    newest = max(marker.name for marker in (tmp_path / "table" / "_commits").iterdir())
+    assert_rows(spark.read.parquet(str(tmp_path / "table" / newest)), [("a", 10)])
+
+
 def test_appending_and_merging_do_not_mix(spark, table, rows, tmp_path):
     with pytest.raises(ValueError, match="merge"):
         table.append(rows(a=1))
