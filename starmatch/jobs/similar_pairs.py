@@ -28,18 +28,19 @@ class Snapshot:
         """The Jaccard index of any pairs, however low; those without a common rater give no row."""
         sides = (suffixed(self.members, suffix, ["member"]) for suffix in ("_1", "_2"))
         overlaps = shared_links(pairs.select(*_OWNERS), *sides, "member").groupBy(*_OWNERS).count()
-        sizes = self.members.groupBy("owner").agg(F.count("*").alias("size"))
+        sizes = _sizes(self.members)
         for suffix in ("_1", "_2"):
             overlaps = join_totals(overlaps, suffixed(sizes, suffix), f"owner{suffix}")
         return overlaps.select(*_OWNERS, jaccard(F.col("count"), F.col("size_1"), F.col("size_2")).alias("similarity"))
 
 
 class SimilarPairStore:
-    """Two tables under ``path``: ``raters``, who has rated what, and ``pairs``, the similar businesses."""
+    """Three tables under ``path``: each business's ``raters``, their ``sizes``, and the similar ``pairs``."""
 
     def __init__(self, spark: SparkSession, path: str, threshold: float = MIN_SIMILARITY):
         self.threshold = threshold
         self.raters = StoredTable(spark, f"{path}/raters", schema="owner STRING, member STRING")
+        self.sizes = StoredTable(spark, f"{path}/sizes", ["owner"], "owner STRING, size BIGINT")
         self.pairs = StoredTable(
             spark,
             f"{path}/pairs",
@@ -53,12 +54,13 @@ class SimilarPairStore:
     def add(self, ratings: DataFrame) -> None:
         """Insert, update and delete pairs to take the new raters in ``ratings`` into account.
 
-        A similarity changes only if one of its businesses gains a rater, so only those pairs are recomputed. The
-        raters are stored last: until then they still count as new, and repeating a call that stopped finishes it.
+        A similarity changes only if one of its businesses gains a rater, so only those are counted and compared
+        again. The raters are stored last: until then they still count as new, and repeating a stopped call finishes it.
         """
         if not self.raters.exists():
             members = stage(memberships(ratings))
             self.pairs.replace(name_pairs(similar_owners(SetFamily.build(members), self.threshold)).drop("shared"))
+            self.sizes.replace(_sizes(members))
             self.raters.append(members)
             return
 
@@ -68,7 +70,10 @@ class SimilarPairStore:
         known = stored.members.join(incoming, incoming.columns, "left_semi")
         added = stage(incoming.join(known, incoming.columns, "left_anti"))
         touched = stage(added.select("owner").distinct())
-        fresh = stage(similar_owners_around(stored.members.union(added), touched, self.threshold))
+        members = stored.members.union(added)
+        self.sizes.read_or_create(lambda: _sizes(stored.members))
+        self.sizes.merge(_sizes(members.join(touched, "owner", "left_semi")))
+        fresh = stage(similar_owners_around(members, stage(self.sizes.read()), touched, self.threshold))
         gone = involving(stored.pairs, touched).join(fresh, _OWNERS, "left_anti")
         self.pairs.merge(name_pairs(fresh), deletes=name_pairs(gone))
         self.raters.append(added)
@@ -90,3 +95,7 @@ def pair_changes(old: Snapshot, new: Snapshot) -> DataFrame:
     completed = {name: F.coalesce(name, "similarity", F.lit(0.0)) for name in ("old_similarity", "new_similarity")}
     pairs = pairs.join(before_added.union(after_removed), _OWNERS, "left").withColumns(completed)
     return name_pairs(pairs.drop("similarity"))
+
+
+def _sizes(members: DataFrame) -> DataFrame:
+    return members.groupBy("owner").agg(F.count("*").alias("size"))

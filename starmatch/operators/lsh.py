@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmatch.functions.minhash import MinHash
@@ -28,9 +28,10 @@ def similar_businesses(
 ) -> DataFrame:
     """Pairs ``business_id_1 < business_id_2`` whose raters reach the threshold, with their exact ``similarity``.
 
-    No pair is false, and businesses with equal raters are never missed; others are found at least with the chance
+    No pair is false, and businesses with equal raters are never missed; others are found with the chance
     :meth:`MinHash.match_probability`. A member of very many sets can crowd a bucket with sets that have nothing
-    else in common. Such a bucket is not paired up: its sets go through the exact prefix filter instead.
+    else in common. Such a bucket is not paired up: the exact prefix filter proposes pairs among its sets instead,
+    and those count that share a band. So the result is the same wherever a bucket is taken to be crowded.
     """
     family = _signed_family(ratings, minhash)
     buckets = _buckets(family.sketched.drop("owner_count"), minhash)
@@ -47,7 +48,10 @@ def similar_businesses(
         .select("set_no_1", "size_1", "set_no_2")
     )
     if any_crowded:
-        candidates = candidates.union(prefix_candidates(family, threshold, among=buckets.where(is_crowded)))
+        proposed = prefix_candidates(family, threshold, among=buckets.where(is_crowded)).distinct()
+        for suffix in ("_1", "_2"):
+            proposed = proposed.join(suffixed(family.sketched.select("set_no", "signature"), suffix), f"set_no{suffix}")
+        candidates = candidates.union(proposed.where(_share_a_band(minhash)).select(*candidates.columns))
     return name_pairs(family.owner_pairs(family.with_self_pairs(family.verify(candidates, threshold)).drop("shared")))
 
 
@@ -81,10 +85,9 @@ def _banding_row(family: SetFamily, true_pairs: DataFrame, minhash: MinHash) ->
         "IF(set_no_1 = set_no_2, owner_count_1 * (owner_count_1 - 1) DIV 2, owner_count_1 * owner_count_2)"
     )
     proposed = _bucket_mates(family, minhash).select(owner_pairs.alias("proposed"))
-    is_found = F.arrays_overlap(minhash.buckets("signature_1"), minhash.buckets("signature_2"))
     judged = true_pairs.select(
         owner_pairs.alias("similar"),
-        F.when(is_found, owner_pairs).alias("found"),
+        F.when(_share_a_band(minhash), owner_pairs).alias("found"),
         (owner_pairs * minhash.match_probability(F.col("similarity"))).alias("expected"),
     )
     similar, found = F.zeroifnull(F.sum("similar")), F.zeroifnull(F.sum("found"))
@@ -99,6 +102,10 @@ def _banding_row(family: SetFamily, true_pairs: DataFrame, minhash: MinHash) ->
     )
 
 
+def _share_a_band(minhash: MinHash) -> Column:
+    return F.arrays_overlap(minhash.buckets("signature_1"), minhash.buckets("signature_2"))
+
+
 def _signed_family(ratings: DataFrame, minhash: MinHash) -> SetFamily:
     return SetFamily.of(ratings, sketches=[minhash.signature("member").alias("signature")])
 

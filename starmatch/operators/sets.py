@@ -119,10 +119,11 @@ class SetFamily:
 
     def owner_pairs(self, set_pairs: DataFrame) -> DataFrame:
         """Expand ``set_no_1`` and ``set_no_2``, which may be equal, to all their ``owner_1 < owner_2``."""
-        first = set_pairs.join(suffixed(self.owners, "_1"), "set_no_1")
-        second = suffixed(self.owners, "_2")
-        is_hot = not self.sets.where(F.col("owner_count") > HUB_DEGREE.of(first)).isEmpty()
-        expanded = tiled_join(stage(first), second, "set_no_2") if is_hot else first.join(second, "set_no_2")
+        is_hot = not self.sets.where(F.col("owner_count") > HUB_DEGREE.of(set_pairs)).isEmpty()
+        expanded = set_pairs
+        for suffix in ("_1", "_2"):
+            owners, key = suffixed(self.owners, suffix), f"set_no{suffix}"
+            expanded = tiled_join(stage(expanded), owners, key) if is_hot else expanded.join(owners, key)
         return each_owner_pair_once(expanded, *set_pairs.drop("set_no_1", "set_no_2").columns)
 
 

@@ -7,12 +7,12 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from starmatch.operators import duplicates, jaccard, lsh, sets
+from starmatch.operators import duplicates, jaccard, lsh, nearest_sets, sets
 from starmatch.operators.nearest_sets import nearest_owners
 from starmatch.operators.sets import SetFamily
 from starmatch.queries import ingestion, shared_sql, similarity
 from starmatch.sources.csv_lines import HEADER_LINES
-from tests.support import assert_rows, ratings_of, run_sql, tuples
+from tests.support import assert_rows, configured, ratings_of, run_sql, tuples
 
 
 def raters_in(tables):
@@ -85,10 +85,14 @@ def test_candidates_are_the_pairs_that_agree_in_a_band(spark, sample_tables, sam
     assert sum(pair in candidates for pair in dissimilar) <= 0.3 * len(dissimilar)
 
 
-def test_search_confirms_exactly_the_similar_candidates(spark, sample_tables, sample_signatures, sample_similarities):
+@pytest.mark.parametrize("crowded_above", [1, 1_000])
+def test_search_confirms_exactly_the_similar_candidates(
+    spark, sample_tables, sample_signatures, sample_similarities, crowded_above
+):
     candidates = agreeing_bands(sample_signatures, 2)
     expected = [(*pair, sample_similarities[pair]) for pair in candidates if sample_similarities[pair] >= 0.5]
-    assert_rows(similarity.similar_businesses(spark, sample_tables), expected)
+    with configured(spark, {"spark.starmatch.hubDegree": crowded_above}):
+        assert_rows(similarity.similar_businesses(spark, sample_tables), expected)
 
 
 @pytest.mark.slow
@@ -149,17 +153,48 @@ def test_a_threshold_of_zero_is_refused(random_family):
         jaccard.similar_owners(random_family, 0.0)
 
 
-def test_nearest_owners_where_most_members_are_hubs(random_family, random_raters, as_if_skewed):
+def nearest_by_brute_force(raters, k):
     neighbors = defaultdict(list)
-    for (a, b), value in overlapping(random_raters).items():
+    for (a, b), value in overlapping(raters).items():
         neighbors[a].append((-value, b))
         neighbors[b].append((-value, a))
-    expected = [
+    return [
         (owner, neighbor, place, -value)
         for owner, ranked in neighbors.items()
-        for place, (value, neighbor) in enumerate(sorted(ranked)[:2], 1)
+        for place, (value, neighbor) in enumerate(sorted(ranked)[:k], 1)
     ]
-    assert_rows(nearest_owners(random_family, k=2).drop("shared"), expected)
+
+
+def rated_by_hubs(businesses, hubs):
+    """Every hub rates three businesses in ten."""
+    rng = random.Random(hubs)
+    return {f"b{n:04d}": {f"hub{hub}" for hub in range(hubs) if rng.random() < 0.3} for n in range(businesses)}
+
+
+def test_nearest_owners_where_most_members_are_hubs(random_family, random_raters, as_if_skewed):
+    assert_rows(nearest_owners(random_family, k=2).drop("shared"), nearest_by_brute_force(random_raters, 2))
+
+
+@pytest.mark.parametrize("hubs", [20, 100])
+def test_nearest_owners_with_many_hubs_and_a_few_ordinary_raters(spark, hubs):
+    raters = {name: users | {f"u{int(name[1:]) % 90}"} for name, users in rated_by_hubs(300, hubs).items()}
+    with configured(spark, {"spark.starmatch.hubDegree": 30}):
+        nearest = nearest_owners(SetFamily.of(ratings_from(spark, raters)))
+    assert_rows(nearest.drop("shared"), nearest_by_brute_force(raters, 10))
+
+
+def test_pairs_formed_through_hubs_grow_less_than_quadratically(spark, monkeypatch):
+    formed, bounded = [], nearest_sets._bounded
+    monkeypatch.setattr(nearest_sets, "_bounded", lambda pairs, *by: formed.append(pairs.count()) or bounded(pairs, *by))
+
+    def work(businesses):
+        formed.clear()
+        with configured(spark, {"spark.starmatch.hubDegree": 100}):
+            nearest_owners(SetFamily.of(ratings_from(spark, rated_by_hubs(businesses, 20))))
+        print(formed)
+        return sum(formed)
+
+    assert work(4_000) < 3.5 * work(2_000)
 
 
 def test_a_member_of_every_set_proposes_no_pairs(spark):
