@@ -1,0 +1,69 @@
+"""Correlations between users who have nothing in common but businesses that a great many have rated.
+
+Such users are far too many to pair up. But their correlation depends only on how each deviates from their own mean
+at those hubs, their *taste*, and with a few stars to choose from, many users have the same one. So tastes are
+correlated instead of users, and each offers only as many of its users as anyone can use.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from starmatch.functions.similarity import strongest_first
+from starmatch.operators.pearson import ITEM_PAIR, all_correlations
+from starmatch.operators.ratings import USER
+from starmatch.operators.sets import FINGERPRINT, fingerprints
+from starmatch.plans.joins import both_directions, join_totals, shared_links
+from starmatch.plans.ordering import take_first, with_positions
+from starmatch.plans.settings import HUB_DEGREE
+from starmatch.plans.staging import stage, stage_all
+
+_LIST, _OFFER = ["taste", "topic"], ["neighbor_taste", "topic"]
+
+
+@dataclass(frozen=True)
+class HubTastes:
+    """The ``taste`` of each of the ``users``, and the positive ``weights`` between any two tastes, equal ones too."""
+
+    users: DataFrame
+    weights: DataFrame
+
+    @classmethod
+    def of(cls, entries: DataFrame, min_common: int) -> HubTastes | None:
+        """From the users' rating entries. None if nobody has rated ``min_common`` hubs."""
+        on_hubs = entries.where(F.col("link_degree") > HUB_DEGREE.of(entries))
+        deviations = on_hubs.selectExpr("item AS owner", "struct(link, deviation / item_degree) AS member")
+        prints = stage(fingerprints(deviations).where(F.col("size") >= min_common))
+        if prints.isEmpty():
+            return None
+        firsts = prints.groupBy(*FINGERPRINT).agg(F.min("owner").alias("taste"))
+        users = stage(join_totals(prints, firsts, FINGERPRINT).select(F.col("owner").alias(USER.no), "taste"))
+        examples = users.where(F.col(USER.no) == F.col("taste")).selectExpr("taste AS item")
+        pairs = all_correlations(stage(on_hubs.join(examples, "item", "left_semi")), min_common, reflexive=True)
+        pairs = stage(pairs.where("correlation > 0").withColumnRenamed("correlation", "weight"))
+        return cls(users, both_directions(pairs, *ITEM_PAIR, ("taste", "neighbor_taste")))
+
+    def strongest(self, asks: DataFrame, eligible: DataFrame) -> DataFrame:
+        """For each ``user_no`` and ``topic`` of ``asks``, the ``wanted`` strongest neighbors as far as hubs go.
+
+        They are taken from ``eligible``, a table of ``neighbor_no`` and ``topic``, and may include the user who asks.
+        """
+        members = eligible.join(self.users.toDF("neighbor_no", "neighbor_taste"), "neighbor_no")
+        asks, offered = stage_all(asks.join(self.users, USER.no), with_positions(members, _OFFER, "neighbor_no"))
+        lists, sizes = stage_all(
+            asks.groupBy(*_LIST).agg(F.max("wanted").alias("wanted")), offered.groupBy(*_OFFER).count()
+        )
+        by_weight = Window.partitionBy(*_LIST).orderBy(strongest_first(F.col("weight")))
+        stronger = F.zeroifnull(F.sum("count").over(by_weight.rangeBetween(Window.unboundedPreceding, -1)))
+        tastes = (
+            shared_links(lists.select(*_LIST), self.weights, sizes, "neighbor_taste")
+            .join(lists, _LIST)
+            .withColumn("wanted", F.col("wanted") - stronger)
+            .where("wanted > 0")
+        )
+        position = F.row_number().over(by_weight.orderBy(strongest_first(F.col("weight")), "neighbor_no")) - 1
+        listed = stage(take_first(stage(tastes), offered, _OFFER).withColumn("position", position))
+        return take_first(asks, listed, _LIST).select(USER.no, "topic", "neighbor_no", "common", "weight")

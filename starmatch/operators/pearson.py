@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starmatch.functions.similarity import correlation, scaled_deviation
 from starmatch.operators.matrix import RatingMatrix
 from starmatch.operators.ratings import BUSINESS, POPULAR_RATERS, USER, Side
-from starmatch.plans.joins import Workload, involving, pairs_within
+from starmatch.plans.joins import Workload, involving, join_totals, pairs_within, shared_links
 from starmatch.plans.ordering import top_k
 from starmatch.plans.settings import HOT_KEY_ROWS, HUB_DEGREE
 from starmatch.plans.staging import stage
@@ -26,6 +26,8 @@ from starmatch.plans.staging import stage
 ITEM_PAIR = ["item_1", "item_2"]
 # The sums behind a correlation, over the rows that have both deviations. The lower item's deviation is x.
 _SUMS = {"common": "count(x * y)", "xy": "sum(x * y)", "xx": "sum(IF(y IS NULL, NULL, x * x))", "yy": "sum(y * y)"}
+# Looking up this many links per pair multiplies rows so little that a plain join stays even.
+_FEW_LINKS = 16
 
 
 def rating_entries(matrix: RatingMatrix, side: Side, center_on_all_rows: bool = False) -> DataFrame:
@@ -69,8 +71,15 @@ def mark_items(entries: DataFrame, items: DataFrame, name: str) -> DataFrame:
     return entries.join(marks, "item", "left").fillna(False, [name])
 
 
+def all_correlations(
+    entries: DataFrame, min_common: int, workload: Workload | None = None, reflexive: bool = False
+) -> DataFrame:
+    """The pairs with at least ``min_common`` links, by pairing up the items of every link."""
+    return _correlate(_pair_sums(entries, workload, reflexive).where(F.col("common") >= min_common))
+
+
 def supported_correlations(
-    entries: DataFrame, workload: Workload, min_common: int, reflexive: bool = False
+    entries: DataFrame, workload: Workload, min_common: int, reflexive: bool = False, beside_hubs: bool = False
 ) -> DataFrame:
     """Exactly the pairs with at least ``min_common`` links, without pairing up the items of a hub.
 
@@ -79,21 +88,50 @@ def supported_correlations(
     an item holds back. The missing products are then looked up, for just the pairs that could still qualify.
 
     ``workload`` is that of pairing up all entries. If these have a boolean ``is_wanted``, only pairs with a wanted
-    item are returned.
+    item are returned. With ``beside_hubs``, all hubs are held back, and pairs with no other link may be missing.
     """
     entries = entries.where(F.col("item_degree") >= min_common)
     hub_degree = HUB_DEGREE.of(entries)
     if min_common <= 1 or workload.largest <= hub_degree**2:
-        return _correlate(_pair_sums(entries, workload, reflexive).where(F.col("common") >= min_common))
+        return all_correlations(entries, min_common, workload, reflexive)
 
     on_hubs = entries.where(F.col("link_degree") > hub_degree)
-    held = top_k(on_hubs, ["item"], [F.desc("link_degree"), "link"], min_common - 1)
-    held = stage(held.select("item", "link", "deviation", "place"))
-    most_held = held.agg(F.max("place")).first()[0] or 0
-    marks = held.select("item", "link", F.lit(False).alias("leads"))
+    held = on_hubs if beside_hubs else top_k(on_hubs, ["item"], [F.desc("link_degree"), "link"], min_common - 1)
+    held = HeldEntries.of(held)
+    marks = held.entries.select("item", "link", F.lit(False).alias("leads"))
     entries = stage(entries.join(marks, ["item", "link"], "left").fillna(True, ["leads"]))
-    sums = _pair_sums(entries, reflexive=reflexive).where(F.col("common") >= min_common - most_held)
-    return _correlate(_add_products(sums, held, *ITEM_PAIR).where(F.col("common") >= min_common))
+    sums = _pair_sums(entries, reflexive=reflexive).where(F.col("common") >= min_common - held.most_per_item)
+    return _correlate(held.add_products(sums, *ITEM_PAIR).where(F.col("common") >= min_common))
+
+
+@dataclass(frozen=True)
+class HeldEntries:
+    """Staged entries that were kept out of the pairing, and are looked up for just the pairs that matter."""
+
+    entries: DataFrame
+    most_per_item: int
+
+    @classmethod
+    def of(cls, entries: DataFrame) -> HeldEntries:
+        entries = stage(entries.select("item", "link", "deviation"))
+        return cls(entries, entries.groupBy("item").count().agg(F.max("count")).first()[0] or 0)
+
+    def add_products(self, sums: DataFrame, first: str, second: str) -> DataFrame:
+        """Add to the sums of distinct pairs the links that the two items share here. The first's deviation is x."""
+        left = self.entries.selectExpr(f"item AS {first}", "link", "deviation AS x")
+        right = self.entries.selectExpr(f"item AS {second}", "link", "deviation AS y")
+        if self.most_per_item <= _FEW_LINKS:
+            return (
+                sums.join(left, first, "left")
+                .join(right, [second, "link"], "left")
+                .groupBy(*(name for name in sums.columns if name not in _SUMS))
+                .agg(*(F.expr(f"first({name}) + zeroifnull({sql})").alias(name) for name, sql in _SUMS.items()))
+            )
+        sums = stage(sums)
+        links = shared_links(sums.select(first, second), left, right, "link")
+        products = links.groupBy(first, second).agg(*(F.expr(sql).alias(f"held_{name}") for name, sql in _SUMS.items()))
+        totals = {name: F.col(name) + F.zeroifnull(f"held_{name}") for name in _SUMS}
+        return join_totals(sums, products, [first, second], "left").withColumns(totals).select(*sums.columns)
 
 
 @dataclass(frozen=True)
@@ -105,19 +143,19 @@ class CorrelationLookup:
     """
 
     sums: DataFrame
-    hub_entries: DataFrame | None
+    hub_entries: HeldEntries | None
     has_hot_items: bool
 
     @classmethod
     def of_businesses(cls, matrix: RatingMatrix, entries: DataFrame, reuse: bool) -> CorrelationLookup:
-        """If the entries have a boolean ``leads`` or ``is_wanted``, two of them meet only if one has it set."""
+        """If the entries have a boolean ``leads``, two of them meet only if one has it set."""
         hub_degree = HUB_DEGREE.of(entries)
         is_hub = F.col("link_degree") > hub_degree
         has_hubs = matrix.max_degree(USER) > hub_degree
         sums = _pair_sums(entries.where(~is_hub), None if has_hubs else matrix.pairing_workload(USER), reflexive=True)
         return cls(
             stage(sums) if reuse else sums,
-            stage(entries.where(is_hub).select("item", "link", "deviation")) if has_hubs else None,
+            HeldEntries.of(entries.where(is_hub)) if has_hubs else None,
             matrix.max_degree(BUSINESS) > HOT_KEY_ROWS.of(entries),
         )
 
@@ -150,20 +188,10 @@ class CorrelationLookup:
             .withColumns({name: F.zeroifnull(value) for name, value in sums.items()})
         )
         if self.hub_entries is not None:
-            summed = _add_products(summed, self.hub_entries, smaller, larger)
+            summed = self.hub_entries.add_products(summed, smaller, larger)
         return summed.select(*rows.columns, "common", _correlation())
 
 
-def _add_products(sums: DataFrame, entries: DataFrame, first: str, second: str) -> DataFrame:
-    """Add to each row's sums the links that its two items share among ``entries``. The first's deviation is x."""
-    return (
-        sums.join(entries.selectExpr(f"item AS {first}", "link", "deviation AS x"), first, "left")
-        .join(entries.selectExpr(f"item AS {second}", "link", "deviation AS y"), [second, "link"], "left")
-        .groupBy(*(name for name in sums.columns if name not in _SUMS))
-        .agg(*(F.expr(f"first({name}) + zeroifnull({sql})").alias(name) for name, sql in _SUMS.items()))
-    )
-
-
 def _pair_sums(entries: DataFrame, workload: Workload | None = None, reflexive: bool = False) -> DataFrame:
     flags = [name for name in ("leads", "is_wanted") if name in entries.columns]
     lead = "leads" if "leads" in flags else None
