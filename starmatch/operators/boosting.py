@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -20,14 +21,23 @@ from starmatch.plans.settings import task_count
 from starmatch.plans.staging import concurrently
 from starmatch.sources.store import VersionedFolder
 
+# A feature is trained on at most this many levels, and trees split halfway between two of them.
+_LEVELS = 32
+# Levels are chosen among the feature's values rounded to this many binary digits, which bounds its histogram.
+_LEVEL_PRECISION = 8
+# MLlib looks for its split candidates in a sample of this many rows squared, the most that it allows. So it sees every
+# level, however the rows are partitioned.
+_MAX_BINS = 46_340
+_SERVING = "serving.txt"
+
 
 @dataclass(frozen=True)
 class TreeParams:
-    """Every level of every tree is one pass over the data, so the defaults take few, long steps."""
+    """Every level of every tree is one pass over the data."""
 
-    trees: int = 10
+    trees: int = 20
     max_depth: int = 5
-    step_size: float = 0.25
+    step_size: float = 0.2
     seed: int = 42
 
 
@@ -39,6 +49,7 @@ class TrainingSet:
     fills: Mapping[str, float]
     row_count: int
     mean_label: float
+    levels: Mapping[str, Sequence[float]]
 
 
 @contextmanager
@@ -48,13 +59,11 @@ def training_set(ratings: DataFrame, profiles: Profiles, fill_strategy: str = "m
         ratings.sparkSession, lambda: profiles.fill_values(fill_strategy), ratings.where(is_usable()).count
     )
     merged = profiles.training_rows(ratings, fills).groupBy("label", *FEATURES).agg(F.count("*").alias("weight"))
-    # MLlib draws its split candidates partition by partition. Laying the rows out by their content makes the model
-    # independent of the order and the files in which they came.
+    # Laid out by their content, the rows are added up in the same order whatever order and files they came in.
     content = F.expr(f"xxhash64(label, {', '.join(f'float({name})' for name in FEATURES)})")
     rows = merged.repartition(task_count(merged, rating_count), content).sortWithinPartitions(content).persist()
     try:
-        count, mean = rows.selectExpr("sum(weight)", "sum(label * weight) / sum(weight)").first()
-        yield TrainingSet(rows, fills, count or 0, mean or DEFAULT_STARS)
+        yield _summarized(rows, fills)
     finally:
         rows.unpersist()
 
@@ -78,7 +87,9 @@ class RatingModel:
     @classmethod
     def fit(cls, training: TrainingSet, params: TreeParams = TreeParams()) -> RatingModel:
         """Without any training row, the model predicts the default rating."""
-        rows = training.rows
+        rows = training.rows.withColumns(
+            {name: F.expr(_nearest_level(name, levels)) for name, levels in training.levels.items()}
+        )
         if not training.row_count:
             neutral = {"label": DEFAULT_STARS, **training.fills, "weight": 1}
             rows = rows.sparkSession.range(1).select(*(F.lit(value).alias(name) for name, value in neutral.items()))
@@ -87,6 +98,7 @@ class RatingModel:
             maxDepth=params.max_depth,
             stepSize=params.step_size,
             seed=params.seed,
+            maxBins=_MAX_BINS,
             lossType="squared",
             weightCol="weight",
             predictionCol="raw_prediction",
@@ -96,7 +108,10 @@ class RatingModel:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RatingModel:
+        """The model that was last saved to ``path`` or put into service there."""
         folder = Location(spark, VersionedFolder(spark, path).current())
+        if (folder / _SERVING).exists():
+            folder = Location(spark, path) / (folder / _SERVING).read_text()
         inputs = json.loads((folder / "inputs.json").read_text())
         if tuple(inputs["features"]) != FEATURES:
             raise ValueError(f"The model at {path} was trained on other features: {inputs['features']}")
@@ -127,6 +142,12 @@ class RatingModel:
 
         return VersionedFolder(spark, path).commit(write)
 
+    @staticmethod
+    def serve(spark: SparkSession, path: str, saved: str) -> None:
+        """Make :meth:`load` of ``path`` return, in one step, the version that :meth:`save` has put below it."""
+        name = saved.removeprefix(str(path)).lstrip("/")
+        VersionedFolder(spark, path).commit(lambda folder, _: Location(spark, f"{folder}/{_SERVING}").create(name))
+
     @property
     def importances(self) -> dict[str, float]:
         """Each feature's share of the error that the trees' splits remove."""
@@ -148,3 +169,32 @@ class RatingModel:
 
 def feature_vector() -> Column:
     return array_to_vector(F.array(*FEATURES)).alias("features")
+
+
+def _summarized(rows: DataFrame, fills: Mapping[str, float]) -> TrainingSet:
+    """Count all rows into a histogram per feature. Its levels are evenly spaced quantiles of that."""
+    value = F.col("value")
+    unit = F.pow(2, F.floor(F.log2(F.abs(value))) - _LEVEL_PRECISION)
+    cells = (
+        rows.select("label", "weight", F.posexplode(F.array(*FEATURES)).alias("feature", "value"))
+        .groupBy("feature", F.zeroifnull(F.rint(F.try_divide(value, unit)) * unit).alias("value"))
+        .agg(F.sum("weight").alias("weight"), F.expr("sum(label * weight) AS stars"))
+        .toArrow()
+        .sort_by("value")
+    )
+    features, values, weights, stars = (column.to_numpy() for column in cells.columns)
+    count, levels = int(weights[features == 0].sum()), {}
+    for number, name in enumerate(FEATURES if count else ()):
+        own, below = values[features == number], weights[features == number].cumsum()
+        quantiles = own[np.searchsorted(below, (np.arange(_LEVELS) + 0.5) / _LEVELS * count)]
+        levels[name] = np.unique(np.nan_to_num(quantiles if len(own) > _LEVELS else own)).tolist()
+    mean_label = float(stars[features == 0].sum() / count) if count else DEFAULT_STARS
+    return TrainingSet(rows, fills, count, mean_label, levels)
+
+
+def _nearest_level(name: str, levels: Sequence[float]) -> str:
+    """A binary search in SQL. Its bounds are where trees split, so a raw value goes down a tree as its level does."""
+    if len(levels) == 1:
+        return f"{levels[0]!r}D"
+    low, high = levels[: len(levels) // 2], levels[len(levels) // 2 :]
+    return f"IF({name} <= {low[-1] / 2 + high[0] / 2!r}D, {_nearest_level(name, low)}, {_nearest_level(name, high)})"
