@@ -7,15 +7,21 @@ from pyspark.sql import functions as F
 
 from starmatch.operators.matrix import RatingMatrix
 from starmatch.operators.ratings import BUSINESS, PAIR, POPULAR_RATERS, USER
+from starmatch.plans.components import connected_components
 from starmatch.plans.joins import both_directions
-from starmatch.plans.staging import stage
+from starmatch.plans.staging import Relay, scratch_scope
+
+_PASSES_PER_SHORTCUT = 6
+# Lower than every real node.
+_GROUND = -(2**63)
 
 
 def dense_core(matrix: RatingMatrix, min_raters: int = POPULAR_RATERS, min_ratings: int = 5) -> DataFrame:
     """The largest set of ratings in which every business has ``min_raters`` and every user ``min_ratings``.
 
     Each user and business keeps count of the ratings that it has to spare. A pass removes those who are short and
-    charges their ratings to the other side, so it shuffles only the ratings that have just been lost.
+    charges their ratings to the other side, so it shuffles only the ratings that have just been lost. Every few passes
+    the lost ratings are dropped for good, and whole chains that would fall one link per pass fall at once.
     """
     # Users and businesses share one table of nodes, in which a business goes by the complement of its number.
     user_node, business_node = F.col(USER.no), F.bitwise_not(BUSINESS.no)
@@ -25,9 +31,15 @@ def dense_core(matrix: RatingMatrix, min_raters: int = POPULAR_RATERS, min_ratin
         .union(matrix.businesses.select(business_node, F.col(BUSINESS.degree) - min_raters))
         .toDF("node", "spare")
     )
-    while not (leaving := nodes.where("spare < 0")).isEmpty():
-        losses = links.join(leaving, "node", "left_semi").selectExpr("other AS node", "1L AS lost")
-        nodes = stage(
+    node_relay, link_relay, passes = Relay(), Relay(), 0
+    while not nodes.where("spare < 0").isEmpty():
+        passes += 1
+        if passes % _PASSES_PER_SHORTCUT == 0:
+            links = link_relay.stage(_among(links, nodes))
+            with scratch_scope(links.sparkSession):
+                nodes = node_relay.stage(_toppled(nodes, links))
+        losses = links.join(nodes.where("spare < 0"), "node", "left_semi").selectExpr("other AS node", "1L AS lost")
+        nodes = node_relay.stage(
             nodes.where("spare >= 0")
             .unionByName(losses, allowMissingColumns=True)
             .groupBy("node")
@@ -38,3 +50,15 @@ def dense_core(matrix: RatingMatrix, min_raters: int = POPULAR_RATERS, min_ratin
     for node in (user_node, business_node):
         core = core.join(nodes, node == F.col("node"), "left_semi")
     return matrix.decode_cells(core).select(*PAIR, "stars")
+
+
+def _among(links: DataFrame, nodes: DataFrame) -> DataFrame:
+    return links.join(nodes, "node", "left_semi").join(nodes.selectExpr("node AS other"), "other", "left_semi")
+
+
+def _toppled(nodes: DataFrame, links: DataFrame) -> DataFrame:
+    """Mark as short every node that is tied to a short one through nodes with nothing to spare."""
+    grounded = nodes.where("spare < 0").select("node", F.lit(_GROUND).alias("other"))
+    components = connected_components(_among(links, nodes.where("spare <= 0")).unionByName(grounded), "node", "other")
+    spare = F.when(F.col("component") == _GROUND, -1).otherwise(F.col("spare"))
+    return nodes.join(components, "node", "left").select("node", spare.alias("spare"))
