@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starmatch.functions import geo
 from starmatch.operators.jaccard import similar_sets
+from starmatch.operators.ratings import is_usable
 from starmatch.operators.sets import (
     FINGERPRINT,
     MIN_SIMILARITY,
@@ -53,20 +54,40 @@ def nearby_pairs(
     ``locations`` has one row per ``business_id``, with ``latitude`` and ``longitude``. Businesses with similar sets
     meet only in neighboring cells of a grid, so many far-flung copies of one set are not paired up first.
     """
-    latitude, longitude = F.col("latitude"), F.col("longitude")
-    places = locations.where(geo.on_globe(latitude, longitude))
-    places = stage(places.select(F.col("business_id").alias("owner"), "latitude", "longitude"))
-    family = SetFamily.build(stage(memberships(ratings).join(places, "owner", "left_semi")))
-    set_pairs, placed = stage_all(similar_sets(family, threshold), family.owners.join(places, "owner"))
+    set_pairs, placed = _placed_sets(ratings, locations, threshold)
+    return name_pairs(each_owner_pair_once(_within(set_pairs, placed, max_km), "similarity", "distance_km"))
 
-    reaching = placed.withColumn("cell", F.explode(geo.reachable_cells(latitude, longitude, max_km)))
-    first = set_pairs.join(suffixed(reaching, "_1", ["cell"]), "set_no_1")
-    second = suffixed(placed.withColumn("cell", geo.grid_cell(latitude, longitude, max_km)), "_2", ["cell"])
-    spot = F.struct("set_no_2", "cell")
-    met = tiled_join(first.withColumn("cell", spot), second.withColumn("cell", spot).drop("set_no_2"), "cell")
-    distance = geo.distance_km(*map(F.col, ("latitude_1", "longitude_1", "latitude_2", "longitude_2")))
-    near = met.withColumn("distance_km", distance).where(F.col("distance_km") <= max_km)
-    return name_pairs(each_owner_pair_once(near, "similarity", "distance_km"))
+
+def duplicate_listings(
+    ratings: DataFrame,
+    locations: DataFrame,
+    threshold: float = MIN_SIMILARITY,
+    max_km: float = 1.0,
+    min_shared: int = 2,
+) -> DataFrame:
+    """Each ``business_id`` that is to be folded into another, and as ``listing_id`` the lowest id of its listing.
+
+    Duplicates are :func:`nearby_pairs` with at least ``min_shared`` raters in common, and chains of them form one
+    listing. Copies with the same raters at the same spot are tied to the first of them, and only that one is compared.
+    """
+    set_pairs, placed = _placed_sets(ratings, locations, threshold, min_shared)
+    spot = ["set_no", "latitude", "longitude"]
+    firsts = stage(placed.groupBy(*spot).agg(F.min("owner").alias("owner")))
+    copies = suffixed(placed, "_1", spot).join(suffixed(firsts, "_2", spot), spot).select("owner_1", "owner_2")
+    links = stage(copies.union(_within(set_pairs, firsts, max_km).select("owner_1", "owner_2")))
+    return connected_components(links, "owner_1", "owner_2").toDF("business_id", "listing_id")
+
+
+def merge_listings(ratings: DataFrame, listings: DataFrame) -> DataFrame:
+    """Each user's latest usable rating of each listing, the business that it was given to, and how many there were."""
+    moved = ratings.where(is_usable()).join(listings, "business_id", "left")
+    merged = moved.groupBy("user_id", F.coalesce("listing_id", "business_id").alias("listing")).agg(
+        F.max_by("business_id", "rating_id").alias("source_business_id"),
+        F.max_by("stars", "rating_id").alias("stars"),
+        F.max("rating_id").alias("rating_id"),
+        F.count("*").alias("times_rated"),
+    )
+    return merged.withColumnRenamed("listing", "business_id")
 
 
 def similarity_clusters(ratings: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
@@ -88,6 +109,27 @@ def similarity_clusters(ratings: DataFrame, threshold: float = MIN_SIMILARITY) -
     )
 
 
+def _placed_sets(ratings: DataFrame, locations: DataFrame, threshold: float, min_shared: int = 1) -> list[DataFrame]:
+    """Among businesses with a valid place: the similar pairs of sets, and each ``owner`` with its set and place."""
+    places = locations.where(geo.on_globe(F.col("latitude"), F.col("longitude")))
+    places = stage(places.select(F.col("business_id").alias("owner"), "latitude", "longitude"))
+    family = SetFamily.build(stage(memberships(ratings).join(places, "owner", "left_semi")), min_size=min_shared)
+    set_pairs = similar_sets(family, threshold).where(F.col("shared") >= min_shared)
+    return stage_all(set_pairs, family.owners.join(places, "owner"))
+
+
+def _within(set_pairs: DataFrame, placed: DataFrame, max_km: float) -> DataFrame:
+    """The owners of each pair of sets that lie within ``max_km`` of each other, with their ``distance_km``."""
+    latitude, longitude = F.col("latitude"), F.col("longitude")
+    reaching = placed.withColumn("cell", F.explode(geo.reachable_cells(latitude, longitude, max_km)))
+    first = stage(tiled_join(set_pairs, suffixed(reaching, "_1", ["cell"]), "set_no_1"))
+    second = suffixed(placed.withColumn("cell", geo.grid_cell(latitude, longitude, max_km)), "_2", ["cell"])
+    spot = F.struct("set_no_2", "cell")
+    met = tiled_join(first.withColumn("cell", spot), second.withColumn("cell", spot).drop("set_no_2"), "cell")
+    distance = geo.distance_km(*map(F.col, ("latitude_1", "longitude_1", "latitude_2", "longitude_2")))
+    return met.withColumn("distance_km", distance).where(F.col("distance_km") <= max_km)
+
+
 def _compare_with_first(prints: DataFrame, members: DataFrame) -> DataFrame:
     """For owners who share a fingerprint: the lowest such owner as ``group_id``, and whether the sets are equal."""
     groups = prints.groupBy(*FINGERPRINT).agg(F.min("owner").alias("group_id"), F.count("*").alias("owners"))

@@ -25,18 +25,13 @@ def valid_events(feed: DataFrame) -> DataFrame:
     return feed.where(is_usable() & F.col("rated_at").isNotNull())
 
 
-def counted_events(feed: DataFrame, delivery_horizon: str | None = None) -> DataFrame:
+def counted_events(feed: DataFrame) -> DataFrame:
     """Each valid event once. Repeated deliveries are equal in every column.
 
-    A stream remembers every id, unless its source delivers all copies of an event within ``delivery_horizon``, such
-    as ``"2 days"``, of its ``received_at``. Ids are then forgotten after that, and anything delivered later is lost.
+    A stream remembers every id. Forgetting them by a watermark would also drop first deliveries that come late.
     """
     events = valid_events(feed)
-    if not feed.isStreaming:
-        return events.distinct()
-    if delivery_horizon:
-        return events.withWatermark("received_at", delivery_horizon).dropDuplicatesWithinWatermark(["event_id"])
-    return events.dropDuplicates(["event_id"])
+    return events.dropDuplicates(["event_id"]) if feed.isStreaming else events.distinct()
 
 
 def winning_events(feed: DataFrame) -> DataFrame:

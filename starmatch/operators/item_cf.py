@@ -50,14 +50,10 @@ def or_means(estimate: Column) -> Column:
 
 @dataclass(frozen=True)
 class ItemCF:
-    """An item-based predictor. Use :meth:`for_requests` for one batch and :meth:`for_serving` for many.
-
-    ``is_exact`` is false for the cheaper variant of :meth:`approximate`.
-    """
+    """An item-based predictor. Use :meth:`for_requests` for one batch and :meth:`for_serving` for many."""
 
     matrix: RatingMatrix
     correlations: CorrelationLookup
-    is_exact: bool = True
 
     @classmethod
     def for_requests(cls, matrix: RatingMatrix, requests: DataFrame) -> ItemCF:
@@ -71,22 +67,6 @@ class ItemCF:
         entries = rating_entries(matrix, BUSINESS, center_on_all_rows=True)
         return cls(matrix, CorrelationLookup.of_businesses(matrix, entries, reuse=True))
 
-    @classmethod
-    def approximate(cls, matrix: RatingMatrix, requests: DataFrame, sample_raters: int = 2_000) -> ItemCF:
-        """Like :meth:`for_requests`, but with bounded effort on the largest businesses and the longest histories.
-
-        Two businesses that both have more than ``sample_raters`` raters are correlated over a sample: about that
-        many raters of the smaller, picked by a hash of the user's id, so that every business and every run picks
-        the same users. A very long history is read only as far as it nearly always needs to be.
-        """
-        draw = (F.xxhash64(USER.id) / 2.0**64 + 0.5).alias("draw")
-        entries = (
-            _requested_entries(matrix, requests)
-            .join(matrix.users.select(F.col(USER.no).alias("link"), draw), "link")
-            .withColumn("is_wanted", F.col("draw") * F.col("item_degree") <= sample_raters)
-        )
-        return cls(matrix, CorrelationLookup.of_businesses(matrix, entries, reuse=False), is_exact=False)
-
     def narrowed(self, requests: DataFrame) -> ItemCF:
         """The part of the predictor that a few staged requests need; see :meth:`RatingMatrix.narrowed`."""
         matrix = self.matrix.narrowed(requests)
@@ -133,8 +113,6 @@ class ItemCF:
         is_long = F.col(USER.degree) > HUB_DEGREE.of(histories)
         starts = top_k(histories.where(is_long), [USER.no], [tie_break], max_neighbors * _LOOK_AHEAD)
         found = self._weigh(pairs, histories.where(~is_long).unionByName(stage(starts.drop("place"))))
-        if not self.is_exact:
-            return found
         found = stage(found)
         settled = found.where(is_certain).groupBy(*CELL).count().where(F.col("count") >= max_neighbors)
         unsettled = stage(pairs.where(is_long).join(settled, CELL, "left_anti"))

@@ -7,55 +7,65 @@ from pyspark.sql import DataFrame, SparkSession
 from starmatch.operators import evaluation
 from starmatch.operators.feed import backtest_means
 from starmatch.operators.hybrid import predict_hybrid
+from starmatch.plans.staging import releasing
 from starmatch.queries.inputs import Inputs
 
 
+@releasing
 def evaluate_cf_predictors(spark: SparkSession, tables: str) -> DataFrame:
     """Compare item-based and residual filtering with simple baselines, overall and by cold-start case."""
     inputs = Inputs(spark, tables)
     return evaluation.compare_collaborative(inputs.ratings, inputs["rating_requests"])
 
 
+@releasing
 def evaluate_fitted_predictors(spark: SparkSession, tables: str) -> DataFrame:
     """Compare biases, factorization, user-based filtering and the rating model, overall and by cold-start case."""
     inputs = Inputs(spark, tables)
     return evaluation.compare_fitted(inputs.ratings, inputs.profiles(), inputs["rating_requests"])
 
 
+@releasing
 def evaluate_hybrid(spark: SparkSession, tables: str) -> DataFrame:
     """Measure the hybrid and its two halves: the overall error, and how many predictions miss by each star."""
     return evaluation.hybrid_errors(_held_out_hybrid(Inputs(spark, tables)))
 
 
+@releasing
 def evaluate_recommendations(spark: SparkSession, tables: str) -> DataFrame:
     """Measure how well the item-based lists find the businesses that users went on to like."""
     inputs = Inputs(spark, tables)
     return evaluation.ranking_quality(inputs.ratings, inputs["rating_requests"])
 
 
+@releasing
 def sweep_neighbor_limit(spark: SparkSession, tables: str) -> DataFrame:
     """Show how the number and the choice of neighbors change the error of item-based prediction."""
     inputs = Inputs(spark, tables)
     return evaluation.sweep_neighbor_limit(inputs.matrix(), inputs["rating_requests"])
 
 
+@releasing
 def sweep_min_support(spark: SparkSession, tables: str) -> DataFrame:
     """Show how the popularity threshold changes the coverage and the error of residual filtering."""
     inputs = Inputs(spark, tables)
     return evaluation.sweep_min_support(inputs.matrix(), inputs["rating_requests"])
 
 
+@releasing
 def sweep_blend_weight(spark: SparkSession, tables: str) -> DataFrame:
     """Find the mix of the model's and the collaborative prediction with the lowest error."""
     return evaluation.sweep_blend_weight(_held_out_hybrid(Inputs(spark, tables)))
 
 
+@releasing
 def tune_rating_model(spark: SparkSession, tables: str) -> DataFrame:
     """Choose the depth of the rating model's trees by its error on held-out ratings."""
     inputs = Inputs(spark, tables)
     return evaluation.sweep_tree_depth(inputs.ratings, inputs.profiles(), inputs["rating_requests"])
 
 
+@releasing
 def backtest_mean_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """Replay the feed in the order of time, predicting each event only from what had been rated before it."""
     inputs = Inputs(spark, tables)

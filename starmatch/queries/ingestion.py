@@ -9,29 +9,35 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmatch.jobs import commands
 from starmatch.jobs.ingest import BUSINESSES, FILE_KINDS, RATINGS, REQUESTS, USERS, FileKind, load_files, load_folder
+from starmatch.plans.staging import releasing
 from starmatch.queries.inputs import Inputs
 
 
+@releasing
 def ingest_ratings_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load the ratings CSV into a typed table, giving each line's values or the reason it was set aside."""
     return _ingest(Inputs(spark, tables), RATINGS, output)
 
 
+@releasing
 def ingest_requests_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load the CSV of requested pairs into a typed table, whether or not it has a header or stars."""
     return _ingest(Inputs(spark, tables), REQUESTS, output)
 
 
+@releasing
 def ingest_users_json(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load JSON-lines user profiles into a typed table, keeping the id and the two numbers that the model uses."""
     return _ingest(Inputs(spark, tables), USERS, output)
 
 
+@releasing
 def ingest_businesses_json(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load JSON-lines business profiles into a typed table, with the nested attributes as numeric flags."""
     return _ingest(Inputs(spark, tables), BUSINESSES, output)
 
 
+@releasing
 def load_input_folder(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Load all four files into typed tables, and account for every line of each."""
     inputs = Inputs(spark, tables)
@@ -39,12 +45,14 @@ def load_input_folder(spark: SparkSession, tables: str, output: str | None = Non
     return load_folder(spark, folder, inputs.output_path(output))
 
 
+@releasing
 def similar_businesses_from_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Find similar businesses, from the raw ratings CSV to a CSV of pairs."""
     inputs = Inputs(spark, tables)
     return commands.similar_businesses(spark, inputs.restore_file(RATINGS), inputs.report(output))
 
 
+@releasing
 def predict_item_cf_from_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Make item-based predictions, from the raw ratings and request CSVs to a CSV of predictions."""
     inputs = Inputs(spark, tables)
@@ -52,6 +60,7 @@ def predict_item_cf_from_csv(spark: SparkSession, tables: str, output: str | Non
     return _by_line(inputs, commands.item_based(spark, paths[RATINGS], paths[REQUESTS], inputs.report(output)))
 
 
+@releasing
 def predict_model_based_from_folder(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Train and apply the rating model, from a folder of raw files to a CSV of predictions."""
     inputs = Inputs(spark, tables)
@@ -59,6 +68,7 @@ def predict_model_based_from_folder(spark: SparkSession, tables: str, output: st
     return _by_line(inputs, commands.model_based(spark, folder, paths[REQUESTS], inputs.report(output)))
 
 
+@releasing
 def predict_hybrid_from_folder(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Fit and apply the hybrid, from a folder of raw files to a CSV of predictions."""
     inputs = Inputs(spark, tables)

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from starmatch.jobs.ingest import BUSINESSES, RATINGS, REQUESTS, USERS, FileKind, FileNames
-from starmatch.operators.features import Profiles
+from starmatch.operators.features import Profiles, latest_profiles
 from starmatch.operators.matrix import RatingMatrix
 from starmatch.plans.staging import concurrently, scratch_path
 from starmatch.sources.archive import ArchivedFile
@@ -36,6 +36,11 @@ class Inputs(Tables):
     def profiles(self) -> Profiles:
         return Profiles.build(self["user_profiles"], self["business_profiles"])
 
+    def places(self) -> DataFrame:
+        """Each business's latest ``latitude`` and ``longitude``."""
+        places = self["business_profiles"].select("line_no", "business_id", "latitude", "longitude")
+        return latest_profiles(places, "business_id")
+
     def archive(self, kind: FileKind) -> ArchivedFile:
         return ArchivedFile(self[_ARCHIVES[kind]])
 
@@ -51,7 +56,7 @@ class Inputs(Tables):
         return folder, paths
 
     def output_path(self, output: str | None) -> str:
-        return str(output) if output else scratch_path(self.spark, "output")
+        return str(output) if output else scratch_path(self.spark, "output", lasting=True)
 
     def report(self, output: str | None) -> Report:
         return Report(self.output_path(output))

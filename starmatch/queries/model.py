@@ -7,28 +7,33 @@ from pyspark.sql import functions as F
 
 from starmatch.functions.stars import clamp, reset
 from starmatch.jobs import reports
+from starmatch.jobs.retrain import retrain
 from starmatch.operators import features
 from starmatch.operators.attribution import explain_predictions
 from starmatch.operators.boosting import RatingModel
-from starmatch.plans.staging import literal_table
+from starmatch.plans.staging import literal_table, releasing
 from starmatch.queries.inputs import Inputs
 
 
+@releasing
 def user_features(spark: SparkSession, tables: str) -> DataFrame:
     """Build one complete feature row per user, filling gaps with the features' means."""
     return features.filled(features.user_features(Inputs(spark, tables)["user_profiles"]))
 
 
+@releasing
 def business_features(spark: SparkSession, tables: str) -> DataFrame:
     """Build one complete numeric feature row per business: attributes flattened, flags encoded, gaps filled."""
     return features.filled(features.business_features(Inputs(spark, tables)["business_profiles"]))
 
 
+@releasing
 def feature_fill_values(spark: SparkSession, tables: str) -> DataFrame:
     """Report how often each feature is missing, and the value that fills it."""
     return Inputs(spark, tables).profiles().fill_report()
 
 
+@releasing
 def training_table(spark: SparkSession, tables: str) -> DataFrame:
     """Join the ratings to both profiles, giving the labeled rows that the rating model trains on."""
     inputs = Inputs(spark, tables)
@@ -36,6 +41,7 @@ def training_table(spark: SparkSession, tables: str) -> DataFrame:
     return profiles.training_rows(inputs.ratings, profiles.fill_values())
 
 
+@releasing
 def scoring_table(spark: SparkSession, tables: str) -> DataFrame:
     """Give every request a full feature row, even if its user or business has no profile."""
     inputs = Inputs(spark, tables)
@@ -43,11 +49,13 @@ def scoring_table(spark: SparkSession, tables: str) -> DataFrame:
     return profiles.scoring_rows(inputs.pairs, profiles.fill_values())
 
 
+@releasing
 def feature_label_correlations(spark: SparkSession, tables: str) -> DataFrame:
     """Show how strongly each feature goes with the stars, before training on it."""
     return features.label_correlations(training_table(spark, tables))
 
 
+@releasing
 def train_rating_model(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Fit and store the rating model, and report which features it leans on."""
     inputs = Inputs(spark, tables)
@@ -57,6 +65,15 @@ def train_rating_model(spark: SparkSession, tables: str, output: str | None = No
     return literal_table(spark, rows, "feature STRING, training_rows BIGINT, importance DOUBLE")
 
 
+@releasing
+def retrain_rating_model(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Retrain the stored model with the feed, and let the new version serve only if its held-out error is lower."""
+    inputs = Inputs(spark, tables)
+    feed, requests = inputs["rating_feed"], inputs["rating_requests"]
+    return retrain(inputs.ratings, feed, requests, inputs.profiles(), inputs.output_path(output))
+
+
+@releasing
 def score_saved_model(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Score the requests with the stored model, fitted first if there is none, under both out-of-range rules."""
     inputs = Inputs(spark, tables)
@@ -67,6 +84,7 @@ def score_saved_model(spark: SparkSession, tables: str, output: str | None = Non
     return model.score(inputs.pairs, profiles).withColumns(rules)
 
 
+@releasing
 def explain_model_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """Split each prediction of the rating model into a base value and the contributions of its eleven features."""
     inputs = Inputs(spark, tables)
@@ -74,12 +92,14 @@ def explain_model_predictions(spark: SparkSession, tables: str) -> DataFrame:
     return explain_predictions(RatingModel.train(inputs.ratings, profiles), inputs.pairs, profiles)
 
 
+@releasing
 def predict_model_based(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Predict each request with boosted trees over the profile features, and write the predictions as CSV."""
     inputs = Inputs(spark, tables)
     return reports.model_based(_prediction_inputs(inputs), inputs.report(output))
 
 
+@releasing
 def predict_hybrid(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Predict each request by blending the rating model with residual filtering, and write the predictions as CSV."""
     inputs = Inputs(spark, tables)

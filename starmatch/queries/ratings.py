@@ -9,10 +9,11 @@ from starmatch.operators.biases import Biases
 from starmatch.operators.core import dense_core
 from starmatch.operators.matrix import dense_numbers
 from starmatch.operators.ratings import BUSINESS, PAIR, USER, Side
-from starmatch.plans.staging import concurrently, stage
+from starmatch.plans.staging import concurrently, releasing, stage
 from starmatch.queries.inputs import Inputs
 
 
+@releasing
 def audit_ratings(spark: SparkSession, tables: str) -> DataFrame:
     """Count the ratings that are incomplete, off the scale, overwritten, or lost to training for want of a profile."""
     inputs = Inputs(spark, tables)
@@ -36,11 +37,13 @@ def business_rating_means(spark: SparkSession, tables: str) -> DataFrame:
     return ratings.business_means(Inputs(spark, tables).ratings)
 
 
+@releasing
 def popular_business_residuals(spark: SparkSession, tables: str) -> DataFrame:
     """Center the current ratings of popular businesses on each business's mean."""
     return ratings.popular_residuals(Inputs(spark, tables).ratings)
 
 
+@releasing
 def indexed_rating_matrix(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Number users and businesses from 0 without gaps, store both numberings, and restate the matrix in them."""
     inputs = Inputs(spark, tables)
@@ -54,26 +57,31 @@ def indexed_rating_matrix(spark: SparkSession, tables: str, output: str | None =
     return current.join(users, USER.id).join(businesses, BUSINESS.id).select(*PAIR, USER.no, BUSINESS.no, "stars")
 
 
+@releasing
 def user_rating_vectors(spark: SparkSession, tables: str) -> DataFrame:
     """Export each user's whole history as one sparse row, for lookup at prediction time."""
     return ratings.user_vectors(Inputs(spark, tables).ratings)
 
 
+@releasing
 def split_latest_ratings(spark: SparkSession, tables: str) -> DataFrame:
     """Hold out the business that each user with five or more came to last, to evaluate on where no requests exist."""
     return ratings.hold_out_latest(Inputs(spark, tables).ratings)
 
 
+@releasing
 def dense_rating_core(spark: SparkSession, tables: str) -> DataFrame:
     """Find the largest part of the matrix in which every business has 23 raters and every user five ratings."""
     return dense_core(Inputs(spark, tables).matrix())
 
 
+@releasing
 def fit_rating_biases(spark: SparkSession, tables: str) -> DataFrame:
     """Separate how lenient each user is from how good each business is, as a better baseline than plain means."""
     return Biases.fit(Inputs(spark, tables).matrix()).table()
 
 
+@releasing
 def pairwise_workload(spark: SparkSession, tables: str) -> DataFrame:
     """Show which sizes of users and businesses cause the pairs that similarity jobs form, to set the hub threshold."""
     return profiling.pairing_cost(Inputs(spark, tables).ratings)
@@ -84,11 +92,13 @@ def approx_matrix_shape(spark: SparkSession, tables: str) -> DataFrame:
     return profiling.matrix_shape(Inputs(spark, tables).ratings)
 
 
+@releasing
 def approx_activity_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Estimate how ratings are spread over users and businesses, to choose thresholds and neighbor limits."""
     return profiling.activity_quantiles(Inputs(spark, tables).ratings)
 
 
+@releasing
 def approx_heavy_raters_and_businesses(spark: SparkSession, tables: str) -> DataFrame:
     """Find the users and businesses that hold at least a thousandth of all ratings and dominate pairwise work."""
     return profiling.heavy_hitters(Inputs(spark, tables).ratings)

@@ -51,6 +51,23 @@ JOIN places a ON a.business_id = business_id_1 JOIN places b ON b.business_id =
 WHERE distance_km <= 1
 """
 
+MERGED_LISTINGS = f"""
+WITH RECURSIVE duplicates AS MATERIALIZED (
+       SELECT business_id_1 AS a, business_id_2 AS b FROM ({NEARBY_SIMILAR_BUSINESSES})
+       JOIN ({SIMILAR_BUSINESSES}) USING (business_id_1, business_id_2) WHERE shared_raters >= 2),
+     links AS (SELECT a, b FROM duplicates UNION ALL SELECT b, a FROM duplicates),
+     reached AS (
+       SELECT a AS business_id, a AS other FROM links
+       UNION SELECT business_id, b FROM reached JOIN links ON other = a),
+     moved AS (
+       SELECT user_id, coalesce(listing, business_id) AS listing, business_id AS source, stars, rating_id
+       FROM ({USABLE_RATINGS})
+       LEFT JOIN (SELECT business_id, min(other) AS listing FROM reached GROUP BY 1) USING (business_id))
+SELECT user_id, listing AS business_id, arg_max(source, rating_id) AS source_business_id,
+       arg_max(stars, rating_id) AS stars, max(rating_id) AS rating_id, count(*) AS times_rated
+FROM moved GROUP BY 1, 2
+"""
+
 SIMILARITY_CLUSTERS = f"""
 WITH RECURSIVE links AS MATERIALIZED (SELECT * FROM ({RATER_OVERLAPS}) WHERE similarity >= 0.5),
      reached AS (

@@ -8,61 +8,65 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmatch.jobs.ingest import RATINGS
+from starmatch.plans.staging import releasing
 from starmatch.queries.inputs import Inputs
-from starmatch.sources.store import VersionedFolder
 from starmatch.streaming import feed
 from starmatch.streaming.ingest import RatingFileIngest, landing_files
 from starmatch.streaming.serving import Answers, PredictionError
 
 
+@releasing
 def stream_ingest_ratings_csv(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Append rating CSV files to a typed table as they land in a folder; here, the files of the archived export."""
     inputs = Inputs(spark, tables)
-    folder, archive = inputs.output_path(output), inputs.archive(RATINGS)
-    landing = VersionedFolder(spark, f"{folder}/landing")
-    if not landing.exists():
-        landing.commit(lambda path, _: archive.restore(path))
-    # The export's files land together, and taking them in one batch numbers their lines in the archive's order.
-    files = landing_files(spark, landing.current(), files_per_batch=None)
-    return archive.renumber(RatingFileIngest(spark, folder).catch_up(files))
+    folder = inputs.output_path(output)
+    numbers = inputs.archive(RATINGS).land(f"{folder}/landing", ledger=f"{folder}/landed")
+    return RatingFileIngest(spark, folder, numbers).catch_up(landing_files(spark, f"{folder}/landing"))
 
 
+@releasing
 def stream_rating_matrix(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Keep each user's current rating of each business, from a feed with edits, repeats and late events."""
     inputs = Inputs(spark, tables)
     return feed.CurrentRatings(spark, inputs.output_path(output)).catch_up(inputs.stream("rating_feed"))
 
 
+@releasing
 def stream_business_means(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Keep each business's rater count, mean and popularity current as ratings are added and edited."""
     inputs = Inputs(spark, tables)
     return feed.BusinessMeans(spark, inputs.output_path(output), inputs.ratings).catch_up(inputs.stream("rating_feed"))
 
 
+@releasing
 def stream_daily_ratings(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Track each business's daily volume and mean, counting apart the events that came over 72 hours late."""
     inputs = Inputs(spark, tables)
     return feed.DailyRatings(spark, inputs.output_path(output)).catch_up(inputs.stream("rating_feed"))
 
 
+@releasing
 def stream_newly_popular(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Detect the businesses that reach 23 raters in the feed, and so enter the hybrid's collaborative half."""
     inputs = Inputs(spark, tables)
     return feed.NewlyPopular(spark, inputs.output_path(output), inputs.ratings).catch_up(inputs.stream("rating_feed"))
 
 
+@releasing
 def stream_similar_businesses(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Keep the table of similar businesses current while the ratings stream in."""
     inputs = Inputs(spark, tables)
     return feed.SimilarBusinesses(spark, inputs.output_path(output)).catch_up(inputs.stream("ratings"))
 
 
+@releasing
 def stream_item_cf_requests(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Answer a stream of requests with item-based predictions from fixed ratings."""
     inputs = Inputs(spark, tables)
     return Answers.item_based(inputs.output_path(output), inputs.ratings).catch_up(inputs.stream("rating_requests"))
 
 
+@releasing
 def stream_hybrid_requests(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Answer a stream of requests with hybrid predictions from a model that is trained once."""
     inputs = Inputs(spark, tables)
@@ -70,6 +74,7 @@ def stream_hybrid_requests(spark: SparkSession, tables: str, output: str | None
     return answers.catch_up(inputs.stream("rating_requests"))
 
 
+@releasing
 def stream_prediction_error(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Monitor day by day how far fixed residual predictions are from the ratings that arrive."""
     inputs = Inputs(spark, tables)

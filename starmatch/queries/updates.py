@@ -6,15 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmatch.jobs import refresh
 from starmatch.jobs.ingest import BUSINESSES
+from starmatch.plans.staging import releasing
 from starmatch.queries.inputs import Inputs
 
 
+@releasing
 def merge_rating_feed(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Upsert new and edited ratings into the stored matrix, and say what happened to each pair."""
     inputs = Inputs(spark, tables)
     return refresh.merge_ratings(inputs.ratings, inputs["rating_feed"], inputs.output_path(output))
 
 
+@releasing
 def merge_business_profiles(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Upsert a raw JSON export of businesses into the stored profiles, and say what happened to each."""
     inputs = Inputs(spark, tables)
@@ -22,18 +25,21 @@ def merge_business_profiles(spark: SparkSession, tables: str, output: str | None
     return refresh.merge_businesses(inputs["business_profiles"], export, inputs.output_path(output))
 
 
+@releasing
 def refresh_similar_businesses(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Update the stored similar businesses for new ratings, and report which pairs came and went."""
     inputs = Inputs(spark, tables)
     return refresh.similar_businesses(inputs.ratings, inputs["rating_feed"], inputs.output_path(output))
 
 
+@releasing
 def refresh_gated_similarity(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Update the stored well-supported correlations after new and edited ratings."""
     inputs = Inputs(spark, tables)
     return refresh.gated_weights(inputs.ratings, inputs["rating_feed"], inputs.output_path(output))
 
 
+@releasing
 def refresh_item_cf_predictions(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Update the stored item-based predictions after new and edited ratings."""
     inputs = Inputs(spark, tables)
@@ -41,6 +47,7 @@ def refresh_item_cf_predictions(spark: SparkSession, tables: str, output: str |
     return refresh.item_based_predictions(inputs.ratings, inputs.pairs, inputs["rating_feed"], path)
 
 
+@releasing
 def refresh_user_factors(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Fold new ratings into the stored vectors of the users who gave them, without retraining the businesses'."""
     inputs = Inputs(spark, tables)

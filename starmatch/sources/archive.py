@@ -7,7 +7,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmatch.filesystem import Location
 from starmatch.plans.ordering import number_rows
+from starmatch.plans.staging import literal_table
+from starmatch.sources.store import StoredTable
+
+# A landed file lies in a folder called ``first_line=N``, where N is the position of its first line, from 1.
+FIRST_LINE = "first_line"
+LINES_PER_FILE = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -21,6 +28,26 @@ class ArchivedFile:
         self.lines.orderBy("line_no").select("line_text").write.text(path, lineSep="\r\n")
         return path
 
+    def land(self, folder: str, ledger: str, lines_per_file: int = LINES_PER_FILE) -> DataFrame:
+        """Add to ``folder`` files of the lines that it lacks, and return each line's ``position`` and ``line_no``.
+
+        The table at ``ledger`` assigns lines to files before any is written, so a call that stopped is finished by the
+        next, and no line lands twice.
+        """
+        spark = self.lines.sparkSession
+        plan = StoredTable(spark, ledger, schema=f"line_no BIGINT, position BIGINT, {FIRST_LINE} BIGINT")
+        added = number_rows(self.lines.select("line_no").join(plan.read(), "line_no", "anti"), ["line_no"], "index")
+        if not added.isEmpty():
+            position = F.col("index") + plan.read().count() + 1
+            first_line = position - F.col("index") % lines_per_file
+            plan.append(added.withColumns({"position": position, FIRST_LINE: first_line}))
+
+        landed = [(int(name.split("=")[1]),) for name in Location(spark, folder).names() if name.startswith(FIRST_LINE)]
+        pending = plan.read().join(literal_table(spark, landed, f"{FIRST_LINE} BIGINT"), FIRST_LINE, "anti")
+        files = pending.join(self.lines, "line_no").repartition(FIRST_LINE).sortWithinPartitions(FIRST_LINE, "position")
+        files.select(FIRST_LINE, "line_text").write.mode("append").partitionBy(FIRST_LINE).text(folder, lineSep="\r\n")
+        return plan.read().select("position", "line_no")
+
     def renumber(self, results: DataFrame) -> DataFrame:
         """Turn ``line_no`` from a position in the restored text into the archive's number, which may have gaps."""
         first, last, count = self.lines.agg(F.min("line_no"), F.max("line_no"), F.count("*")).first()

@@ -1,7 +1,7 @@
 """Tables that follow the rating feed. No event is too late for them, so none depends on batching or arrival order.
 
 That rules out a watermark on ``rated_at``. The state that Spark keeps is one entry per pair or per event, so a hot
-business does not skew it. A ``delivery_horizon`` bounds the entries per event; see :func:`counted_events`.
+business does not skew it.
 """
 
 from __future__ import annotations
@@ -93,12 +93,9 @@ class DailyRatings(StreamJob):
 
     output_mode = "update"
 
-    def __init__(
-        self, spark: SparkSession, folder: str, late_after_hours: int = 72, delivery_horizon: str | None = None
-    ):
+    def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 72):
         super().__init__(spark, folder)
         self.late_after_hours = late_after_hours
-        self.delivery_horizon = delivery_horizon
         self.days = self.table(
             "days",
             "business_id STRING, rating_day DATE, rating_count BIGINT, mean_stars DOUBLE, late_count BIGINT",
@@ -109,7 +106,7 @@ class DailyRatings(StreamJob):
         # Microseconds since the epoch, because an interval of whole days would follow local clock changes.
         is_late = F.unix_micros("received_at") - F.unix_micros("rated_at") > self.late_after_hours * 3_600 * 10**6
         return (
-            counted_events(stream, self.delivery_horizon)
+            counted_events(stream)
             .groupBy("business_id", utc_date(F.col("rated_at")).alias("rating_day"))
             .agg(
                 F.count_if(~is_late).alias("rating_count"),

@@ -5,28 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmatch.plans.staging import concurrently
+from starmatch.plans.staging import concurrently, stage
+from starmatch.sources.archive import FIRST_LINE
 from starmatch.sources.csv_lines import parse_ratings
 from starmatch.sources.lines import ParsedLines, parse_scan, scan_text
 from starmatch.sources.tables import FILES_PER_BATCH
 from starmatch.streaming.job import StreamJob
 
 
-def landing_files(spark: SparkSession, folder: str, files_per_batch: int | None = FILES_PER_BATCH) -> DataFrame:
-    """The lines of the text files that land in ``folder``, as a stream. ``None`` lets a batch take all new files."""
-    limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return scan_text(spark.readStream.options(**limit), folder)
+def landing_files(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The lines of the text files that land in ``folder`` or below it, as a stream."""
+    return scan_text(spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True), folder)
 
 
 class RatingFileIngest(StreamJob):
     """Appends the accepted lines of :func:`landing_files` to ``ratings`` and the others to ``rejected``.
 
-    Lines are numbered on from one batch to the next, so ``line_no`` can serve as a ``rating_id``. The table
-    ``files`` says which numbers each file was given.
+    A file whose path has ``first_line=N`` in it is numbered from N, whenever it arrives and whatever batch takes it.
+    Where files do not say so, their lines are numbered on in the order of arrival. Either way ``line_no`` can serve as
+    a ``rating_id``, and the table ``files`` says where each file starts. Given ``numbers``, a table of ``position``
+    and ``line_no``, each line is stored under the ``line_no`` of its position instead.
     """
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, numbers: DataFrame | None = None):
         super().__init__(spark, folder)
+        self.numbers = numbers
         self.ratings = self.table("ratings", "line_no BIGINT, user_id STRING, business_id STRING, stars DOUBLE")
         self.rejected = self.table("rejected", "source_file STRING, line_no BIGINT, status STRING, line_text STRING")
         self.files = self.table("files", "source_file STRING, first_line_no BIGINT, line_count BIGINT", ["source_file"])
@@ -36,10 +39,16 @@ class RatingFileIngest(StreamJob):
 
     def store(self, rows: DataFrame, batch: int) -> None:
         lines_before = self.files.read(before_batch=batch).agg(F.sum("line_count")).first()[0] or 0
-        lines = rows.withColumn("line_no", F.col("line_no") + lines_before)
-        files = lines.groupBy("source_file").agg(
-            F.min("line_no").alias("first_line_no"), F.count("*").alias("line_count")
+        declared = F.regexp_extract("source_file", f".*{FIRST_LINE}=([0-9]+)", 1).try_cast("bigint")
+        files = stage(
+            rows.groupBy("source_file")
+            .agg(F.min("line_no").alias("first_in_batch"), F.count("*").alias("line_count"))
+            .withColumn("first_line_no", F.coalesce(declared, F.col("first_in_batch") + lines_before))
         )
+        line_no = F.expr("line_no - first_in_batch + first_line_no")
+        lines = rows.join(files, "source_file").withColumn("line_no", line_no)
+        if self.numbers is not None:
+            lines = stage(lines.withColumnRenamed("line_no", "position").join(self.numbers, "position"))
         concurrently(
             self.spark,
             lambda: self.ratings.append(ParsedLines(lines).accepted, batch),

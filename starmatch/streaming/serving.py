@@ -70,16 +70,15 @@ class PredictionError(StreamJob):
     Each batch appends its own sums per day, which :meth:`result` adds up, so a late event needs no update.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, ratings: DataFrame, delivery_horizon: str | None = None):
+    def __init__(self, spark: SparkSession, folder: str, ratings: DataFrame):
         super().__init__(spark, folder)
-        self.delivery_horizon = delivery_horizon
         self.predictor = ResidualCF.fit(RatingMatrix.build(ratings))
         self.sums = self.table(
             "sums", "rating_day DATE, events BIGINT, cold BIGINT, prediction DOUBLE, stars DOUBLE, squared_error DOUBLE"
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        events = counted_events(stream, self.delivery_horizon)
+        events = counted_events(stream)
         return events.select(*PAIR, "stars", utc_date(F.col("rated_at")).alias("rating_day"))
 
     def store(self, rows: DataFrame, batch: int) -> None:

@@ -44,6 +44,7 @@ EXACT_QUERIES = {
     similarity.top_jaccard_neighbors: similarity_sql.JACCARD_NEIGHBORS,
     similarity.identical_rater_groups: similarity_sql.IDENTICAL_RATER_GROUPS,
     similarity.similar_businesses_nearby: similarity_sql.NEARBY_SIMILAR_BUSINESSES,
+    similarity.merge_duplicate_listings: similarity_sql.MERGED_LISTINGS,
     similarity.similar_business_clusters: similarity_sql.SIMILARITY_CLUSTERS,
     similarity.similar_users: similarity_sql.SIMILAR_USERS,
     similarity.business_pearson_similarity: similarity_sql.BUSINESS_WEIGHTS,
@@ -54,6 +55,7 @@ EXACT_QUERIES = {
     collaborative.predict_item_cf: collaborative_sql.ITEM_PREDICTIONS,
     collaborative.predict_item_cf_strongest: collaborative_sql.STRONGEST_ITEM_PREDICTIONS,
     collaborative.item_cf_neighbors: collaborative_sql.ITEM_NEIGHBORS,
+    collaborative.approx_item_cf_predictions: collaborative_sql.ITEM_PREDICTIONS,
     collaborative.predict_residual_cf: collaborative_sql.RESIDUAL_PREDICTIONS,
     collaborative.predict_user_cf: collaborative_sql.USER_PREDICTIONS,
     model.user_features: model_sql.USER_FEATURES,

@@ -1,6 +1,7 @@
 """The neighborhood predictors, on a matrix small enough to work out by hand."""
 
 import math
+import random
 
 import pytest
 
@@ -8,8 +9,8 @@ from starmatch.operators.item_cf import STRONGEST, ItemCF, neighbor_order
 from starmatch.operators.matrix import RatingMatrix
 from starmatch.operators.residual_cf import ResidualCF, ResidualParams
 from starmatch.queries import collaborative, collaborative_sql
-from starmatch.queries.inputs import Inputs
-from tests.support import assert_rows, configured, ratings_of, requests_of, run_sql, tuples
+from tests import made_up_tables
+from tests.support import assert_rows, ratings_of, requests_of, run_sql, tuples
 
 STARS = {
     "A": {"u1": 5, "u2": 3, "u3": 1},
@@ -115,24 +116,23 @@ def test_residual_range_rule(spark, stars, damping, user, expected):
     assert predictor.predict(requests_of(spark, [(user, "X")])).first().prediction == pytest.approx(expected)
 
 
-def assert_close_to_exact(predicted, tables):
-    exact = {row[0]: row[3] for row in tuples(run_sql(tables, collaborative_sql.ITEM_PREDICTIONS))}
-    segments = {row[0]: row[3] for row in tuples(run_sql(tables, collaborative_sql.COLD_START_PREDICTIONS))}
-    errors = {row[0]: abs(row[3] - exact[row[0]]) for row in tuples(predicted)}
-    known = [error for request, error in errors.items() if segments[request] == "both_known"]
-    assert errors.keys() == exact.keys()
-    assert all(error < 1e-12 for request, error in errors.items() if segments[request] != "both_known")
-    assert sum(known) / len(known) <= 0.05 and sum(error <= 0.25 for error in known) >= 0.95 * len(known)
-    return max(known)
-
-
-def test_approximate_predictions_stay_close_where_both_shortcuts_apply(spark, sample_tables):
-    inputs = Inputs(spark, sample_tables)
-    with configured(spark, {"spark.starmatch.hubDegree": 200}):
-        predicted = ItemCF.approximate(inputs.matrix(), inputs.pairs, sample_raters=100).predict(inputs.pairs)
-    assert assert_close_to_exact(predicted, sample_tables) > 1e-6
-
-
-@pytest.mark.slow
-def test_approximate_predictions_with_their_defaults(spark, sample_tables):
-    assert_close_to_exact(collaborative.approx_item_cf_predictions(spark, sample_tables), sample_tables)
+def test_approximate_predictions_use_every_common_rater_and_the_whole_history(spark, tmp_path):
+    rng = random.Random(20)
+    large = [f"large{number}" for number in range(6)]
+    rows = [(f"{business} fan{n}", business, rng.randint(1, 5)) for business in large for n in range(5_000)]
+    visits = {f"u{number}": rng.sample(large, 4) for number in range(100)}
+    rows += [(user, business, rng.randint(1, 5)) for user, rated in visits.items() for business in rated[:3]]
+    # The first 180 of these 1,001 neighbors all have negative weights.
+    rows += [("fan", "target", 5), ("critic", "target", 1)]
+    for number in range(1_001):
+        stars = 1 if number < 180 else 5
+        rows += [("fan", f"b{number}", stars), ("critic", f"b{number}", 6 - stars), ("keen", f"b{number}", stars)]
+    requests = [("keen", "target"), *((user, rated[3]) for user, rated in visits.items())]
+    tables = {
+        "ratings": [(number, user, business, float(stars)) for number, (user, business, stars) in enumerate(rows)],
+        "rating_requests": [(number, *pair, None) for number, pair in enumerate(requests)],
+    }
+    folder = made_up_tables.write(tmp_path, tables)
+    predicted = tuples(collaborative.approx_item_cf_predictions(spark, folder))
+    assert_rows(predicted, tuples(run_sql(folder, collaborative_sql.ITEM_PREDICTIONS)))
+    assert min(predicted)[3] == 5.0

@@ -6,11 +6,13 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
+from starmatch.jobs import reports
+from starmatch.jobs.retrain import retrain
 from starmatch.operators import evaluation
 from starmatch.operators.attribution import explain_predictions
 from starmatch.operators.boosting import RatingModel, TreeParams
 from starmatch.operators.features import FEATURES, Profiles
-from starmatch.operators.hybrid import Hybrid
+from starmatch.operators.hybrid import Hybrid, HybridParams
 from starmatch.plans.staging import literal_table, stage
 from starmatch.queries import (
     collaborative_sql,
@@ -25,8 +27,20 @@ from starmatch.queries import (
 from starmatch.queries import evaluation as evaluation_queries
 from starmatch.queries.inputs import Inputs
 from starmatch.queries.shared_sql import reading
+from starmatch.sources.reports import Report
 from starmatch.sources.tables import SCHEMAS
-from tests.support import assert_rows, held_out_stars, ratings_of, relative_error, requests_of, rmse, run_sql, tuples
+from tests import made_up_tables
+from tests.support import (
+    assert_rows,
+    configured,
+    held_out_stars,
+    ratings_of,
+    relative_error,
+    requests_of,
+    rmse,
+    run_sql,
+    tuples,
+)
 
 
 def on_scale_or_default(value):
@@ -65,9 +79,10 @@ def test_a_predictor_narrowed_to_a_few_requests_answers_them_alike(hybrid, input
     assert_rows(hybrid.narrowed(few).predict(few), [row for row in predictions if row.request_id <= 60])
 
 
-def test_the_model_does_not_depend_on_the_order_or_partitioning_of_its_input(hybrid, inputs, predictions):
+def test_the_model_depends_neither_on_its_input_order_nor_on_the_number_of_tasks(spark, hybrid, inputs, predictions):
     shuffled = inputs.ratings.repartition(5, "stars").sortWithinPartitions(F.desc("rating_id"))
-    refitted = RatingModel.train(shuffled, hybrid.profiles)
+    with configured(spark, {"spark.starmatch.taskRows": 3_700}):
+        refitted = RatingModel.train(shuffled, hybrid.profiles)
     expected = [(*row[:3], row.model_prediction) for row in predictions]
     assert_rows(refitted.predict(inputs.pairs, hybrid.profiles), expected)
 
@@ -119,6 +134,43 @@ def test_first_only_fills_all_but_the_first_feature_of_each_profile_with_zero(hy
         hybrid.profiles.fill_values("median")
 
 
+@pytest.fixture
+def corners(spark, tmp_path):
+    """Made-up tables in which a kind user and an open business each add three stars, and no rating has both."""
+    ratings = [("harsh", "closed", 1.0), ("kind", "closed", 4.0), ("harsh", "open", 4.0)]
+    users = [("harsh", 1, 1.0), ("kind", 1, 5.0), ("also kind", 1, 5.0)]
+    tables = {
+        "ratings": ratings,
+        "user_profiles": users,
+        "business_profiles": [(name, *[None] * 5, flag, None) for name, flag in (("closed", 0), ("open", 1))],
+        "rating_requests": [("also kind", "open", 5.0), ("new", "closed", None), ("kind", "closed", 1.0)],
+        "rating_feed": [("kind", "open", 4.5, made_up_tables.START, made_up_tables.START)],
+    }
+    numbered = {name: [(number, *row) for number, row in enumerate(rows)] for name, rows in tables.items()}
+    return Inputs(spark, made_up_tables.write(tmp_path, {**numbered, "rating_feed": numbered["rating_feed"] * 2}))
+
+
+@pytest.mark.parametrize(("fill", "rule", "expected"), [("mean", "reset", [2.5, 4]), ("first_only", "clamp", [5, 1])])
+def test_fill_strategies_and_range_rules_reach_both_reports(corners, tmp_path, fill, rule, expected):
+    stumps, report = TreeParams(trees=8, max_depth=1, step_size=0.25), Report(tmp_path / "out")
+    given = reports.PredictionInputs(corners.ratings, corners.pairs.where("request_id < 2"), corners.profiles())
+    params = HybridParams(out_of_range=rule, fill_strategy=fill, trees=stumps)
+    for predicted in (reports.model_based(given, report, stumps, fill, rule), reports.hybrid(given, report, params)):
+        assert [row.prediction for row in sorted(predicted.collect())] == pytest.approx(expected, abs=0.05)
+
+
+def test_a_retrained_model_serves_only_if_it_is_strictly_better(spark, corners, tmp_path):
+    profiles, path = corners.profiles(), tmp_path / "model"
+
+    def run(feed):
+        report = retrain(corners.ratings, feed, corners["rating_requests"], profiles, path, TreeParams(trees=1))
+        return tuples(report), RatingModel.load(spark, path).training_rows
+
+    current = ("current", 3, 1, 2.0, 1.0)
+    assert run(corners["rating_feed"].limit(0)) == ([(*current, True), ("candidate", *current[1:], False)], 3)
+    assert run(corners["rating_feed"]) == ([(*current, False), ("candidate", 4, 1, 1.625, 0.5, True)], 4)
+
+
 def test_error_report(hybrid, inputs, predictions):
     actual = held_out_stars(inputs.folder)
     expected = []
@@ -152,7 +204,6 @@ def test_depth_sweep(spark, sample_tables):
     assert best.holdout_rmse == min(row.holdout_rmse for row in rows) <= 0.9 * baseline
 
 
-@pytest.mark.slow
 def test_every_fitted_predictor_beats_the_mean(spark, sample_tables):
     baselines = tuples(run_sql(sample_tables, evaluation_sql.COLLABORATIVE_ERRORS))
     baseline = {segment: figures for predictor, segment, *figures in baselines if predictor == "global_mean"}

@@ -1,13 +1,15 @@
 """Each stream is fed in several batches, stopped in the middle of one, and resumed. It must still equal its SQL."""
 
+import os
 import random
 from datetime import timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from starmatch.jobs.ingest import RATINGS
 from starmatch.operators.boosting import RatingModel
-from starmatch.queries import collaborative_sql, shared_sql, streams_sql
+from starmatch.queries import collaborative_sql, shared_sql, streams, streams_sql
 from starmatch.queries.inputs import Inputs
 from starmatch.sources.store import VersionedFolder
 from starmatch.sources.tables import Tables
@@ -106,18 +108,32 @@ def test_result_survives_batching_and_stops(spark, odd_tables, tmp_path, name):
     assert assert_matches_sql(create(inputs, tmp_path / "job").catch_up(stream), odd_tables, statement) > 0
 
 
-def test_a_delivery_horizon_bounds_the_ids_remembered_but_not_how_late_a_rating_may_be(spark, tmp_path):
-    def received_on(day):
-        return day, "u", "b", 4.0, made_up_tables.START, made_up_tables.START + timedelta(days=day)
+def test_a_first_delivery_counts_however_late_it_comes(spark, tmp_path):
+    for number, day in enumerate((20, 21, 1, 20)):
+        event = day, "u", "b", 4.0, made_up_tables.START, made_up_tables.START + timedelta(days=day)
+        file = tmp_path / "rating_feed.parquet" / f"{number}.parquet"
+        made_up_tables.write_file(file, "rating_feed", [event])
+        os.utime(file, (number, number))
+    days = feed.DailyRatings(spark, tmp_path / "job").catch_up(Tables(spark, tmp_path).stream("rating_feed", 1))
+    assert_rows(days, [("b", made_up_tables.START.date(), 1, 4.0, 2)])
 
-    job = feed.DailyRatings(spark, tmp_path / "job", delivery_horizon="2 days")
-    for days in ((0, 1, 1), (0, 20)):
-        file = tmp_path / "rating_feed.parquet" / f"{max(days)}.parquet"
-        made_up_tables.write_file(file, "rating_feed", list(map(received_on, days)))
-        query = job.start(Tables(spark, tmp_path).stream("rating_feed"))
-        query.awaitTermination()
-    assert_rows(job.result(), [("b", made_up_tables.START.date(), 2, 4.0, 1)])
-    assert [state["numRowsTotal"] for state in query.lastProgress["stateOperators"]] == [1, 1]
+
+def test_landed_lines_keep_their_numbers_in_any_order_of_arrival(spark, odd_tables, tmp_path):
+    landing = tmp_path / "landing"
+    numbers = Inputs(spark, odd_tables).archive(RATINGS).land(str(landing), tmp_path / "ledger", lines_per_file=200)
+    files = sorted(landing.rglob("part-*"), reverse=True)
+    for age, file in enumerate(files):
+        os.utime(file, (age, age))
+    stored = RatingFileIngest(spark, tmp_path / "job", numbers).catch_up(landing_files(spark, landing, 1))
+    assert len(files) > 2 and assert_matches_sql(stored, odd_tables, streams_sql.ACCEPTED_RATING_LINES) > 0
+
+
+def test_a_rerun_lands_only_the_lines_that_were_added(spark, tmp_path):
+    lines = [(10, "u1,A,5"), (20, "u2,A,4"), (15, "u3,A,3"), (99, "u1,A,5")]
+    for count in (2, 4, 4):
+        tables = made_up_tables.write(tmp_path, {"rating_lines": lines[:count]})
+        stored = streams.stream_ingest_ratings_csv(spark, tables, tmp_path / "job")
+        assert assert_matches_sql(stored, tables, streams_sql.ACCEPTED_RATING_LINES) == count
 
 
 def test_rating_files_are_numbered_on_and_stored_once(spark, tmp_path):
