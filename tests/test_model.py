@@ -152,7 +152,7 @@ def corners(spark, tmp_path):
 
 @pytest.mark.parametrize(("fill", "rule", "expected"), [("mean", "reset", [2.5, 4]), ("first_only", "clamp", [5, 1])])
 def test_fill_strategies_and_range_rules_reach_both_reports(corners, tmp_path, fill, rule, expected):
-    stumps, report = TreeParams(trees=8, max_depth=1, step_size=0.25), Report(tmp_path / "out")
+    stumps, report = TreeParams(trees=8, max_depth=1, step_size=0.5), Report(tmp_path / "out")
     given = reports.PredictionInputs(corners.ratings, corners.pairs.where("request_id < 2"), corners.profiles())
     params = HybridParams(out_of_range=rule, fill_strategy=fill, trees=stumps)
     for predicted in (reports.model_based(given, report, stumps, fill, rule), reports.hybrid(given, report, params)):
