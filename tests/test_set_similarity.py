@@ -185,7 +185,7 @@ def test_nearest_owners_with_many_hubs_and_a_few_ordinary_raters(spark, hubs):
 
 def test_pairs_formed_through_hubs_grow_less_than_quadratically(spark, monkeypatch):
     formed, bounded = [], nearest_sets._bounded
-    monkeypatch.setattr(nearest_sets, "_bounded", lambda pairs, *by: formed.append(pairs.count()) or bounded(pairs, *by))
+    monkeypatch.setattr(nearest_sets, "_bounded", lambda met, *by: formed.append(met.count()) or bounded(met, *by))
 
     def work(businesses):
         formed.clear()
