@@ -40,7 +40,7 @@ def test_lines_above_the_limits_of_their_host_go_and_depleted_documents_are_reje
     rng = random.Random(13)
     footer, tolerated, copied = " ".join(words(rng, 60)), "seen exactly four times", prose(rng, 80)
     bodies = [prose(rng, 80) + f"\n\n{tolerated}" * (number < 4) for number in range(6)] + ["a stub of six words only"]
-    texts = [f"Posted  on {number}.{number * 7}\n{body}\n{footer.upper() if number else footer}" for number, body in enumerate(bodies)]
+    texts = [f"Posted  on {n}.{n * 7}\n{body}\n{footer.upper() if n else footer}" for n, body in enumerate(bodies)]
     texts += [copied] * 6 + [texts[0]]
     docs = documents_of(spark, texts, ["busy"] * 13 + [None])
     rows = in_order(apply_line_rules(docs))
