@@ -29,7 +29,7 @@ from starmatch.llm.rows import let, slices, whole_text
 from starmatch.plans.staging import scratch_scope, stage
 
 # A task needs about twenty times a block's size in memory.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 3 << 20
 # At most so many words are sent to every task with their ids, about 40 bytes each. No result depends on either size.
 COMMON_WORDS = 500_000
 # The fold takes time in the square of a word's length. The rare longer word is merged with a heap instead.
@@ -112,7 +112,7 @@ class ByteBPE:
             return F.transform("word", lambda word: _fold_merges(word, ranks))
 
         with scratch_scope(texts.sparkSession):
-            words = texts.mapInArrow(partial(_words_by_block, block_bytes=block_bytes), "word BINARY")
+            words = texts.mapInArrow(partial(_words_by_block, block_bytes=2 * block_bytes), "word BINARY")
             recurring = stage(words.groupBy("word").agg(F.count("*").alias("blocks")).where("blocks > 1"))
             # Counts are graded on a logarithmic scale, so only a few hundred totals are collected.
             grade, lowest, size = F.floor(8 * F.log("blocks")), None, 0
@@ -196,7 +196,9 @@ def _pack_blocks(
         distinct = numbered.dictionary
         long_words = distinct.filter(pc.greater(pc.binary_length(distinct), MAX_FOLDED_BYTES))
         long_ids = [_merge_by_heap(word, ranks) for word in long_words.to_pylist()]
-        known = pa.concat_tables([common, pa.table([long_words, long_ids], schema=common.schema)])
+        # Probing the block's words with the common ones keeps every hash table as small as the block.
+        present = common.filter(pc.is_in(common["word"], distinct))
+        known = pa.concat_tables([present, pa.table([long_words, long_ids], schema=common.schema)])
         positions = pa.ListArray.from_arrays(words.offsets, numbered.indices)
         columns = {
             "words": distinct,

@@ -19,11 +19,19 @@ DOCUMENT_COLUMNS = [column.split()[0] for column in SCHEMAS["documents"].split("
 BYTE_BPE_FILE = "byte_bpe_50k.tiktoken"
 PIECE_BPE_FILE = "piece_bpe_32k.model"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, hand Python 8 MB of text at a time. Each task holds several copies of that."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "8m")
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
     """A tokenizer file in ``folder``, or else in the one that the environment variable TOKENIZER_DIR names."""
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmatch.llm.byte_bpe import ByteBPE
-from starmatch.llm.corpus import BYTE_BPE_FILE, PIECE_BPE_FILE, read_table, tokenizer_path
+from starmatch.llm.corpus import BYTE_BPE_FILE, PIECE_BPE_FILE, prefer_small_batches, read_table, tokenizer_path
 from starmatch.llm.decontamination import find_contamination
 from starmatch.llm.labels import is_held_out
 from starmatch.llm.licenses import scan_licenses
@@ -85,6 +85,7 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that they decode to."""
+    prefer_small_batches(spark)
     vocabulary = ByteBPE.load(tokenizer_path(BYTE_BPE_FILE, tokenizer_dir))
     ids = F.col("token_ids")
     return vocabulary.encode(read_table(spark, sf_dir, "documents").select("doc_id", "text")).select(
