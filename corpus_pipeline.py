@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmatch.llm.byte_bpe import ByteBPE
-from starmatch.llm.corpus import BYTE_BPE_FILE, DOCUMENT_COLUMNS, read_table, tokenizer_path
+from starmatch.llm.corpus import BYTE_BPE_FILE, DOCUMENT_COLUMNS, prefer_small_batches, read_table, tokenizer_path
 from starmatch.llm.decontamination import find_contamination
 from starmatch.llm.near_duplicates import drop_near_duplicates
 from starmatch.llm.quality import QualityModel
@@ -46,6 +46,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``n_tokens`` and ``token_ids``. The ``text`` is what these decode to, so a null one becomes empty."""
+    prefer_small_batches(spark)
     vocabulary = ByteBPE.load(tokenizer_path(BYTE_BPE_FILE))
     encoded = vocabulary.encode(docs.select(DOCUMENT_COLUMNS))
     decoded = encoded.withColumn("text", vocabulary.decode("token_ids").cast("string"))
