@@ -13,10 +13,11 @@ from typing import NamedTuple
 
 # Elements by their part in a page. Any other element is inline, and does not interrupt a block.
 _CONTAINERS = set("article aside center dialog div fieldset footer form header main menu nav td".split())
-PROSE = set(
-    "address blockquote caption dd details dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup li ol p pre section "
-    "summary table th tr ul".split()
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"}
+PROSE = _HEADINGS | set(
+    "address blockquote caption dd details dl dt figcaption figure li ol p pre section summary table th tr ul".split()
 )
+_BLOCKS = PROSE | _CONTAINERS
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = set(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
@@ -35,11 +36,12 @@ _ENDS = {
 _ASIDE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
 _ASIDE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
 _ASIDE_WORDS = re.compile(
-    r"(?<![a-z])(?<!has.)(?<!with.)(?<!no.)"
+    r"(?<![a-z])(?<!has.)(?<!with.)(?<!no.)(?<!tag.)(?<!category.)"
     r"(ad|advert|advertisement|banner|breadcrumb|comment|consent|cookie|footer|masthead|menu|nav|navbar|navigation"
     r"|newsletter|notice|pagination|popup|promo|related|reply|replies|share|sidebar|social|sponsor|sponsored|subscribe)"
     r"s?(?![a-z])"
 )
+_HEADER_NAME = re.compile(r"(?<![\w-])(site.?|page.?|top.?)?header(?![\w-])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # Elements below this depth, or after so many siblings, share the node of another. Their text is not lost.
@@ -74,7 +76,8 @@ class _Open(NamedTuple):
 def parse_page(html: str) -> tuple[list[Node], list[Block]]:
     """The layout, and in page order the text that is neither hidden nor declared to be beside the article."""
     parser = _PageParser()
-    parser.feed(html)
+    # Python refuses to read a number with thousands of digits, which would name no character anyway.
+    parser.feed(re.sub("&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", html))
     # What is left now is a tag or a comment that never ends, or else a last piece of text.
     if not re.match("<[a-zA-Z/!?]", parser.rawdata):
         parser.close()
@@ -134,7 +137,7 @@ class _PageParser(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        is_block = tag in PROSE or tag in _CONTAINERS
+        is_block = tag in _BLOCKS
         if is_block or tag in ("br", "hr"):
             self.end_block()
         if tag in _VOID or tag in _FRAME:
@@ -149,13 +152,13 @@ class _PageParser(HTMLParser):
         self._open.append(_Open(tag, node, is_aside, in_link, tag == "article" or parent.in_article))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag in PROSE or tag in _CONTAINERS or tag == "br":
+        if tag in _BLOCKS or tag == "br":
             self.end_block()
+        is_inline = tag not in _BLOCKS and tag not in _UNSEEN
         for depth in self._innermost():
             if self._open[depth].tag == tag:
                 self._close(depth)
                 return
-            is_inline = tag not in PROSE and tag not in _CONTAINERS and tag not in _UNSEEN
             if is_inline and self._open[depth].node != self._open[depth - 1].node:
                 return
 
@@ -186,7 +189,7 @@ class _PageParser(HTMLParser):
             tag = self._open[depth].tag
             if tag in tags:
                 self._close(depth)
-            elif tag in PROSE or tag in _CONTAINERS or tag in _UNSEEN:
+            elif tag in _BLOCKS or tag in _UNSEEN:
                 return
 
     def _node(self, parent: int, tag: str, attributes: dict[str, str]) -> int:
@@ -209,13 +212,15 @@ class _PageParser(HTMLParser):
 def _is_aside(tag: str, attributes: dict[str, str], parent: _Open) -> bool:
     if tag == "main" or attributes.get("role") == "main":
         return False
-    if parent.is_aside or tag in _UNSEEN or tag in _ASIDE_TAGS or (tag == "header" and not parent.in_article):
+    if parent.is_aside or tag in _UNSEEN or tag in _ASIDE_TAGS:
+        return True
+    # The id of a heading is usually made from its text, and says nothing about its part in the page.
+    names = "" if tag in _HEADINGS else _names(attributes).lower()
+    if not parent.in_article and (tag == "header" or _HEADER_NAME.search(names)):
         return True
-    if not attributes:
-        return False
     if "hidden" in attributes or attributes.get("role") in _ASIDE_ROLES:
         return True
-    return bool(_HIDING_STYLE.search(attributes.get("style", "")) or _ASIDE_WORDS.search(_names(attributes).lower()))
+    return bool(_HIDING_STYLE.search(attributes.get("style", "")) or _ASIDE_WORDS.search(names))
 
 
 def _names(attributes: dict[str, str]) -> str:

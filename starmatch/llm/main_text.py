@@ -28,6 +28,8 @@ from starmatch.plans.staging import self_contained, stage
 _PAGE = (
     "nodes ARRAY<STRUCT<parent: INT, label: STRING>>, blocks ARRAY<STRUCT<node: INT, text: STRING, link_chars: INT>>"
 )
+# The elements that menus are made of. A paragraph or a heading may be one whole link and yet be part of the article.
+_MENU_TAGS = {"body", "center", "div", "li", "section", "td"}
 
 
 @dataclass(frozen=True)
@@ -151,13 +153,14 @@ def content_nodes(layout: Sequence[Node], usage: Sequence[dict], params: Wrapper
     for number, node in enumerate(layout):
         if node.parent in region:
             region.add(number)
-    # A headline counts wherever it stands if it varies, and within an article element even if it does not.
-    eligible = weights.keys() | (region if layout[root].tag == "article" else ())
-    return sorted((region & weights.keys()) | {number for number in eligible if layout[number].tag == "h1"})
+    # An article element's headline counts even if it recurs. A region without one takes any that varies elsewhere.
+    headlines = {number for number, node in enumerate(layout) if node.tag == "h1"}
+    content = region & (weights.keys() | (headlines if layout[root].tag == "article" else set()))
+    return sorted(content if content & headlines else content | (headlines & weights.keys()))
 
 
 def _is_menu(node: Node, slot: dict, params: WrapperParams) -> bool:
-    return node.tag not in ("h1", "p") and slot["link_chars"] >= params.menu_link_share * slot["chars"]
+    return node.tag in _MENU_TAGS and slot["link_chars"] >= params.menu_link_share * slot["chars"]
 
 
 def _region(layout: Sequence[Node], weights: dict[int, float], share: float) -> int:
