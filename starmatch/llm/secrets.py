@@ -43,7 +43,7 @@ BASE_DETECTORS = (
 EXTRA_DETECTORS = (
     Detector("service_token", r"\b((?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|npm_|AIza)[\w-]+)", 24),
     Detector("web_token", r"(?:^|[^\w-])(eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+)", 32),
-    Detector("private_key", r"PRIVATE KEY-----\s+([A-Za-z0-9+/=\s]*[A-Za-z0-9+/=])", 32),
+    Detector("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*(\w[\w+/=\s]*[\w+/=])", 32),
     Detector("url_password", r"://[^\s:/@]+:([^\s:/@]+)@", 8),
     Detector("random", r"([A-Za-z0-9+_]{32,})", 32),
 )
