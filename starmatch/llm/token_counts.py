@@ -25,7 +25,7 @@ _CACHE_SCHEMA = "content BINARY, n_tokens BIGINT"
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece"}
 # SentencePiece's sign for a space.
 _SPACE = "▁"
-_REMEMBERED_WORDS = 1 << 18
+_REMEMBERED_WORDS, _REMEMBERED_LENGTH = 1 << 18, 100
 
 
 @dataclass(frozen=True)
@@ -130,6 +130,8 @@ def _sentencepiece_counter(model: bytes) -> Callable[[str], int]:
 
     def count(text: str) -> int:
         is_verbatim = processor.normalize(text) == _SPACE + text.replace(" ", _SPACE)
-        return sum(map(count_word, split(text))) if is_verbatim else count_whole(text)
+        if is_verbatim and max(map(len, words := split(text))) <= _REMEMBERED_LENGTH:
+            return sum(map(count_word, words))
+        return count_whole(text)
 
     return count
