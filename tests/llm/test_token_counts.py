@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from starmatch.llm import __main__ as command_line
 from starmatch.llm import queries
 from starmatch.llm.corpus import PIECE_BPE_FILE, tokenizer_path
 from starmatch.llm.token_counts import TokenCountCache, TokenizerFile
@@ -57,6 +58,14 @@ def test_tokenizers_share_a_folder_but_no_counts_and_normalized_texts_share_one(
     assert cache.stored(spark).count() == 1
 
 
+def test_the_command_line_stores_the_report_and_keeps_the_cache(spark, pieces, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(command_line, "build_session", lambda: spark)
+    tables = write_corpus(tmp_path, {"documents": document_rows(["one two"])})
+    command_line.main(["cached_token_counts", tables, f"{tmp_path}/out", "--cache", f"{tmp_path}/cache"])
+    assert spark.read.parquet(capsys.readouterr().out.strip()).collect() == [(0, 7, 2, False)]
+    assert TokenCountCache(f"{tmp_path}/cache", pieces).stored(spark).count() == 1
+
+
 def test_an_unknown_kind_of_file_is_refused():
     with pytest.raises(ValueError, match="must end in"):
         TokenizerFile.load("vocabulary.txt")
