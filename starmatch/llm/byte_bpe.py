@@ -63,7 +63,8 @@ class ByteBPE:
         """Replace ``text`` with its ``token_ids``. There are no special tokens; their strings are ordinary text.
 
         Null and empty texts have no tokens, and of two merges of equal rank the left one comes first. Every row comes
-        back, repeated ones too, with all its other columns but for one called ``token_ids``.
+        back, repeated ones too, with all its other columns but for one called ``token_ids``. Texts of any length are
+        encoded whole, and an empty table gives no rows.
         """
         others = F.struct("*").withField("text", F.lit(""))
         rows = docs.drop("token_ids").select(whole_text().alias("text"), others.alias("row"))

@@ -47,6 +47,7 @@ def find_contamination(
     Null and empty texts have no words and are clean. Each text column of an item, such as its question and its answer,
     is searched for on its own. Items without words match nothing, repeated items count once, and an item without an id
     hits words but is not in ``item_ids``. Repeated documents each keep their row, and clashing columns are replaced.
+    Texts of any length are scanned whole, and an empty table gives no rows.
     """
     passages = benchmark.select(F.col("item_id").alias("name"), F.explode(F.array(*text_columns)).alias("text"))
     id_type = passages.schema["name"].dataType.simpleString()

@@ -53,7 +53,8 @@ def scan_licenses(
 
     Of overlapping matches the one that aligns best stays, and at a tie the better covered, then the lower id. Null and
     empty texts have none. Templates without an id or with fewer than ``gram_words`` words match nothing, and repeated
-    ones count once. Repeated documents each keep their row, and clashing columns are replaced.
+    ones count once. Repeated documents each keep their row, and clashing columns are replaced. Texts of any length are
+    scanned whole, and an empty table gives no rows.
     """
     templates = built_in_templates(docs.sparkSession) if templates is None else templates
     patterns = templates.select(F.col("license_id").cast("string").alias("name"), "text").dropna()

@@ -47,7 +47,7 @@ def apply_line_rules(docs: DataFrame, host: str = "source", rules: LineRules = L
     Lines are compared without regard to case, spacing or the values of digits, and blank ones always stay. Documents
     with equal texts count as one, so copies and repeated rows do not wipe each other out; each keeps its row. A count
     exactly at a limit is allowed. Documents without a host share one, null and empty texts fail for want of words, and
-    clashing columns are replaced.
+    clashing columns are replaced. Texts of any length are read whole, and an empty table gives no rows.
     """
     removals = _removals(docs, host, rules)
     measured = attach(add_fields(docs, text_statistics(whole_text())), row_key(host), removals, F.size("removed_lines"))

@@ -49,10 +49,10 @@ def extract_main_text(pages: DataFrame, params: WrapperParams = WrapperParams())
     """Replace the ``html`` of pages, which also have a ``url``, with ``text``: the blocks of the article in page order.
 
     Character references are decoded, and white space within and between blocks becomes one space. Null, empty and
-    contentless pages give an empty text, and broken markup is read as far as it goes. A page without a host is
-    compared with no other. Pages with the same text count once, so copies and repeated rows do not make their article
-    look constant; each keeps its row. Of equally common layouts the one with the higher hash leads. Other columns pass
-    through, but for one called ``text``.
+    contentless pages give an empty text, and broken markup is read as far as it goes. A page without a host is compared
+    with no other. Pages with the same text count once, so copies and repeated rows do not make their article look
+    constant; each keeps its row. Of equally common layouts the one with the higher hash leads. Other columns pass
+    through, but for one called ``text``. Pages of any length are read whole, and an empty table gives no rows.
     """
     html = whole_text("html")
     parsed = pages.drop("text").select(

@@ -103,7 +103,8 @@ class QualityModel:
         """Add ``content_score``, ``metadata_score`` and their combined ``score``, all chances, and ``accepted``.
 
         A score exactly at the threshold is accepted. Null, empty and blank texts have a ``score`` of 0, and a null
-        category is a category of its own. Repeated rows each keep their row, and clashing columns are replaced.
+        category is a category of its own. Repeated rows each keep their row, and clashing columns are replaced. Texts
+        of any length are read whole, and an empty table gives no rows.
         """
         features = {"content": content_view(), "metadata": metadata_view(self.params.categories)}
         margins = {

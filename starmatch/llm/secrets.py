@@ -74,7 +74,8 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     limits, else "live" if it looks random, else "weak".
 
     Null and empty texts have none. All null owners count as one, as do an owner's null repositories, and repeated rows
-    add to no count but each keep their row. A column called ``secrets`` is replaced.
+    add to no count but each keep their row. A column called ``secrets`` is replaced. Texts of any length are scanned
+    whole, and an empty table gives no rows.
     """
     found = attach(docs, row_key(), _findings(docs, ownership), 4 * F.size("secrets"))
     return found.withColumn("secrets", F.coalesce("secrets", F.array()))

@@ -74,7 +74,7 @@ class TokenCountCache:
         """Add ``n_bytes``, the text's size in UTF-8, and ``n_tokens``, after storing the counts that were missing.
 
         Null and empty texts have 0 of both. Ids may be null or repeated, repeated rows each come back, and columns with
-        these two names are replaced.
+        these two names are replaced. Texts of any length are counted whole, and an empty table gives no rows.
         """
         self.add_missing(docs)
         content = unused_name(docs, "content")

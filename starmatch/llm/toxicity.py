@@ -79,7 +79,8 @@ class ToxicityModel:
         """Add ``score``, from 0 to 1, and the ``toxic_terms`` behind it, strongest first. Only ``text`` is read.
 
         Null and empty texts get the base score, and terms of equal weight are in alphabetical order. Repeated rows each
-        keep their row, and clashing columns are replaced.
+        keep their row, and clashing columns are replaced. Texts of any length are scored whole, and an empty table
+        gives no rows.
         """
         scorer = partial(_scorer, self.grams, self.hazards, self.base_hazard)
         return add_fields(docs, slice_udf(scorer, "score DOUBLE, toxic_terms ARRAY<STRING>")(whole_text()))
