@@ -64,9 +64,9 @@ class ToxicityModel:
         """
         grams = count_grams(docs, undisguised_parts, params.max_grams)
 
-        def reader():
+        def reader() -> Callable[[pa.Array], list]:
             restore = Deobfuscator(grams).restore
-            return lambda texts: [list(terms) for terms in terms_of(restore(texts))]
+            return lambda texts: terms_of(restore(texts))
 
         with scratch_scope(docs.sparkSession):
             chosen = F.broadcast(sampled_labels(labels, "toxic", docs, params.max_labeled))
