@@ -11,7 +11,7 @@ import hashlib
 import math
 import re
 from collections import Counter
-from collections.abc import Collection, Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -50,6 +50,7 @@ EXTRA_DETECTORS = (
 DETECTORS = BASE_DETECTORS + EXTRA_DETECTORS
 
 EXAMPLE, LIVE, WEAK = "example", "live", "weak"
+MASKS = {LIVE: "[SECRET]", WEAK: "[SECRET]", EXAMPLE: "[EXAMPLE]"}
 # What people write where a real value is to go.
 _PLACEHOLDER = re.compile(r"example|sample|dummy|placeholder|changeme|redacted|your[_-]|xxxx|12345678", re.IGNORECASE)
 _MIN_BITS_PER_CHARACTER = 2.5
@@ -81,21 +82,24 @@ def scan_secrets(docs: DataFrame, ownership: Ownership = Ownership()) -> DataFra
     return found.withColumn("secrets", F.coalesce("secrets", F.array()))
 
 
-def redact_secrets(scanned: DataFrame, verdicts: Collection[str] = (LIVE, WEAK), mask: str = "[SECRET]") -> DataFrame:
-    """Mask in ``text`` the ``secrets`` with these verdicts. Overlapping ones share a mask, and null stays null."""
+def redact_secrets(scanned: DataFrame, masks: Mapping[str, str] = MASKS) -> DataFrame:
+    """Replace in ``text`` each of the ``secrets`` by the mask for its verdict; without a mask it stays.
+
+    Overlapping secrets share the mask of the first, and a text without any stays as it is, null too.
+    """
 
     def redact(doc: dict | None) -> str | None:
         if doc is None:
             return None
-        kept, done = [], 0
-        for start, end in zip(doc["start"], doc["end"]):
-            if start >= done:
-                kept.append(doc["text"][done:start])
-            done = max(done, end)
-        return mask.join([*kept, doc["text"][done:]])
-
-    chosen = F.filter("secrets", lambda secret: secret.verdict.isin(*verdicts))
-    affected = F.when(F.size(chosen) > 0, F.struct("text", chosen.start.alias("start"), chosen.end.alias("end")))
+        pieces, done = [], 0
+        for secret in doc["secrets"]:
+            if secret["start"] >= done:
+                pieces += doc["text"][done : secret["start"]], masks[secret["verdict"]]
+            done = max(done, secret["end"])
+        return "".join([*pieces, doc["text"][done:]])
+
+    chosen = F.filter("secrets", lambda secret: secret.verdict.isin(list(masks)))
+    affected = F.when(F.size(chosen) > 0, F.struct("text", chosen.alias("secrets")))
     return scanned.withColumn("text", F.coalesce(value_udf(redact, "STRING")(affected), "text"))
 
 
