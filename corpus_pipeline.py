@@ -38,7 +38,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret that is no widely copied example. No document goes, and ``n_chars`` follows the text."""
+    """Mask every secret, a widely copied example differently. No document goes, and ``n_chars`` follows the text."""
     masked = redact_secrets(scan_secrets(docs))
     n_chars = F.when(F.size("secrets") > 0, F.length("text")).otherwise(F.col("n_chars"))
     return masked.withColumn("n_chars", n_chars).select(DOCUMENT_COLUMNS)
