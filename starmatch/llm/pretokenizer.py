@@ -6,11 +6,14 @@ import sys
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 
 # The words are the matches of this pattern: contractions, letters, digits, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
+# The code points with Unicode's White_Space property.
+_WHITE_SPACE = [*range(0x9, 0xE), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B)]
+_WHITE_SPACE += [0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
 _SIGN, _LETTER, _NUMBER, _SPACE = range(4)
 
 
@@ -21,11 +24,12 @@ class Pretokenizer:
     """
 
     def __init__(self) -> None:
-        self._kinds = np.full(sys.maxunicode + 1, _SIGN, np.uint8)
-        alphabet = np.arange(len(self._kinds), dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-        for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\s+")):
-            for run in regex.finditer(pattern, alphabet):
-                self._kinds[run.start() : run.end()] = kind
+        codes = np.arange(sys.maxunicode + 1, dtype="<u4")
+        alphabet = _cut(codes.tobytes().decode("utf-32-le", "replace"), np.arange(len(codes) + 1)).cast(pa.string())
+        self._kinds = np.full(len(codes), _SIGN, np.uint8)
+        self._kinds[pc.indices_nonzero(pc.utf8_is_alpha(alphabet))] = _LETTER
+        self._kinds[pc.indices_nonzero(pc.utf8_is_numeric(alphabet))] = _NUMBER
+        self._kinds[_WHITE_SPACE] = _SPACE
 
     def split(self, texts: pa.Array) -> pa.ListArray:
         """Each text's words, as bytes."""
@@ -34,10 +38,7 @@ class Pretokenizer:
         joined = "".join([*strings, "\0\0\0"])
         text_starts = np.cumsum([0, *map(len, strings)])
         word_starts = self._word_starts(np.frombuffer(joined.encode("utf-32-le"), "<u4"), text_starts)
-        data = np.frombuffer(joined.encode(), np.uint8)
-        offsets = np.flatnonzero(data & 0xC0 != 0x80)[word_starts].astype(np.int32)
-        words = pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-        return pa.ListArray.from_arrays(np.searchsorted(word_starts, text_starts), words)
+        return pa.ListArray.from_arrays(np.searchsorted(word_starts, text_starts), _cut(joined, word_starts))
 
     def _word_starts(self, codes: np.ndarray, text_starts: np.ndarray) -> np.ndarray:
         kinds, is_edge = self._kinds.take(codes), np.zeros(len(codes), bool)
@@ -54,3 +55,10 @@ class Pretokenizer:
                 found = found[(codes[found + step] == ord(letter)) & ~is_edge[found + step]]
             is_start[found + 1], is_start[found + 1 + len(letters)] = False, True
         return np.flatnonzero(is_start[: text_starts[-1] + 1])
+
+
+def _cut(text: str, places: np.ndarray) -> pa.Array:
+    """The UTF-8 bytes from each of these code point positions to the next."""
+    data = np.frombuffer(text.encode() + b"\0", np.uint8)
+    offsets = np.flatnonzero(data & 0xC0 != 0x80)[places].astype(np.int32)
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)])

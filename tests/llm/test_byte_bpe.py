@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+from itertools import compress
 
 import pyarrow as pa
 import pytest
@@ -40,6 +41,16 @@ def test_words_are_the_matches_of_the_pattern(texts):
     assert PRETOKENIZER.split(pa.array(texts)).to_pylist() == expected
 
 
+@pytest.mark.parametrize(("start", "kind"), [("a", r"\p{L}"), ("1", r"\p{N}"), ("\n", r"\s")])
+def test_every_code_point_is_of_the_kind_that_the_library_takes_it_for(start, kind):
+    alphabet = [chr(code) for code in range(0x40000) if not 0xD800 <= code <= 0xDFFF]
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    matcher = tiktoken.Encoding("kind", pat_str=kind, mergeable_ranks=ranks, special_tokens={})
+    word_counts = PRETOKENIZER.split(pa.array([start + character for character in alphabet])).value_lengths()
+    joining = "".join(compress(alphabet, word_counts.to_numpy() == 1))
+    assert joining == matcher.decode(matcher.encode_ordinary("".join(alphabet)))
+
+
 def test_the_report_equals_the_library_and_round_trips(spark, vocabulary, texts, tmp_path):
     encode, expected = library_encoder(vocabulary).encode_ordinary, []
     for number, text in enumerate(text or "" for text in texts):
