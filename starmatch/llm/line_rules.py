@@ -91,15 +91,15 @@ def _words(text: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting the windows brings equal ones together, so a text of n words takes n log n steps."""
+    """Sorting the windows by hash brings equal ones together, so a text of n words takes n log n steps."""
 
     def window(start: Column) -> Column:
-        joined = F.concat_ws(" ", *(F.get(words, start + step) for step in range(_REPEAT_WINDOW)))
-        return F.struct(F.hash(joined).alias("hash"), joined.alias("words"), start.alias("start"))
+        digest = F.xxhash64(*(F.get(words, start + step) for step in range(_REPEAT_WINDOW)))
+        return F.struct(digest.alias("hash"), start.alias("start"))
 
     def covered(windows: Column) -> Column:
         def has_twin(one: Column, place: Column) -> Column:
-            return (one.words == F.get(windows, place - 1).words) | (one.words == F.get(windows, place + 1).words)
+            return (one.hash == F.get(windows, place - 1).hash) | (one.hash == F.get(windows, place + 1).hash)
 
         starts = F.filter(windows, has_twin).start
         places = F.flatten(F.transform(starts, lambda start: F.sequence(start, start + _REPEAT_WINDOW - 1)))
@@ -127,14 +127,14 @@ def _removals(docs: DataFrame, host: str, rules: LineRules) -> DataFrame:
 
 
 def _hashed_lines(docs: DataFrame, host: str) -> DataFrame:
-    keyed = docs.select(row_key(host).alias("key"), F.xxhash64(host).alias("host"), whole_text().alias("text"))
-    lines = keyed.select("key", "host", F.posexplode(F.split("text", "\n")).alias("number", "line"))
+    def hashed(line: Column, number: Column) -> Column:
+        def summary(words: Column) -> Column:
+            return F.struct(number.alias("number"), F.xxhash64(words).alias("line"), F.size(words).alias("n_words"))
 
-    def hashed(words: Column) -> Column:
-        return F.struct(F.xxhash64(words).alias("line"), F.size(words).alias("n_words"))
+        return let(_words(F.regexp_replace(F.lower(line), "[0-9]+", "0")), summary)
 
-    normalized = _words(F.regexp_replace(F.lower("line"), "[0-9]+", "0"))
-    return add_fields(lines, let(normalized, hashed)).where("n_words > 0")
+    keyed = docs.select(row_key(host).alias("key"), F.xxhash64(host).alias("host"), whole_text().alias("text"))
+    return keyed.select("key", "host", F.inline(F.transform(F.split("text", "\n"), hashed))).where("n_words > 0")
 
 
 def _without(numbers: Column) -> Column:
