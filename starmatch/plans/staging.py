@@ -25,7 +25,12 @@ from pyspark.sql.types import StructType
 
 from starmatch.filesystem import OwnFolder
 
-_COMPRESSION = {"compression": "zstd", "parquet.compression.codec.zstd.level": "1"}
+# Staged tables are read only once their write has returned, so they need no marker of success.
+_WRITE_OPTIONS = {
+    "compression": "zstd",
+    "parquet.compression.codec.zstd.level": "1",
+    "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
+}
 
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 _application_folders_lock = threading.Lock()
@@ -135,7 +140,7 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: st
 
 
 def _write(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
-    rows.write.options(**_COMPRESSION).parquet(path)
+    rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
