@@ -58,7 +58,7 @@ def similar_businesses(
 def candidate_pairs(ratings: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
     """Every two businesses whose signatures agree in a whole band, with the number of ``shared_bands``."""
     family = _signed_family(ratings, minhash)
-    return name_pairs(family.owner_pairs(_bucket_mates(family, minhash).drop("owner_count_1", "owner_count_2")))
+    return name_pairs(family.owner_pairs(_bucket_mates(family, minhash)))
 
 
 def banding_report(
@@ -84,7 +84,7 @@ def _banding_row(family: SetFamily, true_pairs: DataFrame, minhash: MinHash) ->
     owner_pairs = F.expr(
         "IF(set_no_1 = set_no_2, owner_count_1 * (owner_count_1 - 1) DIV 2, owner_count_1 * owner_count_2)"
     )
-    proposed = _bucket_mates(family, minhash).select(owner_pairs.alias("proposed"))
+    proposed = _first_meetings(family, minhash).select(owner_pairs.alias("proposed"))
     judged = true_pairs.select(
         owner_pairs.alias("similar"),
         F.when(_share_a_band(minhash), owner_pairs).alias("found"),
@@ -112,13 +112,21 @@ def _signed_family(ratings: DataFrame, minhash: MinHash) -> SetFamily:
 
 def _bucket_mates(family: SetFamily, minhash: MinHash) -> DataFrame:
     """The sets that meet in a bucket, each also with itself, and in how many bands they do."""
-    signed = family.sketched.select("set_no", "owner_count", "signature")
+    signed = family.sketched.select("set_no", "signature")
     return (
         pairs_within(_buckets(signed, minhash), "bucket", "set_no", reflexive=True)
-        .groupBy("set_no_1", "set_no_2", "owner_count_1", "owner_count_2")
+        .groupBy("set_no_1", "set_no_2")
         .agg(F.count("*").cast("int").alias("shared_bands"))
     )
 
 
+def _first_meetings(family: SetFamily, minhash: MinHash) -> DataFrame:
+    """The same pairs, each from just the first band in which it meets, so that counting them needs no shuffle."""
+    signed = family.sketched.select("set_no", "owner_count", minhash.buckets("signature").alias("buckets"))
+    entries = signed.select("*", F.posexplode("buckets").alias("band", "bucket"))
+    entries = entries.selectExpr("set_no", "owner_count", "bucket", "slice(buckets, 1, band) AS earlier")
+    return pairs_within(entries, "bucket", "set_no", reflexive=True).where("NOT arrays_overlap(earlier_1, earlier_2)")
+
+
 def _buckets(signed: DataFrame, minhash: MinHash) -> DataFrame:
     return signed.withColumn("bucket", F.explode(minhash.buckets("signature"))).drop("signature")

@@ -4,10 +4,13 @@ import math
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmatch.operators.item_cf import STRONGEST, ItemCF, neighbor_order
 from starmatch.operators.matrix import RatingMatrix
+from starmatch.operators.pearson import HeldEntries
 from starmatch.operators.residual_cf import ResidualCF, ResidualParams
+from starmatch.plans import joins
 from starmatch.queries import collaborative, collaborative_sql
 from tests import made_up_tables
 from tests.support import assert_rows, ratings_of, requests_of, run_sql, tuples
@@ -87,6 +90,22 @@ def test_a_long_history_is_read_to_its_end_if_its_start_is_of_no_use(spark, as_i
     assert_rows(predicted.select("business_id", "prediction"), [("target", 2.0), ("opposed5", 3.0)])
 
 
+def test_the_many_hubs_of_one_business_are_looked_up_in_even_tasks(spark, as_if_skewed, monkeypatch):
+    entries = spark.range(200 * 200).selectExpr("id DIV 200 AS item", "id % 200 AS link", "1D AS deviation")
+    sums = spark.range(1, 200).selectExpr("0L AS a", "id AS b", "0L AS common", "0D AS xy", "0D AS xx", "0D AS yy")
+    task_rows, tiled_join = [], joins.tiled_join
+
+    def measured(*arguments):
+        joined = tiled_join(*arguments)
+        task_rows.extend(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect())
+        return joined
+
+    monkeypatch.setattr(joins, "tiled_join", measured)
+    completed = HeldEntries.of(entries).add_products(sums, "a", "b")
+    assert_rows(completed, [(0, other, 200, 200.0, 200.0, 200.0) for other in range(1, 200)])
+    assert max(task_rows) < sum(task_rows) / 3
+
+
 def test_residual_predictions(spark, matrix):
     predicted = ResidualCF.fit(matrix, TWO_RATERS).predict(requests_of(spark, list(EXPECTED)))
     expected = [(*pair, *values[1:]) for pair, values in EXPECTED.items()]

@@ -7,6 +7,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from starmatch.jobs.similar_pairs import SimilarPairStore
 from starmatch.operators import duplicates, jaccard, lsh, nearest_sets, sets
 from starmatch.operators.nearest_sets import nearest_owners
 from starmatch.operators.sets import SetFamily
@@ -191,7 +192,6 @@ def test_pairs_formed_through_hubs_grow_less_than_quadratically(spark, monkeypat
         formed.clear()
         with configured(spark, {"spark.starmatch.hubDegree": 100}):
             nearest_owners(SetFamily.of(ratings_from(spark, rated_by_hubs(businesses, 20))))
-        print(formed)
         return sum(formed)
 
     assert work(4_000) < 3.5 * work(2_000)
@@ -202,6 +202,14 @@ def test_a_member_of_every_set_proposes_no_pairs(spark):
     assert jaccard.prefix_candidates(SetFamily.of(ratings_from(spark, raters)), 0.5).isEmpty()
 
 
+def test_a_small_update_recounts_only_the_sets_that_it_touches(spark, random_raters, tmp_path):
+    store = SimilarPairStore(spark, tmp_path)
+    store.add(ratings_from(spark, random_raters))
+    store.add(ratings_from(spark, {"b000": {"newcomer"}, "b001": random_raters["b001"]}))
+    recounted = spark.read.parquet(store.sizes.folder.current()).select("owner", "size")
+    assert_rows(recounted, [("b000", len(random_raters["b000"]) + 1)])
+
+
 def test_identical_groups_survive_colliding_fingerprints(spark, monkeypatch):
     def colliding(members):
         return sets.fingerprints(members).withColumns({"print_1": F.lit(0), "print_2": F.lit(0)})
