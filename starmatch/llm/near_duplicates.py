@@ -23,7 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmatch.llm.probminhash import Shingles, band_keys, probability_jaccard, shingles_of
@@ -148,7 +148,7 @@ def _neighborhood_links(
         pairs = np.array(list(_new_links(tile["text"].to_pylist(), labels, params)), np.int64).reshape(-1, 2)
         return pa.table({"first": tile["class"].take(pairs[:, 0]), "second": tile["class"].take(pairs[:, 1])})
 
-    tiles = _tiles(contenders, params.block_chars).groupBy("center", "tile")
+    tiles = _tiles(contenders, params.block_chars).groupBy("tile")
     return tiles.applyInArrow(link, f"first {key_type}, second {key_type}")
 
 
@@ -188,8 +188,13 @@ def _tiles(contenders: DataFrame, block_chars: int) -> DataFrame:
     in_core, others, draw = F.col("class") == F.col("core"), F.col("other_blocks"), F.col("key.text_hash")
     block = F.when(in_core, others + F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, others))
     partners = F.sequence(F.lit(0), F.when(in_core, others).otherwise(others + F.col("core_blocks")) - 1)
-    tiles = F.transform(F.array_remove(partners, block), lambda partner: F.sort_array(F.array(block, partner)))
-    return contenders.join(stage(layouts), "center").select("center", F.explode(tiles).alias("tile"), "class", "text")
+
+    def tile(partner: Column) -> Column:
+        # One key, since Spark would take rows that are dealt out by center to be dealt out by center and block too.
+        return F.struct("center", F.least(block, partner), F.greatest(block, partner))
+
+    tiles = F.explode(F.transform(F.array_remove(partners, block), tile)).alias("tile")
+    return contenders.join(stage(layouts), "center").select(tiles, "class", "text")
 
 
 def _new_links(texts: Sequence[str], labels: Sequence[tuple], params: NearDuplicateParams) -> Iterator[tuple[int, int]]:
