@@ -11,21 +11,21 @@ from __future__ import annotations
 
 import base64
 import heapq
-import json
 import zlib
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from starmatch.llm.pretokenizer import Pretokenizer
-from starmatch.llm.rows import let, slices, whole_text
+from starmatch.llm.rows import let, slices, unused_name, whole_text
 from starmatch.plans.staging import scratch_scope, stage
 
 # A task needs about twenty times a block's size in memory.
@@ -39,6 +39,8 @@ MAX_FOLDED_BYTES = 250
 _POSITION_BITS = 8
 _NO_MERGE = 2**31 - 2**_POSITION_BITS
 _WORDS_PER_ROW = 20_000
+_RANK_ENTRIES = "ARRAY<ARRAY<STRUCT<k: BINARY, v: INT>>>"
+_WORD_IDS = pa.schema({"word": pa.binary(), "ids": pa.list_(pa.int32())})
 
 
 @dataclass(frozen=True)
@@ -70,8 +72,8 @@ class ByteBPE:
         rows = docs.drop("token_ids").select(whole_text().alias("text"), others.alias("row"))
         document = StructType([rows.schema["row"]]).add("positions", ArrayType(IntegerType()))
         block = StructType.fromDDL("words ARRAY<BINARY>, known ARRAY<ARRAY<INT>>").add("documents", ArrayType(document))
-        common = self._common_words(rows.select("text"), block_bytes, common_words)
-        pack = partial(_pack_blocks, block_bytes=block_bytes, common=common, ranks=self.ranks)
+        lots = self._common_words(rows.select("text"), block_bytes, common_words)
+        pack = partial(_pack_blocks, block_bytes=block_bytes, lots=lots, ranks=self.ranks)
 
         def encode_words(ranks: Column) -> Column:
             return F.zip_with("words", "known", lambda word, ids: F.coalesce(ids, _fold_merges(word, ranks)))
@@ -81,33 +83,38 @@ class ByteBPE:
             return F.struct(doc.row.alias("row"), token_ids.alias("token_ids"))
 
         return (
-            rows.mapInArrow(pack, block.toNullable())
-            .select("documents", let(self._rank_map(), encode_words).alias("encoded"))
+            self._add_by_ranks(rows.mapInArrow(pack, block.toNullable()), "encoded", encode_words)
             .select(F.inline(F.transform("documents", unpack)))
             .select("row.*", "token_ids")
             .drop("text")
         )
 
-    def decode(self, token_ids: Column | str) -> Column:
-        """The concatenated bytes of the tokens. Null gives null, and an id outside the vocabulary gives U+FFFD."""
+    def decode(self, rows: DataFrame) -> DataFrame:
+        """Add or replace ``decoded``, the concatenated bytes of the ``token_ids``.
+
+        Null gives null, and an id outside the vocabulary gives the bytes of U+FFFD.
+        """
         pieces = [None] * (max(self.ranks.values()) + 1)
         for piece, rank in self.ranks.items():
             pieces[rank] = piece
         # Only strings can be joined in linear time. Casting there and back leaves the bytes alone, valid UTF-8 or not.
-        table = _literal(pieces, "ARRAY<BINARY>").cast("array<string>")
-        return F.array_join(F.transform(token_ids, lambda token: F.get(table, token)), "", "�").cast("binary")
-
-    def _rank_map(self) -> Column:
-        """The ranks as a literal. Spark searches a map entry by entry, so it is dealt into many by a checksum."""
-        buckets = [[] for _ in self.ranks]
-        for piece, rank in self.ranks.items():
-            if piece:
-                buckets[zlib.crc32(piece) % len(buckets)].append({"k": piece, "v": rank << _POSITION_BITS})
-        entries = _literal(buckets, "ARRAY<ARRAY<STRUCT<k: BINARY, v: INT>>>")
-        return F.transform(entries, lambda bucket: F.map_from_entries(bucket))
-
-    def _common_words(self, texts: DataFrame, block_bytes: int, limit: int) -> pa.Table:
-        """``word`` and ``ids`` for at most ``limit`` words: those that would otherwise be folded most often."""
+        name, table = unused_name(rows, "pieces"), _literal(rows.sparkSession, pa.array(pieces), "ARRAY<STRING>")
+        joined = F.array_join(F.transform("token_ids", lambda token: F.get(name, token)), "", "\ufffd")
+        return rows.withColumn(name, table).withColumn("decoded", joined.cast("binary")).drop(name)
+
+    def _add_by_ranks(self, rows: DataFrame, name: str, compute: Callable[[Column], Column]) -> DataFrame:
+        """Add ``compute`` of the literal rank map. Spark searches a map entry by entry, so it is dealt into many."""
+        buckets = {piece: zlib.crc32(piece) % len(self.ranks) for piece in self.ranks if piece}
+        pieces = sorted(buckets, key=buckets.get)
+        entries = pa.record_batch({"k": pieces, "v": [self.ranks[piece] << _POSITION_BITS for piece in pieces]})
+        starts = np.searchsorted(sorted(buckets.values()), np.arange(len(self.ranks) + 1))
+        dealt = pa.ListArray.from_arrays(starts, entries.to_struct_array())
+        with_ranks = rows.withColumn("ranks", _literal(rows.sparkSession, dealt, _RANK_ENTRIES))
+        maps = F.transform("ranks", lambda bucket: F.map_from_entries(bucket))
+        return with_ranks.withColumn(name, let(maps, compute)).drop("ranks")
+
+    def _common_words(self, texts: DataFrame, block_bytes: int, limit: int) -> list[bytes]:
+        """Compressed tables of ``word`` and ``ids``, for up to ``limit`` words that would be folded most often."""
 
         def encode_words(ranks: Column) -> Column:
             return F.transform("word", lambda word: _fold_merges(word, ranks))
@@ -123,15 +130,16 @@ class ByteBPE:
                 lowest, size = level, size + count
             lots = 1 + size // _WORDS_PER_ROW
             common = recurring.where(grade >= F.lit(lowest)).withColumn("lot", F.pmod(F.xxhash64("word"), F.lit(lots)))
-            packed = common.repartition(lots, "lot").groupBy("lot").agg(F.collect_list("word").alias("word"))
-            encoded = packed.withColumn("ids", let(self._rank_map(), encode_words))
-            return encoded.select(F.inline(F.arrays_zip("word", "ids"))).toArrow()
+            by_lot = common.repartition(lots, "lot").groupBy("lot")
+            packed = by_lot.agg(F.sort_array(F.collect_list("word")).alias("word"))
+            encoded = self._add_by_ranks(packed, "ids", encode_words)
+            return [row.lot for row in encoded.drop("lot").mapInArrow(_compress, "lot BINARY").collect()]
 
 
-def _literal(values: list, data_type: str) -> Column:
-    """A large constant as one expression, which Spark evaluates while planning."""
-    text = json.dumps(values, separators=(",", ":"), default=lambda piece: base64.b64encode(piece).decode())
-    return F.from_json(F.lit(text), data_type)
+def _literal(spark: SparkSession, elements: pa.Array, data_type: str) -> Column:
+    """A long constant array. It enters the plan as a literal row, since Spark prints a ``lit`` with every plan."""
+    row = pa.table({"value": pa.ListArray.from_arrays([0, len(elements)], elements)})
+    return spark.createDataFrame(row).select(F.col("value").cast(data_type)).scalar()
 
 
 def _fold_merges(word: Column, ranks: Column) -> Column:
@@ -189,9 +197,19 @@ def _words_by_block(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iter
         yield pa.record_batch({"word": distinct.filter(pc.less_equal(pc.binary_length(distinct), MAX_FOLDED_BYTES))})
 
 
+def _compress(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        sink = pa.BufferOutputStream()
+        with pa.ipc.new_stream(sink, _WORD_IDS, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+            writer.write(pa.table([column.flatten() for column in batch.columns], schema=_WORD_IDS))
+        yield pa.record_batch({"lot": [sink.getvalue().to_pybytes()]})
+
+
 def _pack_blocks(
-    batches: Iterable[pa.RecordBatch], block_bytes: int, common: pa.Table, ranks: Mapping[bytes, int]
+    batches: Iterable[pa.RecordBatch], block_bytes: int, lots: Sequence[bytes], ranks: Mapping[bytes, int]
 ) -> Iterator[pa.RecordBatch]:
+    common = pa.concat_tables([_WORD_IDS.empty_table(), *(pa.ipc.open_stream(lot).read_all() for lot in lots)])
+    common = common.combine_chunks()
     for block, words in _blocks(batches, block_bytes):
         numbered = words.values.dictionary_encode()
         distinct = numbered.dictionary
@@ -199,7 +217,7 @@ def _pack_blocks(
         long_ids = [_merge_by_heap(word, ranks) for word in long_words.to_pylist()]
         # Probing the block's words with the common ones keeps every hash table as small as the block.
         present = common.filter(pc.is_in(common["word"], distinct))
-        known = pa.concat_tables([present, pa.table([long_words, long_ids], schema=common.schema)])
+        known = pa.concat_tables([present, pa.table([long_words, long_ids], schema=_WORD_IDS)])
         positions = pa.ListArray.from_arrays(words.offsets, numbered.indices)
         columns = {
             "words": distinct,

@@ -8,7 +8,8 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MAX_STEPS = 50
+_MAX_STEPS = 100
+_CHUNK_ROWS = 1_000
 
 
 class Linear(NamedTuple):
@@ -18,9 +19,9 @@ class Linear(NamedTuple):
     bias: float
 
     def margins(self, features: np.ndarray) -> np.ndarray:
-        return features @ self.weights + self.bias
+        return features @ self.weights.astype(features.dtype) + self.bias
 
-    def margin(self, features: Column) -> Column:
+    def margin(self, features: Column | str) -> Column:
         products = F.zip_with(features, F.lit(self.weights), lambda value, weight: value * weight)
         return F.aggregate(products, F.lit(self.bias), lambda total, product: total + product)
 
@@ -28,23 +29,31 @@ class Linear(NamedTuple):
 def fit_logistic(features: np.ndarray, targets: np.ndarray, ridge: float) -> Linear:
     """Newton's method with step halving, with a penalty of ``ridge`` on the weights of the standardized features."""
     mean, scale = features.mean(axis=0), features.std(axis=0) + 1e-2
-    design = np.column_stack([(features - mean) / scale, np.ones(len(features))])
     penalty = np.append(np.full(features.shape[1], ridge), 1e-3)
 
-    def loss(solution: np.ndarray) -> float:
-        margins = design @ solution
-        return (np.logaddexp(0, margins) - targets * margins).sum() + penalty @ solution**2 / 2
+    def measure(solution: np.ndarray) -> tuple[float, np.ndarray]:
+        """The loss and the next step. Rows are standardized a few at a time, so the features are never copied."""
+        loss, slope, curvature = penalty @ solution**2 / 2, penalty * solution, np.diag(penalty)
+        for start in range(0, len(features), _CHUNK_ROWS):
+            rows, wanted = features[start : start + _CHUNK_ROWS], targets[start : start + _CHUNK_ROWS]
+            design = np.column_stack([(rows - mean) / scale, np.ones(len(rows))])
+            margins = design @ solution
+            chances = (1 + np.tanh(margins / 2)) / 2
+            loss += (np.logaddexp(0, margins) - wanted * margins).sum()
+            slope += design.T @ (chances - wanted)
+            curvature += design.T @ (design * (chances * (1 - chances))[:, None])
+        return loss, np.linalg.solve(curvature, slope)
 
-    solution = np.zeros(design.shape[1])
+    solution = np.zeros(len(penalty))
+    loss, step = measure(solution)
     for _ in range(_MAX_STEPS):
-        chances = (1 + np.tanh(design @ solution / 2)) / 2
-        curvature = design.T @ (design * (chances * (1 - chances))[:, None]) + np.diag(penalty)
-        step = np.linalg.solve(curvature, design.T @ (chances - targets) + penalty * solution)
-        while np.abs(step).max() >= 1e-3 and loss(solution - step) > loss(solution):
-            step /= 2
-        solution -= step
         if np.abs(step).max() < 1e-3:
             break
+        new_loss, next_step = measure(solution - step)
+        if new_loss <= loss:
+            solution, loss, step = solution - step, new_loss, next_step
+        else:
+            step /= 2
     weights = solution[:-1] / scale
     return Linear(weights, float(solution[-1] - weights @ mean))
 

@@ -52,7 +52,7 @@ class Examples(NamedTuple):
 
     @classmethod
     def of(cls, table: pa.Table, view: str) -> Examples:
-        values = table[view].combine_chunks().flatten().to_numpy().astype(float)
+        values = table[view].combine_chunks().flatten().to_numpy()
         return cls(values.reshape(len(table), -1), table["label"].to_numpy())
 
 
@@ -89,7 +89,8 @@ class QualityModel:
 
             taught = dict.fromkeys(VIEWS, labeled.slice(0, 0))
             for exchange in range(params.exchanges):
-                steps = [partial(_pseudo_labels, rows, view, labeled, taught[view], exchange, params) for view in VIEWS]
+                opinions = (_fit_view(view, labeled, taught[view], params.ridge)[0].margin(view) for view in VIEWS)
+                steps = [partial(_pseudo_labels, rows, margin, labeled, exchange, params) for margin in opinions]
                 for pupil, lesson in zip(reversed(VIEWS), concurrently(spark, *steps)):
                     is_new = ~np.isin(lesson["row"].to_numpy(), taught[pupil]["row"].to_numpy())
                     taught[pupil] = pa.concat_tables([taught[pupil], lesson.filter(is_new).cast(labeled.schema)])
@@ -135,17 +136,14 @@ def _fit_view(view: str, labeled: pa.Table, taught: pa.Table, ridge: float) -> t
     return Linear(slope * weights, float(slope * bias + shift)), slope * unseen + shift
 
 
-def _pseudo_labels(
-    rows: DataFrame, view: str, labeled: pa.Table, taught: pa.Table, exchange: int, params: QualityParams
-) -> pa.Table:
-    """A fresh draw from all unlabeled rows that ``view`` is sure of, with the classes in their labeled proportions.
+def _pseudo_labels(rows: DataFrame, margin: Column, labeled: pa.Table, turn: int, params: QualityParams) -> pa.Table:
+    """A fresh draw from all unlabeled rows whose ``margin`` is sure, with the classes in their labeled proportions.
 
     No exchange adds more rows than are truly labeled, so that a view's mistakes cannot outvote the labels.
     """
-    margin = _fit_view(view, labeled, taught, params.ridge)[0].margin(F.col(view))
     sure = math.log(params.confidence / (1 - params.confidence))
     quotas = np.bincount(labeled["label"].to_numpy()) * min(params.pseudo_labels / len(labeled), 1)
-    unlabeled, draw = rows.where("label IS NULL"), F.struct("row", F.lit(exchange))
+    unlabeled, draw = rows.where("label IS NULL"), F.struct("row", F.lit(turn))
     lessons = [
         bounded_sample(unlabeled.where(is_sure), int(quotas[label]), draw).withColumn("label", F.lit(label)).toArrow()
         for label, is_sure in enumerate([margin <= -sure, margin >= sure])

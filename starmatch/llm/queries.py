@@ -88,11 +88,12 @@ def byte_bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | N
     prefer_small_batches(spark)
     vocabulary = ByteBPE.load(tokenizer_path(BYTE_BPE_FILE, tokenizer_dir))
     ids = F.col("token_ids")
-    return vocabulary.encode(read_table(spark, sf_dir, "documents").select("doc_id", "text")).select(
+    encoded = vocabulary.encode(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+    return vocabulary.decode(encoded).select(
         "doc_id",
         _count(ids).alias("n_tokens"),
         F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(vocabulary.decode(ids), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -14,7 +14,9 @@ from hypothesis import strategies as st
 from starmatch.llm import queries
 from starmatch.llm.byte_bpe import MAX_FOLDED_BYTES, ByteBPE
 from starmatch.llm.pretokenizer import SPLIT_PATTERN, Pretokenizer
+from starmatch.plans.staging import literal_table
 from tests.llm.made_up_texts import document_rows, documents_of, in_order, prose, write_corpus
+from tests.support import plan_of
 
 PRETOKENIZER = Pretokenizer()
 _PIECES = [*"'''  \n\t\x1c\x85\xa0　\0stmdlrevA1²٣é漢🍜́!.", "'re", "'ll", "<|endoftext|>"]
@@ -58,7 +60,10 @@ def test_the_report_equals_the_library_and_round_trips(spark, vocabulary, texts,
         digests = (hashlib.sha256(value.encode()).hexdigest() for value in (" ".join(map(str, ids)), text))
         expected.append((number, len(ids), *digests))
     folder = write_corpus(tmp_path, {"documents": document_rows(texts)})
-    assert in_order(queries.byte_bpe_round_trip(spark, folder)) == expected
+    report = queries.byte_bpe_round_trip(spark, folder)
+    assert in_order(report) == expected
+    # The vocabulary is neither printed with the plan nor copied into every document's row.
+    assert len(plan_of(report)) < 100_000 and "AS pieces" not in plan_of(report)
 
 
 def test_small_blocks_and_few_common_words_give_the_same_ids(spark, vocabulary, texts):
@@ -72,8 +77,8 @@ def test_ties_merge_from_the_left_and_a_whole_piece_needs_no_merge(spark):
     encoded = tiny.encode(documents_of(spark, ["aaa", "aaab", "aabb", "xyz", "xyzz"]))
     expected = [[256, 97], [256, 257], [258, 98], [300], [120, 121, 122, 122]]
     assert [row.token_ids for row in in_order(encoded)] == expected
-    ids = spark.sql("SELECT array(195, 169, 195, 299, 999) AS odd, CAST(NULL AS ARRAY<INT>) AS none")
-    assert ids.select(tiny.decode("odd"), tiny.decode("none")).first() == (b"\xc3\xa9\xc3" + "��".encode(), None)
+    ids = literal_table(spark, [([195, 169, 195, 299, 999],), (None,)], "token_ids ARRAY<INT>")
+    assert [row.decoded for row in tiny.decode(ids).collect()] == [b"\xc3\xa9\xc3" + "\ufffd\ufffd".encode(), None]
 
 
 def test_a_vocabulary_that_lacks_a_byte_is_refused():
