@@ -49,7 +49,7 @@ def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     prefer_small_batches(spark)
     vocabulary = ByteBPE.load(tokenizer_path(BYTE_BPE_FILE))
     encoded = vocabulary.encode(docs.select(DOCUMENT_COLUMNS))
-    decoded = encoded.withColumn("text", vocabulary.decode("token_ids").cast("string"))
+    decoded = vocabulary.decode(encoded).withColumn("text", F.col("decoded").cast("string"))
     return decoded.select(*DOCUMENT_COLUMNS, F.size("token_ids").cast("bigint").alias("n_tokens"), "token_ids")
 
 
