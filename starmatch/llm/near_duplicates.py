@@ -62,6 +62,7 @@ def find_near_duplicates(docs: DataFrame, params: NearDuplicateParams = NearDupl
     A similarity exactly at the threshold links. Texts without words, null and empty ones among them, are copies only
     of equal texts. Null ids come last, so ``class_id`` is null only in a class without any id. Of rows that share an
     id the hash of the text picks the first, and repeated rows get the same answer. Clashing columns are replaced.
+    Texts of any length are compared whole, and an empty table gives no rows.
     """
     found = _duplicates(docs, params).where("key != class").select("key", F.col("class.id").alias("class_id"))
     return attach(docs, row_key(), found).withColumns(
