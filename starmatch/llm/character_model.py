@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmatch.llm.rows import slices, whole_text
+from starmatch.plans.settings import BROADCAST_ROWS
+from starmatch.plans.staging import scratch_scope, stage
 
 # Four characters of 16 bits fill one integer.
 ORDER = 4
@@ -19,12 +21,15 @@ ORDER = 4
 BOUNDARY = " "
 _UNSEEN_CHARACTER = 1e-4
 
+# The count of every run of ``ORDER`` characters, or else a staged table as :func:`run_statistics` makes it.
+type GramCounts = dict[str, int] | DataFrame
 
-def count_grams(docs: DataFrame, prepare: Callable[[pa.Array], list[str]], max_grams: int) -> dict[str, int]:
+
+def count_grams(docs: DataFrame, prepare: Callable[[pa.Array], list[str]]) -> GramCounts:
     """How often each run of ``ORDER`` characters occurs in all texts, after ``prepare`` has been applied to them.
 
-    Every task sums its own texts before anything is shuffled. The ``max_grams`` most frequent runs are returned, which
-    bounds the model's size; smoothing stands in for the others.
+    Every task sums its own texts before anything is shuffled. No run is left out: the counts are collected if they are
+    measured to be few enough for a broadcast, and stay a table otherwise.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -37,9 +42,27 @@ def count_grams(docs: DataFrame, prepare: Callable[[pa.Array], list[str]], max_g
                 yield pa.record_batch({"gram": grams.view(np.int64), "n": counts})
 
     partial = docs.select(whole_text().alias("text")).mapInArrow(count, "gram BIGINT, n BIGINT")
-    table = partial.groupBy("gram").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "gram").limit(max_grams).toArrow()
-    text = table["gram"].to_numpy().astype(">i8").tobytes().decode("utf-16-be")
-    return {text[ORDER * row : ORDER * (row + 1)]: n for row, n in enumerate(table["n"].to_pylist())}
+    gram = F.decode(F.unhex(F.lpad(F.hex("gram"), 4 * ORDER, "0")), "UTF-16BE").alias("gram")
+    with scratch_scope(docs.sparkSession) as results:
+        grams = stage(partial.groupBy("gram").agg(F.sum("n").alias("n")).select(gram, "n"))
+        if grams.count() <= BROADCAST_ROWS.of(grams):
+            return dict(zip(*grams.toArrow().to_pydict().values()))
+        results.append(stage(run_statistics(grams)))
+    return results[0]
+
+
+def run_statistics(grams: DataFrame) -> DataFrame:
+    """Per ``run`` of up to ``ORDER`` characters: its count ``n``, and the ``total`` count of its ``followers``."""
+    endings = F.array(*(F.substring("gram", start + 1, ORDER) for start in range(ORDER)))
+    counts = grams.select(F.explode(endings).alias("run"), "n").groupBy("run").agg(F.sum("n").alias("n"))
+    own = counts.selectExpr("run", "n", "0L AS total", "0L AS followers")
+    of_context = counts.selectExpr("left(run, length(run) - 1)", "0L", "n", "1L")
+    return own.union(of_context).groupBy("run").agg(*(F.sum(name).alias(name) for name in own.columns[1:]))
+
+
+def runs_behind(grams: Iterable[str]) -> set[str]:
+    """The runs whose statistics decide the surprisal of ``grams``."""
+    return {gram[start:end] for gram in grams for start in range(ORDER) for end in (ORDER - 1, ORDER)}
 
 
 def as_symbol(character: str) -> str:
@@ -72,6 +95,16 @@ class CharacterModel:
             self._totals[gram[:-1]] += n
             self._followers[gram[:-1]] += 1
 
+    @classmethod
+    def of_statistics(cls, rows: pa.Table) -> CharacterModel:
+        """Part of a model. It agrees with the whole on each gram whose :func:`runs_behind` were looked up."""
+        model, runs = cls({}), rows["run"].to_pylist()
+        model._counts, model._totals, model._followers = (
+            Counter({run: value for run, value in zip(runs, rows[name].to_pylist()) if value})
+            for name in ("n", "total", "followers")
+        )
+        return model
+
     def surprisal(self, gram: str) -> float:
         """Minus the natural logarithm of the chance that the last character follows the others."""
         chance = _UNSEEN_CHARACTER

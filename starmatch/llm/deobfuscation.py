@@ -59,16 +59,35 @@ def undisguised_parts(texts: pa.Array) -> list[str]:
     return pc.replace_substring_regex(folded(texts), _DISGUISE, " ").to_pylist()
 
 
+def stretch_grams(texts: pa.Array) -> set[str]:
+    """The grams on all paths through the lattices of the suspicious stretches."""
+    grams = set()
+    for stretch in {stretch for parts in _cut_at_stretches(texts) for stretch in parts[1::2]}:
+        contexts = {advance("", BOUNDARY)}
+        for choices in [*lattice(stretch), [(BOUNDARY, 0.0)]]:
+            symbols = [as_symbol(reading) for reading, _ in choices if reading]
+            grams.update(context + symbol for context in contexts for symbol in symbols)
+            advanced = {advance(context, symbol) for context in contexts for symbol in symbols}
+            contexts = advanced | contexts if len(symbols) < len(choices) else advanced
+    return grams
+
+
+def _cut_at_stretches(texts: pa.Array) -> list[list[str]]:
+    """Each folded text in parts, of which every second one is a suspicious stretch."""
+    marked = pc.replace_substring_regex(folded(texts), _DISGUISE, "\x00\\0\x00")
+    return [text.split("\x00") for text in marked.to_pylist()]
+
+
 class Deobfuscator:
-    def __init__(self, grams: Mapping[str, int]):
-        self._surprisal = lru_cache(4 * _REMEMBERED_STRETCHES)(CharacterModel(grams).surprisal)
+    def __init__(self, grams: Mapping[str, int] | CharacterModel):
+        self._model = grams if isinstance(grams, CharacterModel) else CharacterModel(grams)
+        self._surprisal = lru_cache(4 * _REMEMBERED_STRETCHES)(self._model.surprisal)
         self._decode_short = lru_cache(_REMEMBERED_STRETCHES)(self.decode)
 
     def restore(self, texts: pa.Array) -> list[str]:
         """The folded texts, with the likeliest reading in place of each suspicious stretch."""
         restored = []
-        for marked in pc.replace_substring_regex(folded(texts), _DISGUISE, "\x00\\0\x00").to_pylist():
-            parts = marked.split("\x00")
+        for parts in _cut_at_stretches(texts):
             parts[1::2] = [
                 self.decode(part) if len(part) > _REMEMBERED_LENGTH else self._decode_short(part)
                 for part in parts[1::2]

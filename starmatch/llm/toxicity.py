@@ -8,20 +8,21 @@ insult counts as much in a long text as in a short one, and each score can be tr
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmatch.llm.character_model import count_grams
-from starmatch.llm.deobfuscation import Deobfuscator, undisguised_parts
+from starmatch.llm.character_model import GramCounts, count_grams
+from starmatch.llm.deobfuscation import undisguised_parts
 from starmatch.llm.labels import sampled_labels
-from starmatch.llm.rows import add_fields, slice_udf, whole_text
+from starmatch.llm.restoration import read_restored
+from starmatch.llm.rows import whole_text
 from starmatch.llm.words import words_of
 from starmatch.plans.staging import scratch_scope, stage
 
@@ -36,8 +37,7 @@ _CERTAIN = 40.0
 class ToxicityParams:
     # The scorer is fitted on at most this many labeled documents. The language model counts all documents.
     max_labeled: int = 30_000
-    # The sizes of the two models: runs of characters, and terms.
-    max_grams: int = 300_000
+    # The size of the scorer.
     max_terms: int = 5_000
     # A term needs this log-likelihood ratio in favor of its being more frequent in toxic texts.
     min_evidence: float = 3.5
@@ -51,7 +51,7 @@ class ToxicityParams:
 class ToxicityModel:
     """A text is toxic with the chance 1 - exp(-h), where h is ``base_hazard`` plus the ``hazards`` of its terms."""
 
-    grams: dict[str, int]
+    grams: GramCounts
     hazards: dict[bytes, float]
     base_hazard: float
 
@@ -62,17 +62,12 @@ class ToxicityModel:
         Labels that are null, contradict each other or have no document are ignored, and equal texts count once. Without
         toxic examples no term is learned, and every text scores near 0.
         """
-        grams = count_grams(docs, undisguised_parts, params.max_grams)
-
-        def reader() -> Callable[[pa.Array], list]:
-            restore = Deobfuscator(grams).restore
-            return lambda texts: terms_of(restore(texts))
-
+        grams = count_grams(docs, undisguised_parts)
         with scratch_scope(docs.sparkSession):
             chosen = F.broadcast(sampled_labels(labels, "toxic", docs, params.max_labeled))
             labeled = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id").drop("doc_id").distinct()
-            terms = slice_udf(reader, "ARRAY<BINARY>")(F.col("text"))
-            examples = stage(labeled.select(F.xxhash64("text").alias("example"), "label", terms.alias("terms")))
+            labeled = read_restored(labeled, grams, lambda texts: list(zip(terms_of(texts))), "terms ARRAY<BINARY>")
+            examples = stage(labeled.select(F.xxhash64("text").alias("example"), "label", "terms"))
             return cls(grams, *_fit_hazards(examples, params))
 
     def score(self, docs: DataFrame) -> DataFrame:
@@ -82,23 +77,21 @@ class ToxicityModel:
         keep their row, and clashing columns are replaced. Texts of any length are scored whole, and an empty table
         gives no rows.
         """
-        scorer = partial(_scorer, self.grams, self.hazards, self.base_hazard)
-        return add_fields(docs, slice_udf(scorer, "score DOUBLE, toxic_terms ARRAY<STRING>")(whole_text()))
+        scores = partial(_scores, self.hazards, self.base_hazard)
+        return read_restored(docs, self.grams, scores, "score DOUBLE, toxic_terms ARRAY<STRING>")
 
-    def restore(self, column: str = "text") -> Column:
-        """The text as the scorer reads it: in lower case and without disguises. Null becomes empty."""
-        grams = self.grams
-        return slice_udf(lambda: Deobfuscator(grams).restore, "STRING")(whole_text(column))
+    def restore(self, docs: DataFrame, column: str = "text") -> DataFrame:
+        """Add ``restored``, the text in lower case and without disguises. Null becomes empty."""
+        return read_restored(docs, self.grams, lambda texts: list(zip(texts)), "restored STRING", column)
 
 
-def _scorer(grams: dict[str, int], hazards: dict[bytes, float], base_hazard: float) -> Callable[[pa.Array], list]:
+def _scores(hazards: dict[bytes, float], base_hazard: float, texts: Sequence[str]) -> list[tuple[float, list[str]]]:
     def judge(terms: list[bytes]) -> tuple[float, list[str]]:
         found = sorted(filter(hazards.__contains__, terms), key=lambda term: (-hazards[term], term))
         hazard = base_hazard + sum(hazards[term] for term in found)
         return -math.expm1(-hazard), [term.decode(errors="ignore") for term in dict.fromkeys(found)]
 
-    restore = Deobfuscator(grams).restore
-    return lambda texts: [judge(terms) for terms in terms_of(restore(texts))]
+    return [judge(terms) for terms in terms_of(texts)]
 
 
 def terms_of(texts: Sequence[str]) -> list[list[bytes]]:

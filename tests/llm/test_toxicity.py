@@ -54,7 +54,32 @@ def model(spark, corpus):
 def test_the_language_model_counts_every_text(spark):
     texts = ["abc ab, é1b", None, "", "x", "abc 🍜 abcdef" * 3]
     expected = Counter(gram for text in texts for gram in grams_of(text or ""))
-    assert count_grams(documents_of(spark, texts), lambda values: values.to_pylist(), 100) == expected
+    assert count_grams(documents_of(spark, texts), lambda values: values.to_pylist()) == expected
+
+
+def test_a_large_script_does_not_crowd_out_the_grams_of_a_small_one(spark):
+    rng = random.Random(4)
+    # Random ideographs, made up for the test.
+    texts = ["".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(10_000)) for _ in range(32)] * 2 + ["idiot"]
+    fitted = ToxicityModel.fit(documents_of(spark, texts), table_of(spark, "labels", []))
+    assert len(fitted.grams) > 320_000
+    assert fitted.grams == Counter(gram for text in texts for gram in grams_of(text))
+
+
+def test_a_model_too_large_to_broadcast_gives_the_same_results(spark, corpus, model, without_broadcasts):
+    params = ToxicityParams(max_labeled=300)
+    joined = ToxicityModel.fit(documents_of(spark, corpus[0]), table_of(spark, "labels", corpus[1]), params)
+    assert isinstance(model.grams, dict) and not isinstance(joined.grams, dict)
+    assert (joined.hazards, joined.base_hazard) == (model.hazards, model.base_hazard)
+
+    rng = random.Random(5)
+    # The noise is made up for the test, and the long texts fill several blocks.
+    noise = ["".join(rng.choices("aeilnostu 01*.-é語🍜", k=200)) for _ in range(50)]
+    long = [f"{prose(rng, 20_000)} {disguise}" for disguise in list(DISGUISES)[:12]]
+    docs = documents_of(spark, [*DISGUISES, *DISGUISES, *noise, *long, None, ""])
+    assert in_order(joined.restore(docs)) == in_order(model.restore(docs))
+    assert in_order(joined.score(docs)) == in_order(model.score(docs))
+    assert joined.score(documents_of(spark, [])).collect() == []
 
 
 def test_the_chances_of_all_next_characters_add_up_to_one(model):
@@ -78,7 +103,7 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model, stretch):
 def test_disguises_are_undone_and_ordinary_text_is_left_alone(spark, model, corpus):
     ordinary = [*corpus[0][:20], "Version 2.0 costs $15, call 555-0100!"]
     docs = documents_of(spark, [*(f"You {disguise}, really" for disguise in DISGUISES), *ordinary])
-    restored = [row.restored for row in in_order(docs.withColumn("restored", model.restore()))]
+    restored = [row.restored for row in in_order(model.restore(docs))]
     assert restored == [f"you {word}, really" for word in DISGUISES.values()] + [text.lower() for text in ordinary]
 
 
