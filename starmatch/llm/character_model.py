@@ -33,12 +33,12 @@ def count_grams(docs: DataFrame, prepare: Callable[[pa.Array], list[str]]) -> Gr
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        symbols = np.array([ord(as_symbol(chr(unit))) for unit in range(1 << 16)], np.uint16)
+        symbols = symbol_table()
         for batch in batches:
             for texts in slices(batch["text"]):
                 units = symbols[np.frombuffer(" ".join(["", *prepare(texts), ""]).encode("utf-16-le"), np.uint16)]
                 is_letter = units != ord(BOUNDARY)
-                grams, counts = np.unique(_word_grams(units, is_letter), return_counts=True)
+                grams, counts = np.unique(word_grams(units, is_letter), return_counts=True)
                 yield pa.record_batch({"gram": grams.view(np.int64), "n": counts})
 
     partial = docs.select(whole_text().alias("text")).mapInArrow(count, "gram BIGINT, n BIGINT")
@@ -69,12 +69,25 @@ def as_symbol(character: str) -> str:
     return character if character.isalpha() else BOUNDARY
 
 
+def symbol_table() -> np.ndarray:
+    return np.array([ord(as_symbol(chr(unit))) for unit in range(1 << 16)], np.uint16)
+
+
+def packed(grams: Iterable[str]) -> np.ndarray:
+    return np.frombuffer("".join(grams).encode("utf-16-be"), ">u8").astype(np.uint64)
+
+
+def unpacked(grams: np.ndarray) -> list[str]:
+    text = grams.astype(">u8").tobytes().decode("utf-16-be")
+    return [text[start : start + ORDER] for start in range(0, len(text), ORDER)]
+
+
 def advance(context: str, symbol: str) -> str:
     """The characters that the model remembers after ``symbol``. Every word starts afresh."""
     return BOUNDARY * (ORDER - 1) if symbol == BOUNDARY else context[1:] + symbol
 
 
-def _word_grams(units: np.ndarray, is_letter: np.ndarray) -> np.ndarray:
+def word_grams(units: np.ndarray, is_letter: np.ndarray) -> np.ndarray:
     """One run for each letter and each end of a word, with boundaries in place of whatever precedes the word."""
     grams, within_word = units.astype(np.uint64), np.ones(len(units), bool)
     for back in range(1, ORDER):
@@ -105,6 +118,13 @@ class CharacterModel:
         )
         return model
 
+    def seen_grams(self) -> list[str]:
+        return [run for run in self._counts if len(run) == ORDER]
+
+    def lowest_count(self, grams: Iterable[str]) -> int:
+        """No word with all of these grams is more frequent than this."""
+        return min(self._counts[gram] for gram in grams)
+
     def surprisal(self, gram: str) -> float:
         """Minus the natural logarithm of the chance that the last character follows the others."""
         chance = _UNSEEN_CHARACTER

@@ -2,21 +2,22 @@
 
 Each character that was written has a few readings, each with a cost: "1" may be "i" or "l", a repeated letter may be
 nothing, and so may a separator. The readings of a stretch of text form a lattice, and the Viterbi algorithm finds the
-path through it that is cheapest under those costs and a character language model together. Ordinary words have only
-one reading, so lattices are built only for the stretches that show a sign of disguise.
+path through it that is cheapest under those costs and a character language model together. The stretches that show a
+sign of disguise are decoded first. Then every remaining doubled letter and blank is weighed (see ``insertions``).
 """
 
 from __future__ import annotations
 
 import string
 import unicodedata
-from collections.abc import Iterator, Mapping
-from functools import lru_cache
+from collections.abc import Iterator, Mapping, Sequence
+from functools import cached_property, lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
 
 from starmatch.llm.character_model import BOUNDARY, CharacterModel, advance, as_symbol
+from starmatch.llm.insertions import FURTHER_REPEAT_COST, REPEAT_COST, SPLIT_COST, GramCosts, Reading, drop_insertions
 
 # The letters that each digit or sign can stand for.
 LOOK_ALIKES = {
@@ -25,10 +26,7 @@ LOOK_ALIKES = {
 }
 # What the channel's doings cost, as natural logarithms like the language model's surprisal.
 _LOOK_ALIKE_COST = 1.5
-_REPEAT_COST = 1.0
-_FURTHER_REPEAT_COST = 0.1
 _SPACING_COST = 0.3
-_SPLIT_COST = 3.0
 # Clean text seldom has a digit or sign against a letter, or two lone letters in a row.
 _ODDITY_COST = 4.0
 
@@ -85,6 +83,17 @@ class Deobfuscator:
         self._decode_short = lru_cache(_REMEMBERED_STRETCHES)(self.decode)
 
     def restore(self, texts: pa.Array) -> list[str]:
+        """The folded texts without their disguises."""
+        return [reading.text for reading in self.decode_insertions(self.decode_stretches(texts))]
+
+    def decode_insertions(self, texts: Sequence[str]) -> list[Reading]:
+        return drop_insertions(texts, self._gram_costs)
+
+    @cached_property
+    def _gram_costs(self) -> GramCosts:
+        return GramCosts(self._model)
+
+    def decode_stretches(self, texts: pa.Array) -> list[str]:
         """The folded texts, with the likeliest reading in place of each suspicious stretch."""
         restored = []
         for parts in _cut_at_stretches(texts):
@@ -132,9 +141,9 @@ def lattice(stretch: str) -> Iterator[list[tuple[str, float]]]:
         elif character in _SEPARATORS and is_inner and between_lone:
             readings = [(character, _ODDITY_COST), ("", _SPACING_COST)]
         elif character in _SEPARATORS and is_inner:
-            readings = [(character, 0.0), ("", _SPLIT_COST)]
+            readings = [(character, 0.0), ("", SPLIT_COST)]
         else:
             readings = [(character, _ODDITY_COST * (before == character == after))]
         if character == before and is_glyph[place]:
-            readings.append(("", _FURTHER_REPEAT_COST if character == padded[place - 2] else _REPEAT_COST))
+            readings.append(("", FURTHER_REPEAT_COST if character == padded[place - 2] else REPEAT_COST))
         yield readings

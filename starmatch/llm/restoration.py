@@ -7,7 +7,6 @@ into blocks, and each block is joined with just the counts that its lattices can
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,6 +16,7 @@ from pyspark.sql.types import DataType
 
 from starmatch.llm.character_model import CharacterModel, GramCounts, runs_behind
 from starmatch.llm.deobfuscation import Deobfuscator, stretch_grams
+from starmatch.llm.insertions import Reading, insertion_grams
 from starmatch.llm.rows import SLICE_BYTES, add_fields, attach, slice_udf, whole_text
 from starmatch.plans.staging import stage, stage_result
 
@@ -25,23 +25,29 @@ _NARROW_ROW_BYTES = 32
 
 
 def read_restored(
-    docs: DataFrame, grams: GramCounts, read: Callable[[list[str]], list[tuple]], fields: str, column: str = "text"
+    docs: DataFrame, grams: GramCounts, read: Callable[[list[Reading]], list[tuple]], fields: str, column: str = "text"
 ) -> DataFrame:
     """Add the ``fields`` that ``read`` makes of each restored text, in place of any columns of the same name."""
 
+    def reader() -> Callable[[pa.Array], list[tuple]]:
+        deobfuscator = Deobfuscator(grams)
+        return lambda texts: read(deobfuscator.decode_insertions(deobfuscator.decode_stretches(texts)))
+
     def finish(deobfuscator: Deobfuscator, texts: pa.Array) -> list[tuple]:
-        return read(deobfuscator.restore(texts))
+        return read(deobfuscator.decode_insertions(texts.to_pylist()))
 
     text = whole_text(column)
     if isinstance(grams, dict):
-        return add_fields(docs, slice_udf(lambda: partial(finish, Deobfuscator(grams)), fields)(text))
-    key = F.unhex(F.sha2(text, 256))
+        return add_fields(docs, slice_udf(reader, fields)(text))
+    key, fields_type = F.unhex(F.sha2(text, 256)), f"STRUCT<{fields}>"
 
     def read_distinct() -> DataFrame:
         count = 1 + docs.agg(F.zeroifnull(F.sum(F.octet_length(text)))).first()[0] // SLICE_BYTES
         texts = docs.select(key.alias("key"), text.alias("value")).distinct()
         blocks = stage(texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(count))))
-        return _decode_blocks(blocks, grams, stretch_grams, finish, f"STRUCT<{fields}>").select("key", "value.*")
+        blocks = stage(_decode_blocks(blocks, grams, stretch_grams, Deobfuscator.decode_stretches, "STRING"))
+        results = _decode_blocks(blocks, grams, lambda texts: insertion_grams(texts.to_pylist()), finish, fields_type)
+        return results.select("key", "value.*")
 
     facts = stage_result(docs.sparkSession, read_distinct)
     return attach(docs, key, facts, F.octet_length(F.to_json(F.struct("*"))) / _NARROW_ROW_BYTES)

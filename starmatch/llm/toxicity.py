@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from starmatch.llm.character_model import GramCounts, count_grams
 from starmatch.llm.deobfuscation import undisguised_parts
+from starmatch.llm.insertions import Reading
 from starmatch.llm.labels import sampled_labels
 from starmatch.llm.restoration import read_restored
 from starmatch.llm.rows import whole_text
@@ -82,10 +83,10 @@ class ToxicityModel:
 
     def restore(self, docs: DataFrame, column: str = "text") -> DataFrame:
         """Add ``restored``, the text in lower case and without disguises. Null becomes empty."""
-        return read_restored(docs, self.grams, lambda texts: list(zip(texts)), "restored STRING", column)
+        return read_restored(docs, self.grams, lambda texts: [(text,) for text, _ in texts], "restored STRING", column)
 
 
-def _scores(hazards: dict[bytes, float], base_hazard: float, texts: Sequence[str]) -> list[tuple[float, list[str]]]:
+def _scores(hazards: dict[bytes, float], base_hazard: float, texts: Sequence[Reading]) -> list[tuple[float, list[str]]]:
     def judge(terms: list[bytes]) -> tuple[float, list[str]]:
         found = sorted(filter(hazards.__contains__, terms), key=lambda term: (-hazards[term], term))
         hazard = base_hazard + sum(hazards[term] for term in found)
@@ -94,8 +95,12 @@ def _scores(hazards: dict[bytes, float], base_hazard: float, texts: Sequence[str
     return [judge(terms) for terms in terms_of(texts)]
 
 
-def terms_of(texts: Sequence[str]) -> list[list[bytes]]:
-    """Each text's distinct words, and the stems of each of these with a hyphen."""
+def terms_of(readings: Sequence[Reading]) -> list[list[bytes]]:
+    """Each text's distinct words, and the stems of each of these with a hyphen.
+
+    A real word can look like a commoner one with an insertion, as "butt" does, so both variants count.
+    """
+    texts = [" ".join(reading) for reading in readings]
     without_signs = pc.replace_substring_regex(pa.array(texts, pa.string()), r"[^\x00-\x7F\pL\pM\pN]", " ")
     return [
         [*words, *[word[:size] + b"-" for size in _STEM_BYTES for word in words if len(word) >= size]]

@@ -13,8 +13,9 @@ import pytest
 from starmatch.llm import queries
 from starmatch.llm.character_model import CharacterModel, count_grams
 from starmatch.llm.deobfuscation import Deobfuscator, lattice
+from starmatch.llm.insertions import FURTHER_REPEAT_COST, REPEAT_COST, SPLIT_COST
 from starmatch.llm.toxicity import ToxicityModel, ToxicityParams
-from tests.llm.made_up_texts import INSULTS, document_rows, documents_of, in_order, prose, table_of, write_corpus
+from tests.llm.made_up_texts import INSULTS, WORDS, document_rows, documents_of, in_order, prose, table_of, write_corpus
 
 DISGUISES = {
     "1d10t": "idiot",
@@ -28,6 +29,14 @@ DISGUISES = {
     "stuuuuupid": "stupid",
     "iiddiioott": "idiot",
     "l0000ser": "loser",
+    "stuupid": "stupid",
+    "stuuppid": "stupid",
+    "sttupiidd": "stupid",
+    "id iot": "idiot",
+    "st up id": "stupid",
+    "s t upid": "stupid",
+    "mo  rron": "moron",
+    "p@th etic": "pathetic",
     "ｍｏ​ron": "moron",
 }
 
@@ -76,7 +85,7 @@ def test_a_model_too_large_to_broadcast_gives_the_same_results(spark, corpus, mo
     # The noise is made up for the test, and the long texts fill several blocks.
     noise = ["".join(rng.choices("aeilnostu 01*.-é語🍜", k=200)) for _ in range(50)]
     long = [f"{prose(rng, 20_000)} {disguise}" for disguise in list(DISGUISES)[:12]]
-    docs = documents_of(spark, [*DISGUISES, *DISGUISES, *noise, *long, None, ""])
+    docs = documents_of(spark, [*DISGUISES, *DISGUISES, *noise, *long, "st up id " * 30, None, ""])
     assert in_order(joined.restore(docs)) == in_order(model.restore(docs))
     assert in_order(joined.score(docs)) == in_order(model.score(docs))
     assert joined.score(documents_of(spark, [])).collect() == []
@@ -107,6 +116,57 @@ def test_disguises_are_undone_and_ordinary_text_is_left_alone(spark, model, corp
     assert restored == [f"you {word}, really" for word in DISGUISES.values()] + [text.lower() for text in ordinary]
 
 
+@pytest.mark.parametrize("longest_in_step", [0, 1_000])
+def test_insertions_are_dropped_as_on_the_cheapest_of_all_paths(model, monkeypatch, longest_in_step):
+    monkeypatch.setattr("starmatch.llm.insertions._LONGEST_IN_STEP", longest_in_step)
+    characters, rng = CharacterModel(model.grams), random.Random(6)
+
+    def readings(text, place):
+        if text[place] == " ":
+            return [(" ", 0.0), ("", SPLIT_COST)]
+        run = len(text[: place + 1]) - len(text[: place + 1].rstrip(text[place]))
+        return [(text[place], 0.0), ("", REPEAT_COST if run == 2 else FURTHER_REPEAT_COST)][:run]
+
+    def cost(text, path):
+        written = [gram for gram, (reading, _) in zip(grams_of(text), [*path, (" ", 0.0)]) if reading]
+        grams = grams_of("".join(reading for reading, _ in path))
+        if any(gram != before and gram not in model.grams for gram, before in zip(grams, written)):
+            return math.inf
+        return sum(cost for _, cost in path) + sum(map(characters.surprisal, grams))
+
+    def cheapest(text):
+        paths = product(*(readings(text, place) for place in range(len(text))))
+        return "".join(reading for reading, _ in min(paths, key=lambda path: cost(text, path)))
+
+    # Words with random insertions, made up for the test.
+    plain = [f"{rng.choice(INSULTS)} {rng.choice(WORDS)}" for _ in range(200)]
+    texts = [" ".join("".join(c + rng.choice([c, " ", *[""] * 6]) for c in text).split()) for text in plain]
+    for text, reading in zip(texts, Deobfuscator(model.grams).decode_insertions(texts), strict=True):
+        assert set(" ".join(reading).split()) == {*text.split(), *cheapest(text).split()}
+
+
+def test_a_doubtful_insertion_is_scored_but_not_rewritten():
+    deobfuscator = Deobfuscator(Counter(grams_of("to " * 300 + "too " * 10)))
+    assert deobfuscator.decode_insertions(["too", "tto"]) == [("too", "too to"), ("to", "tto to")]
+
+
+def test_a_doubled_letter_that_a_word_always_has_stays():
+    deobfuscator = Deobfuscator(Counter(grams_of("les " * 10_000 + "worthless " * 10)))
+    assert deobfuscator.restore(pa.array(["worthless", "woorthless"])) == ["worthless", "worthless"]
+
+
+def test_a_word_that_looks_like_a_commoner_one_with_an_insertion_still_counts(spark):
+    fitted = ToxicityModel(dict(Counter(grams_of("but " * 1_000 + "butt"))), {b"butt": 1.0}, 0.0)
+    assert fitted.score(documents_of(spark, ["Butt"])).first().toxic_terms == ["butt"]
+
+
+def test_words_are_not_joined_across_signs_lines_or_texts(model):
+    texts = ["id", "iot", "", "id, iot", "id\niot", "🍜 id 🍜 iot "]
+    assert Deobfuscator(model.grams).restore(pa.array(texts)) == texts
+    assert Deobfuscator({}).restore(pa.array(["", "?"])) == ["", "?"]
+    assert Deobfuscator({}).restore(pa.array(["all too new"])) == ["all too new"]
+
+
 def test_an_endless_stretch_is_decoded(model):
     assert Deobfuscator(model.grams).restore(pa.array(["l" + "o" * 20_000 + "ser"])) == ["loser"]
 
