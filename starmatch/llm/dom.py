@@ -6,11 +6,15 @@ Sibling paragraphs, list items and records of one class share a node, so article
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
-from functools import cache
+from collections import defaultdict, deque
+from collections.abc import Hashable, Iterator, Sequence
 from html.parser import HTMLParser
+from itertools import islice
+from math import isqrt
 from typing import NamedTuple
 
+import numpy as np
+
 # Elements by their part in a page. Any other element is inline, and does not interrupt a block.
 _CONTAINERS = set("article aside center dialog div fieldset footer form header main menu nav td".split())
 _HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"}
@@ -44,8 +48,8 @@ _ASIDE_WORDS = re.compile(
 _HEADER_NAME = re.compile(r"(?<![\w-])(site.?|page.?|top.?)?header(?![\w-])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
-# Elements below this depth, or after so many siblings, share the node of another. Their text is not lost.
-_MAX_DEPTH, _MAX_CHILDREN = 64, 48
+# Below this depth, or after so many siblings, elements that only repeat their neighbor share its node.
+_DEEP, _WIDE = 64, 48
 
 
 class Node(NamedTuple):
@@ -82,7 +86,38 @@ def parse_page(html: str) -> tuple[list[Node], list[Block]]:
     if not re.match("<[a-zA-Z/!?]", parser.rawdata):
         parser.close()
     parser.end_block()
-    return parser.nodes, parser.blocks
+    return _without_repeats(parser.nodes, parser.blocks)
+
+
+def _without_repeats(layout: list[Node], blocks: list[Block]) -> tuple[list[Node], list[Block]]:
+    """Collapse runs of siblings that are equal in markup and text, and chains of equal wrappers around one child."""
+    if len(layout) <= min(_DEEP, _WIDE):
+        return layout, blocks
+    children, texts = children_of(layout), [[] for _ in layout]
+    for block in blocks:
+        texts[block.node].append(block[1:])
+    contents = _subtree_numbers([(node.label, *own) for node, own in zip(layout, texts)], children, {})
+    twins = {b: a for row in children for a, b in zip(row[_WIDE - 1 :], row[_WIDE:]) if contents[a] == contents[b]}
+    nodes, numbers, depths = layout[:1], [0], [0]
+    for number, (parent, label) in enumerate(layout[1:], 1):
+        depths.append(depths[parent] + 1)
+        if number in twins:
+            numbers.append(numbers[twins[number]])
+            twins.update(zip(children[number], children[twins[number]]))
+        elif depths[-1] > _DEEP and label == layout[parent].label and len(children[parent]) == 1 and not texts[parent]:
+            numbers.append(numbers[parent])
+        else:
+            numbers.append(len(nodes))
+            nodes.append(Node(numbers[parent], label))
+    return nodes, [block._replace(node=numbers[block.node]) for block in blocks]
+
+
+def _subtree_numbers(values: Sequence[Hashable], children: list[list[int]], known: dict[tuple, int]) -> list[int]:
+    """Equal subtrees get the same number, under which ``known`` has their root's value and their children's numbers."""
+    numbers = [0] * len(values)
+    for node in reversed(range(len(values))):
+        numbers[node] = known.setdefault((values[node], tuple(numbers[child] for child in children[node])), len(known))
+    return numbers
 
 
 def children_of(layout: Sequence[Node]) -> list[list[int]]:
@@ -97,43 +132,92 @@ def match_trees(ours: Sequence[Node], theirs: Sequence[Node]) -> dict[int, int]:
 
     See Yang, Identifying Syntactic Differences Between Two Programs, 1991.
     """
-    our_children, their_children = children_of(ours), children_of(theirs)
-
-    def size(a: int, b: int) -> int:
-        return 1 + table(a, b)[0][0] if ours[a].label == theirs[b].label else 0
-
-    @cache
-    def table(a: int, b: int) -> list[list[int]]:
-        """The most pairs among a's children from the i-th on and b's from the j-th on."""
-        left, right = our_children[a], their_children[b]
-        best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-        for i in reversed(range(len(left))):
-            for j in reversed(range(len(right))):
-                best[i][j] = max(best[i + 1][j], best[i][j + 1], best[i + 1][j + 1] + size(left[i], right[j]))
-        return best
-
-    def pairs(a: int, b: int) -> Iterator[tuple[int, int]]:
-        yield a, b
-        left, right, best, i, j = our_children[a], their_children[b], table(a, b), 0, 0
-        while best[i][j]:
-            gain = size(left[i], right[j])
-            if gain and best[i][j] == best[i + 1][j + 1] + gain:
-                yield from pairs(left[i], right[j])
-                i, j = i + 1, j + 1
-            elif best[i][j] == best[i + 1][j]:
-                i += 1
+    our_children, their_children, known = children_of(ours), children_of(theirs), {}
+    our_shapes = _subtree_numbers([node.label for node in ours], our_children, known)
+    their_shapes = _subtree_numbers([node.label for node in theirs], their_children, known)
+    matcher, pairs, waiting = _ShapeMatcher(list(known)), {}, [(0, 0)]
+    while waiting:
+        a, b = waiting.pop()
+        pairs[a] = b
+        places = matcher.pairs(our_shapes[a], their_shapes[b])
+        waiting += [(our_children[a][i], their_children[b][j]) for i, j in places]
+    return pairs
+
+
+class _ShapeMatcher:
+    """Compares each two shapes of subtrees once, however often they occur, and equal ones not at all."""
+
+    def __init__(self, shapes: list[tuple[str, tuple[int, ...]]]):
+        self._labels, self._children = zip(*shapes)
+        self._sizes: dict[tuple[int, int], int] = {}
+        for shape, children in enumerate(self._children):
+            self._sizes[shape, shape] = 1 + sum(self._sizes[child, child] for child in children)
+
+    def pairs(self, a: int, b: int) -> Iterator[tuple[int, int]]:
+        """The places of the paired children. Only some rows of the table are kept, and the others computed again."""
+        left, right, equal = self._children[a], self._children[b], 0
+        while equal < min(len(left), len(right)) and left[equal] == right[equal]:
+            yield equal, equal
+            equal += 1
+        left, right = left[equal:], right[equal:]
+        self._measure(self._unmeasured(left, right))
+        step, j = isqrt(len(left)) + 1, 0
+        kept = list(islice(self._rows(left, right), 0, None, step))
+        for number in reversed(range(len(kept))):
+            end = len(left) - number * step
+            start = max(end - step, 0)
+            rows = list(self._rows(left[start:end], right, kept[number]))[::-1]
+            for i, best, below in zip(range(start, end), rows, rows[1:]):
+                while best[j]:
+                    gain = self._sizes.get((left[i], right[j]), 0)
+                    if gain and best[j] == below[j + 1] + gain:
+                        yield equal + i, equal + j
+                        j += 1
+                        break
+                    if best[j] == below[j]:
+                        break
+                    j += 1
+
+    def _unmeasured(self, left: Sequence[int], right: Sequence[int]) -> list[tuple[int, int]]:
+        places = self._places(right)
+        return [(a, b) for a in set(left) for b in places[self._labels[a]] if (a, b) not in self._sizes]
+
+    def _measure(self, waiting: list[tuple[int, int]]) -> None:
+        while waiting:
+            left, right = (self._children[shape] for shape in waiting[-1])
+            if below := self._unmeasured(left, right):
+                waiting += below
             else:
-                j += 1
-
-    return dict(pairs(0, 0))
+                self._sizes[waiting.pop()] = 1 + int(deque(self._rows(left, right), 1)[0][0])
+
+    def _rows(self, left: Sequence[int], right: Sequence[int], row: np.ndarray | None = None) -> Iterator[np.ndarray]:
+        """The most pairs among ``left`` from the i-th on and ``right`` from the j-th on, from the last ``row`` up."""
+        places = self._places(right)
+        yield (row := np.zeros(len(right) + 1, np.int32) if row is None else row)
+        for a in reversed(left):
+            best = row.copy()
+            for b, columns in places[self._labels[a]].items():
+                best[columns] = np.maximum(row[columns], row[columns + 1] + self._sizes[a, b])
+            yield (row := np.maximum.accumulate(best[::-1])[::-1])
+
+    def _places(self, shapes: Sequence[int]) -> dict[str, dict[int, np.ndarray]]:
+        by_shape, by_label = defaultdict(list), defaultdict(dict)
+        for place, shape in enumerate(shapes):
+            by_shape[shape].append(place)
+        for shape, places in by_shape.items():
+            by_label[self._labels[shape]][shape] = np.array(places)
+        return by_label
 
 
 class _PageParser(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.nodes, self.blocks = [Node(-1, "body")], []
-        self._children: list[list[int]] = [[]]
+        self._shared: dict[Node, int] = {}
         self._open = [_Open("", 0)]
+        # The depths of the open elements by tag, and of those that a start tag may end or that shield others from it.
+        self._depths: dict[str, list[int]] = defaultdict(list)
+        self._stops: list[int] = []
         self._pieces, self._link_chars = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -149,18 +233,17 @@ class _PageParser(HTMLParser):
         is_aside = _is_aside(tag, attributes, parent)
         node = self._node(parent.node, tag, attributes) if is_block and not is_aside else parent.node
         in_link = "href" in attributes or parent.in_link
+        self._depths[tag].append(len(self._open))
+        if is_block or tag in _UNSEEN or tag in _ENDS:
+            self._stops.append(len(self._open))
         self._open.append(_Open(tag, node, is_aside, in_link, tag == "article" or parent.in_article))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS or tag == "br":
             self.end_block()
         is_inline = tag not in _BLOCKS and tag not in _UNSEEN
-        for depth in self._innermost():
-            if self._open[depth].tag == tag:
-                self._close(depth)
-                return
-            if is_inline and self._open[depth].node != self._open[depth - 1].node:
-                return
+        if (depths := self._depths[tag]) and not (is_inline and self._open[depths[-1]].node != self._open[-1].node):
+            self._close(depths[-1])
 
     def handle_data(self, data: str) -> None:
         if not self._open[-1].is_aside:
@@ -176,16 +259,17 @@ class _PageParser(HTMLParser):
             self.blocks.append(Block(self._open[-1].node, text, self._link_chars))
         self._pieces, self._link_chars = [], 0
 
-    def _innermost(self) -> range:
-        return range(len(self._open) - 1, max(len(self._open) - 8 * _MAX_DEPTH, 0), -1)
-
     def _close(self, depth: int) -> None:
         if self._open[depth - 1].node != self._open[-1].node:
             self.end_block()
-        del self._open[depth:]
+        while len(self._open) > depth:
+            self._depths[self._open.pop().tag].pop()
+        while self._stops and self._stops[-1] >= depth:
+            self._stops.pop()
 
     def _end_implied(self, tags: set[str] | tuple) -> None:
-        for depth in self._innermost() if tags else ():
+        for number in reversed(range(len(self._stops))) if tags else ():
+            depth = self._stops[number]
             tag = self._open[depth].tag
             if tag in tags:
                 self._close(depth)
@@ -193,20 +277,13 @@ class _PageParser(HTMLParser):
                 return
 
     def _node(self, parent: int, tag: str, attributes: dict[str, str]) -> int:
-        if len(self._open) > _MAX_DEPTH:
-            return parent
         name = re.sub(r"\d+", "", next(iter(_names(attributes).split()), ""))
-        label, siblings = f"{tag}.{name}" if name else tag, self._children[parent]
+        node, number = Node(parent, f"{tag}.{name}" if name else tag), len(self.nodes)
         if name or tag in PROSE or tag == "article":
-            for sibling in siblings:
-                if self.nodes[sibling].label == label:
-                    return sibling
-        if len(siblings) >= _MAX_CHILDREN:
-            return siblings[-1]
-        siblings.append(len(self.nodes))
-        self.nodes.append(Node(parent, label))
-        self._children.append([])
-        return siblings[-1]
+            number = self._shared.setdefault(node, number)
+        if number == len(self.nodes):
+            self.nodes.append(node)
+        return number
 
 
 def _is_aside(tag: str, attributes: dict[str, str], parent: _Open) -> bool:

@@ -13,6 +13,7 @@ markup declares to be such a part is left out from the start.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -129,9 +130,11 @@ def slots_of(layout: Sequence[Node], leading: Sequence[Node]) -> list[int]:
     """
     slots = match_trees(layout, leading)
     for parent, children in enumerate(children_of(layout)):
-        labels = [layout[child].label for child in children]
-        for place, child in enumerate(children):
-            path = f"{slots[parent]} {labels[place]} {labels[:place].count(labels[place])}"
+        earlier = Counter()
+        for child in children:
+            label = layout[child].label
+            path = f"{slots[parent]} {label} {earlier[label]}"
+            earlier[label] += 1
             slots.setdefault(child, -1 - xxh3_64_intdigest(path.encode()) // 2)
     return [slots[node] for node in range(len(layout))]
 
