@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmatch.llm.license_texts import LONG_TEXTS
 from starmatch.plans.staging import literal_table
 
 # The published wording of the licenses and of their standard notices, without the copyright line.
@@ -69,6 +70,15 @@ _UNLICENSE = """
 This is free and unencumbered software released into the public domain.
 Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or
 as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+In jurisdictions that recognize copyright laws, the author or authors of this software dedicate any and all copyright
+interest in the software to the public domain. We make this dedication for the benefit of the public at large and to the
+detriment of our heirs and successors. We intend this dedication to be an overt act of relinquishment in perpetuity of
+all present and future rights to this software under copyright law.
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT NOT LIMITED TO THE
+WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS BE
+LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT
+OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR OTHER DEALINGS IN THE SOFTWARE.
+For more information, please refer to https://unlicense.org/
 """
 
 # The GNU licenses: identifier, name and version.
@@ -123,7 +133,7 @@ _STATEMENTS = ("{}", "Licensed under {}", "Released under {}", "This work is lic
 
 
 def built_in_templates(spark: SparkSession) -> DataFrame:
-    """``license_id`` and ``text`` of the full texts, the one-line statements and the SPDX tags."""
+    """``license_id`` and ``text`` of the full texts, the notices, the one-line statements and the SPDX tags."""
     statements = [(spdx, statement.format(name)) for spdx, name in NAMES for statement in _STATEMENTS]
     tags = [(spdx, f"SPDX-License-Identifier: {spdx}") for spdx in dict(NAMES)]
-    return literal_table(spark, [*TEXTS, *statements, *tags], "license_id STRING, text STRING")
+    return literal_table(spark, [*LONG_TEXTS, *TEXTS, *statements, *tags], "license_id STRING, text STRING")

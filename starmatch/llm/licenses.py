@@ -150,21 +150,28 @@ def winnow(hashes: np.ndarray, window: int) -> list[int]:
 
 def align(template: Sequence[bytes], words: Sequence[bytes], low: int, high: int) -> Alignment:
     """The best local alignment (Smith-Waterman) among those that put template word i at i + ``low`` to i + ``high``."""
-    best, above, nothing = Alignment(), {}, (0, 0, 0)
-    for row, expected in enumerate(template):
-        cells = {}
-        for column in range(max(row + low, 0), min(row + high + 1, len(words))):
-            diagonal = above.get(column - 1, nothing)
-            score, matched, first = max(diagonal, above.get(column, nothing), cells.get(column - 1, nothing))
-            cell = (score - _EDIT, matched, first)
-            if words[column] == expected:
-                score, matched, first = diagonal
-                cell = max(cell, (score + _MATCH, matched + 1, first if matched else column))
-            if cell[0] > 0:
-                cells[column] = cell
-                if cell[0] > best.score:
-                    best = Alignment(*cell, end=column + 1)
-        above = cells
+    offset, numbers = max(low, 0), {word: number for number, word in enumerate(template)}
+    window = np.array([numbers.get(word, -1) for word in words[offset : max(len(template) + high, 0)]], int)
+    # A cell is one integer that orders as its score, matched words and first column do, and 0 if it has no score.
+    per_word = len(window) + 1
+    per_point = per_word * (len(template) + 1)
+    fits = per_point * (_MATCH * (len(template) + 1) + _EDIT * per_word) < 2**63
+    columns = np.arange(per_word, dtype=np.int64 if fits else object)
+    best, cells, edits = Alignment(), np.zeros_like(columns), columns * (_EDIT * per_point)
+    for row in range(max(offset - high, 0), min(len(template), len(window) + offset - low)):
+        start, end = max(row + low - offset, 0), min(row + high + 1 - offset, len(window))
+        if start >= end:
+            continue
+        diagonal, above = cells[start:end], cells[start + 1 : end + 1]
+        extended = np.where(diagonal > 0, diagonal, columns[start:end]) + (_MATCH * per_point + per_word)
+        edited = np.maximum(diagonal, above) - _EDIT * per_point
+        reached = np.maximum(edited, extended * (window[start:end] == numbers[template[row]]))
+        reached = np.maximum.accumulate(reached + edits[start:end]) - edits[start:end]
+        cells[start + 1 : end + 1] = reached * (reached >= per_point)
+        if (score := int(reached.max()) // per_point) > best.score:
+            column = int((reached >= score * per_point).argmax())
+            matched, first = divmod(int(reached[column]) % per_point, per_word)
+            best = Alignment(score, matched, offset + first, offset + start + column + 1)
     return best
 
 

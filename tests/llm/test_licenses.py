@@ -8,6 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from starmatch.llm.license_templates import NAMES, TEXTS
+from starmatch.llm.license_texts import LONG_TEXTS
 from starmatch.llm.licenses import LicenseParams, align, scan_licenses, winnow
 from starmatch.plans.staging import literal_table
 from tests.llm.made_up_texts import documents_of, edited, in_order, prose
@@ -42,6 +43,23 @@ def test_every_text_and_statement_is_told_from_its_relatives_and_located(spark):
     assert all(row.matches[0].coverage == 1 for row in rows)
 
 
+def test_long_licenses_are_matched_from_their_first_word_to_their_last(spark):
+    rng = random.Random(8)
+    planted = [(license_id, text.strip().rstrip(".>!")) for license_id, text in LONG_TEXTS]
+    texts = [f"{prose(rng, 30)}\n{text}.\n{prose(rng, 30)}" for _, text in planted]
+    rows = in_order(scan_licenses(documents_of(spark, texts)))
+    found = [[(match.license_id, row.text[match.start : match.end]) for match in row.matches] for row in rows]
+    assert found == [[expected] for expected in planted]
+    assert all(row.matches[0].coverage == 1 and row.matches[0].matched_words > 1_000 for row in rows)
+
+
+def test_the_unlicense_is_covered_only_by_its_whole_text(spark):
+    text = FULL_TEXT["Unlicense"]
+    whole, cut = in_order(scan_licenses(documents_of(spark, [text, text.partition("THE SOFTWARE IS")[0]])))
+    assert whole.matches[0].matched_words > 190
+    assert [match.coverage for match in cut.matches] == [pytest.approx(0.57, abs=0.03)]
+
+
 def test_coverage_follows_rewording_and_cuts(spark):
     rng = random.Random(7)
     mit = FULL_TEXT["MIT"].split()
