@@ -50,6 +50,11 @@ class Location:
         finally:
             stream.close()
 
+    def rename(self, target: Location) -> None:
+        """Give the file another name, which must be free."""
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise OSError(f"Cannot rename {self} to {target}")
+
     def read_text(self) -> str:
         stream = self._files.open(self._path)
         try:
