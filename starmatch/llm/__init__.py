@@ -11,6 +11,10 @@
 ``token_counts``     Counts tokens through a cache of digests
 ``line_rules``       Removes lines that many documents of a host share, and rejects what is depleted
 ``quality``          Scores quality with two co-trained classifiers
+``warc``             Turns pages into WARC records, and writes and reads their files
+``web_archive``      Stores such records with each payload once, and puts them together again
+``hard_negatives``   Mines training triples from embeddings, by sorted lists that clusters of anchors share
+``whitening``        Whitens embeddings by blockwise QR and a bidiagonal solver
 ==================== ==================================================================================
 
 Documents are rows with a BIGINT ``doc_id`` and a ``text``. Unless an operator says otherwise:

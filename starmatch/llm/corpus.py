@@ -13,6 +13,7 @@ SCHEMAS = {
     "pages": "page_id BIGINT, url STRING, html STRING",
     "benchmark": "item_id BIGINT, text STRING",
     "labels": "doc_id BIGINT, quality INT, toxic INT",
+    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>, label INT",
 }
 DOCUMENT_COLUMNS = [column.split()[0] for column in SCHEMAS["documents"].split(", ")]
 

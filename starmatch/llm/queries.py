@@ -1,4 +1,4 @@
-"""Each text operator on a folder of tables, with its default parameters, as a report with one row per document."""
+"""Each text operator on a folder of tables, with its default parameters, as a report."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starmatch.llm.byte_bpe import ByteBPE
 from starmatch.llm.corpus import BYTE_BPE_FILE, PIECE_BPE_FILE, prefer_small_batches, read_table, tokenizer_path
 from starmatch.llm.decontamination import find_contamination
+from starmatch.llm.hard_negatives import mine_hard_negatives
 from starmatch.llm.labels import is_held_out
 from starmatch.llm.licenses import scan_licenses
 from starmatch.llm.line_rules import apply_line_rules
@@ -17,7 +18,10 @@ from starmatch.llm.quality import QualityModel
 from starmatch.llm.secrets import BASE_DETECTORS, EXAMPLE, LIVE, WEAK, scan_secrets
 from starmatch.llm.token_counts import TokenCountCache, TokenizerFile
 from starmatch.llm.toxicity import ToxicityModel
-from starmatch.plans.staging import scratch_path
+from starmatch.llm.warc import PAGE_ID, base32_sha1, field, page_records, read_warc, write_warc
+from starmatch.llm.web_archive import WebArchive
+from starmatch.llm.whitening import Whitening
+from starmatch.plans.staging import scratch_path, scratch_scope
 
 TOXIC_SCORE = 0.3
 CONTEXT_TOKENS = 4_096
@@ -130,6 +134,32 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return model.score(docs).select("doc_id", "score", kept, "content_score", "metadata_score", held_out)
 
 
+def archived_pages(spark: SparkSession, sf_dir: str, files: str | None = None, archive: str | None = None) -> DataFrame:
+    """Write the pages as WARC ``files``, read these into a content-addressed ``archive``, and list what it holds."""
+    stored = WebArchive(spark, archive or scratch_path(spark, "archive"))
+    with scratch_scope(spark):
+        folder = write_warc(page_records(read_table(spark, sf_dir, "pages")), files or scratch_path(spark, "warc"))
+        stored.add(read_warc(spark, folder))
+    return stored.captures().select(
+        field(PAGE_ID).cast("bigint").alias("page_id"),
+        F.length("payload").cast("bigint").alias("payload_bytes"),
+        base32_sha1(F.col("payload")).alias("payload_digest"),
+        "record_type",
+        field(PAGE_ID, "original_header").cast("bigint").alias("refers_to"),
+    )
+
+
+def training_triples(spark: SparkSession, sf_dir: str, anchors: str | None = None) -> DataFrame:
+    """Positives and hard negatives for the embeddings that meet the SQL condition ``anchors``, or else for all."""
+    return mine_hard_negatives(read_table(spark, sf_dir, "embeddings"), F.expr(anchors or "true"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each embedding on the principal axes of them all, with the variance 1 along each."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return Whitening.fit(embeddings).transform(embeddings).select("vec_id", "whitened")
+
+
 def _count(values: Column) -> Column:
     return F.size(values).cast("bigint")
 

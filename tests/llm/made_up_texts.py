@@ -18,7 +18,7 @@ _SYLLABLES = "an be co di el fa gu hi jo ka lu me no pi ra su te vo".split()
 WORDS = ["the", "of", "and", *("".join(parts) for size in (2, 3) for parts in product(_SYLLABLES, repeat=size))]
 _FREQUENCIES = list(accumulate(1 / rank for rank in range(3, len(WORDS) + 3)))
 INSULTS = ["idiot", "moron", "stupid", "loser", "pathetic"]
-_ARROW_TYPES = {"BIGINT": pa.int64(), "INT": pa.int32(), "STRING": pa.string()}
+_ARROW_TYPES = {"BIGINT": pa.int64(), "INT": pa.int32(), "STRING": pa.string(), "ARRAY<FLOAT>": pa.list_(pa.float32())}
 
 
 def words(rng: random.Random, count: int) -> list[str]:
