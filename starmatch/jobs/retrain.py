@@ -52,9 +52,9 @@ def retrain(
     trained_pairs = profiles.training_rows(extended, profiles.fill_values()).select(*PAIR)
     cases = stage(held_out(requests).join(trained_pairs, PAIR, "left_anti"))
 
-    def try_out(name: str, model: RatingModel, rows: DataFrame) -> _Trial:
-        (mean,) = profiles.training_rows(rows, model.fills).agg(F.avg("label")).first()
-        errors = (F.when(F.lit(model.training_rows > 0), rmse(value)) for value in (F.lit(mean), F.col("prediction")))
+    def try_out(name: str, model: RatingModel) -> _Trial:
+        guesses = F.lit(model.mean_label), F.col("prediction")
+        errors = (F.when(F.lit(model.training_rows > 0), rmse(guess)) for guess in guesses)
         return _Trial(name, model.training_rows, *model.predict(cases, profiles).agg(F.count("*"), *errors).first())
 
     old, new = concurrently(
@@ -63,7 +63,7 @@ def retrain(
         lambda: RatingModel.train(extended, profiles, params),
     )
     new.save(spark, f"{path}/candidate")
-    trials = concurrently(spark, lambda: try_out("current", old, ratings), lambda: try_out("candidate", new, extended))
+    trials = concurrently(spark, lambda: try_out("current", old), lambda: try_out("candidate", new))
     errors = [trial.holdout_rmse for trial in trials]
     winner = trials[None not in errors and errors[1] < errors[0]]
     RatingModel.serve(spark, path, VersionedFolder(spark, f"{path}/{winner.model}").current())

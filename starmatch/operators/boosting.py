@@ -7,7 +7,6 @@ from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,15 +15,12 @@ from pyspark.sql import functions as F
 from starmatch.filesystem import Location
 from starmatch.functions.stars import DEFAULT_STARS, range_rule
 from starmatch.operators.features import FEATURES, Profiles
+from starmatch.operators.levels import feature_levels, on_levels
 from starmatch.operators.ratings import is_usable
 from starmatch.plans.settings import task_count
 from starmatch.plans.staging import concurrently
 from starmatch.sources.store import VersionedFolder
 
-# A feature is trained on at most this many levels, and trees split halfway between two of them.
-_LEVELS = 32
-# Levels are chosen among the feature's values rounded to this many binary digits, which bounds its histogram.
-_LEVEL_PRECISION = 8
 # MLlib looks for its split candidates in a sample of this many rows squared, the most that it allows. So it sees every
 # level, however the rows are partitioned.
 _MAX_BINS = 46_340
@@ -63,18 +59,22 @@ def training_set(ratings: DataFrame, profiles: Profiles, fill_strategy: str = "m
     content = F.expr(f"xxhash64(label, {', '.join(f'float({name})' for name in FEATURES)})")
     rows = merged.repartition(task_count(merged, rating_count), content).sortWithinPartitions(content).persist()
     try:
-        yield _summarized(rows, fills)
+        count, stars = rows.selectExpr("zeroifnull(sum(weight))", "sum(label * weight)").first()
+        levels = feature_levels(rows, FEATURES, count) if count else {}
+        yield TrainingSet(rows, fills, count, stars / count if count else DEFAULT_STARS, levels)
     finally:
         rows.unpersist()
 
 
 @dataclass(frozen=True)
 class RatingModel:
-    """Fitted trees, together with the fill values that they were trained with."""
+    """Fitted trees, together with the fill values, the number and the mean stars of the rows they were trained on."""
 
     trees: GBTRegressionModel
     fills: Mapping[str, float]
     training_rows: int
+    # None for a model that was stored without it.
+    mean_label: float | None = None
 
     @classmethod
     def train(
@@ -87,9 +87,7 @@ class RatingModel:
     @classmethod
     def fit(cls, training: TrainingSet, params: TreeParams = TreeParams()) -> RatingModel:
         """Without any training row, the model predicts the default rating."""
-        rows = training.rows.withColumns(
-            {name: F.expr(_nearest_level(name, levels)) for name, levels in training.levels.items()}
-        )
+        rows = on_levels(training.rows, training.levels)
         if not training.row_count:
             neutral = {"label": DEFAULT_STARS, **training.fills, "weight": 1}
             rows = rows.sparkSession.range(1).select(*(F.lit(value).alias(name) for name, value in neutral.items()))
@@ -104,7 +102,7 @@ class RatingModel:
             predictionCol="raw_prediction",
         )
         trees = regressor.fit(rows.select(feature_vector(), "label", "weight"))
-        return cls(trees, training.fills, training.row_count)
+        return cls(trees, training.fills, training.row_count, training.mean_label)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> RatingModel:
@@ -113,9 +111,9 @@ class RatingModel:
         if (folder / _SERVING).exists():
             folder = Location(spark, path) / (folder / _SERVING).read_text()
         inputs = json.loads((folder / "inputs.json").read_text())
-        if tuple(inputs["features"]) != FEATURES:
-            raise ValueError(f"The model at {path} was trained on other features: {inputs['features']}")
-        return cls(GBTRegressionModel.load(f"{folder}/trees"), inputs["fills"], inputs["training_rows"])
+        if tuple(features := inputs.pop("features")) != FEATURES:
+            raise ValueError(f"The model at {path} was trained on other features: {features}")
+        return cls(GBTRegressionModel.load(f"{folder}/trees"), **inputs)
 
     @classmethod
     def load_or_fit(
@@ -134,7 +132,12 @@ class RatingModel:
 
     def save(self, spark: SparkSession, path: str) -> str:
         """Store the trees, the order of their features and the fill values, replacing any model at ``path``."""
-        inputs = {"features": FEATURES, "fills": dict(self.fills), "training_rows": self.training_rows}
+        inputs = {
+            "features": FEATURES,
+            "fills": dict(self.fills),
+            "training_rows": self.training_rows,
+            "mean_label": self.mean_label,
+        }
 
         def write(folder: str, _: int) -> None:
             self.trees.save(f"{folder}/trees")
@@ -169,32 +172,3 @@ class RatingModel:
 
 def feature_vector() -> Column:
     return array_to_vector(F.array(*FEATURES)).alias("features")
-
-
-def _summarized(rows: DataFrame, fills: Mapping[str, float]) -> TrainingSet:
-    """Count all rows into a histogram per feature. Its levels are evenly spaced quantiles of that."""
-    value = F.col("value")
-    unit = F.pow(2, F.floor(F.log2(F.abs(value))) - _LEVEL_PRECISION)
-    cells = (
-        rows.select("label", "weight", F.posexplode(F.array(*FEATURES)).alias("feature", "value"))
-        .groupBy("feature", F.zeroifnull(F.rint(F.try_divide(value, unit)) * unit).alias("value"))
-        .agg(F.sum("weight").alias("weight"), F.expr("sum(label * weight) AS stars"))
-        .toArrow()
-        .sort_by("value")
-    )
-    features, values, weights, stars = (column.to_numpy() for column in cells.columns)
-    count, levels = int(weights[features == 0].sum()), {}
-    for number, name in enumerate(FEATURES if count else ()):
-        own, below = values[features == number], weights[features == number].cumsum()
-        quantiles = own[np.searchsorted(below, (np.arange(_LEVELS) + 0.5) / _LEVELS * count)]
-        levels[name] = np.unique(np.nan_to_num(quantiles if len(own) > _LEVELS else own)).tolist()
-    mean_label = float(stars[features == 0].sum() / count) if count else DEFAULT_STARS
-    return TrainingSet(rows, fills, count, mean_label, levels)
-
-
-def _nearest_level(name: str, levels: Sequence[float]) -> str:
-    """A binary search in SQL. Its bounds are where trees split, so a raw value goes down a tree as its level does."""
-    if len(levels) == 1:
-        return f"{levels[0]!r}D"
-    low, high = levels[: len(levels) // 2], levels[len(levels) // 2 :]
-    return f"IF({name} <= {low[-1] / 2 + high[0] / 2!r}D, {_nearest_level(name, low)}, {_nearest_level(name, high)})"

@@ -34,9 +34,14 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str],
 
 
 def preceding_totals(
-    rows: DataFrame, group: str, segment: Column, order: Sequence[str], totals: Mapping[str, Column]
+    rows: DataFrame,
+    group: str,
+    segment: Column,
+    order: Sequence[str],
+    totals: Mapping[str, Column],
+    whole: Mapping[str, Column] | None = None,
 ) -> DataFrame:
-    """Add, under each name in ``totals``, the sum of that value over the earlier rows of the group.
+    """Add the sum of each of ``totals`` over the earlier rows of the group, and of each of ``whole`` over all.
 
     ``segment`` cuts a group into stretches and must never fall along ``order``. Each stretch is summed up on its
     own, then raised by the totals of the stretches before it, so only those totals ever meet in one task.
@@ -44,10 +49,13 @@ def preceding_totals(
     rows = rows.withColumn("_segment", segment)
     earlier_rows = Window.partitionBy(group, "_segment").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     earlier_segments = Window.partitionBy(group).orderBy("_segment").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        rows.groupBy(group, "_segment")
-        .agg(*(F.sum(value).alias(name) for name, value in totals.items()))
-        .select(group, "_segment", *(F.sum(name).over(earlier_segments).alias(f"_before_{name}") for name in totals))
+    whole = whole or {}
+    sums = rows.groupBy(group, "_segment").agg(*(F.sum(value).alias(name) for name, value in (totals | whole).items()))
+    offsets = sums.select(
+        group,
+        "_segment",
+        *(F.sum(name).over(earlier_segments).alias(f"_before_{name}") for name in totals),
+        *(F.sum(name).over(Window.partitionBy(group)).alias(name) for name in whole),
     )
     return (
         rows.withColumns({name: F.sum(value).over(earlier_rows) for name, value in totals.items()})
@@ -57,6 +65,19 @@ def preceding_totals(
     )
 
 
+def totals_along(
+    rows: DataFrame,
+    group: Sequence[str],
+    order: Sequence[str],
+    totals: Mapping[str, Column],
+    whole: Mapping[str, Column] | None = None,
+) -> DataFrame:
+    """:func:`preceding_totals` along any ``order``. The stretches are the tasks of a distributed sort."""
+    ordered = stage(with_serial(rows, [*group, *order], "_serial")).withColumn("_group", F.struct(*group))
+    segment = F.shiftright("_serial", _SERIAL_ROW_BITS)
+    return preceding_totals(ordered, "_group", segment, ["_serial"], totals, whole).drop("_group", "_serial")
+
+
 def with_positions(rows: DataFrame, group: Sequence[str], number: str) -> DataFrame:
     """Add each row's ``position``, from 0, within its group in the order of the distinct integers ``number``."""
     segment = F.floor(F.col(number) / HOT_KEY_ROWS.of(rows))

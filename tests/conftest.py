@@ -19,6 +19,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         # A zone that is not UTC shows up any job that depends on the session's.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         # Thousands of tiny stages run best on small memory pages and without the JVM's optimizing compiler.
         "spark.buffer.pageSize": "2m",
         "spark.driver.memory": "4g",
