@@ -135,10 +135,10 @@ def sweep_neighbor_limit(
 ) -> DataFrame:
     """The item-based RMSE for each limit and order of neighbors, from one computation of the weights."""
     cases = held_out(requests)
-    encoded = stage(matrix.encode(cases))
-    orders = (item_cf.FIRST, item_cf.STRONGEST)
+    predictor = ItemCF.for_requests(matrix, cases)
+    batch, orders = predictor.batch(cases), (item_cf.FIRST, item_cf.STRONGEST)
     # One neighbor beyond the largest limit is enough to tell whether a limit cuts anything off.
-    rankings = ItemCF.for_requests(matrix, cases).kept_neighbors(encoded, max(limits) + 1, *orders)
+    rankings = predictor.kept_neighbors(batch, max(limits) + 1, *orders)
 
     def results(order: str, ranked: DataFrame) -> DataFrame:
         kept_weights = {limit: F.when(F.col("place") <= limit, F.col("weight")) for limit in limits}
@@ -156,7 +156,7 @@ def sweep_neighbor_limit(
             }
             for limit in limits
         )
-        return summary_rows(join_totals(encoded, estimates, CELL, "left"), summaries)
+        return summary_rows(join_totals(batch.encoded, estimates, CELL, "left"), summaries)
 
     return reduce(DataFrame.union, map(results, orders, rankings))
 

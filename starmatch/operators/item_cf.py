@@ -9,14 +9,18 @@ rows, overwritten ones included.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmatch.functions.similarity import strongest_first
 from starmatch.functions.stars import clamp, fallback
+from starmatch.operators.estimated_weights import estimated_sums
+from starmatch.operators.long_histories import LongHistories
 from starmatch.operators.matrix import CELL, RatingMatrix
-from starmatch.operators.pearson import CorrelationLookup, mark_items, rating_entries
+from starmatch.operators.pearson import ITEM_PAIR, CorrelationLookup, with_item_pair
 from starmatch.operators.ratings import BUSINESS, USER
 from starmatch.plans.joins import join_totals, tiled_join
 from starmatch.plans.ordering import top_k
@@ -26,8 +30,6 @@ from starmatch.plans.staging import stage
 MAX_NEIGHBORS = 60
 # Keep the neighbors that the user rated first, or those with the largest weights.
 FIRST, STRONGEST = "first", "strongest"
-# A very long history is first read this many times as far as the number of neighbors to keep.
-_LOOK_AHEAD = 3
 
 
 def neighbor_order(order: str) -> list[Column]:
@@ -48,24 +50,56 @@ def or_means(estimate: Column) -> Column:
     return F.coalesce(estimate, fallback(BUSINESS.mean_all, USER.mean_all))
 
 
+class Batch(NamedTuple):
+    """Some ``requests``, staged as ``encoded``, and their distinct pairs of a known user and a known business.
+
+    The pairs of hub users are staged as ``hub_pairs``, if there are any. ``neighbors`` lists those of all others, once
+    for each business in the user's history.
+    """
+
+    requests: DataFrame
+    encoded: DataFrame
+    neighbors: DataFrame
+    hub_pairs: DataFrame | None
+
+    @classmethod
+    def of(cls, matrix: RatingMatrix, requests: DataFrame) -> Batch:
+        encoded, hub_degree = stage(matrix.encode(requests)), HUB_DEGREE.of(requests)
+        known = encoded.dropna(subset=CELL)
+        pairs = known.select(*CELL, USER.degree, BUSINESS.degree, BUSINESS.mean_all.alias("business_mean")).distinct()
+        is_hub = F.col(USER.degree) > hub_degree
+        hubs_ask = matrix.max_degree(USER) > hub_degree and not known.where(is_hub).isEmpty()
+        neighbors = tiled_join(pairs.where(~is_hub), _histories(matrix.cells.where(~is_hub)), USER.no)
+        return cls(requests, encoded, neighbors, stage(pairs.where(is_hub)) if hubs_ask else None)
+
+
 @dataclass(frozen=True)
 class ItemCF:
     """An item-based predictor. Use :meth:`for_requests` for one batch and :meth:`for_serving` for many."""
 
     matrix: RatingMatrix
     correlations: CorrelationLookup
+    prepared: Batch | None = None
 
     @classmethod
-    def for_requests(cls, matrix: RatingMatrix, requests: DataFrame) -> ItemCF:
-        """A predictor that correlates only the businesses in ``requests``, and is good for no others."""
-        entries = _requested_entries(matrix, requests)
-        return cls(matrix, CorrelationLookup.of_businesses(matrix, entries, reuse=_has_long_histories(matrix)))
+    def for_requests(cls, matrix: RatingMatrix, requests: DataFrame, weight_error: float = 0.0) -> ItemCF:
+        """A predictor that correlates a requested business only with what its users rated, and serves no others.
+
+        With a ``weight_error``, a correlation over very many common raters is estimated to that relative precision.
+        """
+        batch = Batch.of(matrix, requests)
+        needed = _by_size(batch.neighbors).select("smaller", "larger", "smaller_degree")
+        estimates = estimated_sums(matrix, needed, weight_error) if weight_error else None
+        if estimates is not None:
+            needed = with_item_pair(needed, "smaller", "larger").join(estimates, ITEM_PAIR, "left_anti")
+        of_hubs = None if batch.hub_pairs is None else stage(batch.hub_pairs.select(BUSINESS.no).distinct())
+        correlations = CorrelationLookup.of_pairs(matrix, needed, of_hubs)
+        return cls(matrix, correlations if estimates is None else correlations.with_estimates(estimates), batch)
 
     @classmethod
     def for_serving(cls, matrix: RatingMatrix) -> ItemCF:
         """A predictor for any request, with the pairwise work done once and staged."""
-        entries = rating_entries(matrix, BUSINESS, center_on_all_rows=True)
-        return cls(matrix, CorrelationLookup.of_businesses(matrix, entries, reuse=True))
+        return cls(matrix, CorrelationLookup.of_businesses(matrix))
 
     def narrowed(self, requests: DataFrame) -> ItemCF:
         """The part of the predictor that a few staged requests need; see :meth:`RatingMatrix.narrowed`."""
@@ -75,74 +109,43 @@ class ItemCF:
 
     def predict(self, requests: DataFrame, max_neighbors: int = MAX_NEIGHBORS, order: str = FIRST) -> DataFrame:
         """Add ``prediction`` to rows with ``user_id`` and ``business_id``. A repeated pair is worked out once."""
-        encoded = stage(self.matrix.encode(requests))
-        (kept,) = self.kept_neighbors(encoded, max_neighbors, order)
+        batch = self.batch(requests)
+        (kept,) = self.kept_neighbors(batch, max_neighbors, order)
         estimates = kept.groupBy(*CELL).agg(weighted_stars(F.col("weight")).alias("estimate"))
-        predicted = join_totals(encoded, estimates, CELL, "left")
+        predicted = join_totals(batch.encoded, estimates, CELL, "left")
         return predicted.select(*requests.columns, or_means(F.col("estimate")).alias("prediction"))
 
     def explain(self, requests: DataFrame, max_neighbors: int = MAX_NEIGHBORS, order: str = FIRST) -> DataFrame:
         """One row per request and neighbor behind its prediction, with the weight and the ``basis`` of that."""
-        encoded = stage(self.matrix.encode(requests))
-        (kept,) = self.kept_neighbors(encoded, max_neighbors, order)
+        batch = self.batch(requests)
+        (kept,) = self.kept_neighbors(batch, max_neighbors, order)
         kept = self.matrix.decode(kept, BUSINESS, neighbor_id="neighbor_no")
         basis = F.when(F.col("common") == 0, "mean_ratio").when(F.isnull("correlation"), "flat").otherwise("pearson")
         kept = stage(kept.select(*CELL, "neighbor_id", "place", "stars", "weight", basis.alias("basis")))
-        return encoded.select(*requests.columns, *CELL).join(kept, CELL).drop(*CELL)
+        return batch.encoded.select(*requests.columns, *CELL).join(kept, CELL).drop(*CELL)
 
-    def kept_neighbors(self, encoded: DataFrame, max_neighbors: int, *orders: str) -> list[DataFrame]:
-        """For each order, the neighbors that count for each distinct pair among staged, encoded requests."""
-        pairs = _known_pairs(encoded)
+    def batch(self, requests: DataFrame) -> Batch:
+        is_prepared = self.prepared is not None and self.prepared.requests is requests
+        return self.prepared if is_prepared else Batch.of(self.matrix, requests)
+
+    def kept_neighbors(self, batch: Batch, max_neighbors: int, *orders: str) -> list[DataFrame]:
+        """For each order, the neighbors that count for each distinct pair of the batch."""
         rankings = [neighbor_order(order) for order in orders]
-        if _has_long_histories(self.matrix):
-            candidates = [self._early_neighbors(pairs, max_neighbors, order) for order in orders]
-        else:
-            positive = self._weigh(pairs, self._histories())
-            candidates = [stage(positive) if len(orders) > 1 else positive] * len(orders)
+        positive = self._weigh(batch.neighbors)
+        candidates = [stage(positive) if len(orders) > 1 else positive] * len(orders)
+        if batch.hub_pairs is not None:
+            users = stage(batch.hub_pairs.select(USER.no).distinct())
+            cells = self.matrix.cells.where(F.col(USER.degree) > HUB_DEGREE.of(users)).join(users, USER.no)
+            hubs = LongHistories(batch.hub_pairs, stage(_histories(cells)), self._weigh, max_neighbors)
+            searches = (hubs.first() if order == FIRST else hubs.strongest(self.correlations) for order in orders)
+            candidates = [reduce(DataFrame.unionByName, found, rows) for rows, found in zip(candidates, searches)]
         return [top_k(rows, CELL, ranking, max_neighbors) for rows, ranking in zip(candidates, rankings)]
 
-    def _early_neighbors(self, pairs: DataFrame, max_neighbors: int, order: str) -> DataFrame:
-        """Positive neighbors that include those to keep, from no more of a very long history than is needed.
-
-        Such a history is read in the order that breaks ties. A request is settled by the start of it once it has
-        enough neighbors that no later one could displace: any, if the first are kept, or those of the full weight
-        1, if the strongest are. Only the other requests go on to read the whole history.
-        """
-        tie_break, is_certain = ("first_rating_id", "true") if order == FIRST else ("neighbor_no", "weight = 1")
-        histories = self._histories()
-        is_long = F.col(USER.degree) > HUB_DEGREE.of(histories)
-        starts = top_k(histories.where(is_long), [USER.no], [tie_break], max_neighbors * _LOOK_AHEAD)
-        found = self._weigh(pairs, histories.where(~is_long).unionByName(stage(starts.drop("place"))))
-        found = stage(found)
-        settled = found.where(is_certain).groupBy(*CELL).count().where(F.col("count") >= max_neighbors)
-        unsettled = stage(pairs.where(is_long).join(settled, CELL, "left_anti"))
-        if unsettled.isEmpty():
-            return found
-        return found.join(unsettled, CELL, "left_anti").unionByName(self._weigh(unsettled, histories.where(is_long)))
-
-    def _histories(self) -> DataFrame:
-        return self.matrix.cells.select(
-            USER.no,
-            USER.degree,
-            F.col(BUSINESS.no).alias("neighbor_no"),
-            F.col(BUSINESS.degree).alias("neighbor_degree"),
-            BUSINESS.mean_all.alias("neighbor_mean"),
-            "stars",
-            "first_rating_id",
-        )
-
-    def _weigh(self, pairs: DataFrame, histories: DataFrame) -> DataFrame:
-        neighbors = tiled_join(pairs.drop(USER.degree), histories.drop(USER.degree), USER.no).selectExpr(
-            *CELL,
-            "neighbor_no",
-            "stars",
-            "first_rating_id",
-            "least(business_mean, neighbor_mean) / greatest(business_mean, neighbor_mean) AS mean_ratio",
-            "IF(business_degree <= neighbor_degree, business_no, neighbor_no) AS smaller",
-            "IF(business_degree <= neighbor_degree, neighbor_no, business_no) AS larger",
-        )
+    def _weigh(self, neighbors: DataFrame) -> DataFrame:
+        ratio = "least(business_mean, neighbor_mean) / greatest(business_mean, neighbor_mean) AS mean_ratio"
+        columns = [*CELL, "neighbor_no", "stars", "first_rating_id", ratio, "smaller", "larger"]
         return (
-            self.correlations.attach(neighbors, "smaller", "larger")
+            self.correlations.attach(_by_size(neighbors).selectExpr(*columns), "smaller", "larger")
             .withColumn("weight", F.expr("IF(common = 0, mean_ratio, coalesce(correlation, 1))"))
             .where("weight > 0")
             .drop("mean_ratio", "smaller", "larger")
@@ -150,22 +153,34 @@ class ItemCF:
 
 
 def predict_item_based(
-    ratings: DataFrame, requests: DataFrame, max_neighbors: int = MAX_NEIGHBORS, order: str = FIRST
+    ratings: DataFrame,
+    requests: DataFrame,
+    max_neighbors: int = MAX_NEIGHBORS,
+    order: str = FIRST,
+    weight_error: float = 0.0,
 ) -> DataFrame:
     """Add the item-based ``prediction`` to one batch of requests, straight from raw ratings."""
-    return ItemCF.for_requests(RatingMatrix.build(ratings), requests).predict(requests, max_neighbors, order)
-
-
-def _known_pairs(encoded: DataFrame) -> DataFrame:
-    known = encoded.dropna(subset=CELL)
-    return known.select(*CELL, USER.degree, BUSINESS.degree, BUSINESS.mean_all.alias("business_mean")).distinct()
-
-
-def _requested_entries(matrix: RatingMatrix, requests: DataFrame) -> DataFrame:
-    requested = matrix.businesses.join(requests.select(BUSINESS.id).distinct(), BUSINESS.id, "left_semi")
-    entries = rating_entries(matrix, BUSINESS, center_on_all_rows=True)
-    return mark_items(entries, stage(requested.select(BUSINESS.no)), "leads")
-
-
-def _has_long_histories(matrix: RatingMatrix) -> bool:
-    return matrix.max_degree(USER) > HUB_DEGREE.of(matrix.cells)
+    predictor = ItemCF.for_requests(RatingMatrix.build(ratings), requests, weight_error)
+    return predictor.predict(requests, max_neighbors, order)
+
+
+def _histories(cells: DataFrame) -> DataFrame:
+    return cells.select(
+        USER.no,
+        F.col(BUSINESS.no).alias("neighbor_no"),
+        F.col(BUSINESS.degree).alias("neighbor_degree"),
+        BUSINESS.mean_all.alias("neighbor_mean"),
+        "stars",
+        "first_rating_id",
+    )
+
+
+def _by_size(neighbors: DataFrame) -> DataFrame:
+    """Name the ``smaller`` and the ``larger`` of the requested business and its neighbor."""
+    is_smaller = "business_degree < neighbor_degree OR business_degree = neighbor_degree AND business_no <= neighbor_no"
+    return neighbors.selectExpr(
+        "*",
+        f"IF({is_smaller}, business_no, neighbor_no) AS smaller",
+        f"IF({is_smaller}, neighbor_no, business_no) AS larger",
+        "least(business_degree, neighbor_degree) AS smaller_degree",
+    )

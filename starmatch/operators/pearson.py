@@ -10,6 +10,7 @@ have ``item_1 <= item_2``, the number of ``common`` links and the ``correlation`
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,18 @@ from pyspark.sql import functions as F
 from starmatch.functions.similarity import correlation, scaled_deviation
 from starmatch.operators.matrix import RatingMatrix
 from starmatch.operators.ratings import BUSINESS, POPULAR_RATERS, USER, Side
-from starmatch.plans.joins import Workload, involving, join_totals, pairs_within, shared_links
+from starmatch.plans.joins import (
+    Workload,
+    both_directions,
+    involving,
+    join_totals,
+    pairs_within,
+    shared_links,
+    suffixed,
+    tiled_join,
+)
 from starmatch.plans.ordering import top_k
+from starmatch.plans.pair_filter import partner_filters, passes
 from starmatch.plans.settings import HOT_KEY_ROWS, HUB_DEGREE
 from starmatch.plans.staging import stage
 
@@ -88,22 +99,42 @@ def supported_correlations(
     an item holds back. The missing products are then looked up, for just the pairs that could still qualify.
 
     ``workload`` is that of pairing up all entries. If these have a boolean ``is_wanted``, only pairs with a wanted
-    item are returned. With ``beside_hubs``, all hubs are held back, and pairs with no other link may be missing.
+    item are returned. With ``beside_hubs``, an item that is no hub itself holds back all its hubs, and just those pairs
+    of two such items are missing that have no other link.
     """
     entries = entries.where(F.col("item_degree") >= min_common)
     hub_degree = HUB_DEGREE.of(entries)
-    if min_common <= 1 or workload.largest <= hub_degree**2:
+    if (min_common <= 1 and not beside_hubs) or workload.largest <= hub_degree**2:
         return all_correlations(entries, min_common, workload, reflexive)
 
     on_hubs = entries.where(F.col("link_degree") > hub_degree)
-    held = on_hubs if beside_hubs else top_k(on_hubs, ["item"], [F.desc("link_degree"), "link"], min_common - 1)
-    held = HeldEntries.of(held)
+    holds_all = F.lit(beside_hubs) & (F.col("item_degree") <= hub_degree)
+    largest = top_k(on_hubs.where(~holds_all), ["item"], [F.desc("link_degree"), "link"], min_common - 1)
+    held = HeldEntries.of(on_hubs.where(holds_all).unionByName(largest.drop("place")))
     marks = held.entries.select("item", "link", F.lit(False).alias("leads"))
     entries = stage(entries.join(marks, ["item", "link"], "left").fillna(True, ["leads"]))
     sums = _pair_sums(entries, reflexive=reflexive).where(F.col("common") >= min_common - held.most_per_item)
     return _correlate(held.add_products(sums, *ITEM_PAIR).where(F.col("common") >= min_common))
 
 
+def needed_sums(entries: DataFrame, needed: DataFrame, workload: Workload | None = None) -> DataFrame:
+    """The sums of the ``needed`` pairs, which may be repeated, and of a few others that slip through their filters.
+
+    A pair is its ``smaller`` item, by degree and then by number, and its ``larger`` one. The smaller has the filter, so
+    the many entries of a hot item carry next to nothing. Other pairs are dropped in the join, before any shuffle.
+    """
+    filters = stage(partner_filters(needed, "smaller", "larger")).withColumnRenamed("smaller", "item")
+    entries = entries.select("link", "item", "item_degree", "deviation")
+    owners = suffixed(entries.join(filters, "item"), "_1", ["link"])
+    pairs = tiled_join(owners, suffixed(entries, "_2", ["link"]), "link", workload)
+    is_smaller = F.expr("item_degree_1 < item_degree_2 OR item_degree_1 = item_degree_2 AND item_1 <= item_2")
+    return _sum_products(pairs.where(is_smaller & passes("partners_1", *ITEM_PAIR)))
+
+
+def with_item_pair(rows: DataFrame, first: str, second: str) -> DataFrame:
+    return rows.withColumns({"item_1": F.least(first, second), "item_2": F.greatest(first, second)})
+
+
 @dataclass(frozen=True)
 class HeldEntries:
     """Staged entries that were kept out of the pairing, and are looked up for just the pairs that matter."""
@@ -147,18 +178,56 @@ class CorrelationLookup:
     has_hot_items: bool
 
     @classmethod
-    def of_businesses(cls, matrix: RatingMatrix, entries: DataFrame, reuse: bool) -> CorrelationLookup:
-        """If the entries have a boolean ``leads``, two of them meet only if one has it set."""
+    def of_businesses(cls, matrix: RatingMatrix) -> CorrelationLookup:
+        """A staged lookup for any two businesses."""
+        return cls._build(matrix, lambda entries, workload: stage(_pair_sums(entries, workload, reflexive=True)))
+
+    @classmethod
+    def of_pairs(cls, matrix: RatingMatrix, needed: DataFrame, with_all: DataFrame | None = None) -> CorrelationLookup:
+        """A lookup for just the pairs of :func:`needed_sums`, and for any pair with one of the staged ``with_all``."""
+
+        def add_up(entries: DataFrame, workload: Workload | None) -> DataFrame:
+            sums = needed_sums(entries, needed, workload)
+            if with_all is None:
+                return sums
+            others = _pair_sums(mark_items(entries, with_all, "leads"), workload, reflexive=True)
+            return stage(sums.union(others).dropDuplicates(ITEM_PAIR))
+
+        return cls._build(matrix, add_up)
+
+    @classmethod
+    def _build(
+        cls, matrix: RatingMatrix, add_up: Callable[[DataFrame, Workload | None], DataFrame]
+    ) -> CorrelationLookup:
+        entries = rating_entries(matrix, BUSINESS, center_on_all_rows=True)
         hub_degree = HUB_DEGREE.of(entries)
         is_hub = F.col("link_degree") > hub_degree
         has_hubs = matrix.max_degree(USER) > hub_degree
-        sums = _pair_sums(entries.where(~is_hub), None if has_hubs else matrix.pairing_workload(USER), reflexive=True)
         return cls(
-            stage(sums) if reuse else sums,
+            add_up(entries.where(~is_hub), None if has_hubs else matrix.pairing_workload(USER)),
             HeldEntries.of(entries.where(is_hub)) if has_hubs else None,
             matrix.max_degree(BUSINESS) > HOT_KEY_ROWS.of(entries),
         )
 
+    def with_estimates(self, sums: DataFrame) -> CorrelationLookup:
+        """Let staged, estimated ``sums`` stand for their pairs."""
+        return replace(self, sums=stage(self.sums.join(sums, ITEM_PAIR, "left_anti").unionByName(sums)))
+
+    def hub_links(self) -> DataFrame:
+        """For each item of a hub, the number of rows by which :meth:`partners` would follow its hubs."""
+        entries = self.hub_entries.entries
+        return join_totals(entries, entries.groupBy("link").count(), "link").groupBy("item").agg(F.sum("count"))
+
+    def partners(self, items: DataFrame) -> DataFrame:
+        """Each ``item`` of one column of numbers with each ``partner`` that shares a link with it."""
+        items = stage(items.toDF("item").distinct())
+        found = both_directions(self.sums.select(*ITEM_PAIR), *ITEM_PAIR, ("item", "partner")).join(items, "item")
+        if self.hub_entries is None:
+            return found
+        entries = self.hub_entries.entries.select("item", "link")
+        through_hubs = tiled_join(entries.join(items, "item"), entries.toDF("partner", "link"), "link")
+        return found.union(through_hubs.select("item", "partner")).distinct()
+
     def narrowed(self, items: DataFrame) -> CorrelationLookup:
         """A lookup for just the pairs with one of ``items``, one staged column of distinct numbers."""
         return replace(self, sums=stage(involving(self.sums, items.toDF("item"))))
@@ -183,7 +252,7 @@ class CorrelationLookup:
             "yy": F.when(in_order, F.col("yy")).otherwise(F.col("xx")),
         }
         summed = (
-            rows.withColumns({"item_1": F.least(smaller, larger), "item_2": F.greatest(smaller, larger)})
+            with_item_pair(rows, smaller, larger)
             .join(self.sums, ITEM_PAIR, "left")
             .withColumns({name: F.zeroifnull(value) for name, value in sums.items()})
         )
