@@ -11,6 +11,7 @@ from starmatch.jobs.retrain import retrain
 from starmatch.operators import features
 from starmatch.operators.attribution import explain_predictions
 from starmatch.operators.boosting import RatingModel
+from starmatch.operators.drift import feature_drift
 from starmatch.plans.staging import literal_table, releasing
 from starmatch.queries.inputs import Inputs
 
@@ -55,6 +56,13 @@ def feature_label_correlations(spark: SparkSession, tables: str) -> DataFrame:
     return features.label_correlations(training_table(spark, tables))
 
 
+@releasing
+def check_feature_drift(spark: SparkSession, tables: str) -> DataFrame:
+    """Measure, before scoring, how far each feature of the requests differs from the rows that the model trains on."""
+    inputs = Inputs(spark, tables)
+    return feature_drift(inputs.profiles(), inputs.ratings, inputs.pairs)
+
+
 @releasing
 def train_rating_model(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Fit and store the rating model, and report which features it leans on."""

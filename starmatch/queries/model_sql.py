@@ -89,3 +89,29 @@ LABEL_CORRELATIONS = f"WITH training AS MATERIALIZED ({TRAINING_ROWS})" + " UNIO
     """
     for name in (*_USER, *_BUSINESS)
 )
+
+_NAMES = [*_USER, *_BUSINESS]
+_UNFILLED = f"unnest({_NAMES}) AS feature, unnest([{', '.join(_NAMES)}]) AS value"
+
+FEATURE_DRIFT = f"""
+{_PROFILES},
+     sides AS (
+       SELECT true AS trains, {_UNFILLED}
+       FROM ({USABLE_RATINGS}) JOIN users USING (user_id) JOIN businesses USING (business_id)
+       UNION ALL
+       SELECT false, {_UNFILLED}
+       FROM rating_requests LEFT JOIN users USING (user_id) LEFT JOIN businesses USING (business_id)),
+     shares AS (
+       SELECT *, min(value) FILTER (trains) OVER every AS low, max(value) FILTER (trains) OVER every AS high,
+              count(value) FILTER (trains) OVER so_far / nullif(count(value) FILTER (trains) OVER every, 0)
+              - count(value) FILTER (NOT trains) OVER so_far / nullif(count(value) FILTER (NOT trains) OVER every, 0)
+                AS gap
+       FROM sides WINDOW every AS (PARTITION BY feature), so_far AS (PARTITION BY feature ORDER BY value))
+SELECT feature,
+       count(value) FILTER (trains) AS training_present, count(*) FILTER (trains AND value IS NULL) AS training_missing,
+       count(value) FILTER (NOT trains) AS request_present,
+       count(*) FILTER (NOT trains AND value IS NULL) AS request_missing,
+       if(training_present > 0, count(*) FILTER (value NOT BETWEEN low AND high), NULL) AS outside_count,
+       max(abs(gap)) AS distance
+FROM (SELECT unnest({_NAMES}) AS feature) LEFT JOIN shares USING (feature) GROUP BY feature
+"""

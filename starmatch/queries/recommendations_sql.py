@@ -45,3 +45,23 @@ SELECT city, business_id,
 FROM ({BUSINESS_MEANS}) JOIN latest USING (business_id)
 WHERE is_popular AND is_open = 1 AND city <> '' QUALIFY place <= 10
 """
+
+NEW_BUSINESS_AUDIENCES = f"""
+WITH kept AS ({CURRENT_RATINGS}),
+     latest AS (
+       SELECT business_id, is_open, nullif(lower(trim(city, ' ')), '') AS city,
+              list_distinct([nullif(lower(trim(tag, ' ')), '') FOR tag IN string_split(categories, ',')]) AS tags
+       FROM business_profiles WHERE business_id IS NOT NULL
+       QUALIFY row_number() OVER (PARTITION BY business_id ORDER BY line_no DESC) = 1),
+     peers AS (
+       SELECT n.business_id AS new_id, p.business_id, len(list_intersect(n.tags, p.tags)) AS shared,
+              shared / (len(n.tags) + len(p.tags) - shared) AS weight
+       FROM (SELECT * FROM latest ANTI JOIN kept USING (business_id) WHERE is_open = 1) n JOIN latest p USING (city)),
+     scores AS (
+       SELECT new_id, user_id, count(*) AS liked_peers, sum(weight) AS score
+       FROM peers JOIN kept USING (business_id) WHERE shared > 0 AND stars >= 4 GROUP BY 1, 2)
+SELECT new_id AS business_id, user_id,
+       (row_number() OVER (PARTITION BY new_id ORDER BY round(score, 9) DESC, user_id))::INT AS place,
+       liked_peers, score
+FROM scores QUALIFY place <= 10
+"""

@@ -18,7 +18,7 @@ SCHEMAS = {
     "business_profiles": (
         "line_no BIGINT, business_id STRING, city STRING, stars DOUBLE, latitude DOUBLE, longitude DOUBLE, "
         "review_count BIGINT, is_open BIGINT, attributes STRUCT<accepts_credit_cards: STRING, "
-        "good_for_kids: STRING, has_tv: STRING, outdoor_seating: STRING>"
+        "good_for_kids: STRING, has_tv: STRING, outdoor_seating: STRING>, categories STRING"
     ),
     "rating_lines": _LINES,
     "request_lines": _LINES,

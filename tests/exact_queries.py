@@ -64,10 +64,12 @@ EXACT_QUERIES = {
     model.training_table: model_sql.TRAINING_ROWS,
     model.scoring_table: model_sql.SCORING_ROWS,
     model.feature_label_correlations: model_sql.LABEL_CORRELATIONS,
+    model.check_feature_drift: model_sql.FEATURE_DRIFT,
     recommendations.recommend_item_based: recommendations_sql.ITEM_BASED_LISTS,
     recommendations.recommendation_exposure: recommendations_sql.LIST_EXPOSURE,
     recommendations.recommend_user_based: recommendations_sql.USER_BASED_LISTS,
     recommendations.recommend_for_new_users: recommendations_sql.CITY_FAVORITES,
+    recommendations.new_business_audience: recommendations_sql.NEW_BUSINESS_AUDIENCES,
     evaluation.evaluate_cf_predictors: evaluation_sql.COLLABORATIVE_ERRORS,
     evaluation.evaluate_recommendations: evaluation_sql.RANKING_QUALITY,
     evaluation.sweep_neighbor_limit: evaluation_sql.ERRORS_BY_NEIGHBOR_LIMIT,

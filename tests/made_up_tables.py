@@ -34,6 +34,7 @@ ARROW_SCHEMAS = {
         "review_count": _LONG,
         "is_open": _LONG,
         "attributes": pa.struct({name: _TEXT for name in BUSINESS_FLAGS}),
+        "categories": _TEXT,
     },
     "rating_lines": _LINES,
     "request_lines": _LINES,
@@ -77,7 +78,15 @@ def odd_rows(seed: int = 7) -> dict[str, list[tuple]]:
         "business_lines": _json_lines(rng, [_business_object(row) for row in _business_profiles(rng, businesses[5:])]),
     }
     numbered = {name: _numbered(rng, rows) for name, rows in tables.items()}
-    return {**numbered, "rating_feed": _feed(rng, ratings, businesses)}
+    feed = _feed(rng, ratings, businesses)
+    unrated = _business_profiles(rng, [f"unrated{number:02d}" for number in range(30)])
+    profiles = numbered["business_profiles"] + [(10_000 + number, *row) for number, row in enumerate(unrated)]
+    return {**numbered, "rating_feed": feed, "business_profiles": [(*row, _categories(rng)) for row in profiles]}
+
+
+def _categories(rng: random.Random) -> str | None:
+    tags = rng.choices(["Café", "CAFÉ", " café ", "Cafe", "Bar", "Diner", "Garage", " ", ""], k=rng.randrange(5))
+    return rng.choice([", ", ","]).join(tags) if rng.random() < 0.95 else None
 
 
 def _stars(rng: random.Random) -> float | None:

@@ -113,7 +113,7 @@ def test_contributions_add_up_to_each_prediction(hybrid, inputs):
 
 def test_only_the_feature_that_decides_gets_credit(spark):
     users = [(1, "kind", 5, 4.5), (2, "harsh", 5, 1.5)]
-    businesses = [(1, "b", "Oslo", 3.0, 1.0, 1.0, 9, 1, None)]
+    businesses = [(1, "b", "Oslo", 3.0, 1.0, 1.0, 9, 1, None, None)]
     profiles = Profiles.build(
         literal_table(spark, users, SCHEMAS["user_profiles"]),
         spark.createDataFrame(businesses, SCHEMAS["business_profiles"]),
@@ -162,13 +162,15 @@ def test_fill_strategies_and_range_rules_reach_both_reports(corners, tmp_path, f
 def test_a_retrained_model_serves_only_if_it_is_strictly_better(spark, corners, tmp_path):
     profiles, path = corners.profiles(), tmp_path / "model"
 
-    def run(feed):
-        report = retrain(corners.ratings, feed, corners["rating_requests"], profiles, path, TreeParams(trees=1))
+    def run(ratings, feed):
+        report = retrain(ratings, feed, corners["rating_requests"], profiles, path, TreeParams(trees=1))
         return tuples(report), RatingModel.load(spark, path).training_rows
 
-    current = ("current", 3, 1, 2.0, 1.0)
-    assert run(corners["rating_feed"].limit(0)) == ([(*current, True), ("candidate", *current[1:], False)], 3)
-    assert run(corners["rating_feed"]) == ([(*current, False), ("candidate", 4, 1, 1.625, 0.5, True)], 4)
+    current, feed = ("current", 3, 1, 2.0, 1.0), corners["rating_feed"]
+    assert run(corners.ratings, feed.limit(0)) == ([(*current, True), ("candidate", *current[1:], False)], 3)
+    assert run(corners.ratings, feed) == ([(*current, False), ("candidate", 4, 1, 1.625, 0.5, True)], 4)
+    # The stored model keeps its own baseline when the ratings have changed since.
+    assert run(corners.ratings.where("stars > 1"), feed)[0][0][:5] == current
 
 
 def test_error_report(hybrid, inputs, predictions):
