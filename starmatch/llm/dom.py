@@ -1,12 +1,14 @@
 """A page as a small tree of block elements, its *layout*, and the blocks of text that lie in them.
 
-Sibling paragraphs, list items and records of one class share a node, so articles of any length have the same layout.
+Sibling paragraphs, list items, records of one class and innermost elements of one kind share a node, as do equal
+wrappers that hold nothing but each other. So articles of any length have the same layout, at every width and depth.
+Text that a browser would not show is left out. What the markup declares to be beside the article is only *marked*.
 """
 
 from __future__ import annotations
 
 import re
-from collections import defaultdict, deque
+from collections import Counter, defaultdict, deque
 from collections.abc import Hashable, Iterator, Sequence
 from html.parser import HTMLParser
 from itertools import islice
@@ -17,8 +19,8 @@ import numpy as np
 
 # Elements by their part in a page. Any other element is inline, and does not interrupt a block.
 _CONTAINERS = set("article aside center dialog div fieldset footer form header main menu nav td".split())
-_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"}
-PROSE = _HEADINGS | set(
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup"}
+PROSE = HEADINGS | set(
     "address blockquote caption dd details dl dt figcaption figure li ol p pre section summary table th tr ul".split()
 )
 _BLOCKS = PROSE | _CONTAINERS
@@ -37,8 +39,8 @@ _ENDS = {
 }
 
 # Tags, roles, and words in classes and ids by which a page itself declares something to be no part of the article.
-_ASIDE_TAGS = {"aside", "dialog", "footer", "form", "menu", "nav"}
-_ASIDE_ROLES = set("alert alertdialog banner complementary contentinfo dialog form menu navigation search".split())
+_ASIDE_TAGS = {"aside", "dialog", "footer", "menu", "nav"}
+_ASIDE_ROLES = set("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _ASIDE_WORDS = re.compile(
     r"(?<![a-z])(?<!has.)(?<!with.)(?<!no.)(?<!tag.)(?<!category.)"
     r"(ad|advert|advertisement|banner|breadcrumb|comment|consent|cookie|footer|masthead|menu|nav|navbar|navigation"
@@ -48,8 +50,12 @@ _ASIDE_WORDS = re.compile(
 _HEADER_NAME = re.compile(r"(?<![\w-])(site.?|page.?|top.?)?header(?![\w-])")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
-# Below this depth, or after so many siblings, elements that only repeat their neighbor share its node.
-_DEEP, _WIDE = 64, 48
+# The elements that menus are made of, if so much of their text is in links. A paragraph or a heading may be one whole
+# link and yet be part of the article.
+_MENU_TAGS, _MENU_LINK_SHARE = {"body", "center", "div", "li", "section", "td"}, 0.8
+
+# An element is suspect for a word in its class or for being a form, both of which also befall the wrappers of articles.
+UNMARKED, SUSPECT, ASIDE = 0, 1, 2
 
 
 class Node(NamedTuple):
@@ -57,6 +63,8 @@ class Node(NamedTuple):
 
     parent: int
     label: str
+    mark: int = UNMARKED
+    is_menu: bool = False
 
     @property
     def tag(self) -> str:
@@ -66,50 +74,47 @@ class Node(NamedTuple):
 class Block(NamedTuple):
     node: int
     text: str
-    link_chars: int
 
 
 class _Open(NamedTuple):
     tag: str
     node: int
-    is_aside: bool = False
+    is_unseen: bool = False
+    # The mark of an inline element, which has no node. Its own text is left out, and blocks inside it inherit the mark.
+    inline_mark: int = UNMARKED
     in_link: bool = False
     in_article: bool = False
 
 
-def parse_page(html: str) -> tuple[list[Node], list[Block]]:
-    """The layout, and in page order the text that is neither hidden nor declared to be beside the article."""
-    parser = _PageParser()
+def parse_page(html: str, class_words: bool = True) -> tuple[list[Node], list[Block]]:
+    """The layout, and its visible text in page order. Without ``class_words``, classes and ids mark nothing."""
+    parser = _PageParser(class_words)
     # Python refuses to read a number with thousands of digits, which would name no character anyway.
     parser.feed(re.sub("&#[0-9]{100,};?", "\N{REPLACEMENT CHARACTER}", html))
     # What is left now is a tag or a comment that never ends, or else a last piece of text.
     if not re.match("<[a-zA-Z/!?]", parser.rawdata):
         parser.close()
     parser.end_block()
-    return _without_repeats(parser.nodes, parser.blocks)
+    return _condensed(parser.nodes, parser.blocks, parser.link_chars)
 
 
-def _without_repeats(layout: list[Node], blocks: list[Block]) -> tuple[list[Node], list[Block]]:
-    """Collapse runs of siblings that are equal in markup and text, and chains of equal wrappers around one child."""
-    if len(layout) <= min(_DEEP, _WIDE):
-        return layout, blocks
-    children, texts = children_of(layout), [[] for _ in layout]
+def _condensed(layout: list[Node], blocks: list[Block], link_chars: Counter[int]) -> tuple[list[Node], list[Block]]:
+    children, chars = children_of(layout), Counter()
     for block in blocks:
-        texts[block.node].append(block[1:])
-    contents = _subtree_numbers([(node.label, *own) for node, own in zip(layout, texts)], children, {})
-    twins = {b: a for row in children for a, b in zip(row[_WIDE - 1 :], row[_WIDE:]) if contents[a] == contents[b]}
-    nodes, numbers, depths = layout[:1], [0], [0]
-    for number, (parent, label) in enumerate(layout[1:], 1):
-        depths.append(depths[parent] + 1)
-        if number in twins:
-            numbers.append(numbers[twins[number]])
-            twins.update(zip(children[number], children[twins[number]]))
-        elif depths[-1] > _DEEP and label == layout[parent].label and len(children[parent]) == 1 and not texts[parent]:
-            numbers.append(numbers[parent])
+        chars[block.node] += len(block.text)
+    nodes, numbers, innermost = [], {-1: -1}, {}
+    for number, node in enumerate(layout):
+        is_menu = node.tag in _MENU_TAGS and link_chars[number] >= _MENU_LINK_SHARE * chars[number] > 0
+        moved = Node(numbers[node.parent], node.label, node.mark, is_menu)
+        is_only_content = number and len(children[node.parent]) == 1 and not chars[node.parent]
+        if is_only_content and node[1:] == layout[node.parent][1:]:
+            numbers[number] = moved.parent
+            nodes[moved.parent] = nodes[moved.parent]._replace(is_menu=is_menu)
         else:
-            numbers.append(len(nodes))
-            nodes.append(Node(numbers[parent], label))
-    return nodes, [block._replace(node=numbers[block.node]) for block in blocks]
+            numbers[number] = len(nodes) if children[number] else innermost.setdefault(moved, len(nodes))
+        if numbers[number] == len(nodes):
+            nodes.append(moved)
+    return nodes, [Block(numbers[node], text) for node, text in blocks]
 
 
 def _subtree_numbers(values: Sequence[Hashable], children: list[list[int]], known: dict[tuple, int]) -> list[int]:
@@ -210,9 +215,10 @@ class _ShapeMatcher:
 
 
 class _PageParser(HTMLParser):
-    def __init__(self) -> None:
+    def __init__(self, class_words: bool):
         super().__init__(convert_charrefs=True)
-        self.nodes, self.blocks = [Node(-1, "body")], []
+        self.nodes, self.blocks, self.link_chars = [Node(-1, "body")], [], Counter()
+        self._class_words = class_words
         self._shared: dict[Node, int] = {}
         self._open = [_Open("", 0)]
         # The depths of the open elements by tag, and of those that a start tag may end or that shield others from it.
@@ -230,13 +236,15 @@ class _PageParser(HTMLParser):
         self._end_implied(_ENDS.get(tag, ()))
         parent = self._open[-1]
         attributes = {name: value or "" for name, value in attrs}
-        is_aside = _is_aside(tag, attributes, parent)
-        node = self._node(parent.node, tag, attributes) if is_block and not is_aside else parent.node
+        is_unseen = not _is_main(tag, attributes) and (parent.is_unseen or _hides(tag, attributes))
+        mark = max(parent.inline_mark, _mark(tag, attributes, parent.in_article, self._class_words))
+        node = self._node(parent.node, tag, attributes, mark) if is_block and not is_unseen else parent.node
         in_link = "href" in attributes or parent.in_link
         self._depths[tag].append(len(self._open))
         if is_block or tag in _UNSEEN or tag in _ENDS:
             self._stops.append(len(self._open))
-        self._open.append(_Open(tag, node, is_aside, in_link, tag == "article" or parent.in_article))
+        in_article = tag == "article" or parent.in_article
+        self._open.append(_Open(tag, node, is_unseen, UNMARKED if is_block else mark, in_link, in_article))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in _BLOCKS or tag == "br":
@@ -246,7 +254,7 @@ class _PageParser(HTMLParser):
             self._close(depths[-1])
 
     def handle_data(self, data: str) -> None:
-        if not self._open[-1].is_aside:
+        if not (self._open[-1].is_unseen or self._open[-1].inline_mark):
             self._pieces.append(data)
             self._link_chars += len(data.strip()) * self._open[-1].in_link
 
@@ -256,7 +264,8 @@ class _PageParser(HTMLParser):
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append(Block(self._open[-1].node, text, self._link_chars))
+            self.blocks.append(Block(self._open[-1].node, text))
+            self.link_chars[self._open[-1].node] += self._link_chars
         self._pieces, self._link_chars = [], 0
 
     def _close(self, depth: int) -> None:
@@ -276,9 +285,10 @@ class _PageParser(HTMLParser):
             elif tag in _BLOCKS or tag in _UNSEEN:
                 return
 
-    def _node(self, parent: int, tag: str, attributes: dict[str, str]) -> int:
+    def _node(self, parent: int, tag: str, attributes: dict[str, str], mark: int) -> int:
+        tag = "main" if _is_main(tag, attributes) and tag != "article" else tag
         name = re.sub(r"\d+", "", next(iter(_names(attributes).split()), ""))
-        node, number = Node(parent, f"{tag}.{name}" if name else tag), len(self.nodes)
+        node, number = Node(parent, f"{tag}.{name}" if name else tag, mark), len(self.nodes)
         if name or tag in PROSE or tag == "article":
             number = self._shared.setdefault(node, number)
         if number == len(self.nodes):
@@ -286,18 +296,21 @@ class _PageParser(HTMLParser):
         return number
 
 
-def _is_aside(tag: str, attributes: dict[str, str], parent: _Open) -> bool:
-    if tag == "main" or attributes.get("role") == "main":
-        return False
-    if parent.is_aside or tag in _UNSEEN or tag in _ASIDE_TAGS:
-        return True
+def _is_main(tag: str, attributes: dict[str, str]) -> bool:
+    return tag == "main" or attributes.get("role") == "main"
+
+
+def _hides(tag: str, attributes: dict[str, str]) -> bool:
+    return tag in _UNSEEN or "hidden" in attributes or bool(_HIDING_STYLE.search(attributes.get("style", "")))
+
+
+def _mark(tag: str, attributes: dict[str, str], in_article: bool, class_words: bool) -> int:
+    if tag in _ASIDE_TAGS or attributes.get("role") in _ASIDE_ROLES or (tag == "header" and not in_article):
+        return ASIDE
     # The id of a heading is usually made from its text, and says nothing about its part in the page.
-    names = "" if tag in _HEADINGS else _names(attributes).lower()
-    if not parent.in_article and (tag == "header" or _HEADER_NAME.search(names)):
-        return True
-    if "hidden" in attributes or attributes.get("role") in _ASIDE_ROLES:
-        return True
-    return bool(_HIDING_STYLE.search(attributes.get("style", "")) or _ASIDE_WORDS.search(names))
+    names = _names(attributes).lower() if class_words and attributes and tag not in HEADINGS else ""
+    has_word = names and (_ASIDE_WORDS.search(names) or (not in_article and _HEADER_NAME.search(names)))
+    return SUSPECT if has_word or "form" in (tag, attributes.get("role")) else UNMARKED
 
 
 def _names(attributes: dict[str, str]) -> str:

@@ -3,47 +3,32 @@
 1. Each page is parsed once into its layout and its blocks of text.
 2. Each distinct layout of a host is aligned with the host's most common one by simple tree matching. Aligned nodes
    form a *slot*.
-3. The values of each slot are counted over all pages of the host. A slot whose values recur belongs to the template.
-4. The wrapper of a layout names its content: the slots that vary, in the region where most varying text lies.
+3. What fills each slot is counted over the pages of the host, and each block over the slot's *distinct* fillings, so
+   that an article counts once however often it was crawled.
+4. From these counts ``wrappers`` tells a layout's template from its content.
 
 Only hashes and counts meet by host, after being summed within each task, so no task ever sees a whole host's pages.
-Adverts and reader comments vary as the article does, and a lone page has nothing to be compared with, so what the
-markup declares to be such a part is left out from the start.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from starmatch.llm.dom import PROSE, Node, children_of, match_trees, parse_page
+from starmatch.llm.dom import Node, children_of, match_trees, parse_page
 from starmatch.llm.rows import value_udf, whole_text
+from starmatch.llm.wrappers import Usage, WrapperParams, induce_wrapper
 from starmatch.plans.joins import broadcast_if_small, join_totals
 from starmatch.plans.staging import self_contained, stage
 
 _PAGE = (
-    "nodes ARRAY<STRUCT<parent: INT, label: STRING>>, blocks ARRAY<STRUCT<node: INT, text: STRING, link_chars: INT>>"
+    "nodes ARRAY<STRUCT<parent: INT, label: STRING, mark: INT, is_menu: BOOLEAN>>, "
+    "blocks ARRAY<STRUCT<node: INT, text: STRING>>, fillings ARRAY<STRUCT<node: INT, value: BIGINT, chars: INT>>"
 )
-# The elements that menus are made of. A paragraph or a heading may be one whole link and yet be part of the article.
-_MENU_TAGS = {"body", "center", "div", "li", "section", "td"}
-
-
-@dataclass(frozen=True)
-class WrapperParams:
-    # A slot is template if less than this share of the pages that fill it have a value of their own in it.
-    min_own_values: float = 0.1
-    # That takes at least so many different pages, and this share of those that fill the layout's most used slot.
-    min_pages: int = 2
-    min_page_share: float = 0.5
-    # A slot with this share of its text in links is a menu.
-    menu_link_share: float = 0.8
-    # The content region is the smallest container that holds this share of the varying text at every level.
-    region_share: float = 2 / 3
 
 
 def extract_main_text(pages: DataFrame, params: WrapperParams = WrapperParams()) -> DataFrame:
@@ -51,19 +36,19 @@ def extract_main_text(pages: DataFrame, params: WrapperParams = WrapperParams())
 
     Character references are decoded, and white space within and between blocks becomes one space. Null, empty and
     contentless pages give an empty text, and broken markup is read as far as it goes. A page without a host is compared
-    with no other. Pages with the same text count once, so copies and repeated rows do not make their article look
-    constant; each keeps its row. Of equally common layouts the one with the higher hash leads. Other columns pass
+    with no other. Copies and repeated rows do not make their article look constant, whatever else differs between
+    them, and each keeps its row. Of equally common layouts the one with the higher hash leads. Other columns pass
     through, but for one called ``text``. Pages of any length are read whole, and an empty table gives no rows.
     """
     html = whole_text("html")
     parsed = pages.drop("text").select(
         F.struct("*").dropFields("html").alias("row"),
         F.xxhash64(F.coalesce(host_of(F.col("url")), html)).alias("host"),
-        value_udf(parse_page, _PAGE)(html).alias("page"),
+        value_udf(lambda page: _described(page, params), _PAGE)(html).alias("page"),
     )
     parsed = stage(parsed.select("row", "host", F.xxhash64("host", "page.nodes").alias("layout"), "page.*"))
-    wrappers = broadcast_if_small(_wrappers(parsed, params), 1 + F.size("content") / 8)
-    content = F.filter("blocks", lambda block: F.array_contains("content", block.node))
+    wrappers = broadcast_if_small(_wrappers(parsed, params), 1 + F.size("is_content") / 32 + F.size("template") / 4)
+    content = F.expr("filter(blocks, it -> is_content[it.node] AND NOT array_contains(template, xxhash64(it.text)))")
     articles = parsed.join(wrappers, "layout").withColumn("text", F.array_join(content.text, " "))
     return articles.select("row.*", "text")
 
@@ -74,16 +59,30 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.lower(host), F.lit(""))
 
 
+def _described(html: str, params: WrapperParams) -> tuple:
+    """The layout, the blocks, and for each node a hash and the length of all the text that fills it."""
+    layout, blocks = parse_page(html, params.class_words)
+    texts = defaultdict(list)
+    for node, text in blocks:
+        texts[node].append(text)
+    joined = enumerate("\n".join(texts[node]) for node in range(len(layout)))
+    return layout, blocks, [(node, xxh3_64_intdigest(text.encode()) // 2, len(text)) for node, text in joined]
+
+
 @self_contained
 def _wrappers(parsed: DataFrame, params: WrapperParams) -> DataFrame:
-    """For each ``layout``, the nodes that are ``content``."""
+    """For each ``layout``: whether each node ``is_content``, and the hashes of the ``template`` blocks among that."""
+
+    def induce(layout: dict) -> tuple:
+        usage = {slot.pop("node"): Usage(**slot) for slot in layout["usage"] or []}
+        return induce_wrapper(_layout(layout["nodes"]), usage, params)
+
     layouts = stage(_aligned_layouts(parsed))
     slots = layouts.select("host", "layout", F.posexplode("slots").alias("node", "slot"))
-    usage = F.struct("node", "pages", "own_values", "chars", "own_chars", "link_chars")
-    used = join_totals(slots, _slot_usage(parsed, slots), ["host", "slot"])
-    described = layouts.join(used.groupBy("layout").agg(F.collect_list(usage).alias("usage")), "layout", "left")
-    induce = value_udf(lambda of: content_nodes(_layout(of["nodes"]), of["usage"] or [], params), "ARRAY<INT>")
-    return described.select("layout", induce(F.struct("nodes", "usage")).alias("content"))
+    used = join_totals(slots, _slot_usage(parsed, layouts, params), ["host", "slot"])
+    usage = used.groupBy("layout").agg(F.collect_list(F.struct("node", *Usage._fields)).alias("usage"))
+    wrapper = value_udf(induce, "is_content ARRAY<BOOLEAN>, template ARRAY<BIGINT>")(F.struct("nodes", "usage"))
+    return layouts.join(usage, "layout", "left").withColumn("wrapper", wrapper).select("layout", "wrapper.*")
 
 
 def _aligned_layouts(parsed: DataFrame) -> DataFrame:
@@ -94,33 +93,29 @@ def _aligned_layouts(parsed: DataFrame) -> DataFrame:
     return aligned.select("host", "layout", "nodes", align(F.array("nodes", "leading")).alias("slots"))
 
 
-def _slot_usage(parsed: DataFrame, slots: DataFrame) -> DataFrame:
-    """Per slot: the different ``pages`` that fill it, those with a value that no other has, and their characters."""
-
-    def value(node: Column) -> Column:
-        blocks = F.filter("blocks", lambda block: block.node == node)
-        return F.struct(
-            node.alias("node"),
-            F.xxhash64(blocks.text).alias("value"),
-            F.aggregate(blocks, F.lit(0), lambda total, block: total + F.length(block.text)).alias("chars"),
-            F.aggregate(blocks, F.lit(0), lambda total, block: total + block.link_chars).alias("link_chars"),
-        )
-
-    pages = parsed.select("layout", "blocks", F.xxhash64("blocks.text").alias("page"))
-    values = pages.select("layout", "page", F.inline(F.transform(F.array_distinct("blocks.node"), value)))
-    return (
-        values.join(slots, ["layout", "node"])
-        .groupBy("host", "slot", "value", "chars", "link_chars")
-        .agg(F.count_distinct("page").alias("pages"))
+def _slot_usage(parsed: DataFrame, layouts: DataFrame, params: WrapperParams) -> DataFrame:
+    """The :class:`Usage` of each slot. One aggregation counts fillings by their pages and blocks by their fillings."""
+    aligned = parsed.join(broadcast_if_small(layouts.select("layout", "slots"), 1 + F.size("slots") / 4), "layout")
+    wholes = "f -> struct(slots[f.node] AS slot, true AS is_whole, f.value AS value, f.chars AS chars, page AS seen_in)"
+    parts = (
+        "b -> struct(slots[b.node] AS slot, false AS is_whole, xxhash64(b.text) AS value, length(b.text) AS chars, "
+        "fillings[b.node].value AS seen_in)"
+    )
+    both = f"inline(transform(filter(fillings, f -> f.chars > 0), {wholes}) || transform(blocks, {parts}))"
+    sightings = aligned.withColumn("page", F.xxhash64("fillings.value")).selectExpr("host", both)
+    by_value = sightings.groupBy("host", "slot", "is_whole", "value", "chars")
+    counted = stage(by_value.agg(F.count_distinct("seen_in").alias("n")))
+    figures = "sum(n) pages", "count(*) fillings", "sum(n * chars) chars", "sum(pow(n, 2) * chars) echoed_chars"
+    totals = stage(counted.where("is_whole").groupBy("host", "slot").agg(*map(F.expr, figures)))
+    recurring = counted.where(f"NOT is_whole AND n >= {params.min_articles}")
+    constants = (
+        recurring.join(totals.select("host", "slot", "fillings"), ["host", "slot"])
+        .where(F.col("n") >= params.constant_share * F.col("fillings"))
         .groupBy("host", "slot")
-        .agg(
-            F.expr("sum(pages) AS pages"),
-            F.expr("count_if(pages = 1) AS own_values"),
-            F.expr("sum(pages * chars) AS chars"),
-            F.expr("sum(if(pages = 1, chars, 0)) AS own_chars"),
-            F.expr("sum(pages * link_chars) AS link_chars"),
-        )
+        .agg(F.collect_list("value").alias("constants"), F.expr("sum(n * chars / fillings) AS constant_chars"))
     )
+    absent = {"constants": F.coalesce("constants", F.array()), "constant_chars": F.zeroifnull("constant_chars")}
+    return totals.join(constants, ["host", "slot"], "left").withColumns(absent)
 
 
 def slots_of(layout: Sequence[Node], leading: Sequence[Node]) -> list[int]:
@@ -139,51 +134,5 @@ def slots_of(layout: Sequence[Node], leading: Sequence[Node]) -> list[int]:
     return [slots[node] for node in range(len(layout))]
 
 
-def content_nodes(layout: Sequence[Node], usage: Sequence[dict], params: WrapperParams) -> list[int]:
-    """The nodes whose text is the article, given the host's ``usage`` of each node's slot."""
-    enough_pages = max(params.min_pages, params.min_page_share * max((slot["pages"] for slot in usage), default=0))
-    usage = [slot for slot in usage if not _is_menu(layout[slot["node"]], slot, params)]
-    varying = [
-        slot
-        for slot in usage
-        if slot["pages"] < enough_pages or slot["own_values"] >= params.min_own_values * slot["pages"]
-    ]
-    weights = {slot["node"]: slot["own_chars"] / slot["pages"] for slot in varying}
-    if not any(weights.values()):
-        weights = {slot["node"]: slot["chars"] / slot["pages"] for slot in usage}
-    root = _region(layout, weights, params.region_share)
-    region = {root}
-    for number, node in enumerate(layout):
-        if node.parent in region:
-            region.add(number)
-    # An article element's headline counts even if it recurs. A region without one takes any that varies elsewhere.
-    headlines = {number for number, node in enumerate(layout) if node.tag == "h1"}
-    content = region & (weights.keys() | (headlines if layout[root].tag == "article" else set()))
-    return sorted(content if content & headlines else content | (headlines & weights.keys()))
-
-
-def _is_menu(node: Node, slot: dict, params: WrapperParams) -> bool:
-    return node.tag in _MENU_TAGS and slot["link_chars"] >= params.menu_link_share * slot["chars"]
-
-
-def _region(layout: Sequence[Node], weights: dict[int, float], share: float) -> int:
-    """The heaviest ``article`` element, or else the end of the way down through containers with most of the weight."""
-    totals = [weights.get(number, 0.0) for number in range(len(layout))]
-    for number in range(len(layout) - 1, 0, -1):
-        totals[layout[number].parent] += totals[number]
-    children, region = children_of(layout), 0
-    for tag in ("main", "article"):
-        declared = [number for number, node in enumerate(layout) if node.tag == tag and totals[number]]
-        region = max(declared, key=totals.__getitem__, default=region)
-    node = region
-    while layout[node].tag != "article" and children[node]:
-        node = max(children[node], key=totals.__getitem__)
-        if totals[node] < share * totals[region]:
-            break
-        if layout[node].tag not in PROSE and children[node]:
-            region = node
-    return region
-
-
 def _layout(nodes: list[dict]) -> list[Node]:
     return [Node(**node) for node in nodes]
