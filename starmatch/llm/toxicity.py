@@ -3,6 +3,9 @@
 A character language model is counted over the whole corpus, and restores each text (see ``deobfuscation``). The score
 is a noisy-or over the restored words and their stems: each term makes a text toxic with a chance of its own. So one
 insult counts as much in a long text as in a short one, and each score can be traced to its terms.
+
+The chances are fitted by Spark, and every telling term is kept however many there are. They travel to the tasks if they
+are measured to be few, and are otherwise joined with the terms of each distinct text. Both give the same scores.
 """
 
 from __future__ import annotations
@@ -12,7 +15,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -23,29 +25,34 @@ from starmatch.llm.deobfuscation import undisguised_parts
 from starmatch.llm.insertions import Reading
 from starmatch.llm.labels import sampled_labels
 from starmatch.llm.restoration import read_restored
-from starmatch.llm.rows import whole_text
+from starmatch.llm.rows import attach, whole_text
 from starmatch.llm.words import words_of
-from starmatch.plans.staging import scratch_scope, stage
+from starmatch.plans.settings import BROADCAST_ROWS
+from starmatch.plans.staging import scratch_scope, stage, stage_result
 
 # A stem is this many leading bytes of a longer word, and stands for the words that labels did not cover.
 _STEM_BYTES = (5, 7)
-_FIT_STEPS = 300
-# A total hazard beyond this is a chance of 1 to within rounding.
-_CERTAIN = 40.0
+# A lower hazard than this is what remains of a term that only ever occurs beside real insults.
+_LEAST_HAZARD = 0.01
+# Hazards are rounded, so that the order in which Spark adds them up changes no score.
+_DECIMALS = 4
+
+# The hazard of each term, or else a staged table of ``term`` and ``hazard``.
+type Hazards = dict[bytes, float] | DataFrame
 
 
 @dataclass(frozen=True)
 class ToxicityParams:
     # The scorer is fitted on at most this many labeled documents. The language model counts all documents.
     max_labeled: int = 30_000
-    # The size of the scorer.
-    max_terms: int = 5_000
     # A term needs this log-likelihood ratio in favor of its being more frequent in toxic texts.
     min_evidence: float = 3.5
     # Among so many terms some look toxic by chance. Each is charged this many clean texts, fading with its evidence.
     doubt: float = 20.0
-    # Shares the blame among terms that occur together, so that the rare words of one toxic text each get little.
-    ridge: float = 0.2
+    # Every term is taken to be in this many clean texts more than it is, so that none makes a text certainly toxic.
+    smoothing: float = 0.2
+    # How often the toxic texts are blamed on their terms anew.
+    sweeps: int = 3
 
 
 @dataclass(frozen=True)
@@ -53,7 +60,7 @@ class ToxicityModel:
     """A text is toxic with the chance 1 - exp(-h), where h is ``base_hazard`` plus the ``hazards`` of its terms."""
 
     grams: GramCounts
-    hazards: dict[bytes, float]
+    hazards: Hazards
     base_hazard: float
 
     @classmethod
@@ -64,12 +71,15 @@ class ToxicityModel:
         toxic examples no term is learned, and every text scores near 0.
         """
         grams = count_grams(docs, undisguised_parts)
-        with scratch_scope(docs.sparkSession):
+        with scratch_scope(docs.sparkSession) as results:
             chosen = F.broadcast(sampled_labels(labels, "toxic", docs, params.max_labeled))
             labeled = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id").drop("doc_id").distinct()
-            labeled = read_restored(labeled, grams, lambda texts: list(zip(terms_of(texts))), "terms ARRAY<BINARY>")
-            examples = stage(labeled.select(F.xxhash64("text").alias("example"), "label", "terms"))
-            return cls(grams, *_fit_hazards(examples, params))
+            examples = stage(_with_terms(labeled, grams).select(F.xxhash64("text").alias("example"), "label", "terms"))
+            hazards, base_hazard = fit_hazards(examples, params)
+            if hazards.count() <= BROADCAST_ROWS.of(hazards):
+                return cls(grams, dict(zip(*hazards.toArrow().to_pydict().values())), base_hazard)
+            results.append(hazards)
+        return cls(grams, hazards, base_hazard)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, from 0 to 1, and the ``toxic_terms`` behind it, strongest first. Only ``text`` is read.
@@ -78,6 +88,9 @@ class ToxicityModel:
         keep their row, and clashing columns are replaced. Texts of any length are scored whole, and an empty table
         gives no rows.
         """
+        if not isinstance(self.hazards, dict):
+            scored = stage_result(docs.sparkSession, lambda: self._joined_scores(docs))
+            return attach(docs, F.sha2(whole_text(), 256), scored, 3 + F.size("toxic_terms"))
         scores = partial(_scores, self.hazards, self.base_hazard)
         return read_restored(docs, self.grams, scores, "score DOUBLE, toxic_terms ARRAY<STRING>")
 
@@ -85,12 +98,26 @@ class ToxicityModel:
         """Add ``restored``, the text in lower case and without disguises. Null becomes empty."""
         return read_restored(docs, self.grams, lambda texts: [(text,) for text, _ in texts], "restored STRING", column)
 
+    def _joined_scores(self, docs: DataFrame) -> DataFrame:
+        texts = _with_terms(docs.select(whole_text().alias("text")).distinct(), self.grams)
+        terms = texts.select(F.sha2("text", 256).alias("key"), F.explode_outer("terms").alias("term"))
+        found = terms.join(self.hazards, "term", "left").groupBy("key")
+        strongest_first = F.expr("sort_array(collect_set(IF(hazard > 0, struct(-hazard, term), NULL))).term")
+        # A stem may end in the middle of a character.
+        readable = F.transform(strongest_first, lambda term: F.translate(F.make_valid_utf8(term), "\ufffd", ""))
+        hazard = self.base_hazard + F.round(F.zeroifnull(F.sum("hazard")), _DECIMALS)
+        return found.agg(F.round(-F.expm1(-hazard), 12).alias("score"), readable.alias("toxic_terms"))
+
+
+def _with_terms(docs: DataFrame, grams: GramCounts) -> DataFrame:
+    return read_restored(docs, grams, lambda texts: list(zip(terms_of(texts))), "terms ARRAY<BINARY>")
+
 
 def _scores(hazards: dict[bytes, float], base_hazard: float, texts: Sequence[Reading]) -> list[tuple[float, list[str]]]:
     def judge(terms: list[bytes]) -> tuple[float, list[str]]:
         found = sorted(filter(hazards.__contains__, terms), key=lambda term: (-hazards[term], term))
-        hazard = base_hazard + sum(hazards[term] for term in found)
-        return -math.expm1(-hazard), [term.decode(errors="ignore") for term in dict.fromkeys(found)]
+        hazard = base_hazard + round(sum(hazards[term] for term in found), _DECIMALS)
+        return round(-math.expm1(-hazard), 12), [term.decode(errors="ignore") for term in dict.fromkeys(found)]
 
     return [judge(terms) for terms in terms_of(texts)]
 
@@ -108,8 +135,13 @@ def terms_of(readings: Sequence[Reading]) -> list[list[bytes]]:
     ]
 
 
-def _fit_hazards(examples: DataFrame, params: ToxicityParams) -> tuple[dict[bytes, float], float]:
-    """Count all terms by label, then weigh the telling ones against each other on the toxic examples."""
+def fit_hazards(examples: DataFrame, params: ToxicityParams) -> tuple[DataFrame, float]:
+    """The staged ``hazard`` of each ``term``, and the base hazard, from staged ``example``, ``label`` and ``terms``.
+
+    A telling term starts at the hazard that would be likeliest if it occurred alone. In each sweep, every toxic example
+    is blamed on its terms in proportion to their hazards, and a term keeps of its first hazard the mean share of blame
+    that it gets. So terms that always occur together add up to one, and those that merely accompany insults fade.
+    """
     counts = F.expr("count_if(label = 1) AS toxic"), F.expr("count_if(label = 0) AS clean")
     n_toxic, n_clean = examples.agg(*counts).first()
     rate = (n_toxic + 1) / (n_toxic + n_clean + 2)
@@ -118,31 +150,17 @@ def _fit_hazards(examples: DataFrame, params: ToxicityParams) -> tuple[dict[byte
     evidence = toxic * F.log(share / rate) + F.zeroifnull(clean * F.log((1 - share) / (1 - rate)))
     occurrences = examples.select("example", "label", F.explode("terms").alias("term"))
     telling = occurrences.groupBy("term").agg(*counts).where((share > rate) & (evidence >= params.min_evidence))
-    cost = (clean + params.doubt * F.exp(-evidence / 2)).alias("cost")
-    telling = stage(telling.orderBy(evidence.desc(), "term").limit(params.max_terms).select("term", cost))
-
-    found = occurrences.where("label = 1").join(F.broadcast(telling), "term").toArrow()
-    terms, first, columns = np.unique(found["term"].to_numpy(), return_index=True, return_inverse=True)
-    rows = np.unique(found["example"].to_numpy(), return_inverse=True)[1]
-    hazards, base = fit_noisy_or(rows, columns, found["cost"].to_numpy()[first], n_toxic, n_clean, params.ridge)
-    return {term: hazard for term, hazard in zip(terms, hazards.round(4).tolist()) if hazard >= 0.01}, round(base, 6)
-
-
-def fit_noisy_or(
-    rows: np.ndarray, columns: np.ndarray, costs: np.ndarray, n_toxic: int, n_clean: int, ridge: float
-) -> tuple[np.ndarray, float]:
-    """The likeliest hazards, where toxic example ``rows[i]`` has term ``columns[i]``, and the base hazard.
-
-    A clean example costs just the sum of its hazards, so ``costs`` per term stand in for those. The problem is convex,
-    and each step moves every hazard toward the balance between what toxic examples gain from it and what it costs.
-    """
-    hazards, base = np.full(len(costs), 0.01), 0.01
-    for _ in range(_FIT_STEPS):
-        totals = np.minimum(base + np.bincount(rows, hazards[columns], n_toxic), _CERTAIN)
-        gains = 1 / np.expm1(totals)
-        gain = np.bincount(columns, gains[rows], len(hazards))
-        # Gains fall faster the higher an example's total is, so its terms take shorter steps.
-        stiffness = np.bincount(columns, (gains * (1 + gains) * totals)[rows], len(hazards)) / gain
-        hazards *= (gain / (costs + ridge * hazards + 1e-9)) ** (1 / (1 + stiffness))
-        base = math.sqrt(base * (base * gains.sum() + 0.1) / (n_clean + 10))
-    return hazards, base
+    alone = F.log1p(toxic / (clean + params.smoothing + params.doubt * F.exp(-evidence / 2)))
+    telling = stage(telling.select("term", alone.alias("alone"), alone.alias("hazard")))
+
+    # A window holds the terms of one text, or a term's examples, of which there are at most ``max_labeled``.
+    blamed = occurrences.where("label = 1").join(telling, "term")
+    for _ in range(params.sweeps):
+        blamed = blamed.withColumn("blame", F.expr("hazard / sum(hazard) OVER (PARTITION BY example)"))
+        blamed = blamed.withColumn("hazard", F.expr("alone * avg(blame) OVER (PARTITION BY term)"))
+    blamed = stage(blamed.where(F.col("hazard") >= _LEAST_HAZARD).select("example", "term", "hazard"))
+
+    chances = blamed.groupBy("example").agg((-F.expm1(-F.sum("hazard"))).alias("chance"))
+    unexplained = n_toxic - (chances.agg(F.sum("chance")).first()[0] or 0)
+    hazards = blamed.groupBy("term").agg(F.round(F.max("hazard"), _DECIMALS).alias("hazard"))
+    return stage(hazards), round((unexplained + 0.1) / (n_toxic + n_clean + 10), 6)

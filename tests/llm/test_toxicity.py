@@ -6,6 +6,7 @@ import re
 import zlib
 from collections import Counter
 from itertools import product
+from statistics import fmean
 
 import pyarrow as pa
 import pytest
@@ -14,8 +15,10 @@ from starmatch.llm import queries
 from starmatch.llm.character_model import CharacterModel, count_grams
 from starmatch.llm.deobfuscation import Deobfuscator, lattice
 from starmatch.llm.insertions import FURTHER_REPEAT_COST, REPEAT_COST, SPLIT_COST
-from starmatch.llm.toxicity import ToxicityModel, ToxicityParams
+from starmatch.llm.toxicity import ToxicityModel, ToxicityParams, fit_hazards
+from starmatch.plans.staging import literal_table
 from tests.llm.made_up_texts import INSULTS, WORDS, document_rows, documents_of, in_order, prose, table_of, write_corpus
+from tests.support import tuples
 
 DISGUISES = {
     "1d10t": "idiot",
@@ -79,7 +82,7 @@ def test_a_model_too_large_to_broadcast_gives_the_same_results(spark, corpus, mo
     params = ToxicityParams(max_labeled=300)
     joined = ToxicityModel.fit(documents_of(spark, corpus[0]), table_of(spark, "labels", corpus[1]), params)
     assert isinstance(model.grams, dict) and not isinstance(joined.grams, dict)
-    assert (joined.hazards, joined.base_hazard) == (model.hazards, model.base_hazard)
+    assert (dict(tuples(joined.hazards)), joined.base_hazard) == (model.hazards, model.base_hazard)
 
     rng = random.Random(5)
     # The noise is made up for the test, and the long texts fill several blocks.
@@ -187,3 +190,40 @@ def test_held_out_labels_are_predicted_although_they_are_never_read(spark, corpu
     assert [row.held_out for row in rows] == held_out
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
     assert sum(row.predicted != labels[row.doc_id][2] for row in rows if row.held_out) <= 0.02 * sum(held_out)
+
+
+def test_hazards_and_scores_follow_their_definition(spark):
+    rng, params = random.Random(7), ToxicityParams()
+    labels = [int(rng.random() < 0.3) for _ in range(300)]
+    texts = [{*rng.sample("abcdefgh", 3), *rng.choice(["x", "xy", "xy", "yz", "z", ""]) * label} for label in labels]
+    texts[labels.index(0)].add("z")
+    rate, alone = (sum(labels) + 1) / 302, {}
+    for term in set().union(*texts):
+        clean, toxic = (sum(term in text for text, label in zip(texts, labels) if label == kind) for kind in (0, 1))
+        share = toxic / (toxic + clean)
+        evidence = toxic * math.log(share / rate) + (clean and clean * math.log((1 - share) / (1 - rate)))
+        if share > rate and evidence >= params.min_evidence:
+            alone[term] = math.log(1 + toxic / (clean + params.smoothing + params.doubt * math.exp(-evidence / 2)))
+    expected, insulting = alone, [text & alone.keys() for text, label in zip(texts, labels) if label]
+    for _ in range(params.sweeps):
+        blames = [{term: expected[term] / sum(map(expected.get, text)) for term in text} for text in insulting]
+        expected = {term: alone[term] * fmean(blame[term] for blame in blames if term in blame) for term in alone}
+
+    rows = [(number, labels[number], [term.encode() for term in text]) for number, text in enumerate(texts)]
+    hazards, base = fit_hazards(literal_table(spark, rows, "example BIGINT, label INT, terms ARRAY<BINARY>"), params)
+    assert {term.decode(): hazard for term, hazard in tuples(hazards)} == pytest.approx(expected, abs=1e-4)
+    scored = ToxicityModel({}, hazards, base).score(documents_of(spark, ["y, then z", "a", None]))
+    chances = [1 - math.exp(-base - total) for total in (expected["y"] + expected["z"], 0, 0)]
+    assert [row.score for row in in_order(scored)] == pytest.approx(chances, abs=1e-4)
+    assert [row.toxic_terms for row in in_order(scored)] == [sorted("yz", key=expected.get, reverse=True), [], []]
+
+
+def test_thousands_of_rare_insults_are_all_learned(spark):
+    rng = random.Random(8)
+    # Random words stand in for insults; they are made up for the test.
+    insults = ["".join(rng.choice("bdgkmprstz") + rng.choice("aeiou") for _ in range(5)) for _ in range(2_500)]
+    texts = [f"{prose(rng, 3)} {insult}" for insult in insults * 5] + [prose(rng, 4) for _ in range(17_500)]
+    labels = table_of(spark, "labels", [(number, None, int(number < 12_500)) for number in range(len(texts))])
+    fitted = ToxicityModel.fit(documents_of(spark, texts), labels)
+    *insulting, clean = in_order(fitted.score(documents_of(spark, [*insults, prose(rng, 200)])))
+    assert len(fitted.hazards) > 5_000 and clean.score < 0.3 <= min(row.score for row in insulting)
