@@ -62,6 +62,13 @@ the Free Software Foundation, either version {version} of the License, or (at yo
 This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied
 warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details.
 """
+# A GNU notice ends in one of these paragraphs, or is used without any.
+_GNU_CLOSINGS = (
+    "You should have received a copy of the {name} along with this program. If not, see https://www.gnu.org/licenses/.",
+    "You should have received a copy of the {name} along with this program; if not, write to the Free Software "
+    "Foundation, Inc., 51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA.",
+    "",
+)
 _MOZILLA_NOTICE = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
@@ -108,7 +115,11 @@ TEXTS = (
     ("Apache-2.0", _APACHE_NOTICE),
     ("MPL-2.0", _MOZILLA_NOTICE),
     ("Unlicense", _UNLICENSE),
-    *((spdx, _GNU_NOTICE.format(name=name, version=version)) for spdx, name, version in _GNU),
+    *(
+        (spdx, (_GNU_NOTICE + closing).format(name=name, version=version))
+        for spdx, name, version in _GNU
+        for closing in _GNU_CLOSINGS
+    ),
     ("All-Rights-Reserved", "All rights reserved."),
 )
 # What a one-line statement calls each license.

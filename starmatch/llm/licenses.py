@@ -8,18 +8,21 @@ measures how much of the template is there. Documents are read once and not shuf
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmatch.llm.license_templates import built_in_templates
 from starmatch.llm.pattern_scan import scan
+from starmatch.llm.rows import add_fields, value_udf
 from starmatch.llm.words import gram_hashes, word_spans, words_of
 
 # What an equal word earns in an alignment, and what a changed, missing or added one costs.
@@ -61,16 +64,19 @@ def scan_licenses(
     scanner = partial(LicenseIndex, params=params)
     ranked_type = f"cost: BIGINT, uncovered: DOUBLE, match: STRUCT<{_MATCH_TYPE}>"
     scanned = scan(docs, patterns, scanner, ranked_type, params.max_index_bytes)
+    chosen = value_udf(without_overlaps, f"ARRAY<STRUCT<{_MATCH_TYPE}>>")(F.col("matches.match"))
+    resolved = add_fields(scanned, F.struct(chosen.alias("matches")))
+    return resolved.withColumn("license_ids", F.sort_array(F.array_distinct("matches.license_id")))
 
-    def keep_if_free(kept: Column, match: Column) -> Column:
-        overlaps = F.exists(kept, lambda other: (other.start < match.end) & (match.start < other.end))
-        return F.when(overlaps, kept).otherwise(F.array_append(kept, match))
 
-    best_first = F.col("matches.match")
-    chosen = F.sort_array(F.aggregate(best_first, F.slice(best_first, 1, 0), keep_if_free))
-    return scanned.withColumn("matches", chosen).withColumn(
-        "license_ids", F.sort_array(F.array_distinct("matches.license_id"))
-    )
+def without_overlaps(best_first: Iterable[dict]) -> list[dict]:
+    """By start, the matches that overlap no better one that stays. Each is held against just one of these."""
+    kept = []
+    for match in best_first:
+        place = bisect_right(kept, match["start"], key=itemgetter("end"))
+        if place == len(kept) or match["end"] <= kept[place]["start"]:
+            kept.insert(place, match)
+    return kept
 
 
 class Alignment(NamedTuple):
@@ -150,6 +156,8 @@ def winnow(hashes: np.ndarray, window: int) -> list[int]:
 
 def align(template: Sequence[bytes], words: Sequence[bytes], low: int, high: int) -> Alignment:
     """The best local alignment (Smith-Waterman) among those that put template word i at i + ``low`` to i + ``high``."""
+    if low == high >= 0 and template and words[low : low + len(template)] == template:
+        return Alignment(_MATCH * len(template), len(template), low, low + len(template))
     offset, numbers = max(low, 0), {word: number for number, word in enumerate(template)}
     window = np.array([numbers.get(word, -1) for word in words[offset : max(len(template) + high, 0)]], int)
     # A cell is one integer that orders as its score, matched words and first column do, and 0 if it has no score.

@@ -1,17 +1,20 @@
 """License scans. The surrounding prose, the reworded licenses and the custom templates are made up for the tests."""
 
 import random
+import time
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from starmatch.llm import queries
 from starmatch.llm.license_templates import NAMES, TEXTS
 from starmatch.llm.license_texts import LONG_TEXTS
-from starmatch.llm.licenses import LicenseParams, align, scan_licenses, winnow
+from starmatch.llm.licenses import LicenseIndex, LicenseParams, align, scan_licenses, winnow, without_overlaps
+from starmatch.llm.words import word_spans, words_of
 from starmatch.plans.staging import literal_table
-from tests.llm.made_up_texts import documents_of, edited, in_order, prose
+from tests.llm.made_up_texts import document_rows, documents_of, edited, in_order, prose, write_corpus
 
 FULL_TEXT = {license_id: text.strip().rstrip("./") for license_id, text in TEXTS}
 _WORDS = st.lists(st.sampled_from("abc"), max_size=14)
@@ -36,7 +39,8 @@ def test_winnowing_keeps_the_rightmost_lowest_of_every_window():
 
 def test_every_text_and_statement_is_told_from_its_relatives_and_located(spark):
     rng = random.Random(6)
-    planted = [*FULL_TEXT.items(), *((license_id, f"Licensed under {name}") for license_id, name in NAMES)]
+    planted = [(license_id, text.strip().rstrip("./")) for license_id, text in TEXTS]
+    planted += [(license_id, f"Licensed under {name}") for license_id, name in NAMES]
     rows = in_order(scan_licenses(documents_of(spark, [f"🍜 {prose(rng, 30)}\n{text}.\n" for _, text in planted])))
     found = [[(match.license_id, row.text[match.start : match.end]) for match in row.matches] for row in rows]
     assert found == [[expected] for expected in planted]
@@ -45,12 +49,13 @@ def test_every_text_and_statement_is_told_from_its_relatives_and_located(spark):
 
 def test_long_licenses_are_matched_from_their_first_word_to_their_last(spark):
     rng = random.Random(8)
-    planted = [(license_id, text.strip().rstrip(".>!")) for license_id, text in LONG_TEXTS]
+    planted = [(license_id, text[word_spans(text)[0][0] : word_spans(text)[-1][1]]) for license_id, text in LONG_TEXTS]
     texts = [f"{prose(rng, 30)}\n{text}.\n{prose(rng, 30)}" for _, text in planted]
     rows = in_order(scan_licenses(documents_of(spark, texts)))
     found = [[(match.license_id, row.text[match.start : match.end]) for match in row.matches] for row in rows]
     assert found == [[expected] for expected in planted]
-    assert all(row.matches[0].coverage == 1 and row.matches[0].matched_words > 1_000 for row in rows)
+    assert [row.matches[0][-2:] for row in rows] == [(len(words_of(text)), 1) for _, text in planted]
+    assert "CC0-1.0" in dict(planted)
 
 
 def test_the_unlicense_is_covered_only_by_its_whole_text(spark):
@@ -86,3 +91,38 @@ def test_own_templates_with_ties_nulls_and_repeats_in_one_index_or_several(spark
     docs = documents_of(spark, ["Too short, no id at all: share with all friends."])
     found = scan_licenses(docs, templates, LicenseParams(max_index_bytes=max_index_bytes))
     assert found.first().matches == [(25, 47, "A", 4, 1.0)]
+
+
+def test_the_index_finds_what_aligning_every_template_in_full_finds():
+    rng, params = random.Random(9), LicenseParams()
+    templates = {name: words_of(FULL_TEXT[name]) for name in ("MIT", "ISC", "Apache-2.0", "Unlicense")}
+    index, expected, found = LicenseIndex(((name, FULL_TEXT[name]) for name in templates), params), set(), set()
+    for number in range(40):
+        planted = " ".join(FULL_TEXT[rng.choice(list(templates))].split())
+        text = f"{prose(rng, 20)} {edited(rng, planted, planted.count(' ') * number // 100)} {prose(rng, 20)}"
+        for name, template in templates.items():
+            whole = align(template, words_of(text), -len(template), len(text))
+            if whole.matched >= params.min_coverage * len(template):
+                expected.add((number, name, whole.matched))
+        found |= {(number, *match[2:4]) for *_, match in index(text)[1]}
+    assert len(expected) >= 40 and found <= expected and len(found) >= 0.95 * len(expected)
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(st.integers(0, 30), st.integers(1, 6))))
+def test_overlaps_are_resolved_as_by_comparing_with_every_kept_match(spans):
+    matches, kept = [{"start": start, "end": start + length} for start, length in spans], []
+    for match in matches:
+        kept += [match] * all(other["end"] <= match["start"] or match["end"] <= other["start"] for other in kept)
+    assert without_overlaps(matches) == sorted(kept, key=lambda match: match["start"])
+
+
+def test_the_report_of_a_text_with_very_many_matches(spark, tmp_path):
+    text, start = "All rights reserved\n" * 16_000, time.process_time()
+    _, matches = LicenseIndex(TEXTS, LicenseParams())(text)
+    assert len(without_overlaps(dict(zip(("start", "end"), match)) for *_, match in matches)) == 16_000
+    assert time.process_time() - start < 5
+
+    rows = in_order(queries.license_matches(spark, write_corpus(tmp_path, {"documents": document_rows([text, None])})))
+    spans = ",".join(f"All-Rights-Reserved:{start}:{start + 19}" for start in range(0, len(text), 20))
+    assert rows == [(0, 16_000, "All-Rights-Reserved", 1.0, spans), (1, 0, "", 0.0, "")]
