@@ -39,13 +39,18 @@ BASE_DETECTORS = (
     Detector("access", r"(AKIA[A-Z0-9]+)", 16),
     Detector("hex", r"([0-9a-f]{32,})", 32),
 )
+# A key block's lines may be broken by the escapes of a JSON string, and its first lines may be headers.
+_BREAK = r"(?:\s|\\[rn])"
+_KEY_BEGINS = rf"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----{_BREAK}*"
 # Reported only if they turn out live: published token formats, key blocks, passwords in URLs, and random strings.
 EXTRA_DETECTORS = (
     Detector("service_token", r"\b((?:gh[pousr]_|github_pat_|glpat-|xox[abprs]-|[sr]k_live_|npm_|AIza)[\w-]+)", 24),
     Detector("web_token", r"(?:^|[^\w-])(eyJ[\w-]+\.eyJ[\w-]+\.[\w-]+)", 32),
-    Detector("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----\s*(\w[\w+/=\s]*[\w+/=])", 32),
+    Detector("private_key", rf"{_KEY_BEGINS}(\w(?:-?[^-])*[^\\-][\w+/=]){_BREAK}*-----END ", 32),
+    # Of a block that is cut off, only the full lines of base 64 can be told from the text that follows.
+    Detector("private_key", rf"{_KEY_BEGINS}([\w+/=]{{40,}}(?:{_BREAK}+[\w+/=]{{40,}})*)", 40),
     Detector("url_password", r"://[^\s:/@]+:([^\s:/@]+)@", 8),
-    Detector("random", r"([A-Za-z0-9+_]{32,})", 32),
+    Detector("random", r"(?:\\[rn])?([A-Za-z0-9+_]{32,})", 32),
 )
 DETECTORS = BASE_DETECTORS + EXTRA_DETECTORS
 
