@@ -10,6 +10,7 @@ Co-Training, 1998.
 from __future__ import annotations
 
 import math
+import warnings
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -70,7 +71,8 @@ class QualityModel:
         """Learn from all of ``docs`` and from ``labels``, which has ``doc_id`` and ``quality``, 1 for good.
 
         Labels that are null, contradict each other or have no document are ignored. Repeated rows count once and blank
-        texts not at all. Unless both classes have three examples there is nothing to learn, and every text scores 0.5.
+        texts not at all. Unless both classes have three examples there is nothing to learn: a warning says so, the
+        model is not ``is_fitted``, and every text scores 0.5.
         """
         spark = docs.sparkSession
         with scratch_scope(spark):
@@ -85,6 +87,7 @@ class QualityModel:
             examples = rows.where("label IS NOT NULL").distinct()
             labeled = bounded_sample(examples, params.max_labeled, F.col("row")).toArrow()
             if min(np.bincount(labeled["label"].to_numpy(), minlength=2)) < _FOLDS:
+                warnings.warn(f"A class has fewer than {_FOLDS} usable labels, so no quality is judged", stacklevel=2)
                 return cls(params, {}, Linear(np.zeros(len(VIEWS)), 0.0), dict.fromkeys(VIEWS, 0))
 
             taught = dict.fromkeys(VIEWS, labeled.slice(0, 0))
@@ -100,9 +103,15 @@ class QualityModel:
         combination = fit_calibration(votes, labeled["label"].to_numpy())
         return cls(params, dict(zip(VIEWS, models)), combination, {view: len(taught[view]) for view in VIEWS})
 
+    @property
+    def is_fitted(self) -> bool:
+        return bool(self.views)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``content_score``, ``metadata_score`` and their combined ``score``, all chances, and ``accepted``.
 
+        ``is_fitted`` is added too, and is false if these rest on no labels.
+
         A score exactly at the threshold is accepted. Null, empty and blank texts have a ``score`` of 0, and a null
         category is a category of its own. Repeated rows each keep their row, and clashing columns are replaced. Texts
         of any length are read whole, and an empty table gives no rows.
@@ -116,7 +125,8 @@ class QualityModel:
         log_odds = {"score": self.combination.margin(votes), **{name: F.col(name) for name in margins}}
         chances = {name: (1 + F.tanh(value / 2)) / 2 for name, value in log_odds.items()}
         scored = scored.withColumns({**chances, "score": F.when(_has_words(), chances["score"]).otherwise(0.0)})
-        return scored.withColumn("accepted", F.col("score") >= self.params.threshold)
+        is_accepted = F.col("score") >= self.params.threshold
+        return scored.withColumns({"accepted": is_accepted, "is_fitted": F.lit(self.is_fitted)})
 
 
 def _has_words() -> Column:

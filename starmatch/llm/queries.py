@@ -131,7 +131,7 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = read_table(spark, sf_dir, "documents")
     model = QualityModel.fit(docs, read_table(spark, sf_dir, "labels").where(~is_held_out()))
     held_out, kept = is_held_out().alias("held_out"), F.col("accepted").alias("kept")
-    return model.score(docs).select("doc_id", "score", kept, "content_score", "metadata_score", held_out)
+    return model.score(docs).select("doc_id", "score", kept, "content_score", "metadata_score", held_out, "is_fitted")
 
 
 def archived_pages(spark: SparkSession, sf_dir: str, files: str | None = None, archive: str | None = None) -> DataFrame:

@@ -1,15 +1,18 @@
 """Co-training, by accuracy on documents whose labels it never saw. Prose and junk are made up for the tests."""
 
 import random
+import zlib
 from statistics import fmean
 
 import numpy as np
 import pytest
 
+from starmatch.llm import queries
 from starmatch.llm.labels import sampled_labels
 from starmatch.llm.logistic import fit_calibration, fit_logistic
 from starmatch.llm.quality import QualityModel, QualityParams
-from tests.llm.made_up_texts import documents_of, in_order, junk, prose, table_of
+from starmatch.llm.quality_views import content_view, metadata_view
+from tests.llm.made_up_texts import document_rows, documents_of, in_order, junk, prose, table_of, write_corpus
 from tests.support import assert_rows
 
 
@@ -57,6 +60,34 @@ def test_new_documents_are_judged_by_their_text_where_sources_say_nothing(spark)
     texts = [(prose if good else junk)(rng, rng.randrange(30, 400)) for good in is_good]
     labels = table_of(spark, "labels", [(number, int(is_good[number]), None) for number in range(300)])
     model = QualityModel.fit(documents_of(spark, texts[:600], "abc"), labels, QualityParams(exchanges=1))
-    rows = in_order(model.score(documents_of(spark, texts[600:], "abcd")))
+    new = documents_of(spark, texts[600:], "abcd")
+    rows = in_order(model.score(new))
     assert fmean(row.accepted == good for row, good in zip(rows, is_good[600:])) >= 0.98
     assert fmean(row.score for row in rows) == pytest.approx(fmean(is_good[600:]), abs=0.03)
+
+    described = new.select("doc_id", content_view(), metadata_view(("source", "lang")))
+    for row, (_, *views) in zip(rows, in_order(described), strict=True):
+        margins = [np.dot(weights, view) + bias for (weights, bias), view in zip(model.views.values(), views)]
+        margins.append(np.clip(margins, -6, 6) @ model.combination.weights + model.combination.bias)
+        chances = np.exp(-np.logaddexp(0, -np.array(margins)))
+        assert [row.content_score, row.metadata_score, row.score] == pytest.approx(chances, abs=1e-6)
+
+
+def test_held_out_labels_are_predicted_although_they_are_never_read(spark, tmp_path):
+    rng = random.Random(17)
+    is_good = [rng.random() < 0.7 for _ in range(300)]
+    held_out = [zlib.crc32(str(number).encode()) % 4 == 2 for number in range(300)]
+    texts = [(prose if good else junk)(rng, rng.randrange(30, 200)) for good in is_good]
+    # Most labels are of held-out documents and say the opposite of the truth, so reading them would show.
+    labels = [(n, int(is_good[n] != held_out[n]), None) for n in range(300) if held_out[n] or n < 80]
+    folder = write_corpus(tmp_path, {"documents": document_rows(texts), "labels": labels})
+    rows = in_order(queries.quality_scores(spark, folder))
+    assert [row.held_out for row in rows] == held_out and all(row.is_fitted for row in rows)
+    assert fmean(row.kept == good for row, good in zip(rows, is_good) if row.held_out) >= 0.95
+
+
+def test_a_model_without_enough_labels_says_so(spark):
+    docs = documents_of(spark, ["some words", "other words", ""])
+    with pytest.warns(UserWarning, match="fewer than 3 usable labels"):
+        model = QualityModel.fit(docs, table_of(spark, "labels", [(0, 1, None), (1, 0, None)]))
+    assert [(row.score, row.is_fitted) for row in in_order(model.score(docs))] == [(0.5, False)] * 2 + [(0.0, False)]
