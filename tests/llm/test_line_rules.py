@@ -52,3 +52,26 @@ def test_lines_above_the_limits_of_their_host_go_and_depleted_documents_are_reje
     for limit, removed in ((7, 0), (6, 63)):
         rules = LineRules(max_documents=limit, max_host_share=0.9)
         assert in_order(apply_line_rules(docs, rules=rules))[0].n_removed_words == removed
+
+
+def test_removed_lines_equal_counting_each_line_over_the_texts_of_its_host(spark):
+    rng, rules = random.Random(14), LineRules(max_documents=20, always_allowed=3, max_host_share=0.3)
+    stock = [prose(rng, 3) + " {}" for _ in range(30)] + ["", " \t"]
+
+    def line():
+        written = rng.choices(stock, range(1, 33))[0].format(rng.randrange(999))
+        return rng.choice([written, written.upper(), written.replace(" ", "  ")])
+
+    def forms(text):
+        return [" ".join(re.sub("[0-9]+", "0", line).lower().split()) for line in text.split("\n")]
+
+    texts, hosts = ["\n".join(line() for _ in range(8)) for _ in range(120)] * 2, ["large"] * 8 + ["small"] * 3 + [None]
+    rows = in_order(apply_line_rules(documents_of(spark, texts, hosts), rules=rules))
+    for host in set(hosts):
+        own = [row for row in rows if row.source == host]
+        distinct = {row.text for row in own}
+        counts = Counter(form for text in distinct for form in set(forms(text)) if form)
+        limit = max(3, min(20, 0.3 * len(distinct)))
+        assert min(counts.values()) <= limit < max(counts.values())
+        for row in own:
+            assert row.removed_lines == [number for number, form in enumerate(forms(row.text)) if counts[form] > limit]

@@ -6,11 +6,11 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from starmatch.llm import near_duplicates
+from starmatch.llm import near_duplicates, queries
 from starmatch.llm.near_duplicates import NearDuplicateParams, find_near_duplicates
 from starmatch.llm.probminhash import Shingles, probability_jaccard, shingles_of, signature
 from starmatch.llm.words import GOLDEN, mix
-from tests.llm.made_up_texts import WORDS, documents_of, edited, in_order, prose
+from tests.llm.made_up_texts import WORDS, document_rows, documents_of, edited, in_order, prose, write_corpus
 
 
 def weighted(rng, first, count):
@@ -82,3 +82,11 @@ def test_work_is_linear_in_a_group_of_copies_and_in_texts_that_share_boilerplate
     kept = near_duplicates.drop_near_duplicates(documents_of(spark, texts))
     assert [row.doc_id for row in in_order(kept)] == [0, *range(600, 900)]
     assert sizes["_pivot_pairs"] < 4 * len(texts) and sizes["_tiles"] == 0
+
+
+def test_the_report_equals_brute_force(spark, tmp_path):
+    rng = random.Random(6)
+    texts = [edited(rng, base, edits) for base in [prose(rng, 120) for _ in range(15)] for edits in (0, 0, 1, 2, 3, 9)]
+    folder = write_corpus(tmp_path, {"documents": document_rows(texts)})
+    expected = [(number, first, number != first) for number, first in enumerate(brute_force_classes(texts))]
+    assert in_order(queries.near_duplicate_classes(spark, folder)) == expected
