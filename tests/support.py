@@ -12,6 +12,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from starmatch.plans.staging import literal_table, scratch_path, scratch_scope
@@ -27,6 +28,12 @@ DOES_NOT_SCALE = re.compile(
 )
 
 
+def mostly_slow(queries: Iterable[Callable], *always: str) -> pytest.MarkDecorator:
+    """Parametrize a test by ``query``. Without ``--slow``, it runs only for the queries named in ``always``."""
+    marks = {query: [] if query.__name__ in always else [pytest.mark.slow] for query in queries}
+    return pytest.mark.parametrize("query", [pytest.param(it, id=it.__name__, marks=marks[it]) for it in marks])
+
+
 def data_folder(name: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / name)
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrameWriter
 from starmatch.queries.catalog import all_queries
 from tests import made_up_tables
 from tests.exact_queries import EXACT_QUERIES
-from tests.support import DOES_NOT_SCALE, assert_matches_sql, configured, plan_of, tuples
+from tests.support import DOES_NOT_SCALE, assert_matches_sql, configured, mostly_slow, plan_of, tuples
 
 each_query = pytest.mark.parametrize("query", all_queries().values(), ids=list(all_queries()))
 
@@ -40,8 +40,14 @@ def test_odd_rows_on_the_plans_for_hot_keys(spark, odd_tables, monkeypatch, side
     assert not spark.streams.active and spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 
-@each_query
-@pytest.mark.slow
+@mostly_slow(
+    all_queries().values(),
+    "approx_item_cf_predictions",
+    "predict_user_cf",
+    "predict_hybrid",
+    "check_feature_drift",
+    "new_business_audience",
+)
 def test_without_any_rating_or_profile(spark, requests_only, side_by_side, query):
     def check(case):
         result = case(spark, requests_only)
