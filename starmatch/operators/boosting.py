@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,13 +18,15 @@ from starmatch.functions.stars import DEFAULT_STARS, range_rule
 from starmatch.operators.features import FEATURES, Profiles
 from starmatch.operators.levels import feature_levels, on_levels
 from starmatch.operators.ratings import is_usable
-from starmatch.plans.settings import task_count
+from starmatch.plans.settings import MAX_TASKS, MIN_TASKS, TASK_ROWS
 from starmatch.plans.staging import concurrently
 from starmatch.sources.store import VersionedFolder
 
 # MLlib looks for its split candidates in a sample of this many rows squared, the most that it allows. So it sees every
 # level, however the rows are partitioned.
 _MAX_BINS = 46_340
+# The tasks of a fit grow with the square root of its rows, since each pass also merges one histogram per task.
+_ROWS_PER_SQUARED_TASK = 5_000
 _SERVING = "serving.txt"
 
 
@@ -57,7 +60,7 @@ def training_set(ratings: DataFrame, profiles: Profiles, fill_strategy: str = "m
     merged = profiles.training_rows(ratings, fills).groupBy("label", *FEATURES).agg(F.count("*").alias("weight"))
     # Laid out by their content, the rows are added up in the same order whatever order and files they came in.
     content = F.expr(f"xxhash64(label, {', '.join(f'float({name})' for name in FEATURES)})")
-    rows = merged.repartition(task_count(merged, rating_count), content).sortWithinPartitions(content).persist()
+    rows = merged.repartition(_task_count(rating_count), content).sortWithinPartitions(content).persist()
     try:
         count, stars = rows.selectExpr("zeroifnull(sum(weight))", "sum(label * weight)").first()
         levels = feature_levels(rows, FEATURES, count) if count else {}
@@ -172,3 +175,11 @@ class RatingModel:
 
 def feature_vector() -> Column:
     return array_to_vector(F.array(*FEATURES)).alias("features")
+
+
+def _task_count(rows: int) -> int:
+    """By the number of rows alone, not by cores or settings.
+
+    Two features can split a node's rows alike. Rounding then chooses between them, so the sums must not vary.
+    """
+    return min(MAX_TASKS, math.ceil(max(MIN_TASKS, math.sqrt(rows / _ROWS_PER_SQUARED_TASK), rows / TASK_ROWS.default)))

@@ -79,7 +79,7 @@ def test_a_predictor_narrowed_to_a_few_requests_answers_them_alike(hybrid, input
     assert_rows(hybrid.narrowed(few).predict(few), [row for row in predictions if row.request_id <= 60])
 
 
-def test_the_model_depends_neither_on_its_input_order_nor_on_the_number_of_tasks(spark, hybrid, inputs, predictions):
+def test_the_model_depends_neither_on_the_layout_of_its_input_nor_on_settings(spark, hybrid, inputs, predictions):
     shuffled = inputs.ratings.repartition(5, "stars").sortWithinPartitions(F.desc("rating_id"))
     with configured(spark, {"spark.starmatch.taskRows": 3_700}):
         refitted = RatingModel.train(shuffled, hybrid.profiles)
