@@ -105,27 +105,32 @@ def _clustered(anchors: DataFrame, params: MiningParams) -> DataFrame:
 def _search(anchors: DataFrame, candidates: DataFrame, params: MiningParams, same_label: bool) -> DataFrame:
     """The best finds for each of the anchors' ``bands``, numbered in ``place``."""
     k = params.positives if same_label else params.negatives
-    pool = (F.col("label") if same_label else F.lit(0)).alias("pool")
-    members = anchors.select(pool, F.lit(True).alias("asks")).union(candidates.select(pool, F.lit(False)))
+    pool = ["label"] if same_label else []
+    members = anchors.select(*pool, F.lit(True).alias("asks")).union(candidates.select(*pool, F.lit(False)))
     asking, offered = F.count_if("asks"), F.count_if(~F.col("asks"))
-    grids = members.groupBy("pool").agg(
+    grids = members.groupBy(*pool).agg(
         F.ceil(asking / params.tile_anchors).alias("shelves"),
         F.ceil(offered / params.tile_candidates).alias("blocks"),
         ((asking / _PRODUCTS_PER_ROW + 1) * offered).alias("work"),
     )
-    grids = stage(grids.where("shelves > 0"))
-    tasks, tile = task_count(grids, Workload.of(grids, "work").total), ["pool", "shelf", "block"]
-    shapes = broadcast_if_small(grids)
+    if same_label:
+        grids = stage(grids.where("shelves > 0"))
+        work, by_label = Workload.of(grids, "work").total, broadcast_if_small(grids)
+        anchors, candidates = anchors.join(by_label, pool), candidates.join(by_label, pool)
+    else:
+        shelves, blocks, work = grids.first()
+        grid = {"shelves": F.lit(max(shelves, 1)), "blocks": F.lit(max(blocks, 1))}
+        anchors, candidates = anchors.withColumns(grid), candidates.withColumns(grid)
+    tile = [*pool, "shelf", "block"]
 
     def dealt(side: DataFrame, shelf: Column, block: Column) -> DataFrame:
-        pooled = side.select("*", pool).join(shapes, "pool")
-        tiled = pooled.select(*side.columns, "pool", shelf.alias("shelf"), block.alias("block"))
-        return tiled.repartition(tasks, *tile)
+        tiled = side.select("*", shelf.alias("shelf"), block.alias("block")).drop("shelves", "blocks", "work")
+        return tiled.repartition(task_count(side, work), *tile)
 
     def search_tile(shelf: pa.Table, block: pa.Table) -> pa.Table:
         return _search_tile(shelf, block, k, same_label)
 
-    every_shelf, every_block = (F.explode(F.sequence(F.lit(0), F.col(name) - 1)) for name in ("shelves", "blocks"))
+    every_shelf, every_block = (F.expr(f"explode(sequence(0L, {name} - 1))") for name in ("shelves", "blocks"))
     left = dealt(anchors, F.pmod("cluster", "shelves"), every_block)
     right = dealt(candidates, every_shelf, F.pmod(F.xxhash64("id"), "blocks"))
     finds = left.groupBy(*tile).cogroup(right.groupBy(*tile)).applyInArrow(search_tile, _FINDS)

@@ -8,13 +8,14 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starmatch.llm import hard_negatives, queries
 from starmatch.llm.hard_negatives import MiningParams, mine_hard_negatives
 from starmatch.llm.shared_lists import HIGHEST, LOWEST, Bands, Points, angular_bounds, fit_centers, walk
 from starmatch.plans.staging import literal_table
-from tests.support import assert_rows, tuples
+from tests.support import DOES_NOT_SCALE, assert_rows, plan_of, tuples
 
 SMALL_TILES = MiningParams(cluster_anchors=3, tile_anchors=16, tile_candidates=100)
 
@@ -113,8 +114,11 @@ def test_too_few_rows_give_no_triples(spark, rows):
     assert mined.isEmpty() and len(mined.columns) == 6
 
 
-def test_the_sample_embeddings(spark, sample_tables):
+def test_the_sample_embeddings_are_mined_without_any_keyless_join(spark, sample_tables, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda to, path: (plans.append(plan_of(to._df)), write(to, path)))
     rows = tuples(pq.read_table(f"{sample_tables}/embeddings.parquet"))
     expected = list(brute_force(rows, lambda vec_id: vec_id % 10 == 3))
     assert len(expected) > 500
     assert_rows(queries.training_triples(spark, sample_tables, "vec_id % 10 = 3"), expected)
+    assert plans and not DOES_NOT_SCALE.search("".join(plans))
