@@ -16,6 +16,8 @@ from starmatch.llm.dom import HEADINGS, PROSE, SUSPECT, Node, children_of
 
 # Constant text keeps this share of its weight, which decides only where nothing varies.
 _FAINT = 1e-9
+# Any weight above this is therefore that of text which varies.
+_VARIES = 0.5
 # A slot with at most this many fillings for each article of the host only rotates through fixed texts.
 _ROTATION = 0.2
 
@@ -93,9 +95,10 @@ def induce_wrapper(
     content = {node for node in filled if not is_template(usage[node]) or (is_declared and node in headlines)}
     if not content & headlines:
         content |= {node for node in headlines if not is_template(usage[node])}
-    # Paragraphs that are constant for the most part are versions of one article.
-    mixed = (node for node in content if layout[node].tag not in PROSE or usage[node].constant_chars < weights[node])
-    template = {block for node in mixed for block in usage[node].constants}
+    # Paragraphs that are constant for the most part are versions of one article, unless each has its own headline.
+    all_differ = any(usage[node].fillings >= params.constant_share * articles for node in headlines)
+    versions = {node for node in content if layout[node].tag in PROSE and usage[node].constant_chars >= weights[node]}
+    template = {block for node in content if all_differ or node not in versions for block in usage[node].constants}
     return [number in content for number in range(len(layout))], sorted(template)
 
 
@@ -110,10 +113,12 @@ def _open_nodes(layout: Sequence[Node], weights: Mapping[int, float], params: Wr
         for tag in ("main", "article", "h1")
     )
     totals, parents = _subtree_sums(layout, weights), {node.parent for node in layout}
-    scopes, prose, declared, hiding = [], defaultdict(float), set(), defaultdict(list)
+    scopes, text, declared, with_prose, hiding = [], defaultdict(float), set(), set(), defaultdict(list)
     for number, node in enumerate(layout):
         scopes.append(number if not number or (node.mark and not mains[number]) else scopes[node.parent])
-        prose[scopes[-1]] += weights.get(number, 0.0) * (node.tag not in HEADINGS)
+        text[scopes[-1]] += weights.get(number, 0.0) * (node.tag not in HEADINGS)
+        if node.tag == "p" and weights.get(number, 0.0) > _VARIES:
+            with_prose.add(scopes[-1])
         if node.tag == "article":
             declared.add(scopes[-1])
         is_roomy = number in parents and (headlines[number] or totals[number] >= params.min_article_chars)
@@ -123,7 +128,9 @@ def _open_nodes(layout: Sequence[Node], weights: Mapping[int, float], params: Wr
     lifted = {scope := 0}
     while hiding[scope] and scope not in declared:
         likeliest = max(hiding[scope], key=lambda node: (headlines[node] > 0, articles[node] > 0, totals[node]))
-        if prose[scope] >= params.min_article_chars and not (articles[likeliest] and headlines[likeliest]):
+        if text[scope] >= params.min_article_chars and not (articles[likeliest] and headlines[likeliest]):
+            break
+        if scope in with_prose and not headlines[likeliest]:
             break
         lifted.add(scope := likeliest)
     return [scope in lifted for scope in scopes]
@@ -133,7 +140,7 @@ def _region(layout: Sequence[Node], weights: Mapping[int, float], params: Wrappe
     """The heaviest ``article`` element, or else the end of the way down through containers with most of the weight."""
     totals, children, region = _subtree_sums(layout, weights), children_of(layout), 0
     # An element that never changes is the article only if nothing else could be.
-    least = 0.5 if totals[0] >= params.min_article_chars else 0.0
+    least = _VARIES if totals[0] >= params.min_article_chars else 0.0
     for tag in ("main", "article"):
         declared = [number for number, node in enumerate(layout) if node.tag == tag and totals[number] > least]
         region = max(declared, key=totals.__getitem__, default=region)
