@@ -27,6 +27,7 @@ from starmatch.llm.labels import sampled_labels
 from starmatch.llm.restoration import read_restored
 from starmatch.llm.rows import attach, whole_text
 from starmatch.llm.words import words_of
+from starmatch.plans.joins import broadcast_if_small
 from starmatch.plans.settings import BROADCAST_ROWS
 from starmatch.plans.staging import scratch_scope, stage, stage_result
 
@@ -100,7 +101,7 @@ class ToxicityModel:
 
     def _joined_scores(self, docs: DataFrame) -> DataFrame:
         texts = _with_terms(docs.select(whole_text().alias("text")).distinct(), self.grams)
-        terms = texts.select(F.sha2("text", 256).alias("key"), F.explode_outer("terms").alias("term"))
+        terms = texts.withColumn("key", F.sha2("text", 256)).select("key", F.explode_outer("terms").alias("term"))
         found = terms.join(self.hazards, "term", "left").groupBy("key")
         strongest_first = F.expr("sort_array(collect_set(IF(hazard > 0, struct(-hazard, term), NULL))).term")
         # A stem may end in the middle of a character.
@@ -151,16 +152,16 @@ def fit_hazards(examples: DataFrame, params: ToxicityParams) -> tuple[DataFrame,
     occurrences = examples.select("example", "label", F.explode("terms").alias("term"))
     telling = occurrences.groupBy("term").agg(*counts).where((share > rate) & (evidence >= params.min_evidence))
     alone = F.log1p(toxic / (clean + params.smoothing + params.doubt * F.exp(-evidence / 2)))
-    telling = stage(telling.select("term", alone.alias("alone"), alone.alias("hazard")))
+    hazards = stage(telling.select("term", alone.alias("alone"), alone.alias("hazard")))
 
-    # A window holds the terms of one text, or a term's examples, of which there are at most ``max_labeled``.
-    blamed = occurrences.where("label = 1").join(telling, "term")
+    suspects = stage(occurrences.where("label = 1").join(broadcast_if_small(hazards), "term", "semi"))
+    blame = F.expr("hazard / sum(hazard) OVER (PARTITION BY example)")
     for _ in range(params.sweeps):
-        blamed = blamed.withColumn("blame", F.expr("hazard / sum(hazard) OVER (PARTITION BY example)"))
-        blamed = blamed.withColumn("hazard", F.expr("alone * avg(blame) OVER (PARTITION BY term)"))
-    blamed = stage(blamed.where(F.col("hazard") >= _LEAST_HAZARD).select("example", "term", "hazard"))
-
-    chances = blamed.groupBy("example").agg((-F.expm1(-F.sum("hazard"))).alias("chance"))
-    unexplained = n_toxic - (chances.agg(F.sum("chance")).first()[0] or 0)
-    hazards = blamed.groupBy("term").agg(F.round(F.max("hazard"), _DECIMALS).alias("hazard"))
-    return stage(hazards), round((unexplained + 0.1) / (n_toxic + n_clean + 10), 6)
+        blamed = suspects.join(broadcast_if_small(hazards), "term").withColumn("blame", blame)
+        hazards = stage(blamed.groupBy("term", "alone").agg(F.expr("alone * avg(blame) AS hazard")))
+    hazards = hazards.where(F.col("hazard") >= _LEAST_HAZARD)
+    hazards = hazards.select("term", F.round("hazard", _DECIMALS).alias("hazard"))
+
+    totals = suspects.join(broadcast_if_small(hazards), "term").groupBy("example").agg(F.sum("hazard").alias("total"))
+    unexplained = n_toxic + (totals.agg(F.expr("sum(expm1(-total))")).first()[0] or 0)
+    return hazards, round((unexplained + 0.1) / (n_toxic + n_clean + 10), 6)
