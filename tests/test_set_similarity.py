@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmatch.jobs.similar_pairs import SimilarPairStore
-from starmatch.operators import duplicates, jaccard, lsh, nearest_sets, sets
+from starmatch.operators import duplicates, jaccard, lsh, nearest_sets, set_blocks, sets
 from starmatch.operators.nearest_sets import nearest_owners
 from starmatch.operators.sets import SetFamily
 from starmatch.queries import ingestion, shared_sql, similarity
@@ -197,6 +197,25 @@ def test_pairs_formed_through_hubs_grow_less_than_quadratically(spark, monkeypat
     assert work(4_000) < 3.5 * work(2_000)
 
 
+def test_many_hubs_form_far_fewer_pairs_than_there_are(spark, monkeypatch):
+    formed, bounded, raters = [], nearest_sets._bounded, rated_by_hubs(1_000, 60)
+    monkeypatch.setattr(nearest_sets, "_bounded", lambda met, *by: formed.append(met.count()) or bounded(met, *by))
+    with configured(spark, {"spark.starmatch.hubDegree": 100}):
+        nearest = nearest_owners(SetFamily.of(ratings_from(spark, raters)))
+    assert_rows(nearest.drop("shared"), nearest_by_brute_force(raters, 10))
+    assert sum(formed) < len(raters) ** 2 / 10
+
+
+@pytest.mark.parametrize("largest_set", [0, 7])
+def test_nearest_owners_where_some_or_all_sets_are_too_large_for_blocks(spark, monkeypatch, largest_set):
+    monkeypatch.setattr(nearest_sets, "LARGEST_SET", largest_set)
+    monkeypatch.setattr(set_blocks, "_BLOCK_SETS", 50)
+    raters = {name: users | {f"u{int(name[1:]) % 90}"} for name, users in rated_by_hubs(300, 20).items()}
+    with configured(spark, {"spark.starmatch.hubDegree": 30}):
+        nearest = nearest_owners(SetFamily.of(ratings_from(spark, raters)))
+    assert_rows(nearest.drop("shared"), nearest_by_brute_force(raters, 10))
+
+
 def test_a_member_of_every_set_proposes_no_pairs(spark):
     raters = {f"b{number}": {"bot", f"u{number}", f"v{number}"} for number in range(200)}
     assert jaccard.prefix_candidates(SetFamily.of(ratings_from(spark, raters)), 0.5).isEmpty()
