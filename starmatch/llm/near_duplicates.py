@@ -9,7 +9,10 @@ class is whatever links connect. No bucket is capped, and none is expanded into
 3. Two texts of one bucket may still be linked with each other although not with its pivot. Both then lie in the
    *neighborhood* of the pivot's class: its members, and the texts that missed one of them. Texts that have too little
    in common with all other classes together drop out, such as those that merely share boilerplate. The rest are
-   compared in tiles of bounded size, which leave out the pairs within the largest class and return only new links.
+   compared in tiles of bounded size, which return only new links.
+4. Neighborhoods of mostly the same texts, such as the fillings of one form, are merged, so that their pairs meet once.
+   Tiles leave out the pairs within the largest *circle*, a group whose texts need not meet: those of one class, or
+   those that each have so much of their own that no two can be linked.
 
 So the only links that can be missed are those that share no band: by default 6 in 100,000 at a similarity of 0.8, and
 3 in 100 billion at 0.9.
@@ -23,7 +26,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmatch.llm.probminhash import Shingles, band_keys, probability_jaccard, shingles_of
@@ -140,8 +143,11 @@ def _neighborhood_links(
     members = join_totals(classes.selectExpr("class AS center", "key", "class"), centers, "center")
     neighbors = stage(outsiders.union(members).union(centers.select("center", "center", "center")))
 
-    involved = neighbors.select("key", "class").distinct().join(texts, "key")
-    contenders = stage(neighbors.join(_sharing_enough(stage(involved), params).drop("class"), "key"))
+    involved = stage(neighbors.select("key", "class").distinct().join(texts, "key"))
+    shares = _shared_with_other_classes(involved, params).where(F.col("share") >= params.cutoff)
+    contenders = _merged(stage(neighbors.join(shares, F.col("key.text_hash") == F.col("text_hash"))))
+    contenders = contenders.select("center", "key", "class", _circles(params).alias("circles"))
+    contenders = stage(contenders.join(involved.drop("class"), "key"))
     key_type = classes.schema["class"].dataType.simpleString()
 
     def link(tile: pa.Table) -> pa.Table:
@@ -149,12 +155,15 @@ def _neighborhood_links(
         pairs = np.array(list(_new_links(tile["text"].to_pylist(), labels, params)), np.int64).reshape(-1, 2)
         return pa.table({"first": tile["class"].take(pairs[:, 0]), "second": tile["class"].take(pairs[:, 1])})
 
-    tiles = _tiles(contenders, params.block_chars).groupBy("tile")
-    return tiles.applyInArrow(link, f"first {key_type}, second {key_type}")
+    tasks = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The tiles of a neighborhood take the tasks in turn. By their hashes, several full ones would land in one task.
+    task = F.pmod(F.hash("tile.center") + F.col("tile.number"), F.lit(tasks)).cast("int")
+    tiles = _tiles(contenders, params.block_chars).withColumn("task", task).repartitionById(tasks, "task")
+    return tiles.groupBy("task", "tile").applyInArrow(link, f"first {key_type}, second {key_type}")
 
 
-def _sharing_enough(texts: DataFrame, params: NearDuplicateParams) -> DataFrame:
-    """The texts with enough weight on shingles that any other class has too. No similarity exceeds that weight."""
+def _shared_with_other_classes(texts: DataFrame, params: NearDuplicateParams) -> DataFrame:
+    """By ``text_hash``, the ``share`` of the weight on shingles that another class has too, which bounds similarity."""
 
     def weighted(text: str) -> tuple[np.ndarray, np.ndarray]:
         hashes, weights = params.shingles(text)
@@ -164,35 +173,64 @@ def _sharing_enough(texts: DataFrame, params: NearDuplicateParams) -> DataFrame:
     shingles = texts.select("key.text_hash", F.xxhash64("class").alias("owner"), split("text").alias("all"))
     shingles = shingles.select("text_hash", "owner", F.inline(F.arrays_zip("all.shingle", "all.weight")))
     shared = shingles.groupBy("shingle").agg((F.min("owner") < F.max("owner")).alias("shared")).where("shared")
-    weights = join_totals(shingles, shared, "shingle").groupBy("text_hash").agg(F.sum("weight").alias("weight"))
-    enough = weights.where(F.col("weight") >= params.cutoff)
-    return texts.join(enough, F.col("key.text_hash") == F.col("text_hash"), "semi")
+    return join_totals(shingles, shared, "shingle").groupBy("text_hash").agg(F.sum("weight").alias("share"))
+
+
+def _merged(members: DataFrame) -> DataFrame:
+    """Move each neighborhood to the *home* of most of its texts, wherever that leaves the tiles fewer rows.
+
+    A text's home is the largest of its neighborhoods. These move as a whole, so texts that shared one still do.
+    """
+    sized = join_totals(members.select("center", "key"), members.groupBy("center").count(), "center")
+    home = F.max(F.struct("count", "center")).over(Window.partitionBy("key"))["center"]
+    votes = sized.select("center", F.col("count").alias("size"), home.alias("home")).groupBy("center", "size", "home")
+    majority = F.max(F.when(2 * F.col("count") > F.col("size"), F.col("home")))
+    moves = stage(votes.count().groupBy("center", "size").agg(F.coalesce(majority, "center").alias("home")))
+
+    tile_rows = F.col("size") * (F.col("size") / _TEXTS_PER_BLOCK + 1)
+    together = members.join(moves, "center").groupBy("home").agg(F.count_distinct("key").alias("size"))
+    savings = moves.select("home", tile_rows.alias("saved")).union(together.select("home", -tile_rows))
+    worthwhile = savings.groupBy("home").agg(F.sum("saved").alias("saved")).where("saved > 0")
+    moves = stage(join_totals(moves, worthwhile, "home").select("center", "home"))
+    moved = members.join(moves, "center", "left").withColumn("center", F.coalesce("home", "center"))
+    return moved.drop("home").distinct()
+
+
+def _circles(params: NearDuplicateParams) -> Column:
+    def circle(kind: str, name: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col(name).alias("name"))
+
+    # Two texts that both have at most the share s of their weight in common are no more similar than s / (2 - s).
+    stands_apart = F.col("share") < 2 * params.cutoff / (1 + params.cutoff)
+    return F.array_compact(F.array(circle("class", "class"), F.when(stands_apart, circle("apart", "center"))))
 
 
 def _tiles(contenders: DataFrame, block_chars: int) -> DataFrame:
     """Cut each neighborhood into blocks, and send each text to a ``tile`` with every block that it has to meet.
 
-    The largest class, the core, has the last blocks to itself, and these do not meet one another.
+    The largest circle, the core, has the last blocks to itself, and these do not meet one another.
     """
-    cost = F.greatest(F.length("text") / block_chars, F.lit(1 / _TEXTS_PER_BLOCK))
+    cost = F.greatest(F.length("text"), F.lit(block_chars // _TEXTS_PER_BLOCK))
+    total = F.sum(F.when(F.col("circle.kind") == "class", F.col("cost")))
     layouts = (
-        contenders.groupBy("center", "class")
-        .agg(F.sum(cost).alias("cost"))
+        contenders.select("center", cost.alias("cost"), F.explode("circles").alias("circle"))
+        .groupBy("center", "circle")
+        .agg(F.sum("cost").alias("cost"))
         .groupBy("center")
         .agg(
-            F.max(F.struct("cost", "class"))["class"].alias("core"),
-            F.ceil(F.max("cost")).alias("core_blocks"),
-            F.ceil(F.sum("cost") - F.max("cost")).alias("other_blocks"),
+            F.max(F.struct("cost", "circle"))["circle"].alias("core"),
+            F.ceil(F.max("cost") / block_chars).alias("core_blocks"),
+            F.ceil((total - F.max("cost")) / block_chars).alias("other_blocks"),
         )
         .where("other_blocks > 0")
     )
-    in_core, others, draw = F.col("class") == F.col("core"), F.col("other_blocks"), F.col("key.text_hash")
+    in_core, others, draw = F.array_contains("circles", F.col("core")), F.col("other_blocks"), F.col("key.text_hash")
     block = F.when(in_core, others + F.pmod(draw, "core_blocks")).otherwise(F.pmod(draw, others))
     partners = F.sequence(F.lit(0), F.when(in_core, others).otherwise(others + F.col("core_blocks")) - 1)
 
     def tile(partner: Column) -> Column:
         # One key, since Spark would take rows that are dealt out by center to be dealt out by center and block too.
-        return F.struct("center", F.least(block, partner), F.greatest(block, partner))
+        return F.struct("center", (F.greatest(block, partner) * others + F.least(block, partner)).alias("number"))
 
     tiles = F.explode(F.transform(F.array_remove(partners, block), tile)).alias("tile")
     return contenders.join(stage(layouts), "center").select(tiles, "class", "text")

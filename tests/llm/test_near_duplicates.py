@@ -84,6 +84,17 @@ def test_work_is_linear_in_a_group_of_copies_and_in_texts_that_share_boilerplate
     assert sizes["_pivot_pairs"] < 4 * len(texts) and sizes["_tiles"] == 0
 
 
+@pytest.mark.parametrize("edits, most_tiles", [(3, 12), (4, 8)])
+def test_fillings_of_one_form_do_not_meet_again_in_every_neighborhood(spark, monkeypatch, edits, most_tiles):
+    rng = random.Random(edits)
+    form = prose(rng, 150)
+    texts, rows, tiles = [edited(rng, form, edits) for _ in range(400)], [], near_duplicates._tiles
+    monkeypatch.setattr(near_duplicates, "_tiles", lambda *by: rows.append(tiles(*by).count()) or tiles(*by))
+    found = in_order(find_near_duplicates(documents_of(spark, texts), NearDuplicateParams(block_chars=40 * len(form))))
+    assert [row.class_id for row in found] == brute_force_classes(texts)
+    assert sum(rows) < most_tiles * len(texts)
+
+
 def test_the_report_equals_brute_force(spark, tmp_path):
     rng = random.Random(6)
     texts = [edited(rng, base, edits) for base in [prose(rng, 120) for _ in range(15)] for edits in (0, 0, 1, 2, 3, 9)]
