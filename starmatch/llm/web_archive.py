@@ -68,6 +68,20 @@ class WebArchive:
         together = resolved.unionByName(headers.where(~is_revisit), allowMissingColumns=True)
         return self._with_payloads(together).select(*RECORD, "record_type", "original_header")
 
+    def faults(self) -> DataFrame:
+        """Verify every payload, and list each ``address`` with a ``fault`` and the number of ``records`` that name it.
+
+        A payload is ``lost``, ``damaged``, ``repeated`` by two writers, or ``unused`` since a job stopped between its
+        two commits. A sound or empty archive gives no rows. Only addresses are shuffled.
+        """
+        is_sound = address_of(F.col("payload")).eqNullSafe(F.col("address"))
+        stored = self.payloads.read().select("address", is_sound.alias("is_sound"))
+        sightings = stored.unionByName(self.headers.read().select("address"), allowMissingColumns=True)
+        copies, records = F.count("is_sound"), F.count_if(F.isnull("is_sound"))
+        fault = F.when(copies == 0, "lost").when(~F.bool_and("is_sound"), "damaged").when(copies > 1, "repeated")
+        fault = fault.when(records == 0, "unused")
+        return sightings.groupBy("address").agg(fault.alias("fault"), records.alias("records")).dropna(subset="fault")
+
     def _missing(self, offered: DataFrame) -> DataFrame:
         """One copy of each payload that is not stored. Only addresses are shuffled to find out which need a choice."""
         known = self.payloads.read().select("address", "witness", F.lit(True).alias("is_stored"))

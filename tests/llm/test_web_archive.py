@@ -163,6 +163,20 @@ def test_a_payload_that_has_changed_on_disk_is_not_returned(spark, tmp_path):
         damaged.records().collect()
 
 
+def test_every_fault_of_an_archive_is_listed(spark, tmp_path):
+    sound, faulty, payload = WebArchive(spark, tmp_path / "a"), WebArchive(spark, tmp_path / "b"), F.col("payload")
+    assert sound.faults().isEmpty()
+    names = [b"sound", b"", b"lost", b"lost", b"damaged", b"repeated", b"unused"]
+    sound.add(records_of(spark, [record(name) for name in names]))
+    assert sound.faults().isEmpty()
+    kept = sound.payloads.read().where(payload != b"lost")
+    faulty.payloads.append(kept.withColumn("payload", F.when(payload == b"damaged", b"d4maged").otherwise(payload)))
+    faulty.payloads.append(kept.where(payload == b"repeated"))
+    faulty.headers.append(sound.headers.read().where(F.col("address") != hashlib.sha256(b"unused").digest()))
+    records = {"lost": 2, "damaged": 1, "repeated": 1, "unused": 0}
+    assert_rows(faulty.faults(), [(hashlib.sha256(name.encode()).digest(), name, n) for name, n in records.items()])
+
+
 def test_the_records_of_a_very_common_payload_are_reconstructed_in_several_tasks(spark, tmp_path):
     records = [record(b"%d" % (number * (number % 3)), b"N: %d\r\n" % number) for number in range(6_000)]
     archive = WebArchive(spark, tmp_path)
