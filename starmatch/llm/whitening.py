@@ -18,16 +18,20 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from starmatch.llm.bidiagonal import EPSILON, Bidiagonal
 from starmatch.llm.rows import slice_udf
 from starmatch.llm.vectors import as_matrix, as_vectors, is_complete
+from starmatch.plans.staging import literal_table
+from starmatch.sources.store import StoredTable
 
 # One task merges this many factors.
 _FAN_IN = 16
+# Sums are stored as the text of exact fractions, and directions row by row.
+_MODEL = "count BIGINT, sums ARRAY<STRING>, directions ARRAY<DOUBLE>, variances ARRAY<DOUBLE>, total_variance DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -125,6 +129,19 @@ class Whitening:
         signs = np.sign(directions[np.abs(directions).argmax(axis=0), np.arange(len(values))])
         return cls(centering, directions * signs, (values * spread) ** 2, spread**2)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Whitening:
+        """The model last saved at ``path``."""
+        count, sums, directions, variances, total_variance = StoredTable(spark, path).read().first()
+        directions = np.array(directions).reshape(len(sums), len(variances))
+        return cls(Centering(count, tuple(map(Fraction, sums))), directions, np.array(variances), total_variance)
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Commit the model without rounding, so that later vectors can be put into the very same space."""
+        sums, directions = list(map(str, self.centering.sums)), self.directions.ravel().tolist()
+        row = self.centering.count, sums, directions, self.variances.tolist(), self.total_variance
+        StoredTable(spark, path).replace(literal_table(spark, [row], _MODEL))
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""

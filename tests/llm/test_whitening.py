@@ -114,6 +114,16 @@ def test_rows_that_do_not_vary_have_no_components(spark, vectors):
     assert not len(model.explained) and identity_error(whitened) == 0
 
 
+@pytest.mark.parametrize("count", [0, 1, 30])
+def test_a_saved_model_puts_later_vectors_into_the_same_space(spark, tmp_path, count):
+    vectors = (1e9 + np.random.default_rng(count).normal(size=(count + 4, 5))).tolist()
+    fitted, later = Whitening.fit(table_of(spark, vectors[:count]), components=3), table_of(spark, vectors[count:])
+    fitted.save(spark, tmp_path)
+    loaded = Whitening.load(spark, tmp_path)
+    assert loaded.centering == fitted.centering and loaded.explained.tolist() == fitted.explained.tolist()
+    assert in_order(loaded.transform(later), "vec_id") == in_order(fitted.transform(later), "vec_id")
+
+
 def test_the_sample_embeddings_become_white(spark, sample_tables):
     whitened = np.array([row.whitened for row in queries.whitened_embeddings(spark, sample_tables).collect()])
     assert np.cov(whitened, rowvar=False, bias=True) == pytest.approx(np.eye(64), rel=0, abs=1e-12)
