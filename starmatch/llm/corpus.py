@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,6 +35,18 @@ def prefer_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "8m")
 
 
+@contextmanager
+def small_batches(spark: SparkSession) -> Iterator[None]:
+    """Prefer small batches for the jobs that run inside, and leave the session as it was."""
+    was_unset = spark.conf.get(_BATCH_BYTES, None) is None
+    prefer_small_batches(spark)
+    try:
+        yield
+    finally:
+        if was_unset:
+            spark.conf.unset(_BATCH_BYTES)
+
+
 def tokenizer_path(name: str, folder: str | None = None) -> Path:
     """A tokenizer file in ``folder``, or else in the one that the environment variable TOKENIZER_DIR names."""
     return Path(folder or os.environ["TOKENIZER_DIR"]) / name

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmatch.llm.byte_bpe import ByteBPE
-from starmatch.llm.corpus import BYTE_BPE_FILE, PIECE_BPE_FILE, prefer_small_batches, read_table, tokenizer_path
+from starmatch.llm.corpus import BYTE_BPE_FILE, PIECE_BPE_FILE, read_table, small_batches, tokenizer_path
 from starmatch.llm.decontamination import find_contamination
 from starmatch.llm.hard_negatives import mine_hard_negatives
 from starmatch.llm.labels import is_held_out
@@ -21,7 +21,7 @@ from starmatch.llm.toxicity import ToxicityModel
 from starmatch.llm.warc import PAGE_ID, base32_sha1, field, page_records, read_warc, write_warc
 from starmatch.llm.web_archive import WebArchive
 from starmatch.llm.whitening import Whitening
-from starmatch.plans.staging import scratch_path, scratch_scope
+from starmatch.plans.staging import scratch_path, scratch_scope, stage
 
 TOXIC_SCORE = 0.3
 CONTEXT_TOKENS = 4_096
@@ -89,16 +89,17 @@ def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def byte_bpe_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that they decode to."""
-    prefer_small_batches(spark)
     vocabulary = ByteBPE.load(tokenizer_path(BYTE_BPE_FILE, tokenizer_dir))
     ids = F.col("token_ids")
-    encoded = vocabulary.encode(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
-    return vocabulary.decode(encoded).select(
-        "doc_id",
-        _count(ids).alias("n_tokens"),
-        F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
-    )
+    with small_batches(spark):
+        encoded = vocabulary.encode(read_table(spark, sf_dir, "documents").select("doc_id", "text"))
+        digests = vocabulary.decode(encoded).select(
+            "doc_id",
+            _count(ids).alias("n_tokens"),
+            F.sha2(F.array_join(ids.cast("array<string>"), " "), 256).alias("ids_sha256"),
+            F.sha2("decoded", 256).alias("decoded_sha256"),
+        )
+        return stage(digests)
 
 
 def cached_token_counts(

@@ -53,7 +53,9 @@ def test_every_code_point_is_of_the_kind_that_the_library_takes_it_for(start, ki
     assert joining == matcher.decode(matcher.encode_ordinary("".join(alphabet)))
 
 
-def test_the_report_equals_the_library_and_round_trips(spark, vocabulary, texts, tmp_path):
+def test_the_report_equals_the_library_and_round_trips(spark, vocabulary, texts, tmp_path, monkeypatch):
+    plans, stage = [], queries.stage
+    monkeypatch.setattr(queries, "stage", lambda rows: plans.append(plan_of(rows)) or stage(rows))
     encode, expected = library_encoder(vocabulary).encode_ordinary, []
     for number, text in enumerate(text or "" for text in texts):
         ids = encode(text)
@@ -63,7 +65,14 @@ def test_the_report_equals_the_library_and_round_trips(spark, vocabulary, texts,
     report = queries.byte_bpe_round_trip(spark, folder)
     assert in_order(report) == expected
     # The vocabulary is neither printed with the plan nor copied into every document's row.
-    assert len(plan_of(report)) < 100_000 and "AS pieces" not in plan_of(report)
+    assert len(plans[-1]) < 100_000 and "AS pieces" not in plans[-1]
+
+
+def test_the_report_leaves_the_batch_size_of_the_session_alone(spark, tmp_path):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(setting)
+    queries.byte_bpe_round_trip(spark, write_corpus(tmp_path, {"documents": document_rows(["one text"])}))
+    assert spark.conf.get(setting, None) is None
 
 
 def test_small_blocks_and_few_common_words_give_the_same_ids(spark, vocabulary, texts):
