@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmatch.llm.byte_bpe import ByteBPE
-from starmatch.llm.corpus import BYTE_BPE_FILE, DOCUMENT_COLUMNS, prefer_small_batches, read_table, tokenizer_path
+from starmatch.llm.corpus import (
+    BYTE_BPE_FILE,
+    DOCUMENT_COLUMNS,
+    prefer_small_batches,
+    read_table,
+    small_batches,
+    tokenizer_path,
+)
 from starmatch.llm.decontamination import find_contamination
 from starmatch.llm.near_duplicates import drop_near_duplicates
 from starmatch.llm.quality import QualityModel
@@ -45,7 +52,10 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``n_tokens`` and ``token_ids``. The ``text`` is what these decode to, so a null one becomes empty."""
+    """Add ``n_tokens`` and ``token_ids``. The ``text`` is what these decode to, so a null one becomes empty.
+
+    The caller writes the result, so outside :func:`run` the session keeps its preference for small Arrow batches.
+    """
     prefer_small_batches(spark)
     vocabulary = ByteBPE.load(tokenizer_path(BYTE_BPE_FILE))
     encoded = vocabulary.encode(docs.select(DOCUMENT_COLUMNS))
@@ -65,6 +75,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Take ``documents`` through all stages. A stage's table is released once the next one is written."""
     docs, relay = read_table(spark, sf_dir, "documents"), Relay()
-    for _, step in STAGES:
-        docs = relay.stage(step(spark, docs, sf_dir))
+    with small_batches(spark):
+        for _, step in STAGES:
+            docs = relay.stage(step(spark, docs, sf_dir))
     return docs
