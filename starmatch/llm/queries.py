@@ -15,7 +15,7 @@ from starmatch.llm.line_rules import apply_line_rules
 from starmatch.llm.main_text import extract_main_text
 from starmatch.llm.near_duplicates import find_near_duplicates
 from starmatch.llm.quality import QualityModel
-from starmatch.llm.secrets import BASE_DETECTORS, EXAMPLE, LIVE, WEAK, scan_secrets
+from starmatch.llm.secrets import BASE_DETECTORS, DETECTORS, EXAMPLE, LIVE, WEAK, scan_secrets
 from starmatch.llm.token_counts import TokenCountCache, TokenizerFile
 from starmatch.llm.toxicity import ToxicityModel
 from starmatch.llm.warc import PAGE_ID, base32_sha1, field, page_records, read_warc, write_warc
@@ -72,13 +72,23 @@ def license_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The secrets in each document, by kind and by verdict. A document counts as a repository, its source as owner."""
+    """The secrets in each document, by kind and by verdict. A document counts as a repository, its source as owner.
+
+    The span of a base kind is its whole match, so that of an assignment runs from the name to the end of the value.
+    """
+    base_kinds = [detector.kind for detector in BASE_DETECTORS]
+
+    def span(secret: Column) -> Column:
+        start = F.when(secret.kind.isin(base_kinds), secret.match_start).otherwise(secret.start)
+        rank = F.array_position(F.lit([detector.kind for detector in DETECTORS]), secret.kind)
+        others = (secret[field].alias(field) for field in ("kind", "end", "verdict"))
+        return F.struct(start.alias("start"), rank.alias("rank"), *others)
 
     def having(field: str, *values: str) -> Column:
         return F.filter("secrets", lambda secret: secret[field].isin(*values))
 
-    base_kinds = [detector.kind for detector in BASE_DETECTORS]
-    return scan_secrets(read_table(spark, sf_dir, "documents")).select(
+    scanned = scan_secrets(read_table(spark, sf_dir, "documents"))
+    return scanned.withColumn("secrets", F.sort_array(F.transform("secrets", span))).select(
         "doc_id",
         *(_count(having("kind", kind)).alias(f"n_{kind}") for kind in base_kinds),
         F.sha2(_listed(having("kind", *base_kinds), "kind", "start", "end"), 256).alias("base_sha256"),
