@@ -19,7 +19,7 @@ from starmatch.operators.item_cf import ItemCF, predict_item_based
 from starmatch.operators.matrix import RatingMatrix
 from starmatch.operators.pearson import gated_business_weights
 from starmatch.operators.ratings import PAIR, USER, current_stars, is_usable
-from starmatch.plans.staging import concurrently, stage
+from starmatch.plans.staging import concurrently, stage, stage_result
 from starmatch.sources.json_lines import BUSINESS_FLAGS, BUSINESS_NUMBERS
 from starmatch.sources.store import StoredTable, VersionedFolder
 
@@ -101,12 +101,11 @@ def item_based_predictions(ratings: DataFrame, requests: DataFrame, feed: DataFr
             lambda: stage(_affected_requests(ratings, pairs, feed)),
             lambda: RatingMatrix.build(append_events(ratings, feed)),
         )
-        return stage(ItemCF.for_requests(matrix, affected).predict(affected))
+        return ItemCF.for_requests(matrix, affected).predict(affected)
 
-    before, changed = concurrently(
-        spark, lambda: table.read_or_create(lambda: predict_item_based(ratings, pairs)), recompute
-    )
-    table.merge(changed)
+    # One after the other, so that the working data of the old predictions is gone before that of the new ones arises.
+    before = table.read_or_create(lambda: stage_result(spark, lambda: predict_item_based(ratings, pairs)))
+    table.merge(stage_result(spark, recompute))
     compared = table.read().join(before.selectExpr("request_id", "prediction AS old_prediction"), "request_id", "left")
     return compared.select(*pairs.columns, "old_prediction", F.col("prediction").alias("new_prediction"))
 

@@ -3,6 +3,7 @@
 A staged table is computed once, outlives the loss of any executor, cuts the lineage of iterative jobs and tells
 Spark its true size, so that it is broadcast only if it really is small. Each application works in a subfolder of
 its own, which goes away when the application ends. Scopes, relays and self-contained steps release their part sooner.
+Nothing reads the shuffle files behind a staged table again, so Spark is asked to drop them once it is written.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -31,7 +33,10 @@ _WRITE_OPTIONS = {
     "parquet.compression.codec.zstd.level": "1",
     "mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
 }
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_running_writes: Counter[SparkSession] = Counter()
+_running_writes_lock = threading.Lock()
 _application_folders: dict[tuple[str, str], OwnFolder] = {}
 _application_folders_lock = threading.Lock()
 _scope_folder: ContextVar[OwnFolder | None] = ContextVar("scratch_scope", default=None)
@@ -140,10 +145,30 @@ def literal_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: st
 
 
 def _write(rows: DataFrame, path: str, reader: SparkSession | None = None) -> DataFrame:
-    rows.write.options(**_WRITE_OPTIONS).parquet(path)
+    with _shuffle_cleanup(rows.sparkSession):
+        rows.write.options(**_WRITE_OPTIONS).parquet(path)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Unless the session says otherwise, drop shuffle files after each query. The last write to end restores it."""
+    with _running_writes_lock:
+        is_ours = spark in _running_writes or spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+        if is_ours:
+            spark.conf.set(_SHUFFLE_CLEANUP, "true")
+            _running_writes[spark] += 1
+    try:
+        yield
+    finally:
+        if is_ours:
+            with _running_writes_lock:
+                _running_writes[spark] -= 1
+                if not _running_writes[spark]:
+                    del _running_writes[spark]
+                    spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def _application_folder(spark: SparkSession) -> OwnFolder:
     parent = shared_folder(spark).rstrip("/")
     key = (spark.sparkContext.applicationId, parent)

@@ -16,6 +16,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     config = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": tmp_path_factory.mktemp("checkpoints").as_uri(),
+        "spark.local.dir": str(tmp_path_factory.mktemp("shuffles")),
         # A zone that is not UTC shows up any job that depends on the session's.
         "spark.sql.session.timeZone": "America/Los_Angeles",
         "spark.ui.showConsoleProgress": "false",

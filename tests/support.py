@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from starmatch.plans.staging import literal_table, scratch_path, scratch_scope
+from starmatch.plans.staging import literal_table, scratch_path, scratch_scope, shared_folder
 from starmatch.queries.evaluation_sql import HELD_OUT
 from starmatch.queries.shared_sql import USABLE_RATINGS
 from starmatch.sources.tables import SCHEMAS
@@ -116,6 +116,12 @@ def rows_staged(spark: SparkSession, step: Callable[[], object]) -> int:
         return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
 
 
+def scratch_rows(spark: SparkSession) -> int:
+    """The rows of all tables that are in the shared folder right now."""
+    folder = Path(shared_folder(spark).removeprefix("file://"))
+    return sum(pq.read_metadata(file).num_rows for file in folder.rglob("part-*.parquet"))
+
+
 def lose_executors(spark: SparkSession) -> None:
     """Drop every cached block and every shuffle output, as the loss of all executors would."""
     context = spark.sparkContext._jsc
