@@ -1,32 +1,25 @@
-"""The rating model: gradient-boosted regression trees over the profile features, trained and applied by MLlib."""
+"""The rating model: gradient-boosted regression trees over the profile features, stored and applied by MLlib."""
 
 from __future__ import annotations
 
 import json
-import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
+from pyspark.ml.regression import GBTRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmatch.filesystem import Location
 from starmatch.functions.stars import DEFAULT_STARS, range_rule
 from starmatch.operators.features import FEATURES, Profiles
-from starmatch.operators.levels import feature_levels, on_levels
-from starmatch.operators.ratings import is_usable
-from starmatch.plans.settings import MAX_TASKS, MIN_TASKS, TASK_ROWS
-from starmatch.plans.staging import concurrently
+from starmatch.operators.levels import feature_levels
+from starmatch.operators.tree_growth import LeveledRows
+from starmatch.plans.staging import stage
 from starmatch.sources.store import VersionedFolder
 
-# MLlib looks for its split candidates in a sample of this many rows squared, the most that it allows. So it sees every
-# level, however the rows are partitioned.
-_MAX_BINS = 46_340
-# The tasks of a fit grow with the square root of its rows, since each pass also merges one histogram per task.
-_ROWS_PER_SQUARED_TASK = 5_000
 _SERVING = "serving.txt"
 
 
@@ -42,31 +35,29 @@ class TreeParams:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Rows of ``label``, the features and ``weight``, the number of equal training rows that each stands for."""
+    """Staged ``rows`` of ``label`` and the features, and the same as trees are grown from them."""
 
     rows: DataFrame
     fills: Mapping[str, float]
     row_count: int
     mean_label: float
-    levels: Mapping[str, Sequence[float]]
+    leveled: LeveledRows
 
 
 @contextmanager
 def training_set(ratings: DataFrame, profiles: Profiles, fill_strategy: str = "mean") -> Iterator[TrainingSet]:
     """The training rows, cached for the length of a ``with`` block."""
-    fills, rating_count = concurrently(
-        ratings.sparkSession, lambda: profiles.fill_values(fill_strategy), ratings.where(is_usable()).count
-    )
-    merged = profiles.training_rows(ratings, fills).groupBy("label", *FEATURES).agg(F.count("*").alias("weight"))
-    # Laid out by their content, the rows are added up in the same order whatever order and files they came in.
-    content = F.expr(f"xxhash64(label, {', '.join(f'float({name})' for name in FEATURES)})")
-    rows = merged.repartition(_task_count(rating_count), content).sortWithinPartitions(content).persist()
-    try:
-        count, stars = rows.selectExpr("zeroifnull(sum(weight))", "sum(label * weight)").first()
-        levels = feature_levels(rows, FEATURES, count) if count else {}
-        yield TrainingSet(rows, fills, count, stars / count if count else DEFAULT_STARS, levels)
-    finally:
-        rows.unpersist()
+    fills = profiles.fill_values(fill_strategy)
+    rows = stage(profiles.training_rows(ratings, fills).select("label", *FEATURES))
+    count, mean = rows.selectExpr("count(*)", "avg(label)").first()
+    if count:
+        leveled = LeveledRows(rows, feature_levels(rows.withColumn("weight", F.lit(1)), FEATURES, count), count)
+    else:
+        neutral = {name: F.lit(value) for name, value in {"label": DEFAULT_STARS, **fills}.items()}
+        levels = {name: [fills[name]] for name in FEATURES}
+        leveled = LeveledRows(ratings.sparkSession.range(1).withColumns(neutral), levels, 1)
+    with leveled:
+        yield TrainingSet(rows, fills, count, mean or DEFAULT_STARS, leveled)
 
 
 @dataclass(frozen=True)
@@ -90,21 +81,8 @@ class RatingModel:
     @classmethod
     def fit(cls, training: TrainingSet, params: TreeParams = TreeParams()) -> RatingModel:
         """Without any training row, the model predicts the default rating."""
-        rows = on_levels(training.rows, training.levels)
-        if not training.row_count:
-            neutral = {"label": DEFAULT_STARS, **training.fills, "weight": 1}
-            rows = rows.sparkSession.range(1).select(*(F.lit(value).alias(name) for name, value in neutral.items()))
-        regressor = GBTRegressor(
-            maxIter=params.trees,
-            maxDepth=params.max_depth,
-            stepSize=params.step_size,
-            seed=params.seed,
-            maxBins=_MAX_BINS,
-            lossType="squared",
-            weightCol="weight",
-            predictionCol="raw_prediction",
-        )
-        trees = regressor.fit(rows.select(feature_vector(), "label", "weight"))
+        shape = (params.trees, params.max_depth, params.step_size)
+        trees = training.leveled.boost(*shape, seed=params.seed, predictionCol="raw_prediction")
         return cls(trees, training.fills, training.row_count, training.mean_label)
 
     @classmethod
@@ -175,11 +153,3 @@ class RatingModel:
 
 def feature_vector() -> Column:
     return array_to_vector(F.array(*FEATURES)).alias("features")
-
-
-def _task_count(rows: int) -> int:
-    """By the number of rows alone, not by cores or settings.
-
-    Two features can split a node's rows alike. Rounding then chooses between them, so the sums must not vary.
-    """
-    return min(MAX_TASKS, math.ceil(max(MIN_TASKS, math.sqrt(rows / _ROWS_PER_SQUARED_TASK), rows / TASK_ROWS.default)))

@@ -90,7 +90,7 @@ def compare_fitted(ratings: DataFrame, profiles: Profiles, requests: DataFrame)
         lambda: RatingMatrix.build(ratings),
         lambda: stage(predict_from_means(ratings, held_out(requests)).drop("prediction")),
     )
-    # Biases and factors cache the same layout of the ratings, so they are fitted one after the other.
+    # Biases and factors each cache the ratings twice, so they are fitted one after the other.
     biases, user_based, model = concurrently(
         spark,
         lambda: Biases.fit(matrix).predict(cases),
@@ -192,7 +192,7 @@ def sweep_tree_depth(
                 F.lit(depth).alias("max_depth"),
                 F.count("actual").alias("holdout_count"),
                 rmse(F.lit(training.mean_label)).alias("baseline_rmse"),
-                F.expr("sqrt(sum(weight * pow(raw_prediction - label, 2)) / sum(weight))").alias("train_rmse"),
+                F.expr("sqrt(avg(pow(raw_prediction - label, 2)))").alias("train_rmse"),
                 rmse(F.col("raw_prediction")).alias("holdout_rmse"),
             )
         )

@@ -55,6 +55,11 @@ def on_levels(rows: DataFrame, levels: Mapping[str, Sequence[float]]) -> DataFra
     return numbering.transform(rows).withColumns(moved).select(*rows.columns)
 
 
+def level_ends(levels: Sequence[float]) -> list[float]:
+    """The greatest value that belongs to each level but the last."""
+    return np.nextafter(_starts(np.array(levels)), -math.inf).tolist()
+
+
 def _starts(levels: np.ndarray) -> np.ndarray:
     """The least value that belongs to each level but the first."""
     return np.minimum(np.nextafter(levels[:-1] / 2 + levels[1:] / 2, math.inf), levels[1:])
