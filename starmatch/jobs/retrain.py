@@ -49,7 +49,8 @@ def retrain(
     spark = ratings.sparkSession
     events = counted_events(feed.drop("received_at")).select(F.col("event_id").alias("rating_id"), *PAIR, "stars")
     extended = ratings.select(*events.columns).union(stage(events))
-    trained_pairs = profiles.training_rows(extended, profiles.fill_values()).select(*PAIR)
+    requested = extended.join(held_out(requests), PAIR, "left_semi")
+    trained_pairs = profiles.training_rows(requested, profiles.fill_values()).select(*PAIR)
     cases = stage(held_out(requests).join(trained_pairs, PAIR, "left_anti"))
 
     def try_out(name: str, model: RatingModel) -> _Trial:

@@ -173,6 +173,19 @@ def test_a_retrained_model_serves_only_if_it_is_strictly_better(spark, corners,
     assert run(corners.ratings.where("stars > 1"), feed)[0][0][:5] == current
 
 
+def test_retraining_looks_up_profiles_only_for_requested_pairs_to_hold_them_out(corners, tmp_path, monkeypatch):
+    training_rows, joined = Profiles.training_rows, []
+
+    def count_and_join(profiles, ratings, fills):
+        joined.append(ratings.count())
+        return training_rows(profiles, ratings, fills)
+
+    monkeypatch.setattr(Profiles, "training_rows", count_and_join)
+    feed, requests = corners["rating_feed"], corners["rating_requests"]
+    retrain(corners.ratings, feed, requests, corners.profiles(), tmp_path / "model", TreeParams(trees=1))
+    assert sorted(joined) == [1, 3, 4]
+
+
 def test_error_report(hybrid, inputs, predictions):
     actual = held_out_stars(inputs.folder)
     expected = []
