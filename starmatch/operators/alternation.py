@@ -1,7 +1,9 @@
-"""The data layout for fits that update users from businesses and businesses from users, in turn."""
+"""The data layouts for fits that update users from businesses and businesses from users, in turn."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from starmatch.operators.matrix import CELL, RatingMatrix
 from starmatch.operators.ratings import BUSINESS, USER, Side
 from starmatch.plans.settings import HOT_KEY_ROWS, task_count
 
+_OTHER = {USER: BUSINESS, BUSINESS: USER}
+
 
 class Alternation:
     """The ratings, partitioned once by user and once by business and cached for the length of a ``with`` block.
@@ -47,3 +51,49 @@ class Alternation:
 
     def _shard_count(self, side: Side) -> Column:
         return F.ceil(F.col(side.degree) / self._shard_rows)
+
+
+class Blocks:
+    """The layout for fits whose sums are much wider than their parameters, cached for the length of a ``with`` block.
+
+    All ratings of a user, or of a business, lie in one block, and each block gets one copy of the other side's
+    parameters that it needs. So the sums are complete where they arise, and are never shuffled. Only a hot user or
+    business is spread over all blocks, and has its sums merged.
+    """
+
+    def __init__(self, matrix: RatingMatrix):
+        hot_rows = HOT_KEY_ROWS.of(matrix.cells)
+        self._count = task_count(matrix.cells, matrix.rating_count)
+        self._has_hot = {side: matrix.max_degree(side) > hot_rows for side in _OTHER}
+        self._ratings, self._routes = {}, {}
+        centered = (F.col("stars") - matrix.global_mean).alias("centered")
+        for side, other in _OTHER.items():
+            is_hot = F.col(side.degree) > hot_rows
+            block = F.pmod(F.xxhash64(F.when(is_hot, F.col(other.no)).otherwise(F.col(side.no))), F.lit(self._count))
+            ratings = matrix.cells.select(*CELL, centered, is_hot.alias("is_hot"), block.cast("int").alias("block"))
+            self._ratings[side] = ratings.repartitionById(self._count, "block").sortWithinPartitions(other.no, "block")
+            routes = ratings.groupBy(other.no).agg(F.collect_set("block").alias("blocks"))
+            self._routes[side] = routes.repartition(self._count, other.no)
+
+    def __enter__(self) -> Blocks:
+        for table in (*self._ratings.values(), *self._routes.values()):
+            table.persist()
+        return self
+
+    def __exit__(self, *exception: object) -> None:
+        for table in (*self._ratings.values(), *self._routes.values()):
+            table.unpersist()
+
+    def totals(self, side: Side, parameters: DataFrame, aggregates: Sequence[Column]) -> DataFrame:
+        """The ``aggregates`` for each number of ``side``, over its ``centered`` ratings and their ``parameters``.
+
+        ``parameters`` has one row for each number of the other side.
+        """
+        other = _OTHER[side]
+        routed = self._routes[side].join(parameters.repartition(self._count, other.no).hint("shuffle_hash"), other.no)
+        copies = routed.withColumn("block", F.explode("blocks")).drop("blocks").repartitionById(self._count, "block")
+        ratings = self._ratings[side].join(copies.hint("merge"), [other.no, "block"])
+        totals = ratings.where("NOT is_hot").groupBy("block", side.no).agg(*aggregates).drop("block")
+        if self._has_hot[side]:
+            totals = totals.union(ratings.where("is_hot").groupBy(side.no).agg(*aggregates))
+        return totals
