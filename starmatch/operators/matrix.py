@@ -5,16 +5,21 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmatch.functions.stars import DEFAULT_STARS
-from starmatch.operators.ratings import BUSINESS, USER, Side, current_ratings, side_totals
-from starmatch.plans.joins import Workload
-from starmatch.plans.ordering import number_rows, with_serial
-from starmatch.plans.staging import concurrently, stage, stage_all
+from starmatch.operators.ratings import BUSINESS, PAIR, USER, Side, current_ratings, is_usable, side_aggregates
+from starmatch.plans.joins import Workload, suffixed
+from starmatch.plans.ordering import number_rows
+from starmatch.plans.settings import HOT_KEY_ROWS, task_count
+from starmatch.plans.staging import Relay, concurrently, stage
 
 CELL = [USER.no, BUSINESS.no]
+# Grouping and sorting a rating that still has its ids takes the memory of this many narrow rows.
+_ID_ROW_COST = 8
+# Hot ids are looked for in a sample that has about this many rows of a full shard.
+_SAMPLED_SHARD_ROWS = 1_000
 
 
 @dataclass(frozen=True)
@@ -50,16 +55,20 @@ class RatingMatrix:
 
     @classmethod
     def build(cls, ratings: DataFrame) -> RatingMatrix:
-        current = stage(current_ratings(ratings).drop("rating_id"))
-        users, businesses = stage_all(
-            *(with_serial(side_totals(current, side), [side.id], side.no) for side in (USER, BUSINESS))
+        """Sort the ratings by business and then by user. Each sort yields that side's numbers and totals."""
+        spark, relay, count = ratings.sparkSession, Relay(), ratings.count()
+        usable = ratings.where(is_usable()).select("rating_id", *PAIR, "stars")
+        by_business, by_user = concurrently(
+            spark, lambda: _IdOrder.of(usable, BUSINESS, count), lambda: _IdOrder.of(usable, USER, count)
         )
-        joined = current.join(users, USER.id).join(businesses, BUSINESS.id)
-        cells, of_users, of_businesses = concurrently(
-            ratings.sparkSession,
-            lambda: stage(joined.drop(USER.id, BUSINESS.id, "times_rated", "stars_total")),
-            lambda: SideSummary.of(users, USER),
-            lambda: SideSummary.of(businesses, BUSINESS),
+        current = current_ratings(by_business.partition(usable, USER.id), "_shard").drop("rating_id")
+        current, businesses = by_business.number(current, relay)
+        cells, users = by_user.number(by_user.partition(current, BUSINESS.no), relay)
+        cells = cells.drop("times_rated", "stars_total")
+        if by_user.hot is not None:
+            cells = relay.stage(cells)
+        of_users, of_businesses = concurrently(
+            spark, lambda: SideSummary.of(users, USER), lambda: SideSummary.of(businesses, BUSINESS)
         )
         return cls(cells, users, businesses, {USER: of_users, BUSINESS: of_businesses})
 
@@ -121,3 +130,57 @@ class RatingMatrix:
 def dense_numbers(ratings: DataFrame, side: Side) -> DataFrame:
     """The users or the businesses of the ratings, numbered from 0 without gaps in the order of their ids."""
     return number_rows(ratings.select(side.id).distinct(), [side.id], side.no)
+
+
+@dataclass(frozen=True)
+class _IdOrder:
+    """Ratings in the order of one side's ids. ``hot`` lists the ids, if any, that are spread over several shards."""
+
+    side: Side
+    tasks: int
+    hot: DataFrame | None
+
+    @classmethod
+    def of(cls, ratings: DataFrame, side: Side, count: int) -> _IdOrder:
+        """For at most ``count`` ratings. A sample finds the hot ids; it decides where rows go, and no result."""
+        tasks, shard_rows = task_count(ratings, count * _ID_ROW_COST), HOT_KEY_ROWS.of(ratings)
+        if count <= shard_rows:
+            return cls(side, tasks, None)
+        step = max(1, shard_rows // _SAMPLED_SHARD_ROWS)
+        sample = ratings.where(F.pmod(F.xxhash64(*ratings.columns), F.lit(step)) == 0)
+        shards = sample.groupBy(side.id).agg(F.ceil(F.count("*") * step / shard_rows).alias("_shards"))
+        hot = stage(shards.where("_shards > 1"))
+        return cls(side, tasks, None if hot.isEmpty() else F.broadcast(hot))
+
+    def partition(self, ratings: DataFrame, partner: str) -> DataFrame:
+        """Deal ranges of ids to the tasks. The ``_shard`` of a hot id's row depends on the column ``partner``."""
+        shard = F.lit(0)
+        if self.hot is not None:
+            ratings = ratings.join(self.hot, self.side.id, "left")
+            shard = F.zeroifnull(F.pmod(F.xxhash64(partner), "_shards"))
+        sharded = ratings.withColumn("_shard", shard).drop("_shards")
+        return sharded.repartitionByRange(self.tasks, *self._keys)
+
+    def number(self, current: DataFrame, relay: Relay) -> tuple[DataFrame, DataFrame]:
+        """Partitioned current ratings with a number and totals in place of each id, and the staged table of those."""
+        key, number, totals = self.side.id, self.side.no, side_aggregates(self.side)
+        figures, shard = totals | {number: F.min("_serial")}, Window.partitionBy(*self._keys)
+        rows = relay.stage(
+            current.sortWithinPartitions(*self._keys)
+            .withColumn("_serial", F.monotonically_increasing_id())
+            .withColumns({name: figure.over(shard) for name, figure in figures.items()})
+            .withColumn("_is_first", F.col("_serial") == F.col(number))
+            .drop("_serial", "_shard")
+        )
+        entities, columns = rows.where("_is_first").select(key, *figures), rows.drop(key, "_is_first").columns
+        if self.hot is not None:
+            shards = entities.join(self.hot, key, "left_semi").groupBy(key)
+            whole = stage(shards.agg(*(F.sum(name).alias(name) for name in totals), F.min(number).alias(number)))
+            entities = entities.join(self.hot, key, "left_anti").unionByName(whole)
+            rows = rows.join(F.broadcast(suffixed(whole, "_whole", [key])), key, "left")
+            rows = rows.withColumns({name: F.coalesce(f"{name}_whole", name) for name in figures})
+        return rows.select(*columns), stage(entities)
+
+    @property
+    def _keys(self) -> list[str]:
+        return [self.side.id] if self.hot is None else [self.side.id, "_shard"]

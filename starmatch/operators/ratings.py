@@ -54,11 +54,14 @@ def is_usable() -> Column:
     return has_both_ids() & on_scale(F.col("stars"))
 
 
-def current_ratings(ratings: DataFrame) -> DataFrame:
-    """One row per rated pair: the current ``stars`` and ``rating_id``, and a summary of all its usable rows."""
+def current_ratings(ratings: DataFrame, *kept: str) -> DataFrame:
+    """One row per rated pair: the current ``stars`` and ``rating_id``, and a summary of all its usable rows.
+
+    ``kept`` names further columns in which all rows of a pair agree.
+    """
     return (
         ratings.where(is_usable())
-        .groupBy(*PAIR)
+        .groupBy(*PAIR, *kept)
         .agg(
             F.max_by("stars", "rating_id").alias("stars"),
             F.max("rating_id").alias("rating_id"),
@@ -76,12 +79,17 @@ def current_stars(ratings: DataFrame) -> DataFrame:
 
 def side_totals(current: DataFrame, side: Side) -> DataFrame:
     """The counts and sums that :class:`Side` names, per user or per business, from :func:`current_ratings`."""
-    return current.groupBy(side.id).agg(
-        F.count("*").alias(side.degree),
-        F.sum("stars").alias(side.total),
-        F.sum("times_rated").alias(side.rows),
-        F.sum("stars_total").alias(side.rows_total),
-    )
+    return current.groupBy(side.id).agg(*(total.alias(name) for name, total in side_aggregates(side).items()))
+
+
+def side_aggregates(side: Side) -> dict[str, Column]:
+    """The aggregates behind :func:`side_totals`, by name."""
+    return {
+        side.degree: F.count("*"),
+        side.total: F.sum("stars"),
+        side.rows: F.sum("times_rated"),
+        side.rows_total: F.sum("stars_total"),
+    }
 
 
 def user_means(ratings: DataFrame) -> DataFrame:
