@@ -23,6 +23,9 @@ from starmatch.plans.staging import concurrently, stage, stage_result
 from starmatch.sources.json_lines import BUSINESS_FLAGS, BUSINESS_NUMBERS
 from starmatch.sources.store import StoredTable, VersionedFolder
 
+# Picking out the ratings of some users pays only while they are under this share of all.
+_FEW_USERS = 0.1
+
 
 def merge_ratings(ratings: DataFrame, feed: DataFrame, path: str) -> DataFrame:
     """Upsert the feed's winning events into the stored matrix of current ratings."""
@@ -122,8 +125,9 @@ def user_factors(ratings: DataFrame, requests: DataFrame, feed: DataFrame, path:
 
     winners = stage(winning_events(feed).join(before.businesses, "business_id", "left_semi"))
     users = stage(winners.select("user_id").distinct().withColumn("is_refitted", F.lit(True)))
-    their_ratings = current_stars(with_winners(ratings.join(users, "user_id", "left_semi"), winners))
-    stored_vectors(spark, path, USER).merge(before.refit_users(their_ratings))
+    if users.count() < before.users.count() * _FEW_USERS:
+        ratings = stage(ratings.join(users, "user_id", "left_semi"))
+    stored_vectors(spark, path, USER).merge(before.refit_users(with_winners(ratings, winners), users))
 
     old = before.predict(requests.select("request_id", *PAIR))
     old = old.withColumnsRenamed({"is_modeled": "was_modeled", "prediction": "old_prediction"})

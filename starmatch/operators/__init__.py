@@ -4,9 +4,16 @@
 - Similarity by shared raters: ``sets``, then ``lsh``, ``jaccard``, ``nearest_sets`` and ``duplicates``.
 - Neighborhood predictors: ``cold_start`` and ``pearson``, then ``item_cf``, ``residual_cf`` and ``user_cf``.
 - The rating model: ``features``, ``boosting``, ``attribution`` and ``hybrid``.
-- Iterative fits: ``alternation``, then ``biases`` and ``factors``.
+- Iterative fits: ``alternation`` and ``rating_grid``, then ``biases`` and ``factors``.
 - Top lists: ``recommend``, and ``latent_search`` on top of ``vector_search``.
 - Measuring all of these: ``evaluation``.
 
 Operators that stage tables or size their plan do that work when they are called; what they return is lazy.
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Tasks carry the code that they run, so executors need no copy of this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

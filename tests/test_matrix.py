@@ -5,7 +5,7 @@ import pytest
 from starmatch.operators.matrix import RatingMatrix
 from starmatch.operators.ratings import BUSINESS, USER, current_ratings, side_totals
 from starmatch.queries.inputs import Inputs
-from tests.support import AS_IF_SKEWED, assert_rows, configured, rows_staged, tuples
+from tests.support import AS_IF_SKEWED, assert_rows, configured, ratings_of, rows_staged, tuples
 
 
 @pytest.mark.parametrize("settings", [{}, AS_IF_SKEWED], ids=["whole ids", "hot ids in shards"])
@@ -27,3 +27,16 @@ def test_the_matrix_keeps_one_copy_of_the_ratings_numbered_in_the_order_of_their
     with configured(spark, settings):
         staged = rows_staged(spark, build_and_compare)
     assert staged < 2 * current.count() + sum(table.count() for table in totals.values())
+
+
+def test_ids_that_span_several_tasks_get_one_number_and_whole_totals(spark):
+    rows = [(f"u{number:03d}", "hot", 1.0 + number % 5) for number in range(300)] * 2
+    rows += [("keen", f"b{number:03d}", 1.0 + number % 4) for number in range(400)]
+    ratings = ratings_of(spark, [*rows, ("keen", "hot", 2.0), ("keen", "hot", 5.0), ("é", "hot\0", 3.0)])
+    with configured(spark, {"spark.starmatch.taskRows": 500}):
+        matrix = RatingMatrix.build(ratings)
+    current, cells = current_ratings(ratings), matrix.decode_cells(matrix.cells)
+    joined = current.join(side_totals(current, USER), USER.id).join(side_totals(current, BUSINESS), BUSINESS.id)
+    assert_rows(cells, tuples(joined.select(*cells.columns)))
+    files = matrix.cells.selectExpr("input_file_name() AS file").groupBy("file").count()
+    assert max(count for _, count in tuples(files)) < 200
