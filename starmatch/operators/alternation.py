@@ -1,4 +1,4 @@
-"""The data layouts for fits that update users from businesses and businesses from users, in turn."""
+"""A data layout for fits that update users from businesses and businesses from users by any aggregates."""
 
 from __future__ import annotations
 
@@ -14,45 +14,6 @@ from starmatch.plans.settings import HOT_KEY_ROWS, task_count
 _OTHER = {USER: BUSINESS, BUSINESS: USER}
 
 
-class Alternation:
-    """The ratings, partitioned once by user and once by business and cached for the length of a ``with`` block.
-
-    Each step then moves only one side's parameters to the ratings, never the ratings themselves. A hot user or
-    business is spread over several shards, each of which gets a copy of its parameters. A lost partition is
-    rebuilt from the staged matrix.
-    """
-
-    def __init__(self, matrix: RatingMatrix):
-        self._shard_rows = HOT_KEY_ROWS.of(matrix.cells)
-        self._tasks = task_count(matrix.cells, matrix.rating_count)
-        centered = (F.col("stars") - matrix.global_mean).alias("centered")
-        self._layouts = {}
-        for side in (USER, BUSINESS):
-            shard = F.pmod(F.xxhash64(*CELL), self._shard_count(side)).alias("shard")
-            self._layouts[side] = matrix.cells.select(*CELL, centered, shard).repartition(self._tasks, side.no, "shard")
-
-    def __enter__(self) -> Alternation:
-        for layout in self._layouts.values():
-            layout.persist()
-        return self
-
-    def __exit__(self, *exception: object) -> None:
-        for layout in self._layouts.values():
-            layout.unpersist()
-
-    def ratings_with(self, side: Side, parameters: DataFrame) -> DataFrame:
-        """Each rating, ``centered`` on the global mean, with the row of ``parameters`` for its user or business.
-
-        ``parameters`` has that side's number and degree, and whatever is being fitted.
-        """
-        shards = F.explode(F.sequence(F.lit(0), self._shard_count(side) - 1))
-        copies = parameters.withColumn("shard", shards).drop(side.degree).repartition(self._tasks, side.no, "shard")
-        return self._layouts[side].join(copies.hint("shuffle_hash"), [side.no, "shard"])
-
-    def _shard_count(self, side: Side) -> Column:
-        return F.ceil(F.col(side.degree) / self._shard_rows)
-
-
 class Blocks:
     """The layout for fits whose sums are much wider than their parameters, cached for the length of a ``with`` block.
 

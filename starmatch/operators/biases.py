@@ -8,13 +8,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmatch.functions.stars import clamp
-from starmatch.operators.alternation import Alternation
 from starmatch.operators.matrix import RatingMatrix
-from starmatch.operators.ratings import BUSINESS, USER, Side
-from starmatch.plans.staging import Relay, stage
-
-# The biases are staged every so many sweeps, which keeps plans short and limits what a lost executor costs.
-_SWEEPS_PER_STAGE = 2
+from starmatch.operators.rating_grid import RatingGrid
+from starmatch.operators.ratings import BUSINESS, USER
+from starmatch.plans.staging import stage_all
 
 
 @dataclass(frozen=True)
@@ -33,20 +30,10 @@ class Biases:
         """
         if sweeps < 1:
             raise ValueError("At least one sweep is needed")
-
-        def refit(side: Side, ratings: DataFrame) -> DataFrame:
-            bias = F.expr(f"sum(centered - bias) / (count(*) + {shrinkage})")
-            return ratings.groupBy(side.no).agg(F.count("*").alias(side.degree), bias.alias("bias"))
-
-        users = matrix.users.select(USER.no, USER.degree, F.lit(0.0).alias("bias"))
-        relay = Relay()
-        with Alternation(matrix) as layout:
-            for sweeps_left in reversed(range(sweeps)):
-                businesses = refit(BUSINESS, layout.ratings_with(USER, users))
-                if sweeps_left % _SWEEPS_PER_STAGE == 0:
-                    businesses = relay.stage(businesses)
-                users = refit(USER, layout.ratings_with(BUSINESS, businesses))
-            return cls(matrix, stage(users), businesses)
+        with RatingGrid(matrix, matrix.global_mean, [shrinkage]) as grid:
+            fitted = zip((USER, BUSINESS), grid.alternate(F.array(F.lit(0.0)), sweeps))
+            tables = (rows.selectExpr(side.no, side.degree, "fitted[0] AS bias") for side, rows in fitted)
+            return cls(matrix, *stage_all(*tables))
 
     def table(self) -> DataFrame:
         """Both sides in one table: ``side``, ``entity_id``, ``rating_count``, ``global_mean`` and ``bias``."""

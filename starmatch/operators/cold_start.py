@@ -6,16 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmatch.functions.stars import fallback
-from starmatch.operators.ratings import is_usable
+from starmatch.operators.matrix import RatingMatrix
+from starmatch.operators.ratings import BUSINESS, USER, is_usable
 from starmatch.plans.joins import join_totals
 
 
-def predict_from_means(ratings: DataFrame, requests: DataFrame) -> DataFrame:
-    """Add ``segment``, which says what is new about a request, and the mean-based ``prediction``."""
-    usable = ratings.where(is_usable())
-    rows = requests
-    for key, mean in (("user_id", "user_mean"), ("business_id", "business_mean")):
-        rows = join_totals(rows, usable.groupBy(key).agg(F.avg("stars").alias(mean)), key, "left")
+def predict_from_means(ratings: DataFrame | RatingMatrix, requests: DataFrame) -> DataFrame:
+    """Add ``segment``, which says what is new about a request, and the mean-based ``prediction``.
+
+    The matrix of the ratings may stand for them. It has the means already, which saves two passes.
+    """
+    if isinstance(ratings, RatingMatrix):
+        rows = ratings.encode(requests).withColumns({"user_mean": USER.mean_all, "business_mean": BUSINESS.mean_all})
+    else:
+        usable, rows = ratings.where(is_usable()), requests
+        for key, mean in (("user_id", "user_mean"), ("business_id", "business_mean")):
+            rows = join_totals(rows, usable.groupBy(key).agg(F.avg("stars").alias(mean)), key, "left")
     user_known, business_known = F.col("user_mean").isNotNull(), F.col("business_mean").isNotNull()
     segment = (
         F.when(user_known & business_known, "both_known")

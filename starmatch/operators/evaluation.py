@@ -85,11 +85,8 @@ def compare_collaborative(ratings: DataFrame, requests: DataFrame) -> DataFrame:
 def compare_fitted(ratings: DataFrame, profiles: Profiles, requests: DataFrame) -> DataFrame:
     """Biases, factorization, user-based filtering and the rating model, overall and by what is new."""
     spark = ratings.sparkSession
-    matrix, cases = concurrently(
-        spark,
-        lambda: RatingMatrix.build(ratings),
-        lambda: stage(predict_from_means(ratings, held_out(requests)).drop("prediction")),
-    )
+    matrix = RatingMatrix.build(ratings)
+    cases = stage(predict_from_means(matrix, held_out(requests)).drop("prediction"))
     # Biases and factors each cache the ratings twice, so they are fitted one after the other.
     biases, user_based, model = concurrently(
         spark,
