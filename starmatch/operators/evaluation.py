@@ -66,12 +66,15 @@ def errors_by_segment(predictions: Mapping[str, DataFrame]) -> DataFrame:
 def compare_collaborative(ratings: DataFrame, requests: DataFrame) -> DataFrame:
     """Item-based and residual filtering against two baselines, overall and by what is new about a request."""
     spark = ratings.sparkSession
-    matrix, from_means, global_mean = concurrently(
+    matrix, global_mean = concurrently(
         spark,
         lambda: RatingMatrix.build(ratings),
-        lambda: stage(predict_from_means(ratings, held_out(requests))),
         lambda: ratings.where(is_usable()).agg(F.avg("stars")).first()[0] or DEFAULT_STARS,
     )
+    # No id is reported, so the predictors are spared them.
+    numbered = matrix.encode(held_out(requests)).select(*CELL, "actual").toDF(*PAIR, "actual")
+    matrix = matrix.with_numbers_as_ids()
+    from_means = stage(predict_from_means(matrix, numbered))
     cases = from_means.drop("prediction")
     item_based, residual = concurrently(
         spark, lambda: ItemCF.for_requests(matrix, cases).predict(cases), lambda: ResidualCF.fit(matrix).predict(cases)

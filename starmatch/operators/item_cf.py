@@ -9,20 +9,23 @@ rows, overwritten ones included.
 from __future__ import annotations
 
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmatch.functions.similarity import strongest_first
+from starmatch.functions.similarity import RANKING_DECIMALS, strongest_first
 from starmatch.functions.stars import clamp, fallback
 from starmatch.operators.estimated_weights import estimated_sums
 from starmatch.operators.long_histories import LongHistories
 from starmatch.operators.matrix import CELL, RatingMatrix
 from starmatch.operators.pearson import ITEM_PAIR, CorrelationLookup, with_item_pair
 from starmatch.operators.ratings import BUSINESS, USER
-from starmatch.plans.joins import join_totals, tiled_join
+from starmatch.plans.arrow_tables import runs, with_columns
+from starmatch.plans.joins import Tiles, cut_into_tiles, join_totals
 from starmatch.plans.ordering import top_k
 from starmatch.plans.settings import HUB_DEGREE
 from starmatch.plans.staging import stage
@@ -30,6 +33,8 @@ from starmatch.plans.staging import stage
 MAX_NEIGHBORS = 60
 # Keep the neighbors that the user rated first, or those with the largest weights.
 FIRST, STRONGEST = "first", "strongest"
+# Once a batch has this share of the work of pairing up all ratings, picking out its pairs costs more than it saves.
+_MOST_FILTERED_SHARE = 0.1
 
 
 def neighbor_order(order: str) -> list[Column]:
@@ -53,13 +58,13 @@ def or_means(estimate: Column) -> Column:
 class Batch(NamedTuple):
     """Some ``requests``, staged as ``encoded``, and their distinct pairs of a known user and a known business.
 
-    The pairs of hub users are staged as ``hub_pairs``, if there are any. ``neighbors`` lists those of all others, once
-    for each business in the user's history.
+    The pairs of hub users are staged as ``hub_pairs``, if there are any. ``tiles`` has those of all others, and their
+    users' histories.
     """
 
     requests: DataFrame
     encoded: DataFrame
-    neighbors: DataFrame
+    tiles: Tiles
     hub_pairs: DataFrame | None
 
     @classmethod
@@ -69,8 +74,13 @@ class Batch(NamedTuple):
         pairs = known.select(*CELL, USER.degree, BUSINESS.degree, BUSINESS.mean_all.alias("business_mean")).distinct()
         is_hub = F.col(USER.degree) > hub_degree
         hubs_ask = matrix.max_degree(USER) > hub_degree and not known.where(is_hub).isEmpty()
-        neighbors = tiled_join(pairs.where(~is_hub), _histories(matrix.cells.where(~is_hub)), USER.no)
-        return cls(requests, encoded, neighbors, stage(pairs.where(is_hub)) if hubs_ask else None)
+        tiles = cut_into_tiles(pairs.where(~is_hub), _histories(matrix.cells.where(~is_hub)), USER.no, whole_right=True)
+        return cls(requests, encoded, tiles, stage(pairs.where(is_hub)) if hubs_ask else None)
+
+    @property
+    def neighbors(self) -> DataFrame:
+        """The pairs of users who are no hubs, once for each business in the user's history."""
+        return self.tiles.join()
 
 
 @dataclass(frozen=True)
@@ -90,6 +100,9 @@ class ItemCF:
         batch = Batch.of(matrix, requests)
         needed = _by_size(batch.neighbors).select("smaller", "larger", "smaller_degree")
         estimates = estimated_sums(matrix, needed, weight_error) if weight_error else None
+        is_large = batch.tiles.work > matrix.pairing_workload(USER).total * _MOST_FILTERED_SHARE
+        if is_large and estimates is None and matrix.max_degree(USER) <= HUB_DEGREE.of(requests):
+            return cls(matrix, CorrelationLookup.on_demand(matrix), batch)
         if estimates is not None:
             needed = with_item_pair(needed, "smaller", "larger").join(estimates, ITEM_PAIR, "left_anti")
         of_hubs = None if batch.hub_pairs is None else stage(batch.hub_pairs.select(BUSINESS.no).distinct())
@@ -131,6 +144,10 @@ class ItemCF:
     def kept_neighbors(self, batch: Batch, max_neighbors: int, *orders: str) -> list[DataFrame]:
         """For each order, the neighbors that count for each distinct pair of the batch."""
         rankings = [neighbor_order(order) for order in orders]
+        if self.correlations.hub_entries is None and batch.hub_pairs is None:
+            items, degrees = (BUSINESS.no, "neighbor_no"), (BUSINESS.degree, "neighbor_degree")
+            finishes = (partial(_keep_in_block, order=order, limit=max_neighbors) for order in orders)
+            return self.correlations.in_blocks(batch.tiles, items, degrees, *finishes)
         positive = self._weigh(batch.neighbors)
         candidates = [stage(positive) if len(orders) > 1 else positive] * len(orders)
         if batch.hub_pairs is not None:
@@ -164,6 +181,19 @@ def predict_item_based(
     return predictor.predict(requests, max_neighbors, order)
 
 
+def _keep_in_block(neighbors: pa.Table, order: str, limit: int) -> pa.Table:
+    """Weigh and rank neighbors in a block that has all those of its requests."""
+    means = neighbors["business_mean"].to_numpy(), neighbors["neighbor_mean"].to_numpy()
+    is_linked, ratio = neighbors["common"].to_numpy() > 0, np.minimum(*means) / np.maximum(*means)
+    weight = np.where(is_linked, neighbors["correlation"].fill_null(1).to_numpy(), ratio)
+    key = neighbors["first_rating_id"] if order == FIRST else -np.rint(weight * 10.0**RANKING_DECIMALS)
+    neighbors = neighbors.select([*CELL, "neighbor_no", "stars", "first_rating_id", "common", "correlation"])
+    positive = with_columns(neighbors, {"weight": weight, "key": key}).filter(weight > 0)
+    ranked, starts, lengths = runs(positive, CELL, ["key", "neighbor_no"])
+    place = np.arange(len(ranked)) - np.repeat(starts, lengths) + 1
+    return with_columns(ranked.drop_columns("key"), {"place": place.astype(np.int32)}).filter(place <= limit)
+
+
 def _histories(cells: DataFrame) -> DataFrame:
     return cells.select(
         USER.no,
