@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from starmatch.functions.similarity import jaccard
 from starmatch.operators.jaccard import similar_owners, similar_owners_around
 from starmatch.operators.sets import MIN_SIMILARITY, SetFamily, memberships, name_pairs
-from starmatch.plans.joins import involving, join_totals, shared_links, suffixed
+from starmatch.plans.joins import broadcast_if_small, involving, join_totals, shared_links, suffixed
 from starmatch.plans.staging import concurrently, stage
 from starmatch.sources.store import StoredTable
 
@@ -26,9 +26,11 @@ class Snapshot:
 
     def similarity_of(self, pairs: DataFrame) -> DataFrame:
         """The Jaccard index of any pairs, however low; those without a common rater give no row."""
-        sides = (suffixed(self.members, suffix, ["member"]) for suffix in ("_1", "_2"))
+        owners = stage(pairs.select(F.explode(F.array(*_OWNERS)).alias("owner")).distinct())
+        members = stage(self.members.join(broadcast_if_small(owners), "owner", "left_semi"))
+        sides = (suffixed(members, suffix, ["member"]) for suffix in ("_1", "_2"))
         overlaps = shared_links(pairs.select(*_OWNERS), *sides, "member").groupBy(*_OWNERS).count()
-        sizes = _sizes(self.members)
+        sizes = _sizes(members)
         for suffix in ("_1", "_2"):
             overlaps = join_totals(overlaps, suffixed(sizes, suffix), f"owner{suffix}")
         return overlaps.select(*_OWNERS, jaccard(F.col("count"), F.col("size_1"), F.col("size_2")).alias("similarity"))
@@ -72,7 +74,7 @@ class SimilarPairStore:
         touched = stage(added.select("owner").distinct())
         members = stored.members.union(added)
         self.sizes.read_or_create(lambda: _sizes(stored.members))
-        self.sizes.merge(_sizes(members.join(touched, "owner", "left_semi")))
+        self.sizes.merge(_sizes(members).join(touched, "owner", "left_semi"))
         fresh = stage(similar_owners_around(members, stage(self.sizes.read()), touched, self.threshold))
         gone = involving(stored.pairs, touched).join(fresh, _OWNERS, "left_anti")
         self.pairs.merge(name_pairs(fresh), deletes=name_pairs(gone))
