@@ -26,7 +26,7 @@ from starmatch.operators.item_cf import ItemCF
 from starmatch.operators.matrix import CELL, RatingMatrix
 from starmatch.operators.ratings import PAIR, has_both_ids, is_usable
 from starmatch.operators.recommend import item_based_lists
-from starmatch.operators.residual_cf import ResidualCF, ResidualParams, neighbor_weights
+from starmatch.operators.residual_cf import ResidualCF, ResidualParams, correlated_neighbors, neighbor_weights
 from starmatch.operators.user_cf import UserCF
 from starmatch.plans.joins import join_totals
 from starmatch.plans.staging import concurrently, literal_table, stage
@@ -165,11 +165,13 @@ def sweep_min_support(
     matrix: RatingMatrix, requests: DataFrame, supports: Sequence[int] = (5, 10, 23, 50)
 ) -> DataFrame:
     """The coverage and RMSE of residual filtering at each threshold. The lowest one's correlations serve them all."""
-    weights = neighbor_weights(matrix, ResidualParams(min(supports), min(supports)))
+    lowest = ResidualParams(min(supports), min(supports))
+    weights, cases = neighbor_weights(matrix, lowest), stage(matrix.encode(held_out(requests)).drop(*PAIR))
+    correlated = correlated_neighbors(matrix, lowest, weights, cases)
 
     def result(support: int) -> DataFrame:
         predictor = ResidualCF.fit(matrix, ResidualParams(support, support), weights)
-        return predictor.predict(held_out(requests)).agg(
+        return predictor.predict_encoded(cases, ["actual"], correlated).agg(
             F.lit(support).alias("min_support"),
             F.lit(predictor.popular_count).cast("long").alias("popular_count"),
             F.count("*").alias("request_count"),
