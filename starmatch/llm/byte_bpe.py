@@ -2,9 +2,9 @@
 
 Spark folds the ranked merges over the bytes of distinct words, looking ranks up in a literal map. The common words of
 the corpus are folded once and sent to every task. A task then packs each block of its documents into one row: the
-block's distinct words, and each document as a list of positions among them. Spark folds the words that are not
-common, and unpacks the documents by position. Only distinct words are ever shuffled, never their occurrences, so no
-word and no document can make a task hot.
+block's distinct rare words, and each document as a list of parts, which are stretches of known ids or positions among
+those words. Spark folds the rare words, and puts the documents together. Only distinct words are ever shuffled, never
+their occurrences, so no word and no document can make a task hot.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from starmatch.llm.pretokenizer import Pretokenizer
 from starmatch.llm.rows import let, slices, unused_name, whole_text
@@ -70,17 +70,18 @@ class ByteBPE:
         """
         others = F.struct("*").withField("text", F.lit(""))
         rows = docs.drop("token_ids").select(whole_text().alias("text"), others.alias("row"))
-        document = StructType([rows.schema["row"]]).add("positions", ArrayType(IntegerType()))
-        block = StructType.fromDDL("words ARRAY<BINARY>, known ARRAY<ARRAY<INT>>").add("documents", ArrayType(document))
+        part = StructType.fromDDL("ids ARRAY<INT>, position INT")
+        document = StructType([rows.schema["row"]]).add("parts", ArrayType(part))
+        block = StructType.fromDDL("words ARRAY<BINARY>, pairs ARRAY<ARRAY<INT>>").add("documents", ArrayType(document))
         lots = self._common_words(rows.select("text"), block_bytes, common_words)
         pack = partial(_pack_blocks, block_bytes=block_bytes, lots=lots, ranks=self.ranks)
 
         def encode_words(ranks: Column) -> Column:
-            return F.zip_with("words", "known", lambda word, ids: F.coalesce(ids, _fold_merges(word, ranks)))
+            return F.zip_with("words", "pairs", lambda word, pairs: _fold_merges(word, ranks, len(self.ranks), pairs))
 
         def unpack(doc: Column) -> Column:
-            token_ids = F.flatten(F.transform(doc.positions, lambda position: F.col("encoded")[position]))
-            return F.struct(doc.row.alias("row"), token_ids.alias("token_ids"))
+            parts = F.transform(doc.parts, lambda part: F.coalesce(part.ids, F.col("encoded")[part.position]))
+            return F.struct(doc.row.alias("row"), F.flatten(parts).alias("token_ids"))
 
         return (
             self._add_by_ranks(rows.mapInArrow(pack, block.toNullable()), "encoded", encode_words)
@@ -117,7 +118,7 @@ class ByteBPE:
         """Compressed tables of ``word`` and ``ids``, for up to ``limit`` words that would be folded most often."""
 
         def encode_words(ranks: Column) -> Column:
-            return F.transform("word", lambda word: _fold_merges(word, ranks))
+            return F.transform("word", lambda word: _fold_merges(word, ranks, len(self.ranks)))
 
         with scratch_scope(texts.sparkSession):
             words = texts.mapInArrow(partial(_words_by_block, block_bytes=2 * block_bytes), "word BINARY")
@@ -142,44 +143,56 @@ def _literal(spark: SparkSession, elements: pa.Array, data_type: str) -> Column:
     return spark.createDataFrame(row).select(F.col("value").cast(data_type)).scalar()
 
 
-def _fold_merges(word: Column, ranks: Column) -> Column:
+def _fold_merges(word: Column, ranks: Column, buckets: int, pairs: Column | None = None) -> Column:
     """The token ids of one word: its own if it is a piece, else those left when no two neighbors merge any more.
 
     The state has one cell per part, which holds the rank of merging the part with the next above the position where
     it starts. So the lowest cell is the next merge, and the leftmost among equals. Idle cells pad both ends, at
-    positions that make every piece reaching beyond the word an empty one, which has no rank.
+    positions that make every piece reaching beyond the word an empty one, which has no rank. ``pairs`` may be the
+    cells of all bytes but the last, to save looking them up.
     """
     length = F.length(word)
 
     def rank_of(piece: Column) -> Column:
-        return F.coalesce(F.try_element_at(ranks[F.crc32(piece) % F.size(ranks)], piece), F.lit(_NO_MERGE))
+        return F.try_element_at(ranks[F.crc32(piece) % buckets], piece)
+
+    def cell_of(piece: Column, position: Column) -> Column:
+        return F.coalesce(rank_of(piece), F.lit(_NO_MERGE)).bitwiseOR(position)
 
     def start(cell: Column) -> Column:
         return cell.bitwiseAND(2**_POSITION_BITS - 1)
 
     def between(first: Column, after: Column) -> Column:
-        return F.substring(word, start(first), start(after) - start(first))
+        return F.substring(word, first, after - first)
+
+    def bind(value: Column, cells: Column, body: Callable[[Column], Column]) -> Column:
+        # With ``let``, Spark would work out the type of the whole body again at every step.
+        return F.aggregate(F.array(value), cells, lambda _, bound: body(bound))
 
     def merge_into_previous(cells: Column, place: Column) -> Column:
-        pieces = F.array(between(cells[place - 2], cells[place + 1]), between(cells[place - 1], cells[place + 2]))
-        changed = F.transform(pieces, lambda piece, step: rank_of(piece) + start(cells[place + step - 2]))
-        return F.concat(F.slice(cells, 1, place - 2), changed, F.slice(cells, place + 2, MAX_FOLDED_BYTES + 2))
+        def changed(starts: Column) -> Column:
+            return F.array(*(cell_of(between(starts[side], starts[side + 2]), starts[side]) for side in (0, 1)))
+
+        starts = F.array(*(start(cells[place + step]) for step in (-2, -1, 1, 2)))
+        before, after = F.slice(cells, 1, place - 2), F.slice(cells, place + 2, MAX_FOLDED_BYTES + 2)
+        return F.flatten(F.array(before, bind(starts, cells, changed), after))
 
     def merge_lowest(cells: Column, _: Column) -> Column:
-        place = F.array_position(cells, F.array_min(cells)).cast("int")
-        return F.when(F.array_min(cells) >= _NO_MERGE, cells).otherwise(let(place, partial(merge_into_previous, cells)))
+        # Without a merge left, this looks for a value that no cell has.
+        place = F.array_position(cells, F.least(F.array_min(cells), F.lit(_NO_MERGE - 1))).cast("int")
+        return bind(place, cells, lambda found: F.when(found > 0, merge_into_previous(cells, found)).otherwise(cells))
 
     def parts(cells: Column) -> Column:
-        return F.transform(F.slice(cells, 2, F.size(cells) - 3), lambda cell, place: between(cell, cells[place + 2]))
-
-    pairs = F.transform(F.array_repeat(F.lit(0), length - 1), lambda _, place: F.substring(word, place + 1, F.lit(2)))
-    single_bytes = F.concat(
-        F.array(length + 1 + _NO_MERGE),
-        F.transform(pairs, lambda pair, place: rank_of(pair) + place + 1),
-        F.array(length + _NO_MERGE, length + 1 + _NO_MERGE, F.lit(_NO_MERGE)),
-    )
-    folded = F.aggregate(F.array_repeat(F.lit(0), length - 1), single_bytes, merge_lowest, parts)
-    tokens = F.when(rank_of(word) == _NO_MERGE, folded).otherwise(F.array(word))
+        inner = F.slice(cells, 2, F.size(cells) - 3)
+        return F.transform(inner, lambda cell, place: between(start(cell), start(cells[place + 2])))
+
+    if pairs is None:
+        pairs = F.transform(F.sequence(F.lit(1), length - 1), lambda place: cell_of(F.substring(word, place, 2), place))
+    padding = F.array(length + _NO_MERGE, length + 1 + _NO_MERGE, F.lit(_NO_MERGE))
+    single_bytes = F.flatten(F.array(F.array(length + 1 + _NO_MERGE), pairs, padding))
+    # A word that is no piece keeps at least two parts.
+    folded = F.aggregate(F.array_repeat(F.lit(0), length - 2), single_bytes, merge_lowest, parts)
+    tokens = F.when(F.isnull(rank_of(word)), folded).otherwise(F.array(word))
     return F.transform(tokens, lambda piece: F.shiftright(rank_of(piece), _POSITION_BITS))
 
 
@@ -209,7 +222,9 @@ def _pack_blocks(
     batches: Iterable[pa.RecordBatch], block_bytes: int, lots: Sequence[bytes], ranks: Mapping[bytes, int]
 ) -> Iterator[pa.RecordBatch]:
     common = pa.concat_tables([_WORD_IDS.empty_table(), *(pa.ipc.open_stream(lot).read_all() for lot in lots)])
-    common = common.combine_chunks()
+    common, pair_ranks = common.combine_chunks(), np.full((256, 256), _NO_MERGE)
+    for piece in (piece for piece in ranks if len(piece) == 2):
+        pair_ranks[*piece] = ranks[piece] << _POSITION_BITS
     for block, words in _blocks(batches, block_bytes):
         numbered = words.values.dictionary_encode()
         distinct = numbered.dictionary
@@ -218,15 +233,41 @@ def _pack_blocks(
         # Probing the block's words with the common ones keeps every hash table as small as the block.
         present = common.filter(pc.is_in(common["word"], distinct))
         known = pa.concat_tables([present, pa.table([long_words, long_ids], schema=_WORD_IDS)])
-        positions = pa.ListArray.from_arrays(words.offsets, numbered.indices)
+        ids = known["ids"].take(pc.index_in(distinct, known["word"])).combine_chunks()
+        parts = _parts(words.offsets.to_numpy(), numbered.indices.to_numpy(), ids)
+        rare = distinct.filter(ids.is_null())
         columns = {
-            "words": distinct,
-            "known": known["ids"].take(pc.index_in(distinct, known["word"])).combine_chunks(),
-            "documents": pa.StructArray.from_arrays([block["row"], positions], ["row", "positions"]),
+            "words": rare,
+            "pairs": _pair_cells(rare, pair_ranks),
+            "documents": pa.StructArray.from_arrays([block["row"], parts], ["row", "parts"]),
         }
         yield pa.record_batch({name: pa.ListArray.from_arrays([0, len(of)], of) for name, of in columns.items()})
 
 
+def _pair_cells(words: pa.Array, pair_ranks: np.ndarray) -> pa.ListArray:
+    """For each word, the cells that :func:`_fold_merges` starts from."""
+    data, counts = np.frombuffer(b"".join(words.to_pylist()), np.uint8), pc.binary_length(words).to_numpy() - 1
+    starts, owners = np.append(0, np.cumsum(counts)), np.repeat(np.arange(len(words)), counts)
+    places = np.arange(len(owners))
+    cells = pair_ranks[data[places + owners], data[places + owners + 1]] + places - starts[owners] + 1
+    return pa.ListArray.from_arrays(starts, cells.astype(np.int32))
+
+
+def _parts(text_starts: np.ndarray, words: np.ndarray, ids: pa.ListArray) -> pa.ListArray:
+    """Cut texts of numbered ``words`` around those without ``ids``, so that Spark need not visit every word."""
+    is_rare, offsets = ids.is_null().to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
+    lengths = np.diff(offsets).take(words)
+    starts = np.append(0, np.cumsum(lengths))
+    tokens = ids.values.to_numpy().take(np.repeat(offsets.take(words) - starts[:-1], lengths) + np.arange(starts[-1]))
+    rare = np.flatnonzero(is_rare.take(words))
+    cuts = np.unique(np.concatenate([text_starts, rare, rare + 1]))
+    firsts = words[cuts[:-1]]
+    stretches = pa.ListArray.from_arrays(starts[cuts], tokens, mask=pa.array(is_rare[firsts]))
+    positions = np.cumsum(is_rare, dtype=np.int32)[firsts] - 1
+    parts = pa.StructArray.from_arrays([stretches, positions], ["ids", "position"])
+    return pa.ListArray.from_arrays(np.searchsorted(cuts, text_starts), parts)
+
+
 def _merge_by_heap(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The same ids as :func:`_fold_merges` gives, in n log n steps for a word of n bytes."""
     if word in ranks:

@@ -11,7 +11,7 @@ import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from starmatch.llm import queries
+from starmatch.llm import byte_bpe, queries
 from starmatch.llm.byte_bpe import MAX_FOLDED_BYTES, ByteBPE
 from starmatch.llm.pretokenizer import SPLIT_PATTERN, Pretokenizer
 from starmatch.plans.staging import literal_table
@@ -81,6 +81,16 @@ def test_small_blocks_and_few_common_words_give_the_same_ids(spark, vocabulary,
     assert [row.token_ids for row in in_order(encoded)] == expected
 
 
+def test_a_stretch_of_common_words_reaches_spark_as_one_part():
+    lot = pa.record_batch({"word": [[b"a", b" a"]], "ids": pa.array([[[1], [2, 3]]], pa.list_(pa.list_(pa.int32())))})
+    lots = next(byte_bpe._compress([lot]))["lot"].to_pylist()
+    texts = pa.record_batch({"text": ["a a a odd rare a", "", " rare"], "row": [0, 1, 2]})
+    (block,) = next(byte_bpe._pack_blocks([texts], 1_000, lots, {})).to_pylist()
+    assert block["words"] == [b" odd", b" rare"]
+    parts = [[part["ids"] or part["position"] for part in document["parts"]] for document in block["documents"]]
+    assert parts == [[[1, 2, 3, 2, 3], 0, 1, [2, 3]], [], [1]]
+
+
 def test_ties_merge_from_the_left_and_a_whole_piece_needs_no_merge(spark):
     tiny = ByteBPE({**{bytes([byte]): byte for byte in range(256)}, b"aa": 256, b"ab": 257, b"aab": 258, b"xyz": 300})
     encoded = tiny.encode(documents_of(spark, ["aaa", "aaab", "aabb", "xyz", "xyzz"]))
