@@ -8,6 +8,7 @@ rows, overwritten ones included.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
@@ -19,16 +20,18 @@ from pyspark.sql import functions as F
 
 from starmatch.functions.similarity import RANKING_DECIMALS, strongest_first
 from starmatch.functions.stars import clamp, fallback
+from starmatch.operators.communities import Communities
 from starmatch.operators.estimated_weights import estimated_sums
 from starmatch.operators.long_histories import LongHistories
 from starmatch.operators.matrix import CELL, RatingMatrix
+from starmatch.operators.neighborhoods import Neighborhoods, Step
 from starmatch.operators.pearson import ITEM_PAIR, CorrelationLookup, with_item_pair
 from starmatch.operators.ratings import BUSINESS, USER
 from starmatch.plans.arrow_tables import runs, with_columns
-from starmatch.plans.joins import Tiles, cut_into_tiles, join_totals
+from starmatch.plans.joins import Tiles, cut_into_tiles, join_totals, tiled_join
 from starmatch.plans.ordering import top_k
 from starmatch.plans.settings import HUB_DEGREE
-from starmatch.plans.staging import stage
+from starmatch.plans.staging import deferred, stage
 
 MAX_NEIGHBORS = 60
 # Keep the neighbors that the user rated first, or those with the largest weights.
@@ -56,7 +59,7 @@ def or_means(estimate: Column) -> Column:
 
 
 class Batch(NamedTuple):
-    """Some ``requests``, staged as ``encoded``, and their distinct pairs of a known user and a known business.
+    """Some ``requests``, staged as ``encoded``, and their distinct ``pairs`` of a known user and a known business.
 
     The pairs of hub users are staged as ``hub_pairs``, if there are any. ``tiles`` has those of all others, and their
     users' histories.
@@ -64,6 +67,7 @@ class Batch(NamedTuple):
 
     requests: DataFrame
     encoded: DataFrame
+    pairs: DataFrame
     tiles: Tiles
     hub_pairs: DataFrame | None
 
@@ -71,11 +75,11 @@ class Batch(NamedTuple):
     def of(cls, matrix: RatingMatrix, requests: DataFrame) -> Batch:
         encoded, hub_degree = stage(matrix.encode(requests)), HUB_DEGREE.of(requests)
         known = encoded.dropna(subset=CELL)
-        pairs = known.select(*CELL, USER.degree, BUSINESS.degree, BUSINESS.mean_all.alias("business_mean")).distinct()
-        is_hub = F.col(USER.degree) > hub_degree
+        pairs = known.select(*CELL, USER.degree, BUSINESS.degree, BUSINESS.mean_all.alias("business_mean"))
+        pairs, is_hub = stage(pairs.distinct()), F.col(USER.degree) > hub_degree
         hubs_ask = matrix.max_degree(USER) > hub_degree and not known.where(is_hub).isEmpty()
         tiles = cut_into_tiles(pairs.where(~is_hub), _histories(matrix.cells.where(~is_hub)), USER.no, whole_right=True)
-        return cls(requests, encoded, tiles, stage(pairs.where(is_hub)) if hubs_ask else None)
+        return cls(requests, encoded, pairs, tiles, stage(pairs.where(is_hub)) if hubs_ask else None)
 
     @property
     def neighbors(self) -> DataFrame:
@@ -88,8 +92,11 @@ class ItemCF:
     """An item-based predictor. Use :meth:`for_requests` for one batch and :meth:`for_serving` for many."""
 
     matrix: RatingMatrix
-    correlations: CorrelationLookup
+    # Both are staged when they are first called for. With ``communities``, a batch is weighed in its neighborhoods.
+    correlations: Callable[[], CorrelationLookup]
+    communities: Callable[[], Communities] | None = None
     prepared: Batch | None = None
+    weight_error: float = 0.0
 
     @classmethod
     def for_requests(cls, matrix: RatingMatrix, requests: DataFrame, weight_error: float = 0.0) -> ItemCF:
@@ -98,27 +105,20 @@ class ItemCF:
         With a ``weight_error``, a correlation over very many common raters is estimated to that relative precision.
         """
         batch = Batch.of(matrix, requests)
-        needed = _by_size(batch.neighbors).select("smaller", "larger", "smaller_degree")
-        estimates = estimated_sums(matrix, needed, weight_error) if weight_error else None
+        correlations = deferred(lambda: _lookup(matrix, batch.neighbors, weight_error, batch.hub_pairs))
         is_large = batch.tiles.work > matrix.pairing_workload(USER).total * _MOST_FILTERED_SHARE
-        if is_large and estimates is None and matrix.max_degree(USER) <= HUB_DEGREE.of(requests):
-            return cls(matrix, CorrelationLookup.on_demand(matrix), batch)
-        if estimates is not None:
-            needed = with_item_pair(needed, "smaller", "larger").join(estimates, ITEM_PAIR, "left_anti")
-        of_hubs = None if batch.hub_pairs is None else stage(batch.hub_pairs.select(BUSINESS.no).distinct())
-        correlations = CorrelationLookup.of_pairs(matrix, needed, of_hubs)
-        return cls(matrix, correlations if estimates is None else correlations.with_estimates(estimates), batch)
+        return cls(matrix, correlations, _communities(matrix) if is_large else None, batch, weight_error)._ready()
 
     @classmethod
     def for_serving(cls, matrix: RatingMatrix) -> ItemCF:
-        """A predictor for any request, with the pairwise work done once and staged."""
-        return cls(matrix, CorrelationLookup.of_businesses(matrix))
+        """A predictor for any request. All pairs are correlated and staged once, if a batch has to look them up."""
+        return cls(matrix, deferred(lambda: CorrelationLookup.of_businesses(matrix)), _communities(matrix))._ready()
 
     def narrowed(self, requests: DataFrame) -> ItemCF:
         """The part of the predictor that a few staged requests need; see :meth:`RatingMatrix.narrowed`."""
         matrix = self.matrix.narrowed(requests)
-        correlations = self.correlations.narrowed(matrix.businesses.select(BUSINESS.no))
-        return replace(self, matrix=matrix, correlations=correlations)
+        correlations = self.correlations().narrowed(matrix.businesses.select(BUSINESS.no))
+        return replace(self, matrix=matrix, correlations=lambda: correlations, communities=None)
 
     def predict(self, requests: DataFrame, max_neighbors: int = MAX_NEIGHBORS, order: str = FIRST) -> DataFrame:
         """Add ``prediction`` to rows with ``user_id`` and ``business_id``. A repeated pair is worked out once."""
@@ -144,25 +144,43 @@ class ItemCF:
     def kept_neighbors(self, batch: Batch, max_neighbors: int, *orders: str) -> list[DataFrame]:
         """For each order, the neighbors that count for each distinct pair of the batch."""
         rankings = [neighbor_order(order) for order in orders]
-        if self.correlations.hub_entries is None and batch.hub_pairs is None:
-            items, degrees = (BUSINESS.no, "neighbor_no"), (BUSINESS.degree, "neighbor_degree")
-            finishes = (partial(_keep_in_block, order=order, limit=max_neighbors) for order in orders)
-            return self.correlations.in_blocks(batch.tiles, items, degrees, *finishes)
+        ranks = [partial(_rank_in_block, order=order, limit=max_neighbors) for order in orders]
+        if self.communities is not None:
+            return self._in_neighborhoods(batch, *ranks)
+        correlations = self.correlations()
+        if correlations.hub_entries is None and batch.hub_pairs is None:
+            finishes = (lambda rows, rank=rank: rank(_weigh_in_block(rows)) for rank in ranks)
+            return correlations.in_blocks(batch.tiles, (BUSINESS.no, "neighbor_no"), *finishes)
         positive = self._weigh(batch.neighbors)
         candidates = [stage(positive) if len(orders) > 1 else positive] * len(orders)
         if batch.hub_pairs is not None:
             users = stage(batch.hub_pairs.select(USER.no).distinct())
             cells = self.matrix.cells.where(F.col(USER.degree) > HUB_DEGREE.of(users)).join(users, USER.no)
             hubs = LongHistories(batch.hub_pairs, stage(_histories(cells)), self._weigh, max_neighbors)
-            searches = (hubs.first() if order == FIRST else hubs.strongest(self.correlations) for order in orders)
+            searches = (hubs.first() if order == FIRST else hubs.strongest(correlations) for order in orders)
             candidates = [reduce(DataFrame.unionByName, found, rows) for rows, found in zip(candidates, searches)]
         return [top_k(rows, CELL, ranking, max_neighbors) for rows, ranking in zip(candidates, rankings)]
 
+    def _ready(self) -> ItemCF:
+        """Without communities every batch needs the lookup, so it is made ahead."""
+        if self.communities is None:
+            self.correlations()
+        return self
+
+    def _in_neighborhoods(self, batch: Batch, *ranks: Step) -> list[DataFrame]:
+        neighborhoods, beside_hubs = Neighborhoods.of(self.matrix, self.communities(), batch.pairs), None
+        if not neighborhoods.crowded_pairs.isEmpty():
+            of_hubs = self.matrix.cells.where(F.col(BUSINESS.degree) > HUB_DEGREE.of(batch.pairs))
+            neighbors = stage(tiled_join(neighborhoods.crowded_pairs, _histories(of_hubs), USER.no))
+            correlations = _lookup(neighborhoods.crowded_matrix, neighbors, self.weight_error)
+            beside_hubs = replace(self, correlations=lambda: correlations)._weigh(neighbors)
+        return neighborhoods.neighbors(_weigh_in_block, beside_hubs, *ranks)
+
     def _weigh(self, neighbors: DataFrame) -> DataFrame:
         ratio = "least(business_mean, neighbor_mean) / greatest(business_mean, neighbor_mean) AS mean_ratio"
         columns = [*CELL, "neighbor_no", "stars", "first_rating_id", ratio, "smaller", "larger"]
         return (
-            self.correlations.attach(_by_size(neighbors).selectExpr(*columns), "smaller", "larger")
+            self.correlations().attach(_by_size(neighbors).selectExpr(*columns), "smaller", "larger")
             .withColumn("weight", F.expr("IF(common = 0, mean_ratio, coalesce(correlation, 1))"))
             .where("weight > 0")
             .drop("mean_ratio", "smaller", "larger")
@@ -181,15 +199,37 @@ def predict_item_based(
     return predictor.predict(requests, max_neighbors, order)
 
 
-def _keep_in_block(neighbors: pa.Table, order: str, limit: int) -> pa.Table:
-    """Weigh and rank neighbors in a block that has all those of its requests."""
+def _communities(matrix: RatingMatrix) -> Callable[[], Communities] | None:
+    return deferred(lambda: Communities.of(matrix)) if Neighborhoods.suit(matrix) else None
+
+
+def _lookup(
+    matrix: RatingMatrix, neighbors: DataFrame, weight_error: float, hub_pairs: DataFrame | None = None
+) -> CorrelationLookup:
+    """A lookup for ``neighbors``, and for any neighbor of the businesses of ``hub_pairs``."""
+    needed = _by_size(neighbors).select("smaller", "larger", "smaller_degree")
+    estimates = estimated_sums(matrix, needed, weight_error) if weight_error else None
+    if estimates is not None:
+        needed = with_item_pair(needed, "smaller", "larger").join(estimates, ITEM_PAIR, "left_anti")
+    of_hubs = None if hub_pairs is None else stage(hub_pairs.select(BUSINESS.no).distinct())
+    correlations = CorrelationLookup.of_pairs(matrix, needed, of_hubs)
+    return correlations if estimates is None else correlations.with_estimates(estimates)
+
+
+def _weigh_in_block(neighbors: pa.Table) -> pa.Table:
+    """The neighbors that have a positive ``weight``."""
     means = neighbors["business_mean"].to_numpy(), neighbors["neighbor_mean"].to_numpy()
     is_linked, ratio = neighbors["common"].to_numpy() > 0, np.minimum(*means) / np.maximum(*means)
     weight = np.where(is_linked, neighbors["correlation"].fill_null(1).to_numpy(), ratio)
-    key = neighbors["first_rating_id"] if order == FIRST else -np.rint(weight * 10.0**RANKING_DECIMALS)
     neighbors = neighbors.select([*CELL, "neighbor_no", "stars", "first_rating_id", "common", "correlation"])
-    positive = with_columns(neighbors, {"weight": weight, "key": key}).filter(weight > 0)
-    ranked, starts, lengths = runs(positive, CELL, ["key", "neighbor_no"])
+    return with_columns(neighbors, {"weight": weight}).filter(weight > 0)
+
+
+def _rank_in_block(positive: pa.Table, order: str, limit: int) -> pa.Table:
+    """Rank weighed neighbors in a block that has all those of its requests."""
+    weight = positive["weight"].to_numpy()
+    key = positive["first_rating_id"] if order == FIRST else -np.rint(weight * 10.0**RANKING_DECIMALS)
+    ranked, starts, lengths = runs(with_columns(positive, {"key": key}), CELL, ["key", "neighbor_no"])
     place = np.arange(len(ranked)) - np.repeat(starts, lengths) + 1
     return with_columns(ranked.drop_columns("key"), {"place": place.astype(np.int32)}).filter(place <= limit)
 

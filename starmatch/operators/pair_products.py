@@ -53,13 +53,11 @@ def block_sums(_: int, products: pa.Table, of_hubs: pa.Table) -> pa.Table:
     return _add_up(pa.concat_tables([_terms(products), of_hubs]))
 
 
-def block_correlations(block: int, *tables: pa.Table) -> pa.Table:
-    """Each pair of a block with ``common``, and its ``correlation`` by :func:`functions.similarity.correlation`."""
-    sums = block_sums(block, *tables)
-    spread = sums["xx"].to_numpy() * sums["yy"].to_numpy()
-    value = sums["xy"].to_numpy() / np.sqrt(np.where(spread > 0, spread, 1))
-    value = np.where(np.abs(value) < NOISE, 0, np.clip(value, -1, 1))
-    return with_columns(sums.select([*ENDS, "common"]), {"correlation": pa.array(value, mask=spread <= 0)})
+def correlations(xy: np.ndarray, xx: np.ndarray, yy: np.ndarray) -> pa.Array:
+    """:func:`functions.similarity.correlation` for the sums that a block holds."""
+    spread = xx * yy
+    value = xy / np.sqrt(np.where(spread > 0, spread, 1))
+    return pa.array(np.where(np.abs(value) < NOISE, 0, np.clip(value, -1, 1)), mask=spread <= 0)
 
 
 def _terms(products: pa.Table) -> pa.Table:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from starmatch.functions.similarity import correlation, scaled_deviation
 from starmatch.operators.matrix import RatingMatrix
-from starmatch.operators.pair_products import ENDS, block_correlations, block_sums, pair_products
+from starmatch.operators.pair_products import ENDS, block_sums, pair_products
 from starmatch.operators.ratings import BUSINESS, POPULAR_RATERS, USER, Side
 from starmatch.plans.arrow_tables import joined, runs, with_columns
 from starmatch.plans.bundles import Bundles, Dealt, dealt
@@ -222,15 +222,6 @@ class CorrelationLookup:
     has_hot_items: bool
     # The work of pairing up all entries, which bounds the number of ``sums``.
     work: float
-    # What ``sums`` are added up from, if they are to be added up in the blocks where they are asked for.
-    products: Bundles | None = None
-
-    @classmethod
-    def on_demand(cls, matrix: RatingMatrix) -> CorrelationLookup:
-        """A lookup that asks once for a good share of all pairs, in a matrix where no user is a hub."""
-        entries = rating_entries(matrix, BUSINESS, center_on_all_rows=True)
-        products = pair_products(entries, matrix.pairing_workload(USER).total, reflexive=True)
-        return replace(cls._build(matrix, lambda *_: _lower_first(products.apply(block_sums))), products=products)
 
     @classmethod
     def of_businesses(cls, matrix: RatingMatrix) -> CorrelationLookup:
@@ -267,7 +258,7 @@ class CorrelationLookup:
 
     def with_estimates(self, sums: DataFrame) -> CorrelationLookup:
         """Let staged, estimated ``sums`` stand for their pairs."""
-        return replace(self, sums=stage(self.sums.join(sums, ITEM_PAIR, "left_anti").unionByName(sums)), products=None)
+        return replace(self, sums=stage(self.sums.join(sums, ITEM_PAIR, "left_anti").unionByName(sums)))
 
     def hub_links(self) -> DataFrame:
         """For each item of a hub, the number of rows by which :meth:`partners` would follow its hubs."""
@@ -287,7 +278,7 @@ class CorrelationLookup:
     def narrowed(self, items: DataFrame) -> CorrelationLookup:
         """A lookup for just the pairs with one of ``items``, one staged column of distinct numbers."""
         sums = stage(involving(self.sums, items.toDF("item")))
-        return replace(self, sums=sums, work=sums.count(), products=None)
+        return replace(self, sums=sums, work=sums.count())
 
     def attach(self, rows: DataFrame, smaller: str, larger: str) -> DataFrame:
         """Add ``common``, 0 if there is no link, and ``correlation`` to rows with two columns of items.
@@ -301,39 +292,30 @@ class CorrelationLookup:
         return rows.join(stage(self._look_up(pairs, smaller, larger)), [smaller, larger])
 
     def in_blocks(
-        self, tiles: Tiles, items: Sequence[str], degrees: Sequence[str], *finishes: Callable[[pa.Table], pa.Table]
+        self, tiles: Tiles, items: Sequence[str], *finishes: Callable[[pa.Table], pa.Table]
     ) -> list[DataFrame]:
         """What each of ``finishes`` makes of each block of joined ``tiles``, with the columns of :meth:`attach` added.
 
-        The joined rows stay where they arise. A block sends out just its distinct pairs of the two ``items``, whose
-        ``degrees`` tell where they are summed, and those with a link come back. There must be no ``hub_entries``.
+        The joined rows stay where they arise. A block sends out just its distinct pairs of the two ``items``, and those
+        with a link come back. There must be no ``hub_entries``.
         """
-        keys, hub_degree, by_size = tiles.keys, HUB_DEGREE.of(self.sums), self.products is not None
-        if by_size:
-            source, offer = self.products, block_correlations
-        else:
-            rows = _correlate(self.sums).withColumnsRenamed(dict(zip(ITEM_PAIR, ENDS)))
-            source, offer = Bundles.by(rows, task_count(rows, self.work + tiles.work), *ENDS), lambda _, held: held
-        count = source.count
+        keys, count = tiles.keys, task_count(self.sums, self.work + tiles.work)
+        source = Bundles.by(_correlate(self.sums).withColumnsRenamed(dict(zip(ITEM_PAIR, ENDS))), count, *ENDS)
 
         def paired(*sides: pa.Table) -> pa.Table:
             rows = joined(*sides, keys)
-            (a, b), (of_a, of_b) = ([rows[name].to_numpy() for name in names] for names in (items, degrees))
-            in_order = np.where(by_size & (of_a != of_b), of_a < of_b, a <= b)
-            ends = {"first": np.where(in_order, a, b), "second": np.where(in_order, b, a)}
-            return with_columns(rows, ends | {"with_first": by_size & (np.minimum(of_a, of_b) <= hub_degree)})
+            ends = [rows[name].to_numpy() for name in items]
+            return with_columns(rows, {"first": np.minimum(*ends), "second": np.maximum(*ends)})
 
         def ask(_: int, *sides: pa.Table) -> Dealt:
-            pairs, starts, _ = runs(paired(*sides).select([*ENDS, "with_first"]), ENDS)
-            pairs = pairs.take(starts)
-            by_first, by_both = (dealt(pairs, count, *ends)[1] for ends in (["first"], ENDS))
-            return pairs.select(ENDS), np.where(pairs["with_first"].to_numpy(), by_first, by_both)
+            pairs, starts, _ = runs(paired(*sides).select(ENDS), ENDS)
+            return dealt(pairs.take(starts), count, *ENDS)
 
         def attached(left: pa.Table, right: pa.Table, found: pa.Table) -> pa.Table:
             rows = joined(paired(left, right), found, ENDS, "left outer")
             return with_columns(rows, {"common": rows["common"].fill_null(0)})
 
-        blocks = tiles.bundles().beside(tiles.bundles(*items, *degrees).fetch(ask, source, offer))
+        blocks = tiles.bundles().beside(tiles.bundles(*items).fetch(ask, source, lambda _, held: held))
         return [blocks.apply(lambda _, *tables, finish=finish: finish(attached(*tables))) for finish in finishes]
 
     def _look_up(self, rows: DataFrame, smaller: str, larger: str) -> DataFrame:

@@ -26,6 +26,7 @@ class Side:
         self.name = name
         self.id = f"{name}_id"
         self.no = f"{name}_no"
+        self.group = f"{name}_group"
         # The count and the sum of the current ratings.
         self.degree = f"{name}_degree"
         self.total = f"{name}_total"

@@ -16,7 +16,7 @@ from collections.abc import Callable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import wraps
+from functools import cache, partial, wraps
 from pathlib import Path
 from typing import Any
 
@@ -110,6 +110,11 @@ def releasing(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
+def deferred[T](step: Callable[[], T]) -> Callable[[], T]:
+    """Run ``step`` once, when it is first called for. What it stages belongs to the scope that is current now."""
+    return cache(partial(copy_context().run, step))
+
+
 class Relay:
     """Stages the changing state of a loop, in the scope where it is first used. Each table releases the one before."""
 

@@ -1,4 +1,4 @@
-"""Fixed predictors applied to streams. Everything that depends on the ratings alone is computed before the start."""
+"""Fixed predictors applied to streams. Tables that depend on the ratings alone are staged once for all batches."""
 
 from __future__ import annotations
 
