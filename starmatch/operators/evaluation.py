@@ -133,7 +133,7 @@ def sweep_blend_weight(
 def sweep_neighbor_limit(
     matrix: RatingMatrix, requests: DataFrame, limits: Sequence[int] = (5, 10, 20, 60)
 ) -> DataFrame:
-    """The item-based RMSE for each limit and order of neighbors, from one computation of the weights."""
+    """The item-based RMSE for each limit and order of neighbors, from one shuffle of the histories."""
     cases = held_out(requests)
     predictor = ItemCF.for_requests(matrix, cases)
     batch, orders = predictor.batch(cases), (item_cf.FIRST, item_cf.STRONGEST)

@@ -19,6 +19,7 @@ from tests.test_shuffle_volume import KEEP_ALL_SHUFFLES, shuffle_files
 
 ITEM_BASED = [
     "stream_item_cf_requests",
+    "sweep_neighbor_limit",
 ]
 
 
