@@ -20,6 +20,7 @@ from tests.test_shuffle_volume import KEEP_ALL_SHUFFLES, shuffle_files
 ITEM_BASED = [
     "stream_item_cf_requests",
     "sweep_neighbor_limit",
+    "predict_item_cf",
 ]
 
 
