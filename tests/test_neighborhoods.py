@@ -21,6 +21,7 @@ ITEM_BASED = [
     "stream_item_cf_requests",
     "sweep_neighbor_limit",
     "predict_item_cf",
+    "predict_item_cf_strongest",
 ]
 
 
