@@ -129,7 +129,7 @@ def user_factors(ratings: DataFrame, requests: DataFrame, feed: DataFrame, path:
         ratings = stage(ratings.join(users, "user_id", "left_semi"))
     stored_vectors(spark, path, USER).merge(before.refit_users(with_winners(ratings, winners), users))
 
-    old = before.predict(requests.select("request_id", *PAIR))
+    old = stage(before.predict(requests.select("request_id", *PAIR)))
     old = old.withColumnsRenamed({"is_modeled": "was_modeled", "prediction": "old_prediction"})
     refreshed = F.col("is_refitted").isNotNull() & F.col("is_modeled")
     return (
