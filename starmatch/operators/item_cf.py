@@ -29,6 +29,7 @@ from starmatch.operators.pearson import ITEM_PAIR, CorrelationLookup, with_item_
 from starmatch.operators.ratings import BUSINESS, USER
 from starmatch.plans.arrow_tables import runs, with_columns
 from starmatch.plans.joins import Tiles, cut_into_tiles, join_totals, tiled_join
+from starmatch.plans.lookups import Lookup, look_up
 from starmatch.plans.ordering import top_k
 from starmatch.plans.settings import HUB_DEGREE
 from starmatch.plans.staging import deferred, stage
@@ -73,7 +74,8 @@ class Batch(NamedTuple):
 
     @classmethod
     def of(cls, matrix: RatingMatrix, requests: DataFrame) -> Batch:
-        encoded, hub_degree = stage(matrix.encode(requests)), HUB_DEGREE.of(requests)
+        sides = [Lookup(matrix.entities(side).drop(side.total), [side.id]) for side in (USER, BUSINESS)]
+        encoded, hub_degree = stage(look_up(requests, sides)), HUB_DEGREE.of(requests)
         known = encoded.dropna(subset=CELL)
         pairs = known.select(*CELL, USER.degree, BUSINESS.degree, BUSINESS.mean_all.alias("business_mean"))
         pairs, is_hub = stage(pairs.distinct()), F.col(USER.degree) > hub_degree
@@ -125,7 +127,8 @@ class ItemCF:
         batch = self.batch(requests)
         (kept,) = self.kept_neighbors(batch, max_neighbors, order)
         estimates = kept.groupBy(*CELL).agg(weighted_stars(F.col("weight")).alias("estimate"))
-        predicted = join_totals(batch.encoded, estimates, CELL, "left")
+        asked = batch.encoded.drop(USER.degree, BUSINESS.degree)
+        predicted = look_up(asked, [Lookup(estimates, CELL)], batch.pairs.count(), join_totals)
         return predicted.select(*requests.columns, or_means(F.col("estimate")).alias("prediction"))
 
     def explain(self, requests: DataFrame, max_neighbors: int = MAX_NEIGHBORS, order: str = FIRST) -> DataFrame:
