@@ -149,7 +149,7 @@ class ItemCF:
         rankings = [neighbor_order(order) for order in orders]
         ranks = [partial(_rank_in_block, order=order, limit=max_neighbors) for order in orders]
         if self.communities is not None:
-            return self._in_neighborhoods(batch, *ranks)
+            return self._in_neighborhoods(batch, ["first_rating_id"] if FIRST in orders else [], *ranks)
         correlations = self.correlations()
         if correlations.hub_entries is None and batch.hub_pairs is None:
             finishes = (lambda rows, rank=rank: rank(_weigh_in_block(rows)) for rank in ranks)
@@ -170,8 +170,8 @@ class ItemCF:
             self.correlations()
         return self
 
-    def _in_neighborhoods(self, batch: Batch, *ranks: Step) -> list[DataFrame]:
-        neighborhoods, beside_hubs = Neighborhoods.of(self.matrix, self.communities(), batch.pairs), None
+    def _in_neighborhoods(self, batch: Batch, carried: list[str], *ranks: Step) -> list[DataFrame]:
+        neighborhoods, beside_hubs = Neighborhoods.of(self.matrix, self.communities(), batch.pairs, carried), None
         if not neighborhoods.crowded_pairs.isEmpty():
             of_hubs = self.matrix.cells.where(F.col(BUSINESS.degree) > HUB_DEGREE.of(batch.pairs))
             neighbors = stage(tiled_join(neighborhoods.crowded_pairs, _histories(of_hubs), USER.no))
@@ -224,7 +224,8 @@ def _weigh_in_block(neighbors: pa.Table) -> pa.Table:
     means = neighbors["business_mean"].to_numpy(), neighbors["neighbor_mean"].to_numpy()
     is_linked, ratio = neighbors["common"].to_numpy() > 0, np.minimum(*means) / np.maximum(*means)
     weight = np.where(is_linked, neighbors["correlation"].fill_null(1).to_numpy(), ratio)
-    neighbors = neighbors.select([*CELL, "neighbor_no", "stars", "first_rating_id", "common", "correlation"])
+    kept = [*CELL, "neighbor_no", "stars", "first_rating_id", "common", "correlation"]
+    neighbors = neighbors.select([name for name in kept if name in neighbors.column_names])
     return with_columns(neighbors, {"weight": weight}).filter(weight > 0)
 
 

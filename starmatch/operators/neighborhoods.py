@@ -40,7 +40,7 @@ _PORTION_PAIRS = 100_000
 
 @dataclass(frozen=True)
 class Neighborhoods:
-    """``blocks`` has histories, the requests for crowded businesses that follow them, and all other requests.
+    """``blocks`` has histories, the requests that follow them, all other requests, and the businesses at home there.
 
     ``crowded_pairs`` are the requests for crowded businesses. ``crowded_matrix`` has only those businesses' cells.
     """
@@ -59,8 +59,11 @@ class Neighborhoods:
         return 2 * _total(hubs, f"pow({USER.degree}, 2)") <= matrix.pairing_workload(USER).total
 
     @classmethod
-    def of(cls, matrix: RatingMatrix, communities: Communities, pairs: DataFrame) -> Neighborhoods:
-        """``pairs`` are staged and distinct. They have both numbers, both degrees and ``business_mean``."""
+    def of(cls, matrix: RatingMatrix, communities: Communities, pairs: DataFrame, carried: list[str]) -> Neighborhoods:
+        """``pairs`` are staged and distinct. They have both numbers, both degrees and ``business_mean``.
+
+        Histories travel with what it takes to weigh them, and with the ``carried`` columns of the cells.
+        """
         hub_degree = HUB_DEGREE.of(pairs)
         hubs = matrix.businesses.where(F.col(BUSINESS.degree) > hub_degree).selectExpr(BUSINESS.no, "true AS is_hub")
         asked = pairs.where(F.col(BUSINESS.degree) <= hub_degree).groupBy(BUSINESS.no).count()
@@ -85,17 +88,19 @@ class Neighborhoods:
         count = task_count(pairs, rated_rows + asked_rows + communities.cut_load)
         home = F.pmod(F.xxhash64(BUSINESS.group), F.lit(count)).cast("int").alias("home")
         placed = stage(at_home.join(communities.members[BUSINESS], BUSINESS.no).select(*CELL, "business_mean", home))
-        tables = (
-            matrix.cells.select(*CELL, "stars", "first_rating_id", BUSINESS.rows, BUSINESS.rows_total),
-            with_homes(communities.cells).select(*CELL, home),
-            following.select(*CELL, "business_mean"),
-        )
-        by_user = Bundles.of(placed.select(USER.no, "home"), count, lambda rows: dealt(_visits(rows), count, USER.no))
-        for table in tables:
+        rated = with_homes(communities.cells).select(USER.no, home)
+        cells = matrix.cells.select(*CELL, "stars", *carried, BUSINESS.rows, BUSINESS.rows_total)
+
+        def visits(rows: DataFrame) -> Bundles:
+            return Bundles.of(rows, count, lambda some: dealt(sorted_by(_visits(some), USER.no), count, USER.no))
+
+        by_user = visits(placed.select(USER.no, "home")).beside(visits(rated))
+        for table in (cells, following.select(*CELL, "business_mean")):
             by_user = by_user.beside(Bundles.by(table, count, USER.no))
-        requests = Bundles.of(placed, count, lambda rows: _sent(rows, "home"))
-        crowded_matrix = replace(matrix, cells=matrix.cells.join(crowded, BUSINESS.no, "left_semi"))
-        return cls(by_user.forward(_send_histories, count).beside(requests), following, crowded_matrix)
+        blocks = by_user.forward(_send_histories, count)
+        for table in (placed, with_homes(communities.members[BUSINESS]).select(BUSINESS.no, home)):
+            blocks = blocks.beside(Bundles.of(table, count, lambda rows: _sent_home(rows, BUSINESS.no)))
+        return cls(blocks, following, replace(matrix, cells=matrix.cells.join(crowded, BUSINESS.no, "left_semi")))
 
     def neighbors(self, weigh: Step, beside_hubs: DataFrame | None, *finishes: Step) -> list[DataFrame]:
         """What each of ``finishes`` makes of blocks that have all the weighed neighbors of their requests.
@@ -106,13 +111,13 @@ class Neighborhoods:
         count = self.blocks.count
 
         def at_home(finish: Step) -> DataFrame:
-            return self.blocks.apply(lambda _, histories, __, requests: finish(weigh(_correlated(histories, requests))))
+            return self.blocks.apply(lambda _, rated, __, requests, ___: finish(weigh(_correlated(rated, requests))))
 
         if beside_hubs is None:
             return [at_home(finish) for finish in finishes]
 
-        def weigh_following(_: int, histories: pa.Table, requests: pa.Table, __: pa.Table) -> list[Dealt]:
-            weighed = weigh(_correlated(histories, requests, are_following=True))
+        def weigh_following(_: int, rated: pa.Table, requests: pa.Table, __: pa.Table, local: pa.Table) -> list[Dealt]:
+            weighed = weigh(_correlated(rated, requests, local))
             return [dealt(sorted_by(weighed, "neighbor_no"), count, *CELL)]
 
         weighed = self.blocks.forward(weigh_following, count)
@@ -127,33 +132,32 @@ def _total(rows: DataFrame, term: str) -> float:
     return rows.selectExpr(f"sum({term})").first()[0] or 0
 
 
-def _sent(rows: pa.Table, block: str) -> Dealt:
-    return rows.drop_columns(block), rows[block].to_numpy()
+def _sent_home(rows: pa.Table, order: str) -> Dealt:
+    rows = sorted_by(rows, order)
+    return rows.drop_columns("home"), rows["home"].to_numpy()
 
 
 def _visits(rows: pa.Table) -> pa.Table:
     return rows.group_by([USER.no, "home"], use_threads=False).aggregate([])
 
 
-def _send_histories(_: int, asking: pa.Table, cells: pa.Table, homes: pa.Table, following: pa.Table) -> list[Dealt]:
-    rating = _visits(homes)
-    visits = _visits(pa.concat_tables([rating, asking])).rename_columns({"home": "block"})
-    copies = sorted_by(joined(joined(cells, homes, CELL, "left outer"), visits, [USER.no]), BUSINESS.no)
-    is_home = pc.equal(copies["home"], copies["block"]).fill_null(False)
-    copies = with_columns(copies.rename_columns({BUSINESS.no: "neighbor_no"}), {"is_home": is_home})
-    return [_sent(copies.drop_columns("home"), "block"), _sent(joined(following, rating, [USER.no]), "home")]
+def _send_histories(_: int, asking: pa.Table, rating: pa.Table, cells: pa.Table, following: pa.Table) -> list[Dealt]:
+    visits = _visits(pa.concat_tables([rating, asking]))
+    copies = joined(cells.rename_columns({BUSINESS.no: "neighbor_no"}), visits, [USER.no])
+    return [_sent_home(rows, USER.no) for rows in (copies, joined(following, _visits(rating), [USER.no]))]
 
 
-def _correlated(histories: pa.Table, requests: pa.Table, are_following: bool = False) -> pa.Table:
-    """Requests with all their neighbors or, if they ``are_following`` histories, with those that are at home here."""
+def _correlated(histories: pa.Table, requests: pa.Table, local: pa.Table | None = None) -> pa.Table:
+    """Requests with all their neighbors or, if they follow histories, with those among the ``local`` businesses."""
     rows, total = histories[BUSINESS.rows].to_numpy(), histories[BUSINESS.rows_total].to_numpy()
     deviation = histories["stars"].to_numpy() * rows - total
     entries = histories.select([USER.no, "neighbor_no"])
     entries = with_columns(entries, {"deviation": np.where(np.abs(deviation) < total * NOISE, 0, deviation)})
-    rated = histories.select([USER.no, "neighbor_no", "stars", "first_rating_id"])
-    rated = with_columns(rated, {"neighbor_mean": total / rows})
-    neighbors = joined(requests, rated.filter(histories["is_home"]) if are_following else rated, [USER.no])
-    ends = ("neighbor_no", BUSINESS.no) if are_following else (BUSINESS.no, "neighbor_no")
+    rated = with_columns(histories.drop_columns([BUSINESS.rows, BUSINESS.rows_total]), {"neighbor_mean": total / rows})
+    if local is not None:
+        rated = rated.filter(pc.is_in(rated["neighbor_no"], local[BUSINESS.no].combine_chunks()))
+    neighbors = joined(requests, rated, [USER.no])
+    ends = (BUSINESS.no, "neighbor_no") if local is None else ("neighbor_no", BUSINESS.no)
     common, *sums = _pair_sums(entries, *(neighbors[end].to_numpy() for end in ends))
     return with_columns(neighbors, {"common": common.astype(np.int64), "correlation": correlations(*sums)})
 
