@@ -10,7 +10,7 @@ Groups decide where rows go, and no result. Ratings without such structure end u
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -23,6 +23,7 @@ from starmatch.operators.matrix import CELL, RatingMatrix
 from starmatch.operators.ratings import BUSINESS, USER, Side
 from starmatch.plans.arrow_tables import runs, with_columns
 from starmatch.plans.bundles import Bundles, Dealt, dealt
+from starmatch.plans.lookups import Lookup, look_up
 from starmatch.plans.settings import HOT_KEY_ROWS, HUB_DEGREE, TASK_ROWS, task_count
 from starmatch.plans.staging import literal_table, stage
 
@@ -46,6 +47,8 @@ class Communities:
     is_grouped: bool
     # The load of all the groups that were cut.
     cut_load: float = 0.0
+    # Brings rows that were given their groups before the last cut up to date.
+    regrouped: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     @classmethod
     def of(cls, matrix: RatingMatrix) -> Communities:
@@ -66,6 +69,12 @@ class Communities:
         members = {side: cells.where(f"{side.name}_is_first").select(side.no, side.group) for side in _SIDES}
         return cls(cells.drop("user_is_first", "business_is_first"), members, True)
 
+    def with_groups(self, rows: DataFrame, side: Side) -> DataFrame:
+        """Add the group to staged or cheap rows with the number of a user, or of a business."""
+        if not self.is_grouped:
+            return rows.withColumn(side.group, F.col(side.no))
+        return look_up(rows, [Lookup(self.members[side], [side.no])])
+
     def cut(self, side: Side, loads: DataFrame, limit: float) -> Communities:
         """Cut up those groups of one side whose ``loads``, rows of a group and a number, add up to over ``limit``."""
         if not self.is_grouped:
@@ -83,7 +92,7 @@ class Communities:
 
         members = {**self.members, side: regrouped(self.members[side])}
         cut_load = self.cut_load + sum(load for _, load in heavy)
-        return replace(self, cells=regrouped(self.cells), members=members, cut_load=cut_load)
+        return replace(self, cells=regrouped(self.cells), members=members, cut_load=cut_load, regrouped=regrouped)
 
 
 def _to_blocks_of(rows: pa.Table, side: Side, count: int) -> Dealt:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -63,13 +63,14 @@ class Batch(NamedTuple):
     """Some ``requests``, staged as ``encoded``, and their distinct ``pairs`` of a known user and a known business.
 
     The pairs of hub users are staged as ``hub_pairs``, if there are any. ``tiles`` has those of all others, and their
-    users' histories.
+    users' histories, and is cut when it is first called for. ``work`` is the rows that joining it reads and produces.
     """
 
     requests: DataFrame
     encoded: DataFrame
     pairs: DataFrame
-    tiles: Tiles
+    tiles: Callable[[], Tiles]
+    work: int
     hub_pairs: DataFrame | None
 
     @classmethod
@@ -80,13 +81,16 @@ class Batch(NamedTuple):
         pairs = known.select(*CELL, USER.degree, BUSINESS.degree, BUSINESS.mean_all.alias("business_mean"))
         pairs, is_hub = stage(pairs.distinct()), F.col(USER.degree) > hub_degree
         hubs_ask = matrix.max_degree(USER) > hub_degree and not known.where(is_hub).isEmpty()
-        tiles = cut_into_tiles(pairs.where(~is_hub), _histories(matrix.cells.where(~is_hub)), USER.no, whole_right=True)
-        return cls(requests, encoded, pairs, tiles, stage(pairs.where(is_hub)) if hubs_ask else None)
+        asked, histories = pairs.where(~is_hub), _histories(matrix.cells.where(~is_hub))
+        tiles = cache(partial(cut_into_tiles, asked, histories, USER.no, whole_right=True))
+        rows = asked.select(F.col(USER.degree) + 1).union(matrix.users.where(~is_hub).select(USER.degree))
+        work = rows.groupBy().sum().first()[0] or 0
+        return cls(requests, encoded, pairs, tiles, work, stage(pairs.where(is_hub)) if hubs_ask else None)
 
     @property
     def neighbors(self) -> DataFrame:
         """The pairs of users who are no hubs, once for each business in the user's history."""
-        return self.tiles.join()
+        return self.tiles().join()
 
 
 @dataclass(frozen=True)
@@ -108,7 +112,7 @@ class ItemCF:
         """
         batch = Batch.of(matrix, requests)
         correlations = deferred(lambda: _lookup(matrix, batch.neighbors, weight_error, batch.hub_pairs))
-        is_large = batch.tiles.work > matrix.pairing_workload(USER).total * _MOST_FILTERED_SHARE
+        is_large = batch.work > matrix.pairing_workload(USER).total * _MOST_FILTERED_SHARE
         return cls(matrix, correlations, _communities(matrix) if is_large else None, batch, weight_error)._ready()
 
     @classmethod
@@ -153,7 +157,7 @@ class ItemCF:
         correlations = self.correlations()
         if correlations.hub_entries is None and batch.hub_pairs is None:
             finishes = (lambda rows, rank=rank: rank(_weigh_in_block(rows)) for rank in ranks)
-            return correlations.in_blocks(batch.tiles, (BUSINESS.no, "neighbor_no"), *finishes)
+            return correlations.in_blocks(batch.tiles(), (BUSINESS.no, "neighbor_no"), *finishes)
         positive = self._weigh(batch.neighbors)
         candidates = [stage(positive) if len(orders) > 1 else positive] * len(orders)
         if batch.hub_pairs is not None:

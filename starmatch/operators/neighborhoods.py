@@ -80,14 +80,16 @@ class Neighborhoods:
             return cells.join(crowded.where("is_hub"), BUSINESS.no, "left_anti")
 
         loads = with_homes(communities.cells).select(BUSINESS.group, USER.degree)
-        for requests, side in ((at_home, BUSINESS), (following, USER)):
-            loads = loads.union(requests.join(communities.members[side], side.no).select(side.group, USER.degree))
+        at_home = stage(communities.with_groups(at_home.select(*CELL, USER.degree), BUSINESS))
+        followers = communities.with_groups(following.select(USER.no, USER.degree), USER)
+        for requests, side in ((at_home, BUSINESS), (followers, USER)):
+            loads = loads.union(requests.select(side.group, USER.degree))
         work = matrix.pairing_workload(USER).total + asked_rows
         communities = communities.cut(BUSINESS, loads, work / task_count(pairs, work))
 
         count = task_count(pairs, rated_rows + asked_rows + communities.cut_load)
         home = F.pmod(F.xxhash64(BUSINESS.group), F.lit(count)).cast("int").alias("home")
-        placed = stage(at_home.join(communities.members[BUSINESS], BUSINESS.no).select(*CELL, "business_mean", home))
+        placed = communities.regrouped(at_home).select(*CELL, home)
         rated = with_homes(communities.cells).select(USER.no, home)
         cells = matrix.cells.select(*CELL, "stars", *carried, BUSINESS.rows, BUSINESS.rows_total)
 
@@ -154,7 +156,10 @@ def _correlated(histories: pa.Table, requests: pa.Table, local: pa.Table | None
     entries = histories.select([USER.no, "neighbor_no"])
     entries = with_columns(entries, {"deviation": np.where(np.abs(deviation) < total * NOISE, 0, deviation)})
     rated = with_columns(histories.drop_columns([BUSINESS.rows, BUSINESS.rows_total]), {"neighbor_mean": total / rows})
-    if local is not None:
+    if local is None:
+        places = pc.index_in(requests[BUSINESS.no], rated["neighbor_no"].combine_chunks())
+        requests = with_columns(requests, {"business_mean": rated["neighbor_mean"].take(places)})
+    else:
         rated = rated.filter(pc.is_in(rated["neighbor_no"], local[BUSINESS.no].combine_chunks()))
     neighbors = joined(requests, rated, [USER.no])
     ends = (BUSINESS.no, "neighbor_no") if local is None else ("neighbor_no", BUSINESS.no)
